@@ -21,7 +21,7 @@ ABANDONED_CARTS = Table(
     key=("event_id",),
     time="ts",
 )
-_ORDER_TIMES = Table("order_times", {"user_id": "bigint", "ts": TIME}, time="ts")
+_ORDER_TIMES = Table("abandoned_carts_orders", {"user_id": "bigint", "ts": TIME}, time="ts")
 
 
 def mark_settled(carts: DataFrame, orders: DataFrame, within: timedelta = ORDER_WITHIN) -> DataFrame:

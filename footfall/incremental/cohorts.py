@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.incremental.state import USER_DAYS, accumulate, days_spanned, remember
+from footfall.incremental.state import accumulate, days_spanned, remember, user_days_table
 from footfall.operators.activity import user_days
 from footfall.operators.retention import (
     RETENTION_DAYS,
@@ -24,7 +24,8 @@ RETENTION = Table(
     | {name: kind for n in RETENTION_DAYS for name, kind in ((f"retained_d{n}", "bigint"), (f"d{n}_retention", RATE))},
     key=("signup_day",),
 )
-_MEMBERS = Table("cohort_members", {"user_id": "bigint", "signup_day": "date"}, key=("user_id",), time="signup_day")
+_USER_DAYS = user_days_table("retention_user_days")
+_MEMBERS = Table("retention_members", {"user_id": "bigint", "signup_day": "date"}, key=("user_id",), time="signup_day")
 
 
 def add_to_retention(change: Change, users: DataFrame, events: DataFrame) -> None:
@@ -35,9 +36,9 @@ def add_to_retention(change: Change, users: DataFrame, events: DataFrame) -> Non
     times = events.select("ts").union(users.select("created_at"))
     within_reach = days_spanned(times, margin_days=max(RETENTION_DAYS))
     old_members = change.before.read(_MEMBERS, within_reach)
-    old_days = change.before.read(USER_DAYS, within_reach)
+    old_days = change.before.read(_USER_DAYS, within_reach)
     new_members = change.append(_MEMBERS, signups(users))
-    new_days = remember(change, USER_DAYS, user_days(events), within_reach)
+    new_days = remember(change, _USER_DAYS, user_days(events), within_reach)
 
     new_returns = returns(old_members.unionByName(new_members), new_days).unionByName(returns(new_members, old_days))
     counted = count_returns(new_returns.where(F.col("day_offset").isin(*RETENTION_DAYS)), RETENTION_DAYS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import day_of
-from footfall.incremental.state import USER_DAYS, accumulate, days_spanned, remember
+from footfall.incremental.state import accumulate, days_spanned, remember, user_days_table
 from footfall.operators.activity import add_up_kpis, partial_kpis, user_days
 from footfall.operators.funnels import STEP_COUNTS, add_up_steps
 from footfall.operators.revenue import add_up_sales, daily_sales
@@ -25,8 +25,9 @@ DAILY_FUNNEL = Table(
 CHANNEL_REVENUE = Table(
     "channel_revenue", {"day": "date", "acquisition_channel": "string"} | _SALES, key=("day", "acquisition_channel")
 )
+_USER_DAYS = user_days_table("daily_kpis_user_days")
 _USER_STEPS = Table(
-    "user_steps",
+    "daily_funnel_user_steps",
     {"user_id": "bigint", "day": "date", "event_name": "string"},
     key=("user_id", "day", "event_name"),
     time="day",
@@ -35,7 +36,7 @@ _USER_STEPS = Table(
 
 def add_to_daily_kpis(change: Change, events: DataFrame, orders: DataFrame) -> None:
     """Add the orders, and the users who were not yet active on their day, to ``DAILY_KPIS``."""
-    newly_active = remember(change, USER_DAYS, user_days(events), days_spanned(events))
+    newly_active = remember(change, _USER_DAYS, user_days(events), days_spanned(events))
     accumulate(change, DAILY_KPIS, partial_kpis(newly_active, orders), add_up_kpis)
 
 

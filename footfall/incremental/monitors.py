@@ -26,7 +26,7 @@ _ACTION = {
     "last_event_id": "bigint",
 }
 DUPLICATE_EVENTS = Table("duplicate_events", _ACTION, key=ACTION_KEY, time="ts")
-_SEEN_ACTIONS = Table("seen_actions", _ACTION, time="ts")
+_SEEN_ACTIONS = Table("duplicate_events_seen", _ACTION, time="ts")
 
 _GRADES = ("invalid", "late", "future")
 _LINE_COUNTS = ("total_lines", *(f"{grade}_lines" for grade in _GRADES))
@@ -34,7 +34,10 @@ FEED_QUALITY = Table(
     "feed_quality", {"received_hour": TIME} | dict.fromkeys(_LINE_COUNTS, "bigint"), key=("received_hour",)
 )
 _SEEN_LINES = Table(
-    "seen_lines", {"line_id": "bigint", "received_hour": TIME, "grade": "string"}, key=("line_id",), time="received_hour"
+    "feed_quality_seen",
+    {"line_id": "bigint", "received_hour": TIME, "grade": "string"},
+    key=("line_id",),
+    time="received_hour",
 )
 
 
@@ -79,9 +82,9 @@ def grade_lines(lines: DataFrame) -> DataFrame:
     return parse_event_lines(lines).select("line_id", hour_of("received_at").alias("received_hour"), grade.alias("grade"))
 
 
-def add_to_feed_quality(change: Change, graded: DataFrame) -> None:
-    """Count graded lines into the hours of ``FEED_QUALITY``. A line that is delivered again counts once."""
-    unseen = remember(change, _SEEN_LINES, graded, days_spanned(graded, "received_hour"))
+def add_to_feed_quality(change: Change, lines: DataFrame) -> None:
+    """Count raw lines into the hours of ``FEED_QUALITY``. A line that is delivered again counts once."""
+    unseen = remember(change, _SEEN_LINES, grade_lines(lines), days_spanned(lines, "received_at"))
     counts = unseen.groupBy("received_hour").agg(
         F.count("*").alias("total_lines"),
         *(F.count_if(F.col("grade") == grade).alias(f"{grade}_lines") for grade in _GRADES),

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of, on
-from footfall.operators.keys import held_keys
 from footfall.schema import Table
 from footfall.sources.store import Change, TimeSpan
 
-USER_DAYS = Table("user_days", {"user_id": "bigint", "day": "date"}, key=("user_id", "day"), time="day")
+
+def user_days_table(name: str) -> Table:
+    """A memory of who was active on which day. Each result needs its own, as each has got to its own point."""
+    return Table(name, {"user_id": "bigint", "day": "date"}, key=("user_id", "day"), time="day")
 
 
 def days_spanned(rows: DataFrame, column: str = "ts", margin_days: int = 0) -> TimeSpan:
@@ -26,9 +28,14 @@ def days_spanned(rows: DataFrame, column: str = "ts", margin_days: int = 0) -> T
 
 
 def remember(change: Change, table: Table, rows: DataFrame, during: TimeSpan) -> DataFrame:
-    """Append the distinct ``rows`` whose key the table does not hold yet, and return those."""
-    seen = held_keys(change.before.read(table, during), rows, *table.key)
-    return change.append(table, rows.distinct().join(seen, list(table.key), "left_anti"))
+    """Append the distinct ``rows`` whose key the table does not hold yet, and return those.
+
+    Spark can only broadcast the right side of a semi or anti join. Narrowing the stored rows to the new
+    keys first lets a small increment be checked without shuffling them.
+    """
+    key, arrived = list(table.key), rows.distinct()
+    seen = change.before.read(table, during).join(arrived, key, "left_semi")
+    return change.append(table, arrived.join(seen, key, "left_anti"))
 
 
 def accumulate(change: Change, table: Table, partial: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:

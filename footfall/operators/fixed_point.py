@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from footfall.runtime import materialize
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 10
 _MAX_HUBS = 1000
 
 
 def solve_fixed_point(
     constants: DataFrame,
     links: DataFrame,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_cycles: int = 500,
     links_per_task: int = 2_000_000,
 ) -> DataFrame:
@@ -67,15 +67,18 @@ def _spreader(graph: DataFrame, links_per_task: int) -> Callable[[DataFrame], Da
     """
     degrees = graph.groupBy("neighbour").count().where(F.col("count") > links_per_task)
     hubs = dict(degrees.orderBy(F.desc("count")).take(_MAX_HUBS))
-    if not hubs:
-        return lambda values: graph.join(values.withColumnRenamed("node", "neighbour"), "neighbour")
-
-    salts = F.when(F.col("neighbour").isin(*hubs), math.ceil(max(hubs.values()) / links_per_task)).otherwise(1)
-    salted = graph.withColumn("salt", F.pmod(F.hash("node"), salts))
-    copies = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lambda values: salted.join(
-        values.withColumnRenamed("node", "neighbour").withColumn("salt", copies), ["neighbour", "salt"]
-    )
+    salts = F.when(F.col("neighbour").isin(*hubs), math.ceil(max(hubs.values(), default=1) / links_per_task)).otherwise(1)
+
+    def spread(values: DataFrame) -> DataFrame:
+        values = values.withColumnRenamed("node", "neighbour")
+        # Hashing the values spares sorting the links, which far outnumber them, at every step.
+        if not hubs:
+            return graph.join(values.hint("shuffle_hash"), "neighbour")
+        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = graph.withColumn("salt", F.pmod(F.hash("node"), salts))
+        return salted.join(copies.hint("shuffle_hash"), ["neighbour", "salt"])
+
+    return spread
 
 
 def _measure(iterates: DataFrame) -> tuple[float, np.ndarray]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import slot_of
@@ -21,6 +22,14 @@ def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, fill_missing), frames)
 
 
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows given by hand, in columns of the given SQL types. Unlike ``createDataFrame`` it needs no Python worker."""
+    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in columns.items())
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add column ``name``, which counts the rows from ``start`` in the given order. The order must have no ties.
 

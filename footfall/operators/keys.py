@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from footfall.operators.frames import number_rows
 from footfall.schema import Tables
 
+_WORD_SHIFT = 6
+_WORD = 1 << _WORD_SHIFT
+
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ("arrival_id",)) -> DataFrame:
     """The whole first row of each key, leaving out rows without one.
@@ -26,13 +29,35 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ("arrival
     )
 
 
-def held_keys(stored: DataFrame, offered: DataFrame, *key: str) -> DataFrame:
-    """The offered keys that are already stored.
+def _id_words(rows: DataFrame, key: str) -> DataFrame:
+    """Pack integer ids into bit sets: per ``word`` of 64 consecutive ids, its ``bits`` and number of ``rows``.
 
-    Spark can only broadcast the right side of a semi or anti join. Putting the offered keys there lets a
-    small offer be checked against a huge table without shuffling that table.
+    Ids are handed out nearly in sequence, so this is some fifty times less to shuffle than the ids themselves.
     """
-    return stored.select(*key).join(offered.select(*key).distinct(), list(key), "left_semi")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(_WORD - 1).cast("int"))
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(F.shiftright(F.col(key).cast("bigint"), _WORD_SHIFT).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows"))
+    )
+
+
+def has_repeated_ids(rows: DataFrame, key: str) -> bool:
+    return not _id_words(rows, key).where(F.col("rows") > F.bit_count("bits")).isEmpty()
+
+
+def held_ids(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The offered ids that are already stored, once each."""
+    shared = F.col("stored.bits").bitwiseAND(F.col("offered.bits"))
+    return (
+        _id_words(stored, key)
+        .alias("stored")
+        .join(_id_words(offered, key).alias("offered"), "word")
+        .where(shared != 0)
+        .select("word", shared.alias("shared"), F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("bit"))
+        .where(F.getbit("shared", "bit") == 1)
+        .select((F.shiftleft("word", _WORD_SHIFT) + F.col("bit")).alias(key))
+    )
 
 
 def new_rows(
@@ -40,7 +65,7 @@ def new_rows(
 ) -> DataFrame:
     """The rows to append: the first offered row of each key that is not stored. Stored rows always win."""
     firsts = first_per_key(offered, key, order_by)
-    return firsts.join(held_keys(stored, offered, key), key, "left_anti").select(*offered.columns)
+    return firsts.join(held_ids(stored, offered, key), key, "left_anti").select(*offered.columns)
 
 
 def _next_id(rows: DataFrame, key: str) -> DataFrame:

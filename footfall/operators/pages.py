@@ -64,6 +64,21 @@ def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     return totalled.select(*pairs.columns, rate("moves", "moves_out").alias("share"))
 
 
+def _moves_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("moves")).otherwise(0))
+
+
+def _as_graph(paths: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the paths as ``node``, and give each pair of them its ``source`` and ``target`` row.
+
+    The solver then joins on integers at every step, and never on page addresses.
+    """
+    nodes = materialize(paths.withColumn("node", F.monotonically_increasing_id()), "paths")
+    sources = nodes.select(F.col("path").alias("from_path"), F.struct("*").alias("source"))
+    targets = nodes.select(F.col("path").alias("to_path"), F.struct("*").alias("target"))
+    return nodes, pairs.join(sources, "from_path").join(targets, "to_path")
+
+
 def page_importance(events: DataFrame, gap: timedelta = SESSION_GAP, damping: float = 0.85) -> DataFrame:
     """The PageRank of every path in the graph of moves between different paths. The values sum to 1.
 
@@ -72,25 +87,24 @@ def page_importance(events: DataFrame, gap: timedelta = SESSION_GAP, damping: fl
     """
     pairs = _count_moves(page_moves(events, gap))
     changes_path = F.col("from_path") != F.col("to_path")
-    edges = pairs.where(changes_path)
-    leaving = pairs.select(F.col("from_path").alias("node"), F.when(changes_path, F.col("moves")).alias("moves_out"))
-    entering = edges.select(F.col("to_path").alias("node"), F.col("moves").alias("moves_in"))
     paths = (
-        leaving.unionByName(entering, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("moves_in", "moves_out")))
+        pairs.withColumn("path", F.explode(F.array("from_path", "to_path")))
+        .where(F.col("path").isNotNull())
+        .groupBy("path")
+        .agg(
+            _moves_if(changes_path & (F.col("path") == F.col("to_path"))).alias("moves_in"),
+            _moves_if(changes_path & (F.col("path") == F.col("from_path"))).alias("moves_out"),
+        )
     )
-
-    links = with_group_total(edges, "from_path", "moves", "moves_out").select(
-        F.col("to_path").alias("node"),
-        F.col("from_path").alias("neighbour"),
-        (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
+    nodes, edges = _as_graph(paths, pairs.where(changes_path))
+    links = edges.select(
+        F.col("target.node"),
+        F.col("source.node").alias("neighbour"),
+        (damping * F.col("moves") / F.col("source.moves_out")).alias("weight"),
     )
-    ranks = solve_fixed_point(paths.select("node", F.lit(1).alias("constant")), links)
+    ranks = solve_fixed_point(nodes.withColumn("constant", F.lit(1.0)), links)
     importance = F.col("value") / ranks.agg(F.sum("value")).scalar()
-    return paths.join(ranks, "node").select(
-        F.col("node").alias("path"), "moves_in", "moves_out", importance.alias("importance")
-    )
+    return nodes.join(ranks, "node").select("path", "moves_in", "moves_out", importance.alias("importance"))
 
 
 def purchase_probability(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -101,24 +115,16 @@ def purchase_probability(events: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     path = F.when(named(STEPS.purchase), _PURCHASE).otherwise(path_of("page"))
     pairs = _count_moves(page_moves(events, gap, path).where(F.col("from_path") != _PURCHASE))
     leaves = ~F.col("to_path").eqNullSafe(F.col("from_path"))
-    succeeds = F.col("to_path") == _PURCHASE
-
-    def moves_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("moves")).otherwise(0))
-
-    paths = pairs.groupBy(F.col("from_path").alias("node")).agg(
-        F.sum("moves").alias("moves"), (moves_if(succeeds) / moves_if(leaves)).alias("constant")
-    )
-    links = (
-        with_group_total(pairs.where(leaves), "from_path", "moves", "moves_out")
-        .where(~succeeds)
-        .select(
-            F.col("from_path").alias("node"),
-            F.col("to_path").alias("neighbour"),
-            (F.col("moves") / F.col("moves_out")).alias("weight"),
-        )
+    paths = pairs.groupBy(F.col("from_path").alias("path")).agg(
+        F.sum("moves").alias("moves"),
+        _moves_if(leaves).alias("moves_out"),
+        (_moves_if(F.col("to_path") == _PURCHASE) / _moves_if(leaves)).alias("constant"),
     )
-    within_bounds = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return paths.join(solve_fixed_point(paths, links), "node").select(
-        F.col("node").alias("path"), "moves", within_bounds.alias("purchase_probability")
+    nodes, edges = _as_graph(paths, pairs.where(leaves))
+    links = edges.select(
+        F.col("source.node"),
+        F.col("target.node").alias("neighbour"),
+        (F.col("moves") / F.col("source.moves_out")).alias("weight"),
     )
+    chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("purchase_probability")
+    return nodes.join(solve_fixed_point(nodes, links), "node").select("path", "moves", chance)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
-from footfall.operators.frames import stack
+from footfall.operators.frames import literal_rows, stack
 from footfall.operators.keys import next_ids
 from footfall.operators.quality import duplicates
 from footfall.operators.synthetic import (
@@ -37,7 +37,7 @@ def add_synthetic_batch(
     """Make new users with their events and orders, under ids above the stored ones, and load them as one batch."""
     clock = clock or current_time(warehouse.spark)
     if channel_profiles is None:
-        channel_profiles = warehouse.spark.createDataFrame(list(DEFAULT_CHANNELS), CHANNEL_PROFILES.ddl)
+        channel_profiles = literal_rows(warehouse.spark, CHANNEL_PROFILES.columns, DEFAULT_CHANNELS)
     first_user, first_event, first_order = next_ids(warehouse.tables()).first()
 
     users = synthetic_users(channel_profiles, user_count, first_user, clock, seed, behaviour)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.constraints import BAD_AMOUNT, MISSING_VALUE, UNKNOWN_USER, conform, row_fault
 from footfall.operators.frames import stack
-from footfall.operators.keys import first_per_key, held_keys
+from footfall.operators.keys import first_per_key, held_ids
 from footfall.operators.quality import unknown_users
 from footfall.runtime import materialize, run_together
 from footfall.schema import EVENT_LINES, EVENTS, ORDERS, USERS, Table, Tables
@@ -48,7 +48,7 @@ def load_with_quarantine(warehouse: Warehouse, offered: Tables) -> DataFrame:
 
 def _screen(offered: DataFrame, table: Table, stored: DataFrame, users: DataFrame | None) -> DataFrame:
     """Add the ``reason`` why a row cannot be inserted; null if only an earlier arrival could stand in its way."""
-    held = materialize(held_keys(stored, offered, table.id), "held-ids")
+    held = materialize(held_ids(stored, offered, table.id), "held-ids")
     screened = offered.join(held.withColumn("_stored", F.lit(STORED_ID)), table.id, "left")
     reasons = [row_fault(table), F.col("_stored")]
     if users is not None:
@@ -90,7 +90,7 @@ def ingest_event_lines(store: Store, lines: DataFrame) -> None:
     """
     with store.change() as change:
         seen = stack(change.before.read(table).select("line_id") for table in (LOGGED_EVENTS, QUARANTINED_LINES))
-        unseen = lines.distinct().join(held_keys(seen, lines, "line_id"), "line_id", "left_anti")
+        unseen = lines.distinct().join(held_ids(seen, lines, "line_id"), "line_id", "left_anti")
         invalid = ~F.col("is_valid")
         parsed = parse_event_lines(unseen).withColumn("payload", F.when(invalid, F.col("payload")))
         parsed = materialize(parsed, "parsed-lines")

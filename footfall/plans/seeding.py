@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import at
+from footfall.operators.frames import literal_rows
 from footfall.plans.loading import BatchOutcome, load_batch
 from footfall.runtime import current_time
 from footfall.schema import CORE_TABLES, Table, Tables
@@ -47,8 +48,8 @@ def relative_rows(
     """Tables from literal rows in the stored column order, with whole ``days_ago`` in place of the time."""
 
     def frame(table: Table, rows: Sequence[tuple]) -> DataFrame:
-        columns = ("days_ago int" if name == table.time else f"{name} {kind}" for name, kind in table.columns.items())
-        return spark.createDataFrame(list(rows), ", ".join(columns))
+        columns = dict(("days_ago", "int") if column[0] == table.time else column for column in table.columns.items())
+        return literal_rows(spark, columns, rows)
 
     return Tables(*map(frame, CORE_TABLES, (users, events, orders)))
 

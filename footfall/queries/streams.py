@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,12 @@ from footfall.streaming.feeds import replay
 from footfall.streaming.sink import Sink
 
 
-def _replayed(data: Dataset, job: Callable[..., StreamingQuery], *tables: Table, store: Store | None = None) -> Store:
+def _replayed(
+    data: Dataset, job: Callable[..., StreamingQuery], *tables: Table, unread: Sequence[str] = ("device", "page")
+) -> Store:
     """The store that ``job`` leaves once it has been fed all rows of ``tables``."""
-    store = store or scratch_store(data.spark, "stream")
-    replay(data, tables, partial(job, Sink(store)), scratch_folder(data.spark, "landing"))
+    store = scratch_store(data.spark, "stream")
+    replay(data, tables, partial(job, Sink(store)), scratch_folder(data.spark, "landing"), unread=unread)
     return store
 
 
@@ -73,7 +75,8 @@ LIVE_SESSIONS_SQL = f"""
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart adds that no order follows within 30 minutes, from an event stream and an order stream."""
-    return _replayed(Dataset(spark, data_dir), jobs.stream_abandoned_carts, EVENTS, ORDERS).read(ABANDONED_CARTS)
+    store = _replayed(Dataset(spark, data_dir), jobs.stream_abandoned_carts, EVENTS, ORDERS, unread=["page"])
+    return store.read(ABANDONED_CARTS)
 
 
 ABANDONED_CARTS_SQL = """
@@ -117,7 +120,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(data, [EVENTS])
     start = warehouse.version
     known_users = data.users.select("user_id").union(data.offered_users.select("user_id").distinct())
-    _replayed(data, partial(jobs.stream_event_ingest, users=known_users), OFFERED_EVENTS, store=warehouse)
+    ingest = partial(jobs.stream_event_ingest, Sink(warehouse), users=known_users)
+    replay(data, [OFFERED_EVENTS], ingest, scratch_folder(spark, "landing"))
     return warehouse.appended_since(start).read(jobs.EVENTS_WITH_ARRIVAL)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import at, day_of, on
-from footfall.operators.frames import stack
+from footfall.operators.frames import literal_rows, stack
 from footfall.schema import Table
 from footfall.sources.filesystem import FileSystem
 
@@ -68,8 +68,7 @@ class Snapshot:
         """A table's rows, none if it was never written. ``during`` leaves other days' data unread."""
         scans = [self._scan(table, layout, during) for layout in (PLAIN, BY_DAY) if self._paths(table, layout)]
         if not scans:
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return literal_rows(self.spark, table.columns, []).limit(0)
         if self._paths(table, UPDATES):
             return _apply_updates(stack(scans), self._scan(table, UPDATES, during), table)
         return stack(scans)
@@ -127,9 +126,9 @@ class Change:
     def append(self, table: Table, rows: DataFrame, by_day: bool = False, extra: Sequence[str] = ()) -> DataFrame:
         """Add rows and return them as read back.
 
-        Files are sorted by day and user, so Parquet's statistics serve reads of either. ``by_day`` also
-        gathers each day in a folder of its own, which suits bulk loads but would shred a small increment.
-        ``extra`` columns go into the files as well, for readers that ask for them.
+        Files are sorted by time, so Parquet's statistics let readers skip other times. ``by_day`` instead
+        gathers each day in a folder of its own, sorted by user. That suits bulk loads but would shred a small
+        increment. ``extra`` columns go into the files as well, for readers that ask for them.
         """
         return self._write(table, _in_declared_form(rows, table, *extra), BY_DAY if by_day and table.time else PLAIN)
 
@@ -165,15 +164,13 @@ class Change:
     def _write(self, table: Table, rows: DataFrame, layout: str) -> DataFrame:
         self.declare(table)
         folder = Folder(table.name, layout, f"{table.name}/part=v{self.before.version + 1}-{uuid.uuid4().hex}")
-        within_day = [name for name in ("user_id", table.time) if name in table.columns]
         if layout == BY_DAY:
             # Rebalancing splits a heavy day over many tasks and packs light days into few.
             days = rows.withColumn("dt", day_of(table.time)).hint("rebalance", "dt")
+            within_day = (name for name in ("user_id", table.time) if name in table.columns)
             writer = days.sortWithinPartitions("dt", *within_day).write.partitionBy("dt")
-        elif table.time:
-            writer = rows.sortWithinPartitions(day_of(table.time), *within_day).write
         else:
-            writer = rows.write
+            writer = (rows.sortWithinPartitions(table.time) if table.time else rows).write
         writer.parquet(f"{self.before.location}/{folder.path}")
         self._written.append(folder)
         return replace(self.before, folders=(folder,))._scan(table, layout, None)

@@ -36,16 +36,22 @@ def split_by_id(rows: DataFrame, pieces: int) -> list[DataFrame]:
 
 
 def replay(
-    data: Dataset, tables: Sequence[Table], start: Callable[..., StreamingQuery], landing: str, increments: int = 3
+    data: Dataset,
+    tables: Sequence[Table],
+    start: Callable[..., StreamingQuery],
+    landing: str,
+    increments: int = 3,
+    unread: Sequence[str] = (),
 ) -> None:
     """Feed whole tables to a streaming job in id order, as a backfill or a rehearsal does.
 
     ``start`` is given one stream per table. It runs until it has caught up and is started anew after each
-    delivery, so every increment but the first resumes from saved progress.
+    delivery, so every increment but the first resumes from saved progress. Columns that the job leaves
+    ``unread`` are not copied to the landing folder.
     """
     spark = data.spark
     folders = [f"{landing}/{table.name}" for table in tables]
-    pieces = run_together(spark, (partial(split_by_id, data.read(table), increments) for table in tables))
+    pieces = run_together(spark, (partial(split_by_id, data.read(table).drop(*unread), increments) for table in tables))
     for delivery in zip(*pieces, strict=True):
         writes = zip(delivery, folders, strict=True)
         run_together(spark, (partial(rows.write.parquet, folder, mode="append") for rows, folder in writes))

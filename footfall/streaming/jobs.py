@@ -17,7 +17,7 @@ from footfall.functions.events import STEPS, named
 from footfall.incremental.carts import add_to_abandoned_carts
 from footfall.incremental.cohorts import add_to_retention
 from footfall.incremental.daily import add_to_channel_revenue, add_to_daily_funnel, add_to_daily_kpis
-from footfall.incremental.monitors import add_to_duplicate_events, add_to_feed_quality, grade_lines
+from footfall.incremental.monitors import add_to_duplicate_events, add_to_feed_quality
 from footfall.incremental.sessions import add_to_live_sessions
 from footfall.operators.constraints import MISSING_VALUE, UNKNOWN_USER, lacks_value
 from footfall.operators.keys import new_rows
@@ -90,4 +90,4 @@ def stream_duplicate_events(sink: Sink, events: DataFrame) -> StreamingQuery:
 
 def stream_feed_quality(sink: Sink, lines: DataFrame) -> StreamingQuery:
     """Keep ``feed_quality`` current: the raw log's invalid, late and future-dated lines per hour of receipt."""
-    return sink.start("feed_quality", add_to_feed_quality, grade_lines(lines))
+    return sink.start("feed_quality", add_to_feed_quality, lines)
