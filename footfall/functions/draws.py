@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,12 +46,13 @@ class Draws:
 
 
 def poisson_from_normal(mean: Column, normal: Column) -> Column:
-    """Turn a standard normal value into a Poisson count with a ``mean`` of at least 1.
+    """Turn a standard normal value into a Poisson count whose ``mean`` is a positive whole number.
 
     This is the expansion of the inverse distribution function in Giles, "Algorithm 955" (ACM TOMS, 2016).
-    It misplaces about one part in a hundred of the probability at a mean of 1, and less above.
+    It is too coarse for a mean of 1, where the exact thresholds are counted instead.
     """
-    spread = F.sqrt(mean)
-    square = normal * normal
-    count = mean + spread * normal + (2 + square) / 6 - normal * (2 + square) / (72 * spread)
-    return F.greatest(F.floor(count), F.lit(0))
+    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
+    exact = sum((normal > NormalDist().inv_cdf(share)).cast("int") for share in cumulative)
+    spread, skew = F.sqrt(mean), (2 + normal * normal) / 6
+    expanded = mean + spread * normal + skew - normal * skew / (12 * spread)
+    return F.when(mean == 1, exact).otherwise(F.greatest(F.floor(expanded), F.lit(0)))

@@ -45,22 +45,30 @@ def _standardized(patterns: DataFrame) -> list[Column]:
     return [(F.log1p(measure) - mean) / spread if spread else F.lit(0.0) for measure, (mean, spread) in fitted]
 
 
+def _centres(points: DataFrame, segments: int, seeds: range) -> list[list[float]]:
+    """The centres of the tightest clustering that any seed finds. A few points are their own centres."""
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        return [row.features.tolist() for row in few]
+    attempts = (KMeans(k=segments, seed=seed, weightCol="weight", tol=0.01) for seed in seeds)
+    fits = run_together(points.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
+
+
 def segment_users(tables: Tables, segments: int = 5, seed: int = 42, starts: int = 3) -> DataFrame:
     """``behaviour_counts`` with each user's ``segment``, by k-means. Segment 0 is the least active.
 
-    Users with equal counts are one weighted point. The tightest clustering from several starts is kept.
+    Users with equal counts are one weighted point, so the iterations never read the users themselves.
     """
     counts = materialize(behaviour_counts(tables), "behaviour")
     patterns = weighted_patterns(counts.select(*MEASURES))
-    if patterns.isEmpty():
-        return counts.withColumn("segment", F.lit(0))
     point = _standardized(patterns)
     points = patterns.select(array_to_vector(F.array(*point)).alias("features"), "weight")
+    centres = _centres(points, segments, range(seed, seed + starts))
 
-    attempts = [KMeans(k=segments, seed=seed + start, weightCol="weight", tol=0.01) for start in range(starts)]
-    fits = run_together(counts.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
-    centres = sorted(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters(), key=sum)
+    def distance(centre: list[float]) -> Column:
+        return sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))
 
-    distances = (sum((value - at) ** 2 for value, at in zip(point, centre.tolist(), strict=True)) for centre in centres)
+    distances = F.array(*map(distance, sorted(centres, key=sum))).cast("array<double>")
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return counts.withColumn("distances", F.array(*distances)).select(*counts.columns, nearest.cast("int").alias("segment"))
+    return counts.withColumn("distances", distances).select(*counts.columns, nearest.cast("int").alias("segment"))

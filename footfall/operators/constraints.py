@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,14 @@ def conform_amounts(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"amount": cents, "fits": F.col("amount").isNull() | cents.isNotNull()})
 
 
+def _lacks(table: Table, column: str) -> Column:
+    """Whether a column is null, or would be in its stored type. Amounts that do not fit are a fault of their own."""
+    return F.isnull(column if column == "amount" else F.col(column).try_cast(table.columns[column]))
+
+
 def lacks_value(table: Table) -> Column:
-    """Whether any required column is null. Empty text and NaN are values."""
-    return F.greatest(F.lit(False), *(F.isnull(name) for name in table.required))
+    """Whether any required value is missing. Empty text and NaN are values."""
+    return reduce(operator.or_, (_lacks(table, column) for column in table.required))
 
 
 def amount_violation() -> Column:
@@ -60,7 +68,7 @@ def not_null_violations(offered: Tables) -> DataFrame:
     """One row for each required value that an arrival lacks."""
 
     def violations(table: Table, rows: DataFrame) -> DataFrame:
-        lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in table.required)))
+        lacking = F.array_compact(F.array(*(F.when(_lacks(table, name), name) for name in table.required)))
         return rows.where(lacks_value(table)).select(
             F.lit(table.name).alias("table_name"), "arrival_id", F.explode(lacking).alias("column_name"), "batch_no"
         )

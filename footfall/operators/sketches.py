@@ -102,16 +102,18 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
     are merged in two levels, so that no task receives one from every other. Values that miss the share by
     less than ``error`` may be listed too.
     """
-    threshold = min_share - error / 2
-    tracked = F.lit(math.ceil(8 / error))
+    tracked = math.ceil(8 / error)
     merged = (
-        rows.where(F.col(column).isNotNull())
+        rows.select(F.col(column).alias("value"))
+        .dropna()
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"), F.count("*").alias("rows"))
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("total"))
+        # Without a key Spark would also merge the sketches of no rows at all, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
     )
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / (min_share - error))))
-    return merged.select(F.inline(candidates), "total").where(F.col("count") >= threshold * F.col("total"))
+    candidates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - error))}))", "total")
+    return candidates.where(F.col("count") >= (min_share - error / 2) * F.col("total"))
 
 
 def heavy_hitters(events: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -64,7 +64,7 @@ class Rows:
         self.spark = spark
 
     def frame(self, rows: Iterable[Sequence], **columns: str) -> DataFrame:
-        return self.spark.createDataFrame(arrow_table(columns, rows))
+        return self.spark.createDataFrame(arrow_table(columns, rows), Table("rows", columns).ddl)
 
     def table(self, table: Table, rows: Iterable[Sequence]) -> DataFrame:
         return self.frame(rows, **table.columns)
