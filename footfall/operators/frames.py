@@ -78,14 +78,17 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> Data
     sees a single row per slot.
     """
     values = [name for name in history.columns if name not in (key, time)]
+    latest = [F.max(name).alias(name) for name in values]
     slot = [key, "_slot"]
     asking = rows.withColumns({"_slot": slot_of(time, _AS_OF_SLOT), "_asks": F.lit(True)})
-    asked_slots = asking.select(*slot, "_asks").distinct()
     history = history.withColumn("_slot", slot_of(time, _AS_OF_SLOT))
 
     so_far = Window.partitionBy(*slot).orderBy(time)
     within_slot = (
-        asking.unionByName(history.join(asked_slots, slot, "left_semi"), allowMissingColumns=True)
+        history.join(asking, slot, "left_semi")
+        .groupBy(*slot, time)
+        .agg(*latest)
+        .unionByName(asking, allowMissingColumns=True)
         .withColumns({name: F.max(name).over(so_far) for name in values})
         .where("_asks")
     )
@@ -93,8 +96,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> Data
     earlier_slots = Window.partitionBy(key).orderBy("_slot").rangeBetween(Window.unboundedPreceding, -1)
     carried = (
         history.groupBy(*slot)
-        .agg(*(F.max(name).alias(name) for name in values))
-        .unionByName(asked_slots, allowMissingColumns=True)
+        .agg(*latest)
+        .unionByName(asking.select(*slot, "_asks").distinct(), allowMissingColumns=True)
         .select(*slot, "_asks", *(F.max(name).over(earlier_slots).alias(f"_carried_{name}") for name in values))
         .where("_asks")
     )

@@ -99,7 +99,7 @@ def _step_times(events: DataFrame, gap: timedelta, steps: FunnelSteps) -> DataFr
         F.min(time_of(steps.cart)).alias("first_cart"),
         F.max(time_of(steps.purchase)).alias("last_purchase"),
     )
-    carts = events.where(named(steps.cart)).select("user_id", session_slot(gap), "ts")
+    carts = events.where(named(steps.cart)).select("user_id", session_slot(gap), "ts").distinct()
     return (
         spans.join(carts, SLOT_KEY, "left")
         .groupBy(*spans.columns)

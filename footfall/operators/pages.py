@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import STEPS, named, path_of
 from footfall.functions.numbers import rate
 from footfall.operators.fixed_point import solve_fixed_point
-from footfall.operators.frames import with_group_total
+from footfall.operators.frames import number_rows, stack, with_group_total
 from footfall.operators.sessions import SESSION_GAP, SLOT_KEY, number_sessions, session_slot, slot_spans, user_timeline
 from footfall.runtime import materialize
 
@@ -22,32 +22,47 @@ from footfall.runtime import materialize
 _PURCHASE = "?purchase"
 
 
-def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP, path: Column | None = None) -> DataFrame:
+def page_moves(
+    events: DataFrame, gap: timedelta = SESSION_GAP, path: Column | None = None, steps_per_task: int = 5_000_000
+) -> DataFrame:
     """One row per step: ``user_id``, ``from_path`` and the next step's ``to_path``, null at the session's end.
 
-    Steps are only sorted within a user's slot. Each slot's last step is then linked to the first one of the
-    next slot, so no task ever holds a user's whole history.
+    Steps are only sorted within a user's slot, and each slot's last step is linked to the first one of the
+    next, so no task holds a user's whole history. A slot that alone has more than ``steps_per_task`` events,
+    as in a storm of re-sent ones, is itself spread over the cluster.
     """
-    steps = events.withColumn("path", path_of("page") if path is None else path)
-    has_path = F.col("path").isNotNull()
-
-    next_in_slot = F.lead("path").over(Window.partitionBy(*SLOT_KEY).orderBy("ts", "event_id"))
-    within_slots = (
-        steps.where(has_path)
-        .select("*", session_slot(gap))
-        .select("user_id", F.col("path").alias("from_path"), next_in_slot.alias("to_path"))
-        .where(F.col("to_path").isNotNull())
-    )
+    events = events.withColumn("from_path", path_of("page") if path is None else path)
+    is_step = F.col("from_path").isNotNull()
+    order = F.when(is_step, F.struct("ts", "event_id"))
+    ends = F.min_by("from_path", order).alias("entry"), F.max_by("from_path", order).alias("from_path")
+    spans = materialize(slot_spans(events, gap, *ends), "slots")
+
+    steps = events.where(is_step).select("user_id", session_slot(gap), "ts", "event_id", "from_path")
+    crowded = spans.where(F.col("events_in_session") > steps_per_task).select(*SLOT_KEY)
+    moves = [_moves_between_slots(spans, gap)]
+    if not crowded.isEmpty():
+        crowded = materialize(crowded, "crowded-slots")
+        moves.append(_moves_in_crowded_slots(steps.join(crowded, SLOT_KEY, "left_semi")))
+        steps = steps.join(crowded, SLOT_KEY, "left_anti")
+    moves.append(_moves_in_slots(steps))
+    return stack(rows.select("user_id", "from_path", "to_path") for rows in moves)
+
+
+def _moves_in_slots(steps: DataFrame) -> DataFrame:
+    following = F.lead("from_path").over(Window.partitionBy(*SLOT_KEY).orderBy("ts", "event_id"))
+    return steps.withColumn("to_path", following).where(F.col("to_path").isNotNull())
 
-    order = F.when(has_path, F.struct("ts", "event_id"))
-    spans = slot_spans(steps, gap, F.min_by("path", order).alias("entry"), F.max_by("path", order).alias("from_path"))
+
+def _moves_in_crowded_slots(steps: DataFrame) -> DataFrame:
+    numbered = number_rows(steps, ["user_id", "ts", "event_id"], "step")
+    following = numbered.select(*SLOT_KEY, (F.col("step") - 1).alias("step"), F.col("from_path").alias("to_path"))
+    return numbered.join(following, [*SLOT_KEY, "step"])
+
+
+def _moves_between_slots(spans: DataFrame, gap: timedelta) -> DataFrame:
     continues = F.lead("session_id").over(user_timeline()) == F.col("session_id")
-    between_slots = (
-        number_sessions(spans, gap)
-        .where(F.col("entry").isNotNull())
-        .select("user_id", "from_path", F.when(continues, F.lead("entry").over(user_timeline())).alias("to_path"))
-    )
-    return within_slots.unionByName(between_slots)
+    with_steps = number_sessions(spans, gap).where(F.col("entry").isNotNull())
+    return with_steps.withColumn("to_path", F.when(continues, F.lead("entry").over(user_timeline())))
 
 
 def _count_moves(moves: DataFrame, *measures: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from footfall.operators.synthetic import (
     synthetic_visits,
 )
 from footfall.plans.loading import BatchOutcome, load_batch
-from footfall.runtime import current_time
+from footfall.runtime import current_time, materialize
 from footfall.schema import CHANNEL_PROFILES, ORDERS, Tables
 from footfall.sources.warehouse import Warehouse, core_tables
 
@@ -42,7 +42,7 @@ def add_synthetic_batch(
 
     users = synthetic_users(channel_profiles, user_count, first_user, clock, seed, behaviour)
     visits = synthetic_visits(users, clock, seed, behaviour)
-    events = synthetic_events(visits, channel_profiles, first_event, seed, behaviour)
+    events = materialize(synthetic_events(visits, channel_profiles, first_event, seed, behaviour), "events")
     orders = synthetic_orders(events, first_order, seed, behaviour).select(*ORDERS.columns)
     return load_batch(warehouse, Tables(users, events, orders))
 

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.fixed_point import solve_fixed_point
-from footfall.operators.pages import purchase_probability
+from footfall.operators.pages import page_moves, purchase_probability
 from footfall.queries import pages
+from footfall.sources.dataset import Dataset
 from tests.helpers import BUY, VIEW, duck, listed, moment
 
 
@@ -63,6 +64,11 @@ def test_the_probability_is_exactly_zero_where_no_purchase_can_be_reached(make):
     assert listed(purchase_probability(events)) == [("/a", 3, 0.0), ("/b", 1, 0.0), ("/c", 3, 0.5)]
 
 
+def test_crowded_slots_give_the_same_moves(spark, awkward_dir):
+    events = Dataset(spark, awkward_dir).events
+    assert listed(page_moves(events, steps_per_task=4)) == listed(page_moves(events))
+
+
 def test_no_events_give_no_pages(spark, empty_dir):
     assert pages.page_importance(spark, empty_dir).isEmpty()
     assert pages.page_purchase_probability(spark, empty_dir).isEmpty()
