@@ -2,13 +2,13 @@
 
 One step is a join and an aggregate. Plain repetition can take hundreds of steps, so after every few the
 iterates are combined into the estimate with the smallest residual (reduced rank extrapolation; Eddy, 1979).
-The only thing collected is the handful of inner products that this needs.
+The only thing collected for that is a handful of inner products.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,79 +16,88 @@ from pyspark.sql import functions as F
 
 from footfall.runtime import materialize
 
-_STEPS_PER_CYCLE = 10
-_MAX_HUBS = 1000
+_STEPS_PER_CYCLE = 6
 
 
 def solve_fixed_point(
-    constants: DataFrame,
-    links: DataFrame,
-    tolerance: float = 1e-9,
-    max_cycles: int = 500,
-    links_per_task: int = 2_000_000,
+    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_cycles: int = 500, links_per_task: int = 2_000_000
 ) -> DataFrame:
-    """``node`` and ``value`` for every row of ``constants`` (``node``, ``constant``).
+    """``node`` and ``value`` for every row of ``nodes``, which has a non-negative ``node`` and its ``constant``.
 
     ``links`` has ``node``, ``neighbour`` and ``weight``, and plain repetition must converge under them. The
     search ends once a step changes no value by more than ``tolerance``, taken as relative for values above 1.
     """
-    # Each node also gets a link to itself that holds its constant. A step reads its earlier values through
-    # that link, and so refers to the step before only once, which keeps the plan from doubling each time.
-    own_links = constants.select("node", F.col("node").alias("neighbour"), F.col("constant").cast("double"))
-    graph = materialize(links.unionByName(own_links, allowMissingColumns=True), "graph")
-    spread = _spreader(graph, links_per_task)
+    graph = materialize(_with_own_links(nodes, links), "graph")
+    hubs = graph.groupBy("neighbour").count().where(F.col("count") > links_per_task)
+    if not hubs.isEmpty():
+        graph = materialize(_relay_hubs(graph, hubs, links_per_task), "graph")
 
     estimate = graph.where("constant IS NOT NULL").selectExpr("node", "constant AS x0")
     smallest_change = math.inf
     for _ in range(max_cycles):
         for step in range(_STEPS_PER_CYCLE):
-            earlier = (F.expr(f"max(if(constant IS NULL, NULL, x{kept})) AS x{kept}") for kept in range(step + 1))
-            following = F.expr(f"sum(coalesce(constant, weight * x{step})) AS x{step + 1}")
-            estimate = spread(estimate).groupBy("node").agg(*earlier, following)
+            estimate = _take_step(graph, estimate, step)
         iterates = materialize(estimate, "iterates")
 
-        last_change, products = _measure(iterates)
+        last_change, products = _measure_changes(iterates)
+        best = f"x{_STEPS_PER_CYCLE}"
         if last_change <= tolerance:
-            return iterates.selectExpr("node", f"x{_STEPS_PER_CYCLE} AS value")
+            return iterates.where("node >= 0").selectExpr("node", f"{best} AS value")
         # Extrapolating can stall, on long chains for one. Plain steps take over until they make progress.
         if last_change < smallest_change / 2:
             smallest_change = last_change
-            mix = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(_best_mix(products), start=1))
-        else:
-            mix = f"x{_STEPS_PER_CYCLE}"
-        estimate = iterates.selectExpr("node", f"{mix} AS x0")
+            best = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(_best_mix(products), start=1))
+        estimate = iterates.selectExpr("node", f"{best} AS x0")
     raise RuntimeError(f"No fixed point within {tolerance} after {max_cycles * _STEPS_PER_CYCLE} steps.")
 
 
-def _spreader(graph: DataFrame, links_per_task: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that joins values by ``node`` to the links that have that node as their neighbour.
+def _with_own_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add for each node a link to itself that holds its constant instead of a weight.
 
-    The links to a hub, such as the home page, are salted over several tasks that each get a copy of its value.
+    A step reads the node's earlier values through that link. It thus refers to the step before only once,
+    which keeps the plan from doubling each time.
     """
-    degrees = graph.groupBy("neighbour").count().where(F.col("count") > links_per_task)
-    hubs = dict(degrees.orderBy(F.desc("count")).take(_MAX_HUBS))
-    salts = F.when(F.col("neighbour").isin(*hubs), math.ceil(max(hubs.values(), default=1) / links_per_task)).otherwise(1)
+    own = nodes.select("node", F.col("node").alias("neighbour"), F.col("constant").cast("double"))
+    return links.unionByName(own, allowMissingColumns=True)
 
-    def spread(values: DataFrame) -> DataFrame:
-        values = values.withColumnRenamed("node", "neighbour")
-        # Hashing the values spares sorting the links, which far outnumber them, at every step.
-        if not hubs:
-            return graph.join(values.hint("shuffle_hash"), "neighbour")
-        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = graph.withColumn("salt", F.pmod(F.hash("node"), salts))
-        return salted.join(copies.hint("shuffle_hash"), ["neighbour", "salt"])
 
-    return spread
+def _relay_hubs(graph: DataFrame, hubs: DataFrame, links_per_task: int) -> DataFrame:
+    """Share out the links that read a hub, such as the home page, among new nodes that merely repeat its value.
 
-
-def _measure(iterates: DataFrame) -> tuple[float, np.ndarray]:
-    """The largest change of the last step, and the inner products of all steps' changes."""
+    The solution stays the same, and no step has a hot join key. Relays have negative numbers.
+    """
+    shares = materialize(hubs.select("neighbour", F.ceil(F.col("count") / links_per_task).alias("shares")), "hubs")
+    relays = shares.select("neighbour", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    relays = materialize(relays.withColumn("relay", -1 - F.monotonically_increasing_id()), "relays")
+    rerouted = (
+        graph.join(shares, "neighbour", "left")
+        .withColumn("share", F.when(F.col("constant").isNull(), F.pmod(F.hash("node"), "shares")))
+        .join(relays, ["neighbour", "share"], "left")
+        .select("node", F.coalesce("relay", "neighbour").alias("neighbour"), "weight", "constant")
+    )
+    feeds = relays.select(F.col("relay").alias("node"), "neighbour", F.lit(1.0).alias("weight"))
+    return rerouted.unionByName(_with_own_links(feeds.withColumn("constant", F.lit(0)), feeds))
+
+
+def _take_step(graph: DataFrame, iterates: DataFrame, step: int) -> DataFrame:
+    """Add the next iterate to the columns ``x0`` to ``x<step>``. Hashing the nodes spares sorting the links."""
+    neighbours = iterates.withColumnRenamed("node", "neighbour").hint("shuffle_hash")
+    earlier = (f"max(if(constant IS NULL, NULL, x{kept})) AS x{kept}" for kept in range(step + 1))
+    following = f"sum(coalesce(constant, weight * x{step})) AS x{step + 1}"
+    return graph.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
+
+
+def _measure_changes(iterates: DataFrame) -> tuple[float, np.ndarray]:
+    """The largest change that the last step made, and the inner products of all steps' changes."""
     steps = range(_STEPS_PER_CYCLE)
     scale = f"greatest(abs(x{_STEPS_PER_CYCLE}), 1)"
     changes = iterates.selectExpr(*(f"(x{step + 1} - x{step}) / {scale} AS d{step}" for step in steps))
-    products = (f"coalesce(sum(d{min(row, column)} * d{max(row, column)}), 0)" for row in steps for column in steps)
-    last_change, *sums = changes.selectExpr(f"coalesce(max(abs(d{steps[-1]})), 0)", *products).first()
-    return last_change, np.reshape(sums, (len(steps), len(steps)))
+    pairs = list(combinations_with_replacement(steps, 2))
+    largest, *sums = changes.selectExpr(f"max(abs(d{steps[-1]}))", *(f"sum(d{a} * d{b})" for a, b in pairs)).first()
+    products = np.zeros((len(steps), len(steps)))
+    for (a, b), product in zip(pairs, sums, strict=True):
+        products[a, b] = products[b, a] = product or 0.0
+    return largest or 0.0, products
 
 
 def _best_mix(products: np.ndarray) -> list[float]:
