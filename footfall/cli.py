@@ -103,8 +103,10 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the folders that many small loads have left."""
-    Warehouse(spark, options.warehouse).compact()
+    """Merge the folders that many small loads have left, and list those that are no longer part of a table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.compact()
+    print(*warehouse.unlisted_folders(), sep="\n")
 
 
 def _push(spark: SparkSession, options: Namespace) -> None:

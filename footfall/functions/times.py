@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import column
 from footfall.schema import SECONDS, TIME
 
-# Counting from the first day of the calendar keeps slot numbers positive, so division always rounds down.
-_ORIGIN = datetime.min
-
 
 def at(moment: datetime | None) -> Column:
     """``moment`` as a literal without a zone, or the time at which the query starts if it is None."""
@@ -38,14 +35,11 @@ def week_of(time: Column | str) -> Column:
 
 
 def slot_of(time: Column | str, width: timedelta) -> Column:
-    """The number of the ``width``-long stretch of the calendar that holds ``time``."""
-    return F.call_function("div", column(time) - at(_ORIGIN), F.lit(width))
-
+    """The start of the ``width``-long stretch of the calendar that holds ``time``, which must not be null.
 
-def hour_of(time: Column | str) -> Column:
-    """``time`` cut down to the hour. ``date_trunc`` would move an hour that daylight saving skips."""
-    hour = timedelta(hours=1)
-    return at(_ORIGIN) + slot_of(time, hour) * F.lit(hour)
+    Unlike ``date_trunc``, this leaves an hour that daylight saving skips where it is.
+    """
+    return F.window(time, f"{width // timedelta(microseconds=1)} microseconds")["start"]
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

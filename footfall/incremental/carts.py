@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import slot_of
-from footfall.incremental.state import days_spanned
+from footfall.incremental.state import reach_of
 from footfall.schema import TIME, Table
 from footfall.sources.store import Change
 
@@ -33,7 +33,7 @@ def mark_settled(carts: DataFrame, orders: DataFrame, within: timedelta = ORDER_
     in_same_slot = F.col("slots_ahead") == 0
     nearby_orders = (
         orders.withColumn("slots_ahead", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", (slot_of("ts", within) - F.col("slots_ahead")).alias("slot"))
+        .groupBy("user_id", (slot_of("ts", within) - F.col("slots_ahead") * F.lit(within)).alias("slot"))
         .agg(
             F.max(F.when(in_same_slot, F.col("ts"))).alias("last_in_slot"),
             F.min(F.when(~in_same_slot, F.col("ts"))).alias("first_in_next"),
@@ -51,7 +51,7 @@ def add_to_abandoned_carts(
     change: Change, events: DataFrame, orders: DataFrame, within: timedelta = ORDER_WITHIN
 ) -> None:
     """List new cart adds that no order settles in ``ABANDONED_CARTS``, and strike those that new orders settle."""
-    nearby = days_spanned(events.select("ts").union(orders.select("ts")), margin_days=within.days + 1)
+    nearby = reach_of(events.select("ts").union(orders.select("ts")), margin_days=within.days + 1).spans
     all_orders = change.before.read(_ORDER_TIMES, nearby).unionByName(change.append(_ORDER_TIMES, orders))
     added = events.where(named(STEPS.cart)).select(*ABANDONED_CARTS.columns, F.lit(False).alias("listed"))
     listed = change.before.read(ABANDONED_CARTS, nearby).withColumn("listed", F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.incremental.state import accumulate, days_spanned, remember, user_days_table
+from footfall.incremental.state import accumulate, reach_of, remember, user_days_table
 from footfall.operators.activity import user_days
 from footfall.operators.retention import (
     RETENTION_DAYS,
@@ -33,12 +33,11 @@ def add_to_retention(change: Change, users: DataFrame, events: DataFrame) -> Non
 
     A return pairs a user with one of their active days, and is counted when the later of the two arrives.
     """
-    times = events.select("ts").union(users.select("created_at"))
-    within_reach = days_spanned(times, margin_days=max(RETENTION_DAYS))
-    old_members = change.before.read(_MEMBERS, within_reach)
-    old_days = change.before.read(_USER_DAYS, within_reach)
+    reach = reach_of(events.select("ts").union(users.select("created_at")), margin_days=max(RETENTION_DAYS))
+    old_members = change.before.read(_MEMBERS, reach.spans)
+    old_days = change.before.read(_USER_DAYS, reach.spans)
     new_members = change.append(_MEMBERS, signups(users))
-    new_days = remember(change, _USER_DAYS, user_days(events), within_reach)
+    new_days = remember(change, _USER_DAYS, user_days(events), reach)
 
     new_returns = returns(old_members.unionByName(new_members), new_days).unionByName(returns(new_members, old_days))
     counted = count_returns(new_returns.where(F.col("day_offset").isin(*RETENTION_DAYS)), RETENTION_DAYS)

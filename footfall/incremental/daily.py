@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import day_of
-from footfall.incremental.state import accumulate, days_spanned, remember, user_days_table
+from footfall.incremental.state import accumulate, reach_of, remember, user_days_table
 from footfall.operators.activity import add_up_kpis, partial_kpis, user_days
 from footfall.operators.funnels import STEP_COUNTS, add_up_steps
 from footfall.operators.revenue import add_up_sales, daily_sales
@@ -36,14 +36,14 @@ _USER_STEPS = Table(
 
 def add_to_daily_kpis(change: Change, events: DataFrame, orders: DataFrame) -> None:
     """Add the orders, and the users who were not yet active on their day, to ``DAILY_KPIS``."""
-    newly_active = remember(change, _USER_DAYS, user_days(events), days_spanned(events))
+    newly_active = remember(change, _USER_DAYS, user_days(events), reach_of(events))
     accumulate(change, DAILY_KPIS, partial_kpis(newly_active, orders), add_up_kpis)
 
 
 def add_to_daily_funnel(change: Change, events: DataFrame) -> None:
     """Add the steps that users had not yet taken on their day to ``DAILY_FUNNEL``. Any event gives its day a row."""
     dated = events.select("user_id", day_of("ts").alias("day"), "event_name")
-    new_steps = remember(change, _USER_STEPS, dated.where(F.col("event_name").isin(*STEPS)), days_spanned(events))
+    new_steps = remember(change, _USER_STEPS, dated.where(F.col("event_name").isin(*STEPS)), reach_of(events))
     counts = (
         new_steps.unionByName(dated.select("day").distinct(), allowMissingColumns=True)
         .groupBy("day")

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import hour_of
-from footfall.incremental.state import accumulate, days_spanned, remember
+from footfall.functions.times import slot_of
+from footfall.incremental.state import accumulate, reach_of, remember
 from footfall.operators.quality import ACTION_KEY, CLOCK_ALLOWANCE, actions
 from footfall.schema import TIME, Table
 from footfall.sources.event_log import parse_event_lines
@@ -36,7 +36,7 @@ FEED_QUALITY = Table(
 _SEEN_LINES = Table(
     "feed_quality_seen",
     {"line_id": "bigint", "received_hour": TIME, "grade": "string"},
-    key=("line_id",),
+    key=("line_id", "received_hour", "grade"),
     time="received_hour",
 )
 
@@ -46,8 +46,9 @@ def add_to_duplicate_events(change: Change, events: DataFrame) -> None:
 
     An action is remembered as one row per increment, however many copies that increment had.
     """
-    earlier = change.before.read(_SEEN_ACTIONS, days_spanned(events)).alias("old")
-    arrived = change.append(_SEEN_ACTIONS, actions(events))
+    reach = reach_of(events)
+    earlier = change.before.read(_SEEN_ACTIONS, reach.spans).alias("old")
+    arrived = change.append(_SEEN_ACTIONS, actions(events), by_day=reach.is_bulk)
     seen_before = (
         arrived.alias("new")
         .join(earlier, list(ACTION_KEY))
@@ -79,12 +80,13 @@ def grade_lines(lines: DataFrame) -> DataFrame:
         .when(delay < F.lit(-CLOCK_ALLOWANCE), "future")
         .otherwise("timely")
     )
-    return parse_event_lines(lines).select("line_id", hour_of("received_at").alias("received_hour"), grade.alias("grade"))
+    hour = slot_of("received_at", timedelta(hours=1))
+    return parse_event_lines(lines).select("line_id", hour.alias("received_hour"), grade.alias("grade"))
 
 
 def add_to_feed_quality(change: Change, lines: DataFrame) -> None:
     """Count raw lines into the hours of ``FEED_QUALITY``. A line that is delivered again counts once."""
-    unseen = remember(change, _SEEN_LINES, grade_lines(lines), days_spanned(lines, "received_at"))
+    unseen = remember(change, _SEEN_LINES, grade_lines(lines), reach_of(lines, "received_at"))
     counts = unseen.groupBy("received_hour").agg(
         F.count("*").alias("total_lines"),
         *(F.count_if(F.col("grade") == grade).alias(f"{grade}_lines") for grade in _GRADES),

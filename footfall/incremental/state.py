@@ -2,15 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, time
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import day_of, on
+from footfall.functions.times import day_of
 from footfall.schema import Table
-from footfall.sources.store import Change, TimeSpan
+from footfall.sources.store import BULK_ROWS, Change, TimeSpan
+
+# Keeps the filter on stored rows short enough to be pushed into the scan.
+_MAX_SPANS = 16
+
+
+class Reach(NamedTuple):
+    """The times at which stored rows can matter to an increment, and whether the increment is a large one."""
+
+    spans: list[TimeSpan]
+    is_bulk: bool
+
+
+def reach_of(rows: DataFrame, column: str = "ts", margin_days: int = 0) -> Reach:
+    """The whole days that ``rows`` touch, and a margin around them. One count per day is collected."""
+    rows_per_day = dict(rows.groupBy(day_of(column)).count().collect())
+    return Reach(covering_spans(rows_per_day, margin_days), sum(rows_per_day.values()) >= BULK_ROWS)
+
+
+def covering_spans(days: Iterable[date], margin_days: int = 0) -> list[TimeSpan]:
+    """A few spans that cover ``days`` and leave out the longest stretches between them.
+
+    One span would not do: a single device whose clock was reset would stretch it over the whole history.
+    """
+    numbers = sorted(day.toordinal() for day in days)
+    holes = [(before, after) for before, after in pairwise(numbers) if after - before > 2 * margin_days + 1]
+    longest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: _MAX_SPANS - 1]
+    ends = sorted([*numbers[:1], *(end for hole in longest for end in hole), *numbers[-1:]])
+    return [
+        TimeSpan(
+            datetime.fromordinal(max(first - margin_days, 1)),
+            datetime.combine(date.fromordinal(min(last + margin_days, date.max.toordinal())), time.max),
+        )
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    ]
 
 
 def user_days_table(name: str) -> Table:
@@ -18,24 +54,15 @@ def user_days_table(name: str) -> Table:
     return Table(name, {"user_id": "bigint", "day": "date"}, key=("user_id", "day"), time="day")
 
 
-def days_spanned(rows: DataFrame, column: str = "ts", margin_days: int = 0) -> TimeSpan:
-    """The whole days from the first to the last time in ``rows``, and a margin on both sides."""
-    first, last = rows.agg(
-        F.greatest(F.date_sub(F.min(day_of(column)), margin_days), on(date.min)),
-        F.least(F.date_add(F.coalesce(F.max(day_of(column)), on(date.min)), margin_days), on(date.max)),
-    ).first()
-    return TimeSpan(datetime.combine(first, time.min), datetime.combine(last, time.max))
-
-
-def remember(change: Change, table: Table, rows: DataFrame, during: TimeSpan) -> DataFrame:
+def remember(change: Change, table: Table, rows: DataFrame, reach: Reach) -> DataFrame:
     """Append the distinct ``rows`` whose key the table does not hold yet, and return those.
 
     Spark can only broadcast the right side of a semi or anti join. Narrowing the stored rows to the new
     keys first lets a small increment be checked without shuffling them.
     """
     key, arrived = list(table.key), rows.distinct()
-    seen = change.before.read(table, during).join(arrived, key, "left_semi")
-    return change.append(table, arrived.join(seen, key, "left_anti"))
+    seen = change.before.read(table, reach.spans).join(arrived, key, "left_semi")
+    return change.append(table, arrived.join(seen, key, "left_anti"), by_day=reach.is_bulk)
 
 
 def accumulate(change: Change, table: Table, partial: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:

@@ -77,4 +77,5 @@ def detect_automated_accounts(users: DataFrame, events: DataFrame, min_rarity: f
 
 def human_users(users: DataFrame, events: DataFrame, min_rarity: float = 4.0) -> DataFrame:
     """``users`` without the automated accounts. Metrics that look users up then leave out their activity."""
-    return users.join(detect_automated_accounts(users, events, min_rarity).where("is_automated"), "user_id", "left_anti")
+    automated = detect_automated_accounts(users, events, min_rarity).where("is_automated")
+    return users.join(automated, "user_id", "left_anti")

@@ -27,7 +27,7 @@ def session_examples(users: DataFrame, events: DataFrame, gap: timedelta = SESSI
     spans = slot_spans(
         events,
         gap,
-        F.min_by("device", F.struct("ts", "event_id")).alias("device"),
+        F.min(F.struct("ts", "event_id", "device"))["device"].alias("device"),
         F.min(F.when(named(STEPS.purchase), F.col("ts"))).alias("purchased_at"),
     )
     sessions = merge_spans(
@@ -59,7 +59,8 @@ def predict_conversion(users: DataFrame, events: DataFrame, cutoff: datetime, mo
     examples = materialize(session_examples(users, events), "session-examples")
     is_past = F.col("session_start") < at(cutoff)
     converted_by_cutoff = F.when(F.col("purchased_at") < at(cutoff), 1).otherwise(0)
-    train_classifier(examples.where(is_past).withColumn("converted", converted_by_cutoff), FEATURES, "converted", model_path)
+    past = examples.where(is_past).withColumn("converted", converted_by_cutoff)
+    train_classifier(past, FEATURES, "converted", model_path)
     return score(examples.where(~is_past), model_path).select(
         "user_id", "session_start", F.col("purchased_at").isNotNull().cast("int").alias("converted"), "probability"
     )

@@ -38,7 +38,8 @@ def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
     following = F.lead("product").over(Window.partitionBy(*SLOT_KEY).orderBy("ts", "product"))
     links = seen.select("*", session_slot(SESSION_GAP)).select("product", following.alias("related")).dropna()
     both_ways = links.select(F.stack(F.lit(2), "product", "related", "related", "product").alias("product", "related"))
-    strongest = _best(both_ways.groupBy("product", "related").count(), "product", neighbours, F.desc("count"), "related")
+    counted = both_ways.groupBy("product", "related").count()
+    strongest = _best(counted, "product", neighbours, F.desc("count"), "related")
     all_links = F.sum("count").over(Window.partitionBy("product")) + _LINK_SMOOTHING
     # Whole millionths add up to the same score in any order, so ties always fall the same way.
     return strongest.select("product", "related", F.ceil(1e6 * F.col("count") / all_links).alias("score"))

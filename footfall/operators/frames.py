@@ -23,7 +23,7 @@ def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
-    """A few rows given by hand, in columns of the given SQL types. Unlike ``createDataFrame`` it needs no Python worker."""
+    """A few rows given by hand, in the given SQL types. Unlike ``createDataFrame`` it needs no Python worker."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
     fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in columns.items())
     parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
@@ -93,7 +93,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> Data
         .where("_asks")
     )
 
-    earlier_slots = Window.partitionBy(key).orderBy("_slot").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_slots = Window.partitionBy(key).orderBy("_slot", F.asc_nulls_last("_asks"))
     carried = (
         history.groupBy(*slot)
         .agg(*latest)

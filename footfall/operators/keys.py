@@ -14,19 +14,21 @@ _WORD_SHIFT = 6
 _WORD = 1 << _WORD_SHIFT
 
 
-def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ("arrival_id",)) -> DataFrame:
-    """The whole first row of each key, leaving out rows without one.
+def first_per_id(rows: DataFrame, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The whole first row of each id, leaving out rows without one.
 
-    It is an aggregate and not a window, so a much repeated key is reduced before it is shuffled.
+    By default the lowest ``arrival_id`` is first or, for rows without that column, the lowest values. Such
+    rows are a table of their own and not a delivery, so they are not shuffled unless an id really repeats.
+    This is an aggregate and not a window, so a much repeated id is reduced before it is shuffled.
     """
+    rows = rows.where(F.col(key).isNotNull())
     others = [name for name in rows.columns if name != key]
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first"))
-        .select(key, "_first.*")
-        .select(*rows.columns)
-    )
+    if order_by is None and "arrival_id" in others:
+        order_by = ["arrival_id"]
+    if order_by is None and not has_repeated_ids(rows, key):
+        return rows
+    first = F.min_by(F.struct(*others), F.struct(*(order_by or others)))
+    return rows.groupBy(key).agg(first.alias("_first")).select(key, "_first.*").select(*rows.columns)
 
 
 def _id_words(rows: DataFrame, key: str) -> DataFrame:
@@ -60,11 +62,9 @@ def held_ids(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     )
 
 
-def new_rows(
-    offered: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str] = ("arrival_id",)
-) -> DataFrame:
-    """The rows to append: the first offered row of each key that is not stored. Stored rows always win."""
-    firsts = first_per_key(offered, key, order_by)
+def new_rows(offered: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The rows to append: the first offered row of each id that is not stored. Stored rows always win."""
+    firsts = first_per_id(offered, key, order_by)
     return firsts.join(held_ids(stored, offered, key), key, "left_anti").select(*offered.columns)
 
 

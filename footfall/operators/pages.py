@@ -33,8 +33,8 @@ def page_moves(
     """
     events = events.withColumn("from_path", path_of("page") if path is None else path)
     is_step = F.col("from_path").isNotNull()
-    order = F.when(is_step, F.struct("ts", "event_id"))
-    ends = F.min_by("from_path", order).alias("entry"), F.max_by("from_path", order).alias("from_path")
+    step = F.when(is_step, F.struct("ts", "event_id", "from_path"))
+    ends = F.min(step)["from_path"].alias("entry"), F.max(step)["from_path"].alias("from_path")
     spans = materialize(slot_spans(events, gap, *ends), "slots")
 
     steps = events.where(is_step).select("user_id", session_slot(gap), "ts", "event_id", "from_path")

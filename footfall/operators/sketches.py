@@ -68,12 +68,13 @@ def estimate_retention(cohorts: DataFrame, activity: DataFrame, last_offset: int
     """
     present = F.theta_sketch_estimate(F.theta_intersection("members", "active"))
     absent = F.theta_sketch_estimate(F.theta_difference("members", "active"))
-    retained = F.round(F.col("cohort_size") * F.try_divide("present", F.col("present") + F.col("absent")))
+    share = F.try_divide("present", F.col("present") + F.col("absent"))
+    retained = F.round(F.col("cohort_size") * share).cast("bigint")
     return (
         cohorts.withColumn("day_offset", F.explode(F.sequence(F.lit(1), F.lit(last_offset))))
         .join(activity, F.date_add("signup_day", "day_offset") == F.col("day"), "left")
         .withColumns({"present": present, "absent": absent})
-        .select("signup_day", "day_offset", "cohort_size", F.zeroifnull(retained.cast("bigint")).alias("retained_users"))
+        .select("signup_day", "day_offset", "cohort_size", F.zeroifnull(retained).alias("retained_users"))
     )
 
 
@@ -112,7 +113,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
     )
-    candidates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - error))}))", "total")
+    most_that_qualify = math.ceil(1 / (min_share - error))
+    candidates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))", "total")
     return candidates.where(F.col("count") >= (min_share - error / 2) * F.col("total"))
 
 

@@ -26,10 +26,8 @@ def sample_users(tables: Tables, fraction: float = 0.1, seed: int = 42) -> Table
     The choice depends on the seed and the user's id alone, so every table is thinned as it is scanned.
     Only what is left is joined, to leave out rows whose user does not exist.
     """
-    chosen = Draws(seed, "user_id").chance("sampled", fraction)
-    users = tables.users.where(chosen)
-    events, orders = (rows.where(chosen).join(users, "user_id", "left_semi").select(*rows.columns) for rows in tables[1:])
-    return Tables(users, events, orders)
+    users, *facts = tables.where(Draws(seed, "user_id").chance("sampled", fraction))
+    return Tables(users, *(rows.join(users, "user_id", "left_semi").select(*rows.columns) for rows in facts))
 
 
 def write_sample(tables: Tables, store: Store, fraction: float = 0.1, seed: int = 42) -> Tables:

@@ -68,9 +68,9 @@ def read_model(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).orderBy(*MODELS[name].key)
 
 
-def ask(warehouse: Warehouse, question: str) -> DataFrame:
+def ask(warehouse: Warehouse, question: str, names: Iterable[str] = MODELS) -> DataFrame:
     """Answer SQL over the models and tables as the warehouse holds them now."""
-    publish_models(warehouse)
+    publish_models(warehouse, names)
     return warehouse.spark.sql(question)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.constraints import BAD_AMOUNT, MISSING_VALUE, UNKNOWN_USER, conform, row_fault
 from footfall.operators.frames import stack
-from footfall.operators.keys import first_per_key, held_ids
+from footfall.operators.keys import first_per_id, held_ids
 from footfall.operators.quality import unknown_users
 from footfall.runtime import materialize, run_together
 from footfall.schema import EVENT_LINES, EVENTS, ORDERS, USERS, Table, Tables
@@ -65,7 +65,7 @@ def _admit(change: Change, table: Table, offered: DataFrame, users: DataFrame |
     run_together(
         offered.sparkSession,
         [
-            partial(change.append, table, first_per_key(conform(eligible, table), table.id)),
+            partial(change.append, table, first_per_id(conform(eligible, table), table.id)),
             partial(quarantine, change, table, faulty),
         ],
     )

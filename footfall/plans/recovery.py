@@ -42,6 +42,5 @@ def restart_drill(warehouse: Warehouse, offered: Tables, stop_at: int = 2) -> Ta
 
     reopened = Warehouse(warehouse.spark, warehouse.location)
     load_batches(reopened, offered)
-    was_committed = F.col("batch_no").isin(committed_batches(reopened))
-    load_batch(reopened, offered.map(lambda _, rows: rows.where(was_committed)))
+    load_batch(reopened, offered.where(F.col("batch_no").isin(committed_batches(reopened))))
     return core_tables(reopened.appended_since(start))

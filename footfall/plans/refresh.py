@@ -45,7 +45,7 @@ def _refresh(warehouse: Warehouse, result: Table, fold: Callable[..., None], *in
     unseen = change.before
     if progress_key in change.progress:
         unseen = warehouse.appended_since(change.progress[progress_key])
-        if not any(map(unseen.folder_count, inputs)):
+        if not any(map(unseen.folders_of, inputs)):
             return
     fold(change, *map(unseen.read, inputs))
     change.progress[progress_key] = change.before.version
@@ -73,7 +73,8 @@ def append_sound_batches(warehouse: Warehouse, offered: Mapping[Table, DataFrame
 def _unstored(warehouse: Warehouse, offered: Mapping[Table, DataFrame], *order_by: str) -> dict[Table, DataFrame]:
     stored = warehouse.snapshot()
     return {
-        table: new_rows(sound_rows(rows, table), stored.read(table), table.id, order_by) for table, rows in offered.items()
+        table: new_rows(sound_rows(rows, table), stored.read(table), table.id, order_by)
+        for table, rows in offered.items()
     }
 
 

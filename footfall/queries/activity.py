@@ -15,7 +15,8 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ACTIVE_USERS_SQL = """
-    SELECT day, count(*) AS dau FROM (SELECT DISTINCT ts::DATE AS day, user_id FROM app_events) GROUP BY day ORDER BY day
+    SELECT day, count(*) AS dau FROM (SELECT DISTINCT ts::DATE AS day, user_id FROM app_events)
+    GROUP BY day ORDER BY day
 """
 
 
@@ -26,7 +27,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_ACTIVE_USERS_SQL = f"""
     WITH active AS (
-        SELECT DISTINCT user_id, ts::DATE AS seen, min(ts::DATE) OVER (PARTITION BY user_id) AS first_seen FROM app_events
+        SELECT DISTINCT user_id, ts::DATE AS seen, min(ts::DATE) OVER (PARTITION BY user_id) AS first_seen
+        FROM app_events
     )
     SELECT day,
         count(DISTINCT user_id) FILTER (seen = day) AS dau,
@@ -182,7 +184,8 @@ PURCHASE_ORDER_RECONCILIATION_SQL = """
         CASE WHEN o.n IS NULL THEN 'no_order' WHEN e.n IS NULL THEN 'no_event'
             WHEN e.n > o.n THEN 'extra_events' ELSE 'extra_orders' END AS finding
     FROM (SELECT user_id, ts, count(*) AS n FROM app_events WHERE event_name = 'purchase' GROUP BY ALL) e
-    FULL JOIN (SELECT user_id, ts, count(*) AS n, sum(amount) AS total FROM app_orders GROUP BY ALL) o USING (user_id, ts)
+    FULL JOIN (SELECT user_id, ts, count(*) AS n, sum(amount) AS total FROM app_orders GROUP BY ALL) o
+        USING (user_id, ts)
     WHERE e.n IS DISTINCT FROM o.n
 """
 
@@ -206,6 +209,7 @@ USER_ACTIVITY_PROFILE_SQL = f"""
         ) AS main_device,
         (SELECT count(*) FROM app_orders WHERE user_id = u.user_id) AS orders,
         (SELECT coalesce(sum(amount), 0) FROM app_orders WHERE user_id = u.user_id)::DECIMAL(20, 2) AS revenue,
-        ((SELECT min(ts)::DATE FROM app_orders WHERE user_id = u.user_id) - created_at::DATE)::INT AS days_to_first_order
+        ((SELECT min(ts)::DATE FROM app_orders WHERE user_id = u.user_id) - created_at::DATE)::INT
+            AS days_to_first_order
     FROM app_users u
 """

@@ -108,7 +108,8 @@ COHORT_SANITY_SQL = f"""
     WITH listed AS (
         SELECT user_id, created_at::DATE AS signup_day FROM (FROM app_users UNION ALL BY NAME FROM incoming_users)
     )
-    SELECT signup_day, count(DISTINCT user_id) AS cohort_size, count(DISTINCT user_id) FILTER (came_back) AS retained_d1,
+    SELECT signup_day, count(DISTINCT user_id) AS cohort_size,
+        count(DISTINCT user_id) FILTER (came_back) AS retained_d1,
         signup_day IS NULL AS null_cohort, retained_d1 > cohort_size AS over_retained
     FROM (SELECT *, {_active_on_sql("u.signup_day + 1")} AS came_back FROM listed u)
     GROUP BY signup_day

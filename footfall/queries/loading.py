@@ -198,7 +198,9 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARRIVAL_OUTCOMES_SQL = f"""
     WITH {OFFERS_SQL},
-    known AS (SELECT user_id FROM app_users UNION SELECT user_id FROM offers WHERE table_name = 'users' AND fault IS NULL),
+    known AS (
+        SELECT user_id FROM app_users UNION SELECT user_id FROM offers WHERE table_name = 'users' AND fault IS NULL
+    ),
     screened AS (
         SELECT DISTINCT table_name, arrival_id, row_id,
             CASE WHEN fault IS NOT NULL THEN fault
@@ -248,7 +250,8 @@ PARSED_LINES_SQL = rf"""
     WITH fields AS (
         SELECT line_id, {_json_id_sql("event_id")}, {_json_id_sql("user_id")},
             try_cast(
-                regexp_extract(object ->> 'ts', '^\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?$') AS TIMESTAMP
+                regexp_extract(object ->> 'ts', '^\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?$')
+                AS TIMESTAMP
             ) AS ts,
             object ->> 'event_name' AS event_name, object ->> 'device' AS device, object ->> 'page' AS page
         FROM (SELECT DISTINCT line_id, try_cast(payload AS JSON) AS object FROM event_lines)

@@ -15,7 +15,7 @@ from footfall.queries.activity import (
 from footfall.queries.cohorts import RETENTION_D1_SQL, RETENTION_D7_SQL, RETENTION_SUMMARY_SQL
 from footfall.queries.common import rate_sql, scratch_store, scratch_warehouse
 from footfall.queries.sessions import DAILY_CONVERSION_SQL, SESSION_CONVERSION_SQL, USER_SESSIONS_SQL
-from footfall.schema import EVENTS
+from footfall.schema import EVENTS, ORDERS
 from footfall.sources.dataset import Dataset
 
 
@@ -60,12 +60,14 @@ SESSION_YIELD_QUESTION = """
 
 
 def sql_over_models(spark: SparkSession, data_dir: str, question: str = SESSION_YIELD_QUESTION) -> DataFrame:
-    """Answer SQL text from the published models."""
-    return models.ask(scratch_warehouse(Dataset(spark, data_dir)), question)
+    """Answer SQL text from the published daily KPIs and session conversion."""
+    warehouse = scratch_warehouse(Dataset(spark, data_dir), [EVENTS, ORDERS])
+    return models.ask(warehouse, question, ["v_daily_kpis", "v_session_conversion"])
 
 
 SESSION_YIELD_SQL = f"""
-    SELECT day, dau, revenue, coalesce(c.sessions, 0) AS sessions, coalesce(converted_sessions, 0) AS converted_sessions,
+    SELECT day, dau, revenue, coalesce(c.sessions, 0) AS sessions,
+        coalesce(converted_sessions, 0) AS converted_sessions,
         {rate_sql("coalesce(c.sessions, 0)", "dau")} AS sessions_per_user,
         {rate_sql("revenue", "c.sessions")} AS revenue_per_session
     FROM ({DAILY_KPIS_SQL}) LEFT JOIN ({DAILY_CONVERSION_SQL}) c USING (day)

@@ -26,7 +26,8 @@ def user_return_model(
 ) -> DataFrame:
     """For each user who signed up in the given days, the chance of coming back within a week."""
     data = Dataset(spark, data_dir)
-    return returning.predict_returns(data.users, data.events, first_day, last_day, scratch_folder(spark, "return-model"))
+    model_path = scratch_folder(spark, "return-model")
+    return returning.predict_returns(data.users, data.events, first_day, last_day, model_path)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicates(Dataset(spark, data_dir).events)
 
 
-DUPLICATE_EVENTS_SQL = "FROM (SELECT user_id, ts, event_name, count(*) AS cnt FROM app_events GROUP BY ALL) WHERE cnt > 1"
+DUPLICATE_EVENTS_SQL = """
+    FROM (SELECT user_id, ts, event_name, count(*) AS cnt FROM app_events GROUP BY ALL) WHERE cnt > 1
+"""
 
 
 def future_events(
@@ -87,7 +89,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, clock: datetime = PRE
 
 QUALITY_VERDICTS_SQL = f"""
     WITH every_event AS (FROM app_events UNION ALL BY NAME FROM incoming_events),
-    every_order AS (SELECT ts, amount::DOUBLE AS amount FROM app_orders UNION ALL SELECT ts, amount FROM incoming_orders),
+    every_order AS (FROM app_orders UNION ALL BY NAME FROM incoming_orders),
     counted AS (
         SELECT 'null_signups' AS check_name, count(*) AS findings FROM ({NULL_SIGNUPS_SQL})
         UNION ALL SELECT 'orphan_events', count(*) FROM ({ORPHAN_EVENTS_SQL})

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 TIME = "timestamp_ntz"
 AMOUNT = "decimal(10,2)"
@@ -112,3 +112,6 @@ class Tables(NamedTuple):
 
     def map(self, transform: Callable[[Table, DataFrame], DataFrame]) -> Tables:
         return Tables(*(transform(table, rows) for table, rows in self.declared()))
+
+    def where(self, condition: Column) -> Tables:
+        return Tables(*(rows.where(condition) for rows in self))

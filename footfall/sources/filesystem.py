@@ -15,10 +15,14 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
-    def count_entries(self, folder: str) -> int:
-        """The number of files and folders directly in ``folder``, 0 if it does not exist."""
-        path = self._path(folder)
-        return len(self._files.listStatus(path)) if self._files.exists(path) else 0
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order of their names."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or []]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last of ``matches``, without fetching the others from the JVM."""
+        entries = self._files.globStatus(self._path(pattern))
+        return entries[-1].getPath().toString() if entries else None
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -14,12 +14,15 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import operator
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import lru_cache, reduce
 from itertools import pairwise
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,13 +36,17 @@ from footfall.sources.filesystem import FileSystem
 # How a folder holds its rows: as they are, in one subfolder per day, or as new versions of earlier rows.
 PLAIN, BY_DAY, UPDATES = "plain", "by_day", "updates"
 
+# From this many rows on, a write is worth a subfolder per day. A smaller one would be shredded into tiny files.
+BULK_ROWS = 10_000_000
+
 
 class Folder(NamedTuple):
-    """Part of a table. ``path`` is relative to the location, except for files that were adopted."""
+    """Part of a table. ``path`` is relative to the location, unless the files were ``adopted`` from elsewhere."""
 
     table: str
     layout: str
     path: str
+    adopted: bool = False
 
 
 class TimeSpan(NamedTuple):
@@ -64,42 +71,53 @@ class Snapshot:
     folders: tuple[Folder, ...] = ()
     progress: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table, during: TimeSpan | None = None) -> DataFrame:
-        """A table's rows, none if it was never written. ``during`` leaves other days' data unread."""
-        scans = [self._scan(table, layout, during) for layout in (PLAIN, BY_DAY) if self._paths(table, layout)]
-        if not scans:
-            return literal_rows(self.spark, table.columns, []).limit(0)
-        if self._paths(table, UPDATES):
-            return _apply_updates(stack(scans), self._scan(table, UPDATES, during), table)
-        return stack(scans)
-
-    def folder_count(self, table: Table) -> int:
-        return sum(folder.table == table.name for folder in self.folders)
-
-    def _paths(self, table: Table, layout: str) -> list[str]:
-        paths = (folder.path for folder in self.folders if (folder.table, folder.layout) == (table.name, layout))
-        return [path if ":/" in path else f"{self.location}/{path}" for path in paths]
-
-    def _scan(self, table: Table, layout: str, during: TimeSpan | None) -> DataFrame:
-        if layout == UPDATES:
-            table = replace(table, columns=table.columns | {"_version": "bigint", "_removed": "boolean"})
-        reader = self.spark.read.schema(table.ddl)
+    def read(self, table: Table, during: Sequence[TimeSpan] | None = None) -> DataFrame:
+        """A table's rows, none if it was never written. ``during`` leaves the data of other times unread."""
+        layouts = {folder.layout for folder in self.folders_of(table)}
+        scans = [self._scan(table, layout, during) for layout in sorted(layouts - {UPDATES})]
+        rows = stack(scans) if scans else literal_rows(self.spark, table.columns, []).limit(0)
+        if UPDATES in layouts:
+            marked = replace(table, columns=table.columns | {"_version": "bigint", "_removed": "boolean"})
+            return _apply_updates(rows, self._scan(marked, UPDATES, during), table.key)
+        return rows
+
+    def folders_of(self, table: Table) -> list[Folder]:
+        return [folder for folder in self.folders if folder.table == table.name]
+
+    def only(self, folders: Sequence[Folder]) -> Snapshot:
+        return replace(self, folders=tuple(folders))
+
+    def path_of(self, folder: Folder) -> str:
+        return folder.path if folder.adopted else f"{self.location}/{folder.path}"
+
+    def _scan(self, table: Table, layout: str, during: Sequence[TimeSpan] | None) -> DataFrame:
+        paths = tuple(self.path_of(folder) for folder in self.folders_of(table) if folder.layout == layout)
         if layout == BY_DAY:
-            reader = reader.schema(f"{table.ddl}, dt date").option("basePath", f"{self.location}/{table.name}")
-        rows = reader.parquet(*self._paths(table, layout))
-        if during:
-            rows = rows.where(F.col(table.time).between(at(during.first), at(during.last)))
-        if during and layout == BY_DAY:
-            rows = rows.where(F.col("dt").between(on(during.first.date()), on(during.last.date())))
-        return rows.drop("part", "dt") if layout == BY_DAY else rows
+            rows = _open_day_folders(self.spark, table.ddl, f"{self.location}/{table.name}", paths)
+        else:
+            rows = self.spark.read.schema(table.ddl).parquet(*paths)
+
+        def within(span: TimeSpan) -> Column:
+            on_days = F.col("dt").between(on(span.first.date()), on(span.last.date())) if layout == BY_DAY else True
+            return F.col(table.time).between(at(span.first), at(span.last)) & on_days
+
+        if during is not None:
+            rows = rows.where(reduce(operator.or_, map(within, during), F.lit(False)))
+        return rows.select(*table.columns)
 
 
-def _apply_updates(rows: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+@lru_cache(maxsize=8)
+def _open_day_folders(spark: SparkSession, ddl: str, base_path: str, paths: tuple[str, ...]) -> DataFrame:
+    """Listing many day folders is slow, and they never change, so recent listings are used again."""
+    return spark.read.schema(f"{ddl}, dt date").option("basePath", base_path).parquet(*paths)
+
+
+def _apply_updates(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the rows of every updated key with those of its latest update. Only updates are sorted."""
-    untouched = rows.join(updates, [rows[name].eqNullSafe(updates[name]) for name in table.key], "left_anti")
-    recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
+    untouched = rows.join(updates, [rows[name].eqNullSafe(updates[name]) for name in key], "left_anti")
+    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
     latest = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
-    return untouched.unionByName(latest.drop("_version", "_removed", "_recency"))
+    return untouched.unionByName(latest.select(*rows.columns))
 
 
 class Change:
@@ -110,7 +128,7 @@ class Change:
         self.progress = dict(before.progress)
         self._tables = dict(before.tables)
         self._written: list[Folder] = []
-        self._replaced: set[str] = set()
+        self._superseded: set[Folder] = set()
 
     def declare(self, table: Table) -> None:
         """Create the table unless it exists. One that does must have the same columns."""
@@ -121,22 +139,23 @@ class Change:
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files part of the table where they lie. They must not change afterwards."""
         self.declare(table)
-        self._written.append(Folder(table.name, PLAIN, FileSystem(self.before.spark, path).absolute(path)))
+        self._written.append(Folder(table.name, PLAIN, FileSystem(self.before.spark, path).absolute(path), True))
 
     def append(self, table: Table, rows: DataFrame, by_day: bool = False, extra: Sequence[str] = ()) -> DataFrame:
         """Add rows and return them as read back.
 
         Files are sorted by time, so Parquet's statistics let readers skip other times. ``by_day`` instead
-        gathers each day in a folder of its own, sorted by user. That suits bulk loads but would shred a small
-        increment. ``extra`` columns go into the files as well, for readers that ask for them.
+        gathers each day in a subfolder of its own, sorted by user. ``extra`` columns go into the files as
+        well, for readers that ask for them.
         """
-        return self._write(table, _in_declared_form(rows, table, *extra), BY_DAY if by_day and table.time else PLAIN)
+        folder = self._write(table, rows, BY_DAY if by_day and table.time else PLAIN, extra)
+        return self.before.only([folder]).read(table)
 
-    def replace(self, table: Table, rows: DataFrame, by_day: bool = False) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``append``, but the table's earlier rows and columns no longer count."""
         self._tables[table.name] = table
-        self._replaced.add(table.name)
-        return self.append(table, rows, by_day)
+        self._superseded.update(self.before.folders_of(table))
+        return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
         """Replace all stored rows of each key in ``rows``. Where ``removed`` holds, nothing takes their place.
@@ -144,15 +163,20 @@ class Change:
         The rest of the table is not rewritten. If the table declares a time, a key must always keep the same one.
         """
         removed = F.lit(False) if removed is None else removed
-        if self.before.folder_count(table):
-            marks = F.lit(self.before.version + 1).cast("bigint").alias("_version"), removed.alias("_removed")
-            self._write(table, _in_declared_form(rows, table, *marks), UPDATES)
+        if self.before.folders_of(table):
+            version = F.lit(self.before.version + 1).cast("bigint")
+            self._write(table, rows, UPDATES, [version.alias("_version"), removed.alias("_removed")])
         else:
-            self.append(table, rows.where(~removed))
+            self._write(table, rows.where(~removed), PLAIN)
+
+    def merge(self, table: Table, folders: Sequence[Folder]) -> None:
+        """Rewrite some of the table's folders as one."""
+        self._superseded.update(folders)
+        self.append(table, self.before.only(folders).read(table), by_day=True)
 
     def result(self) -> Snapshot:
         """The tables as they will be once this change is committed."""
-        kept = (folder for folder in self.before.folders if folder.table not in self._replaced)
+        kept = (folder for folder in self.before.folders if folder not in self._superseded)
         return replace(
             self.before,
             version=self.before.version + 1,
@@ -161,9 +185,9 @@ class Change:
             progress=dict(self.progress),
         )
 
-    def _write(self, table: Table, rows: DataFrame, layout: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, layout: str, extra: Sequence[Column | str] = ()) -> Folder:
         self.declare(table)
-        folder = Folder(table.name, layout, f"{table.name}/part=v{self.before.version + 1}-{uuid.uuid4().hex}")
+        rows = rows.select(*(F.col(name).cast(sql_type) for name, sql_type in table.columns.items()), *extra)
         if layout == BY_DAY:
             # Rebalancing splits a heavy day over many tasks and packs light days into few.
             days = rows.withColumn("dt", day_of(table.time)).hint("rebalance", "dt")
@@ -171,13 +195,10 @@ class Change:
             writer = days.sortWithinPartitions("dt", *within_day).write.partitionBy("dt")
         else:
             writer = (rows.sortWithinPartitions(table.time) if table.time else rows).write
-        writer.parquet(f"{self.before.location}/{folder.path}")
+        folder = Folder(table.name, layout, f"{table.name}/part=v{self.before.version + 1}-{uuid.uuid4().hex}")
+        writer.parquet(self.before.path_of(folder))
         self._written.append(folder)
-        return replace(self.before, folders=(folder,))._scan(table, layout, None)
-
-
-def _in_declared_form(rows: DataFrame, table: Table, *extra: Column | str) -> DataFrame:
-    return rows.select(*(F.col(f"`{name}`").cast(kind) for name, kind in table.columns.items()), *extra)
+        return folder
 
 
 class Store:
@@ -191,8 +212,9 @@ class Store:
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._files.count_entries(f"{self.location}/_commits")
+        """The number of the latest commit, 0 if there is none."""
+        latest = self._files.last_match(f"{self.location}/_commits/*.json")
+        return int(PurePosixPath(latest).stem) if latest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after a commit, by default the latest."""
@@ -204,7 +226,7 @@ class Store:
             entry["name"]: Table(**entry | {"key": tuple(entry["key"]), "required": tuple(entry["required"])})
             for entry in commit["tables"]
         }
-        folders = tuple(Folder(*entry) for entry in commit["folders"])
+        folders = tuple(Folder(**entry) for entry in commit["folders"])
         return Snapshot(self.spark, self.location, version, tables, folders, commit["progress"])
 
     def appended_since(self, version: int) -> Snapshot:
@@ -214,9 +236,9 @@ class Store:
         for before, after in pairwise(history):
             if after.folders[: len(before.folders)] == before.folders:
                 appended += after.folders[len(before.folders) :]
-        return replace(history[-1], folders=tuple(appended))
+        return history[-1].only(appended)
 
-    def read(self, table: Table | str, during: TimeSpan | None = None) -> DataFrame:
+    def read(self, table: Table | str, during: Sequence[TimeSpan] | None = None) -> DataFrame:
         """The current rows of a table, given by its declaration or by the name it was stored under."""
         snapshot = self.snapshot()
         return snapshot.read(snapshot.tables[table] if isinstance(table, str) else table, during)
@@ -228,10 +250,10 @@ class Store:
         result = change.result()
         commit = {
             "tables": [asdict(table) for table in result.tables.values()],
-            "folders": result.folders,
+            "folders": [folder._asdict() for folder in result.folders],
             "progress": result.progress,
         }
-        draft = f"{self.location}/_drafts/{uuid.uuid4().hex}.json"
+        draft = f"{self.location}/_commits/{uuid.uuid4().hex}.draft"
         try:
             self._files.publish_text(json.dumps(commit, indent=1), draft, self._commit_path(result.version))
         except FileExistsError as clash:
@@ -251,11 +273,20 @@ class Store:
         self._listeners[name] = listener
 
     def compact(self) -> None:
-        """Rewrite every table that is spread over several folders into one, by day. No row changes."""
+        """Merge each table's small appends, or fold in its updates. No row changes, and bulk data is left alone."""
         with self.change() as change:
             for table in change.before.tables.values():
-                if change.before.folder_count(table) > 1:
-                    change.replace(table, change.before.read(table), by_day=True)
+                folders = change.before.folders_of(table)
+                if all(folder.layout != UPDATES for folder in folders):
+                    folders = [folder for folder in folders if folder.layout == PLAIN and not folder.adopted]
+                if len(folders) > 1:
+                    change.merge(table, folders)
+
+    def unlisted_folders(self) -> list[str]:
+        """Folders that were superseded or never committed. They can go once no job reads or writes them any more."""
+        snapshot = self.snapshot()
+        listed = set(map(snapshot.path_of, snapshot.folders))
+        return [path for path in self._files.matches(f"{self.location}/*/part=*") if path not in listed]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}.json"

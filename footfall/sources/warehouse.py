@@ -60,7 +60,7 @@ class Warehouse(Store):
 
     def between(self, table: Table, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to, but not including, ``end``. Other days are not read."""
-        return self.read(table, TimeSpan(start, end - timedelta(microseconds=1)))
+        return self.read(table, [TimeSpan(start, end - timedelta(microseconds=1))])
 
     def describe(self) -> DataFrame:
         """One row per stored column: how it was declared, the table's size and how many values it holds."""

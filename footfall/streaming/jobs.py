@@ -43,10 +43,8 @@ def stream_event_ingest(sink: Sink, offered: DataFrame, users: DataFrame) -> Str
         strangers = complete.join(users, "user_id", "left_anti").withColumn("reason", F.lit(UNKNOWN_USER))
         faulty = rows.where(lacks_value(EVENTS)).withColumn("reason", F.lit(MISSING_VALUE)).unionByName(strangers)
         unstored = new_rows(complete.join(users, "user_id", "left_semi"), change.before.read(EVENTS), EVENTS.id)
-        run_together(
-            rows.sparkSession,
-            [partial(quarantine, change, EVENTS, faulty), partial(change.append, EVENTS, unstored, extra=["arrival_id"])],
-        )
+        append = partial(change.append, EVENTS, unstored, extra=["arrival_id"])
+        run_together(rows.sparkSession, [append, partial(quarantine, change, EVENTS, faulty)])
 
     return sink.start("event_ingest", ingest, offered)
 
@@ -69,7 +67,8 @@ def stream_channel_revenue(sink: Sink, orders: DataFrame, users: DataFrame) -> S
 
 def stream_retention(sink: Sink, users: DataFrame, events: DataFrame) -> StreamingQuery:
     """Keep ``retention`` current from signups and events, whichever of them comes first."""
-    return sink.start("retention", add_to_retention, users.select("user_id", "created_at"), events.select("user_id", "ts"))
+    signups, activity = users.select("user_id", "created_at"), events.select("user_id", "ts")
+    return sink.start("retention", add_to_retention, signups, activity)
 
 
 def stream_sessions(sink: Sink, events: DataFrame) -> StreamingQuery:

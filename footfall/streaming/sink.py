@@ -18,12 +18,12 @@ class Sink:
     """Where a streaming job keeps its tables and its progress, and how it is paced.
 
     With an ``interval``, such as ``"5 minutes"``, the job runs until it is stopped. Without one it ends
-    when it has caught up. Every increment adds folders, which ``compact_every`` increments are merged again.
+    when it has caught up. Each increment adds small folders, which are merged after ``compact_every`` of them.
     """
 
     store: Store
     interval: str | None = None
-    compact_every: int | None = None
+    compact_every: int = 100
 
     def start(self, name: str, fold: Callable[..., None], *streams: DataFrame) -> StreamingQuery:
         """Call ``fold(change, *increments)`` for every increment, with one DataFrame per stream.
@@ -39,7 +39,7 @@ class Sink:
             with self.store.change() as change:
                 fold(change, *_untag(increment, streams))
                 change.progress[progress_key] = number
-            if self.compact_every and (number + 1) % self.compact_every == 0:
+            if (number + 1) % self.compact_every == 0:
                 self.store.compact()
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

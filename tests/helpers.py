@@ -78,8 +78,8 @@ class Rows:
 
     def orders(self, *rows: Sequence) -> DataFrame:
         """Orders from ``(user_id, ts, amount as text)``, with ids from 1."""
-        numbered = enumerate(rows, start=1)
-        return self.table(schema.ORDERS, [(number, user, ts, Decimal(amount)) for number, (user, ts, amount) in numbered])
+        numbered = [(number, user, ts, Decimal(amount)) for number, (user, ts, amount) in enumerate(rows, start=1)]
+        return self.table(schema.ORDERS, numbered)
 
     def offer(self, users: Iterable = (), events: Iterable = (), orders: Iterable = ()) -> Tables:
         """Offered tables from ``(batch_no, id, ...)``, in order of arrival."""
@@ -89,7 +89,7 @@ class Rows:
 
 def in_order(rows: DataFrame, *columns: str) -> list[tuple]:
     """Rows as tuples in the order they come in, with decimals as text so that their scale shows."""
-    found = rows.select(*columns or rows.columns).collect()
+    found = (rows.select(*columns) if columns else rows).collect()
     return [tuple(str(value) if isinstance(value, Decimal) else value for value in row) for row in found]
 
 

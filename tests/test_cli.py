@@ -22,7 +22,8 @@ def test_a_first_day_of_use(spark, tmp_path, capsys):
     ):
         assert main(command) == 0, command
     assert "50 users in all" in capsys.readouterr().out
-    assert {"dau", "rolling_extremes", "future_events", "v_retention_d1"} <= Store(spark, output).snapshot().tables.keys()
+    written = Store(spark, output).snapshot().tables
+    assert {"dau", "rolling_extremes", "future_events", "v_retention_d1"} <= written.keys()
     assert main(["check", location, output, "--clock", "2020-01-01"]) == 1
 
 

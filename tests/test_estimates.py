@@ -47,7 +47,8 @@ def test_estimates_hold_once_the_sketches_are_full(spark):
     events = spark.range(0, 3_000_000, 3).select(F.col("id").alias("user_id"), at(moment(on_day=1)).alias("ts"))
     found = sketches.estimate_retention(sketches.cohort_sketches(users), sketches.activity_sketches(events), 2)
     assert listed(found, "day_offset", "retained_users") == [(1, pytest.approx(100_000, abs=9000)), (2, 0)]
-    assert sketches.estimate_active_users(sketches.daily_user_sketches(events)).first().dau == pytest.approx(1e6, rel=0.05)
+    active = sketches.estimate_active_users(sketches.daily_user_sketches(events))
+    assert active.first().dau == pytest.approx(1e6, rel=0.05)
 
 
 def test_session_quantiles(spark, data_dir):
@@ -90,7 +91,8 @@ def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark)
 def test_conversion_intervals_agree_with_resampling_by_brute_force(spark, data_dir):
     per_user = duck(data_dir).sql(f"""
         SELECT acquisition_channel, count(*), sum(converted_in_session)
-        FROM ({SESSION_CONVERSION_SQL}) JOIN app_users USING (user_id) GROUP BY acquisition_channel, user_id ORDER BY ALL
+        FROM ({SESSION_CONVERSION_SQL}) JOIN app_users USING (user_id)
+        GROUP BY acquisition_channel, user_id ORDER BY ALL
     """)
     channels = defaultdict(list)
     for channel, *counts in per_user.fetchall():

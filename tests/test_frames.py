@@ -57,5 +57,6 @@ def test_held_ids_are_exact_at_the_edges_of_words_and_of_64_bits(make):
 
 
 def test_the_first_row_of_a_key_keeps_its_nulls(make):
-    rows = make.frame([(2, 7, "later"), (1, 7, None), (3, None, "no key")], arrival_id="bigint", id="bigint", text="string")
-    assert listed(keys.first_per_key(rows, "id")) == [(1, 7, None)]
+    arrivals = [(2, 7, "later"), (1, 7, None), (3, None, "no key")]
+    rows = make.frame(arrivals, arrival_id="bigint", id="bigint", text="string")
+    assert listed(keys.first_per_id(rows, "id")) == [(1, 7, None)]

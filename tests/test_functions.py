@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.draws import Draws, poisson_from_normal
 from footfall.functions.numbers import mean_amount, rate, to_cents
-from footfall.functions.times import at, hour_of, seconds_between, slot_of
+from footfall.functions.times import at, seconds_between, slot_of
 from footfall.schema import TIME
 from tests.helpers import in_order
 
@@ -28,7 +28,8 @@ def test_a_mean_just_under_half_a_cent_rounds_down(make):
 
 
 def test_floats_round_to_cents_as_they_are_written(make):
-    halves = [sign * (2 * cents + 1) / 200 for cents in (*range(300), *range(0, 10**10 - 1, 33333331)) for sign in (1, -1)]
+    whole_cents = (*range(300), *range(0, 10**10 - 1, 33333331))
+    halves = [sign * (2 * cents + 1) / 200 for cents in whole_cents for sign in (1, -1)]
     amounts = [math.nextafter(half, towards) for half in halves for towards in (-math.inf, half, math.inf)]
     found = make.frame([(amount,) for amount in amounts], amount="double").select(to_cents("amount")).collect()
     assert [cents for (cents,) in found] == [Decimal(repr(a)).quantize(Decimal("0.01"), ROUND_HALF_UP) for a in amounts]
@@ -41,14 +42,14 @@ def test_floats_that_are_no_amount_give_null(make):
 
 def test_an_hour_that_daylight_saving_skips_is_an_ordinary_hour(make):
     rows = make.frame([(datetime(2025, 3, 9, 1, 59), datetime(2025, 3, 9, 2, 30, 0, 1))], start=TIME, end=TIME)
-    found = rows.select(hour_of("end"), seconds_between("start", "end"))
+    found = rows.select(slot_of("end", timedelta(hours=1)), seconds_between("start", "end"))
     assert in_order(found) == [(datetime(2025, 3, 9, 2), "1860.000001")]
 
 
 def test_slots_keep_their_width_around_1970(make):
     times = make.frame([(datetime(1969, 12, 31, 23, 31),), (datetime(1970, 1, 1, 0, 29),)], ts=TIME)
-    (before,), (after,) = in_order(times.select(slot_of("ts", timedelta(minutes=30))))
-    assert after - before == 1
+    slots = in_order(times.select(slot_of("ts", timedelta(minutes=30))))
+    assert slots == [(datetime(1969, 12, 31, 23, 30),), (datetime(1970, 1, 1),)]
 
 
 def test_a_clock_with_a_zone_is_refused():

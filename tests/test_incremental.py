@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.incremental.carts import ABANDONED_CARTS
 from footfall.incremental.cohorts import RETENTION
 from footfall.incremental.daily import CHANNEL_REVENUE, DAILY_KPIS, add_to_channel_revenue
 from footfall.incremental.monitors import DUPLICATE_EVENTS, FEED_QUALITY
 from footfall.incremental.sessions import LIVE_SESSIONS, NUMBERED_SESSIONS
+from footfall.incremental.state import covering_spans
 from footfall.plans import refresh
+from footfall.plans.loading import load_batches
 from footfall.schema import EVENT_LINES, EVENTS, OFFERED_EVENTS, ORDERS, USERS, Table
 from footfall.sources.store import Store
 from footfall.streaming import jobs
@@ -24,8 +28,8 @@ from tests.helpers import BUY, CART, VIEW, Rows, day, listed, moment
 
 def last_written(store: Store, table: Table, *columns: str) -> list[tuple]:
     """The rows in the table's newest folder."""
-    path = [folder.path for folder in store.snapshot().folders if folder.table == table.name][-1]
-    return listed(store.spark.read.parquet(f"{store.location}/{path}"), *columns)
+    snapshot = store.snapshot()
+    return listed(store.spark.read.parquet(snapshot.path_of(snapshot.folders_of(table)[-1])), *columns)
 
 
 def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
@@ -36,7 +40,8 @@ def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
 
     with warehouse.change() as change:
         change.append(USERS, make.users((1, moment(on_day=-2)), (2, moment(on_day=4))))
-        change.append(EVENTS, make.events((1, moment("10:00"), VIEW), (1, moment("11:00"), BUY), (2, moment(on_day=5), VIEW)))
+        events = make.events((1, moment("10:00"), VIEW), (1, moment("11:00"), BUY), (2, moment(on_day=5), VIEW))
+        change.append(EVENTS, events)
     refresh_all()
 
     late = make.offer(events=[(1, 10, 1, moment("10:30"), "bridge"), (1, 11, 1, moment(on_day=-1), VIEW)]).events
@@ -59,6 +64,41 @@ def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
     assert sessions == [(1, 1, 1), (1, 2, 3), (2, 1, 1)]
 
 
+def test_bulk_rows_are_filed_by_day_and_other_days_stay_unread(make, warehouse, monkeypatch):
+    monkeypatch.setattr("footfall.plans.loading.BULK_ROWS", 3)
+    monkeypatch.setattr("footfall.incremental.state.BULK_ROWS", 3)
+    offered = make.offer(
+        users=[(1, 1, moment()), (1, 2, moment())],
+        events=[
+            *((1, n, 1, moment(on_day=n), VIEW) for n in (0, 5, 9)),
+            *((2, 10 * user + n, user, moment(on_day=n), VIEW) for user, n in ((1, 0), (2, 9))),
+        ],
+    )
+    load_batches(warehouse, offered.where(F.col("batch_no") == 1))
+    refresh.refresh_daily_kpis(warehouse)
+    load_batches(warehouse, offered)
+
+    # Made-up damage to the events of the day between the new rows, and to the memory of who was active then.
+    files = list(Path(urlparse(warehouse.location).path).glob(f"*/*/dt={day(5)}/*.parquet"))
+    assert len(files) == 2
+    for file in files:
+        file.write_text("not parquet")
+    refresh.refresh_daily_kpis(warehouse)
+    assert listed(warehouse.read(DAILY_KPIS), "day", "dau") == [(day(0), 1), (day(5), 1), (day(9), 2)]
+
+
+def test_a_stray_day_does_not_stretch_what_an_increment_reads():
+    def covered(days: list[int], margin_days: int) -> list[tuple]:
+        return [(span.first.date(), span.last.date()) for span in covering_spans(map(day, days), margin_days)]
+
+    assert covered([], 1) == []
+    assert covered([3, 0, -9000, 7], 1) == [(day(-9001), day(-8999)), (day(-1), day(4)), (day(6), day(8))]
+    scattered = [n * n for n in range(100)]
+    spans = covered(scattered, 0)
+    assert len(spans) == 16 and all(any(first <= day(n) <= last for first, last in spans) for n in scattered)
+    assert covering_spans([date.min, date.max], 10**7) == [(datetime.min, datetime.max)]
+
+
 class Feed:
     """A folder that a test drops rows into and a job reads as a stream."""
 
@@ -161,4 +201,5 @@ def test_ingest_quarantines_faulty_rows_and_ignores_late_repeats(make, feed, war
     offered.deliver((4, 1, 7, 1, moment(), "sound"), (5, 1, 8, 1, moment(), "repeat"), (1, 1, 7, 99, moment(), VIEW))
     jobs.stream_event_ingest(Sink(warehouse), offered.stream, make.users((1, moment()))).awaitTermination()
     assert listed(warehouse.tables().events, "event_id", "event_name") == [(7, "sound"), (8, "first")]
-    assert listed(warehouse.read("quarantined_events"), "arrival_id", "reason") == [(1, "unknown_user"), (2, "missing_value")]
+    set_aside = listed(warehouse.read("quarantined_events"), "arrival_id", "reason")
+    assert set_aside == [(1, "unknown_user"), (2, "missing_value")]

@@ -43,7 +43,8 @@ def test_session_conversion_is_predicted(spark, medium_dir):
 def test_a_first_session_after_the_cutoff_is_scored_without_later_events(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     cutoff = datetime(2025, 5, 5, 12, 20)
-    renamed = data.events.withColumn("event_name", F.when(F.col("ts") >= at(cutoff), BUY).otherwise(F.col("event_name")))
+    buys_from_cutoff = F.when(F.col("ts") >= at(cutoff), BUY).otherwise(F.col("event_name"))
+    renamed = data.events.withColumn("event_name", buys_from_cutoff)
 
     def first_scores(events, name: str) -> dict:
         scored = conversion.predict_conversion(data.users, events, cutoff, str(tmp_path / name))
@@ -69,7 +70,8 @@ def test_a_return_is_scored_without_the_users_later_events(spark, small_dir, tmp
     kept = data.events.join(data.users, "user_id").where("created_at < '2025-05-01' OR date(ts) <= date(created_at)")
 
     def scores(events, name: str) -> list[tuple]:
-        scored = returning.predict_returns(data.users, events, date(2025, 5, 1), date(2025, 5, 24), str(tmp_path / name))
+        signed_up = date(2025, 5, 1), date(2025, 5, 24)
+        scored = returning.predict_returns(data.users, events, *signed_up, str(tmp_path / name))
         return listed(scored, "user_id", "probability")
 
     assert scores(data.events, "original") == scores(kept, "cut") != []
@@ -139,9 +141,12 @@ def test_a_list_is_short_only_when_the_catalogue_runs_out(make):
 def test_the_forecast_is_close_and_blind_to_later_rows(spark, medium_dir):
     found = predictions.active_user_forecast(spark, medium_dir)
     actual = """
-        WITH active AS (SELECT DISTINCT acquisition_channel, user_id, ts::DATE AS day FROM app_events JOIN app_users USING (user_id))
+        WITH active AS (
+            SELECT DISTINCT acquisition_channel, user_id, ts::DATE AS day FROM app_events JOIN app_users USING (user_id)
+        )
         SELECT *,
-            (SELECT count(*) FROM active WHERE acquisition_channel IS NOT DISTINCT FROM c.acquisition_channel AND day = c.day)
+            (SELECT count(*) FROM active
+                WHERE acquisition_channel IS NOT DISTINCT FROM c.acquisition_channel AND day = c.day)
                 AS actual_dau
         FROM (
             SELECT DISTINCT acquisition_channel, DATE '2025-05-18' + unnest(range(14))::INT AS day
@@ -162,7 +167,8 @@ def test_the_forecast_follows_trend_and_weekdays_through_an_outage(make):
         return (10 + number // 7) * (3 if day(number).weekday() == 5 else 2)
 
     users = make.users(*((user, moment(on_day=-60)) for user in range(40)))
-    events = make.events(*((user, moment(on_day=n), VIEW) for n in range(-56, 0) if n != -25 for user in range(active_on(n))))
+    recorded_days = [n for n in range(-56, 0) if n != -25]
+    events = make.events(*((user, moment(on_day=n), VIEW) for n in recorded_days for user in range(active_on(n))))
     found = listed(forecast.forecast_active_users(users, events, day(0)), "day", "forecast_dau")
     assert found == [(day(n), pytest.approx(active_on(n), rel=0.02)) for n in range(14)]
 

@@ -27,8 +27,9 @@ def test_one_bad_amount_rejects_all_three_tables(make, warehouse):
 
 
 def test_an_unknown_user_rejects_a_batch_whose_users_were_already_written(make, warehouse):
+    batch = Tables(make.users((1, moment())), make.events((2, moment(), VIEW)), make.orders())
     with pytest.raises(loading.BatchRejected) as rejection:
-        loading.load_batch(warehouse, Tables(make.users((1, moment())), make.events((2, moment(), VIEW)), make.orders()))
+        loading.load_batch(warehouse, batch)
     assert (rejection.value.outcome.faults, sizes(warehouse)) == ({("events", "unknown_user"): 1}, [0, 0, 0])
 
 
@@ -79,7 +80,7 @@ def test_a_restart_shows_no_half_batch_and_gives_no_second_chance(make, warehous
 def test_quarantine_keeps_offered_values_and_blocks_no_later_row(make, warehouse):
     offered = make.offer(
         users=[(1, 1, None), (1, 1, moment()), (1, 2, None)],
-        orders=[(1, 5, 1, moment(), -0.005), (1, 5, 2, moment(), 1.0), (1, 5, 1, moment(), 1.005), (1, 5, 1, moment(), 9)],
+        orders=[(1, 5, user, moment(), amount) for user, amount in ((1, -0.005), (2, 1.0), (1, 1.005), (1, 9.0))],
     )
     outcomes = quarantine.load_with_quarantine(warehouse, offered).where("table_name = 'orders'")
     expected = ["bad_amount", "unknown_user", "inserted", "repeated_id"]
@@ -87,5 +88,6 @@ def test_quarantine_keeps_offered_values_and_blocks_no_later_row(make, warehouse
 
     quarantine.load_with_quarantine(warehouse, offered)
     assert listed(warehouse.tables().orders) == [(5, 1, moment(), "1.01")]
-    assert listed(warehouse.read("quarantined_orders"), "amount", "reason") == [(-0.005, "bad_amount"), (1, "unknown_user")]
-    assert listed(warehouse.read("quarantined_users"), "user_id", "reason") == [(1, "missing_value"), (2, "missing_value")]
+    orders, users = warehouse.read("quarantined_orders"), warehouse.read("quarantined_users")
+    assert listed(orders, "amount", "reason") == [(-0.005, "bad_amount"), (1, "unknown_user")]
+    assert listed(users, "user_id", "reason") == [(1, "missing_value"), (2, "missing_value")]

@@ -28,7 +28,8 @@ def test_a_funnel_without_events_is_one_row_of_nulls(make):
 def test_days_with_only_browsing_or_only_orders(make):
     events, orders = make.events((1, moment(), "scroll")), make.orders((1, moment(on_day=2), "10.00"))
     assert in_order(funnels.daily_funnel(events)) == [(day(0), 0, 0, 0, None, None)]
-    assert listed(activity.daily_kpis(events, orders)) == [(day(0), 1, 0, "0.00", None), (day(2), 0, 1, "10.00", "10.00")]
+    kpis = listed(activity.daily_kpis(events, orders))
+    assert kpis == [(day(0), 1, 0, "0.00", None), (day(2), 0, 1, "10.00", "10.00")]
 
 
 def test_active_spans_are_calendar_days(make):

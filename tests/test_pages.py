@@ -36,7 +36,8 @@ def test_importance_is_the_walkers_long_run_share_of_time(spark, request, data):
     paths = sorted({path for walk in visited for path in walk})
     counted = Counter(pair for walk in visited for pair in pairwise(walk) if pair[0] != pair[1])
     moves = np.array([[counted[source, target] for target in paths] for source in paths])
-    chances = np.array([0.85 * row / row.sum() + 0.15 / len(paths) if row.any() else row + 1 / len(paths) for row in moves])
+    jump = np.full(len(paths), 1 / len(paths))
+    chances = np.array([0.85 * row / row.sum() + 0.15 * jump if row.any() else jump for row in moves])
     shares = np.linalg.solve(np.eye(len(paths)) - chances.T + 1, np.ones(len(paths)))
 
     found = listed(pages.page_importance(spark, data_dir))
@@ -47,7 +48,9 @@ def test_importance_is_the_walkers_long_run_share_of_time(spark, request, data):
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 def test_purchase_probabilities_solve_their_equations(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    steps = [[name == BUY or path for name, path in walk if name == BUY or path is not None] for walk in walks(data_dir)]
+    # True stands for a purchase and False for an exit.
+    sessions = walks(data_dir)
+    steps = [[name == BUY or path for name, path in walk if name == BUY or path is not None] for walk in sessions]
     counted = Counter(pair for walk in steps for pair in pairwise([*walk, False]) if pair[0] is not True)
     paths = sorted({source for source, _ in counted})
     moves = np.array([[counted[source, target] for target in (*paths, True, False)] for source in paths])
@@ -60,7 +63,8 @@ def test_purchase_probabilities_solve_their_equations(spark, request, data):
 
 def test_the_probability_is_exactly_zero_where_no_purchase_can_be_reached(make):
     visits = {1: ["/a", "/b", "/a"], 2: ["/c", "/c", "/a"], 3: ["/c", None]}
-    events = make.events(*((user, moment(), VIEW if page else BUY, None, page) for user in visits for page in visits[user]))
+    steps = [(user, page) for user in visits for page in visits[user]]
+    events = make.events(*((user, moment(), VIEW if page else BUY, None, page) for user, page in steps))
     assert listed(purchase_probability(events)) == [("/a", 3, 0.0), ("/b", 1, 0.0), ("/c", 3, 0.5)]
 
 

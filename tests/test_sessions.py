@@ -54,10 +54,9 @@ def test_the_ordered_funnel_needs_a_cart_add_between_a_view_and_a_purchase(make)
         (CART, VIEW, BUY): (1, 0, 0),
         (CART, BUY): (0, 0, 0),
     }
+    steps = [(n, step, name) for n, walk in enumerate(walks) for step, name in enumerate(walk)]
     for pace in (timedelta(minutes=1), timedelta(minutes=20)):
-        events = make.events(
-            *((1, moment(on_day=n) + step * pace, name) for n, walk in enumerate(walks) for step, name in enumerate(walk))
-        )
+        events = make.events(*((1, moment(on_day=n) + step * pace, name) for n, step, name in steps))
         found = listed(funnels.ordered_funnel(events), "day", "viewed", "then_added", "then_purchased")
         assert [row[1:] for row in found] == list(walks.values())
 

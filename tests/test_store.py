@@ -57,7 +57,7 @@ def test_upserts_replace_and_remove_whole_keys_and_survive_compaction(make, stor
     expected = [(None, "2"), ("back", "1"), ("group", "5"), ("kept", "1")]
     assert listed(store.read(NOTES)) == expected
     store.compact()
-    assert (listed(store.read(NOTES)), store.snapshot().folder_count(NOTES)) == (expected, 1)
+    assert (listed(store.read(NOTES)), len(store.snapshot().folders), len(store.unlisted_folders())) == (expected, 1, 3)
 
 
 def test_compaction_does_not_make_old_rows_look_appended(make, store):

@@ -37,7 +37,8 @@ def evenly(values: Iterable) -> dict:
 
 @pytest.fixture(scope="module")
 def profiles(make):
-    return make.table(CHANNEL_PROFILES, [("ads", 3, 0.8, 0.5, 0.4), ("", 1, 1.0, 0.0, 1.0), ("retired", 0, 1.0, 1.0, 1.0)])
+    rows = [("ads", 3, 0.8, 0.5, 0.4), ("", 1, 1.0, 0.0, 1.0), ("retired", 0, 1.0, 1.0, 1.0)]
+    return make.table(CHANNEL_PROFILES, rows)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,8 @@ def test_visits(users, visits):
         for within_week, week_share in enumerate((0.88, 0.12))
         for later in range(6 - next_day - within_week)
     }
-    assert_shares((tuple(sum(made == kind for _, made in own) for kind in ranges) for own in by_user.values()), patterns)
+    kinds = [Counter(kind for _, kind in own) for own in by_user.values()]
+    assert_shares((tuple(made[kind] for kind in ranges) for made in kinds), patterns)
 
     so_far = synthetic.synthetic_visits(users.repartition(3), CLOCK, seed=42)
     assert listed(so_far, "user_id", "visit_no", "visit_kind", "visit_start") == [r[:4] for r in rows if r[3] <= CLOCK]
@@ -116,7 +118,8 @@ def test_events(visits, profiles):
     assert_shares((own["browse"] for own in steps.values()), evenly(range(2, 9)))
     funnels = {"ads": {(0, 0, 0): 0.2, (1, 0, 0): 0.4, (1, 1, 0): 0.24, (1, 1, 1): 0.16}, "": {(1, 0, 0): 1}}
     for channel, shares in funnels.items():
-        assert_shares(((own[VIEW], own[CART], own[BUY]) for user, own in steps.items() if made[user][1] == channel), shares)
+        of_channel = [own for user, own in steps.items() if made[user][1] == channel]
+        assert_shares(((own[VIEW], own[CART], own[BUY]) for own in of_channel), shares)
 
     devices = {(event[1], event[4]) for event in events}
     assert len(devices) == USERS
@@ -130,14 +133,16 @@ def test_orders(spark, medium_dir):
     assert listed(orders, "event_id", "user_id", "ts") == purchases.fetchall()
 
     ids, amounts = zip(*listed(orders, "order_id", "amount"), strict=True)
-    assert len(set(ids)) == len(ids) and (ids[0] - 1,) == stored.sql("SELECT max(order_id) FROM app_orders").fetchall()[0]
+    [(highest_stored,)] = stored.sql("SELECT max(order_id) FROM app_orders").fetchall()
+    assert len(set(ids)) == len(ids) and ids[0] == highest_stored + 1
     assert_shares(((float(amount) - 8) // 18.001 for amount in amounts), evenly(range(4)))
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 def test_a_generated_batch_continues_the_stored_tables(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    stored_users, next_user = duck(data_dir).sql("SELECT count(*), coalesce(max(user_id), 0) + 1 FROM app_users").fetchall()[0]
+    stored = duck(data_dir).sql("SELECT count(*), coalesce(max(user_id), 0) + 1 FROM app_users")
+    [(stored_users, next_user)] = stored.fetchall()
     assert listed(queries.synth_users(spark, data_dir), "user_id") == [(next_user + n,) for n in range(stored_users)]
 
     (audit,) = queries.synth_batch_load(spark, data_dir).collect()
