@@ -6,7 +6,7 @@ import argparse
 import importlib
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,22 @@ from footfall.sources.warehouse import Warehouse
 # A command returns True if it ran to its end but found something wrong with the data.
 Command = Callable[[SparkSession, Namespace], bool | None]
 
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"footfall.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as missing:
+        raise argparse.ArgumentTypeError(f"there is no query {name} in footfall.queries") from missing
+
+
 _ARGUMENTS = {
     "warehouse": {"help": "location of the warehouse"},
     "data": {"help": "folder of input tables, such as incoming_events.parquet"},
     "output": {"help": "location to write to"},
     "question": {"help": "a SELECT over the models and the tables users, events and orders"},
     "model": {"choices": list(models.MODELS)},
-    "name": {"help": "module and function in footfall.queries, such as sessions.channel_conversion"},
+    "name": {"type": _find_query, "help": "module and function in footfall.queries, such as activity.daily_kpis"},
     "--clock": {"type": datetime.fromisoformat, "help": "the time to take for now (default: the real one)"},
     "--users": {"type": int, "default": 2000, "help": "how many users to make (default: %(default)s)"},
     "--seed": {"type": int, "default": 42, "help": "seed of all random draws (default: %(default)s)"},
@@ -39,6 +48,20 @@ def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _show_all(results: Mapping[str, DataFrame], options: Namespace) -> None:
+    for name, rows in results.items():
+        print(name)
+        _show(rows, options)
+
+
+def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+    """The named warehouse. A mistyped location would otherwise read as empty tables that pass every check."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if warehouse.version == 0:
+        raise SystemExit(f"There is no warehouse at {warehouse.location}.")
+    return warehouse
+
+
 def _any_failed(verdicts: DataFrame, options: Namespace) -> bool:
     _show(verdicts, options)
     return not verdicts.where("NOT passed").isEmpty()
@@ -70,48 +93,51 @@ def _load(spark: SparkSession, options: Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring the stored daily KPIs, sessions and retention up to date."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     for bring_up_to_date in (refresh.refresh_daily_kpis, refresh.refresh_sessions, refresh.refresh_retention):
         bring_up_to_date(warehouse)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write and show the standard reports and those built on the models."""
-    warehouse, output = Warehouse(spark, options.warehouse), Store(spark, options.output)
+    warehouse, output = _existing(spark, options), Store(spark, options.output)
     models.publish_models(warehouse)
-    written = reports.write_standard_reports(warehouse.tables(), output) | models.write_model_reports(output)
-    for name, rows in written.items():
-        print(name)
-        _show(rows, options)
+    _show_all(reports.write_standard_reports(warehouse.tables(), output) | models.write_model_reports(output), options)
+
+
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    """Show the sizes and spans of tables and models, the mature cohorts and any impossible ones."""
+    models.publish_models(_existing(spark, options))
+    _show_all(models.inspections(spark, options.clock and options.clock.date()), options)
 
 
 def _check(spark: SparkSession, options: Namespace) -> bool:
     """Run the quality checks and write the offending rows. Exits with 1 if there are any."""
-    tables = Warehouse(spark, options.warehouse).tables()
+    tables = _existing(spark, options).tables()
     return _any_failed(reports.run_quality_checks(tables, Store(spark, options.output), options.clock), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL over the published models."""
-    _show(models.ask(Warehouse(spark, options.warehouse), options.question), options)
+    _show(models.ask(_existing(spark, options), options.question), options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write a model to files in key order."""
-    models.publish_models(Warehouse(spark, options.warehouse), [options.model])
+    models.publish_models(_existing(spark, options), [options.model])
     models.export_model(Store(spark, options.output), options.model)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the folders that many small loads have left, and list those that are no longer part of a table."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     warehouse.compact()
     print(*warehouse.unlisted_folders(), sep="\n")
 
 
 def _push(spark: SparkSession, options: Namespace) -> None:
     """Copy new rows to the PostgreSQL database named by the PG* variables."""
-    Database.from_environment(spark).write(Warehouse(spark, options.warehouse).tables())
+    Database.from_environment(spark).write(_existing(spark, options).tables())
 
 
 def _pull(spark: SparkSession, options: Namespace) -> None:
@@ -128,8 +154,7 @@ def _run(spark: SparkSession, options: Namespace) -> bool:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    module, _, function = options.name.partition(".")
-    _show(getattr(importlib.import_module(f"footfall.queries.{module}"), function)(spark, options.data), options)
+    _show(options.name(spark, options.data), options)
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
@@ -139,6 +164,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (_load, ["warehouse", "data", "--quarantine"]),
     "refresh": (_refresh, ["warehouse"]),
     "report": (_report, ["warehouse", "output"]),
+    "inspect": (_inspect, ["warehouse", "--clock"]),
     "check": (_check, ["warehouse", "output", "--clock"]),
     "sql": (_sql, ["warehouse", "question"]),
     "export": (_export, ["warehouse", "model", "output"]),

@@ -70,6 +70,11 @@ def mature_cohorts(cohorts: DataFrame, today: date | None = None, min_age_days:
     return cohorts.where(F.col("signup_day") <= F.date_sub(on(today), min_age_days))
 
 
+def over_retained(cohorts: DataFrame, day: int = 1) -> DataFrame:
+    """The cohorts that retain more users than they hold. A sound retention table has none."""
+    return cohorts.where(F.col(f"retained_d{day}") > F.col("cohort_size"))
+
+
 def cohort_sanity(users: DataFrame, events: DataFrame, day: int = 1) -> DataFrame:
     """Retention of users that nobody has validated, with flags for the two things that must never be.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from footfall.operators.activity import daily_kpis
 from footfall.operators.conversion import conversion_by, daily_conversion, rolling_conversion, rolling_extremes
 from footfall.operators.frames import number_pieces, stack
 from footfall.operators.funnels import daily_funnel
-from footfall.operators.retention import retention, retention_range
-from footfall.operators.sessions import SESSION_KEY, session_conversion, sessions
+from footfall.operators.quality import null_rows, table_profile
+from footfall.operators.retention import mature_cohorts, over_retained, retention, retention_range
+from footfall.operators.sessions import SESSION_KEY, session_conversion, sessions, user_session_stats
 from footfall.plans.reports import write_results
 from footfall.runtime import materialize
 from footfall.schema import Tables
@@ -88,6 +90,19 @@ def inspect_models(spark: SparkSession) -> DataFrame:
     )
 
 
+def inspections(spark: SparkSession, today: date | None = None) -> dict[str, DataFrame]:
+    """What to look over after publishing. ``dateless_cohorts`` and ``over_retained_cohorts`` should be empty."""
+    next_day = spark.table("v_retention_d1")
+    return {
+        "tables": table_profile(Tables(*map(spark.table, Tables._fields))),
+        "models": inspect_models(spark),
+        "mature_cohorts": mature_cohorts(read_model(spark, "v_retention_summary"), today),
+        "user_session_stats": user_session_stats(spark.table("v_sessions")),
+        "dateless_cohorts": null_rows(next_day, "signup_day"),
+        "over_retained_cohorts": over_retained(next_day),
+    }
+
+
 def write_model_reports(store: Store) -> dict[str, DataFrame]:
     """Write the retention range and the four conversion reports, all read from the published models."""
     spark = store.spark

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from footfall.cli import main
 from footfall.sources.store import Store
 from footfall.sources.warehouse import Warehouse
@@ -15,6 +17,7 @@ def test_a_first_day_of_use(spark, tmp_path, capsys):
         ["create", location],
         ["seed", location, *CLOCK],
         ["check", location, output, *CLOCK],
+        ["inspect", location, *CLOCK],
         ["generate", location, "--users", "45", *CLOCK],
         ["report", location, output],
         ["export", location, "v_retention_d1", output],
@@ -37,3 +40,11 @@ def test_a_rejected_batch_shows_in_the_exit_code(spark, awkward_dir, tmp_path):
 def test_a_ready_made_query_is_shown(spark, small_dir, capsys):
     assert main(["query", "activity.user_funnel", small_dir]) == 0
     assert "users_viewed" in capsys.readouterr().out
+
+
+def test_mistyped_names_are_errors(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["check", str(tmp_path / "typo"), str(tmp_path / "output")])
+    with pytest.raises(SystemExit):
+        main(["query", "activity.typo", str(tmp_path)])
+    assert "no query activity.typo" in capsys.readouterr().err
