@@ -8,20 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named, path_of
-from footfall.functions.times import at
+from footfall.functions.times import at, day_of
 from footfall.operators.frames import number_rows, stack
 from footfall.operators.sessions import SESSION_GAP, SLOT_KEY, session_slot
 from footfall.runtime import materialize
 
 # Added to a product's number of links, so that one seen together with little else vouches for it weakly.
 _LINK_SMOOTHING = 5
-_PLACES_PER_ROW = 10_000
+_BLOCK = 10_000
 
 
 def first_views(events: DataFrame, product_prefix: str) -> DataFrame:
-    """Each user and product they viewed, with the time of the first view."""
+    """Each user and the ``path`` of each product they viewed, with the time of the first view."""
     views = events.where(named(STEPS.view) & F.col("page").startswith(product_prefix))
-    return views.groupBy("user_id", path_of("page").alias("product")).agg(F.min("ts").alias("ts"))
+    return views.groupBy("user_id", path_of("page").alias("path")).agg(F.min("ts").alias("ts"))
 
 
 def _best(rows: DataFrame, per: str, count: int, *order_by: Column | str) -> DataFrame:
@@ -46,21 +46,14 @@ def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _popular_products(seen: DataFrame, count: int) -> DataFrame:
-    """For each user, just enough of the most viewed products to include ``count`` that they have not seen."""
-    chart = number_rows(seen.groupBy("product").count(), [F.desc("count"), "product"], "place")
-    last_place = F.col("count") + count
-    return (
-        seen.groupBy("user_id")
-        .count()
-        .withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_ROW))))
-        .repartition("user_id", "first_place")
-        .select(
-            "user_id",
-            F.explode(F.sequence("first_place", F.least(last_place, F.col("first_place") + _PLACES_PER_ROW - 1))),
-        )
-        .toDF("user_id", "place")
-        .join(chart.drop("count"), "place")
-    )
+    """For each user, just enough of the most viewed products to include ``count`` that they have not seen.
+
+    The numbers are dealt out in blocks, so that a user who has seen nearly everything is not one huge row.
+    """
+    last = F.col("count") + count
+    blocks = seen.groupBy("user_id").count().withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
+    products = F.sequence("first", F.least(last, F.col("first") + _BLOCK - 1))
+    return blocks.repartition("user_id", "first").select("user_id", F.explode(products).alias("product"))
 
 
 def recommend_products(
@@ -73,20 +66,25 @@ def recommend_products(
     """For every user with a product view before ``before``, the ``count`` best products they had not viewed.
 
     A product scores by how strongly it is related to those the user has seen. Popularity breaks ties and
-    ranks all the rest, so a list is short only if the catalogue runs out.
+    ranks all the rest, so a list is short only if the catalogue runs out. Until the last step a product goes
+    by its place in the order of popularity, which is also much cheaper to shuffle than its address.
     """
-    seen = materialize(first_views(events.where(F.col("ts") < at(before)), product_prefix), "first-views")
+    views = materialize(first_views(events.where(F.col("ts") < at(before)), product_prefix), "first-views")
+    chart = number_rows(views.groupBy("path").count(), [F.desc("count"), "path"], "product")
+    seen = materialize(views.join(chart, "path").select("user_id", "product", "ts"), "seen-products")
     related = materialize(related_products(seen, neighbours), "related-products")
+    # Each view is about to be multiplied by its neighbours, so the views are first spread evenly over the tasks.
+    spread_out = seen.repartition("user_id", day_of("ts"))
     evidence = [
-        seen.join(related, "product").select("user_id", F.col("related").alias("product"), "score"),
+        spread_out.join(related, "product").select("user_id", F.col("related").alias("product"), "score"),
         _popular_products(seen, count),
-        seen.select("user_id", "product", F.lit(True).alias("was_seen")),
+        seen,
     ]
     candidates = (
         stack(evidence, fill_missing=True)
         .groupBy("user_id", "product")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("was_seen").alias("views"))
+        .agg(F.sum("score").alias("score"), F.count("ts").alias("views"))
         .where(F.col("views") == 0)
     )
-    best = _best(candidates, "user_id", count, F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product")
-    return best.select("user_id", "rank", "product")
+    best = _best(candidates, "user_id", count, F.desc_nulls_last("score"), "product")
+    return best.join(chart, "product").select("user_id", "rank", F.col("path").alias("product"))
