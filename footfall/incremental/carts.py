@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import slot_of
 from footfall.incremental.state import reach_of
+from footfall.operators.frames import stack
 from footfall.schema import TIME, Table
 from footfall.sources.store import Change
 
@@ -24,36 +25,35 @@ ABANDONED_CARTS = Table(
 _ORDER_TIMES = Table("abandoned_carts_orders", {"user_id": "bigint", "ts": TIME}, time="ts")
 
 
-def mark_settled(carts: DataFrame, orders: DataFrame, within: timedelta = ORDER_WITHIN) -> DataFrame:
-    """Add ``settled``: whether the user orders from the time of the cart add to ``within`` later, ends included.
+def _join_settling_orders(carts: DataFrame, orders: DataFrame, within: timedelta, how: str) -> DataFrame:
+    """Join cart adds to their user's orders from the same time to ``within`` later, both ends included.
 
     With time cut into slots of that length, only the last order of the cart's own slot and the first of the
-    next can matter. So each cart add meets a single row, however many orders its user has.
+    next can matter. So each cart add meets two rows at most, however many orders its user has.
     """
-    in_same_slot = F.col("slots_ahead") == 0
-    nearby_orders = (
-        orders.withColumn("slots_ahead", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", (slot_of("ts", within) - F.col("slots_ahead") * F.lit(within)).alias("slot"))
-        .agg(
-            F.max(F.when(in_same_slot, F.col("ts"))).alias("last_in_slot"),
-            F.min(F.when(~in_same_slot, F.col("ts"))).alias("first_in_next"),
-        )
-    )
-    settled = (F.col("last_in_slot") >= F.col("ts")) | (F.col("first_in_next") - F.col("ts") <= F.lit(within))
-    return (
-        carts.withColumn("slot", slot_of("ts", within))
-        .join(nearby_orders, ["user_id", "slot"], "left")
-        .select(*carts.columns, F.coalesce(settled, F.lit(False)).alias("settled"))
+    slot = slot_of("ts", within).alias("slot")
+    last_in_slot = F.struct("slot", F.max("ts").alias("ordered_at"))
+    first_in_next = F.struct((F.col("slot") - F.lit(within)).alias("slot"), F.min("ts").alias("ordered_at"))
+    nearby = (
+        orders.select("user_id", "ts", slot)
+        .groupBy("user_id", "slot")
+        .agg(F.array(last_in_slot, first_in_next).alias("ends"))
+        .select("user_id", F.inline("ends"))
+        .toDF("buyer", "cart_slot", "ordered_at")
     )
+    in_time = F.col("ordered_at").between(F.col("ts"), F.col("ts") + F.lit(within))
+    settles = (F.col("user_id") == F.col("buyer")) & (F.col("slot") == F.col("cart_slot")) & in_time
+    return carts.select("*", slot).join(nearby, settles, how)
 
 
 def add_to_abandoned_carts(
     change: Change, events: DataFrame, orders: DataFrame, within: timedelta = ORDER_WITHIN
 ) -> None:
     """List new cart adds that no order settles in ``ABANDONED_CARTS``, and strike those that new orders settle."""
-    nearby = reach_of(events.select("ts").union(orders.select("ts")), margin_days=within.days + 1).spans
-    all_orders = change.before.read(_ORDER_TIMES, nearby).unionByName(change.append(_ORDER_TIMES, orders))
-    added = events.where(named(STEPS.cart)).select(*ABANDONED_CARTS.columns, F.lit(False).alias("listed"))
-    listed = change.before.read(ABANDONED_CARTS, nearby).withColumn("listed", F.lit(True))
-    carts = mark_settled(added.unionByName(listed), all_orders, within)
-    change.upsert(ABANDONED_CARTS, carts.where(F.col("listed") == F.col("settled")), removed=F.col("settled"))
+    nearby = reach_of(events.select("ts").union(orders.select("ts"))).spans(margin_days=within.days + 1)
+    new_orders = change.append(_ORDER_TIMES, orders)
+    all_orders = change.before.read(_ORDER_TIMES, nearby).unionByName(new_orders)
+    abandoned = _join_settling_orders(events.where(named(STEPS.cart)), all_orders, within, "left_anti")
+    settled = _join_settling_orders(change.before.read(ABANDONED_CARTS, nearby), new_orders, within, "left_semi")
+    changed = stack([abandoned, settled.withColumn("settled", F.lit(True))], fill_missing=True)
+    change.upsert(ABANDONED_CARTS, changed, removed=F.col("settled").isNotNull())

@@ -33,9 +33,10 @@ def add_to_retention(change: Change, users: DataFrame, events: DataFrame) -> Non
 
     A return pairs a user with one of their active days, and is counted when the later of the two arrives.
     """
-    reach = reach_of(events.select("ts").union(users.select("created_at")), margin_days=max(RETENTION_DAYS))
-    old_members = change.before.read(_MEMBERS, reach.spans)
-    old_days = change.before.read(_USER_DAYS, reach.spans)
+    reach = reach_of(events.select("ts").union(users.select("created_at")))
+    nearby = reach.spans(margin_days=max(RETENTION_DAYS))
+    old_members = change.before.read(_MEMBERS, nearby)
+    old_days = change.before.read(_USER_DAYS, nearby)
     new_members = change.append(_MEMBERS, signups(users))
     new_days = remember(change, _USER_DAYS, user_days(events), reach)
 

@@ -47,7 +47,7 @@ def add_to_duplicate_events(change: Change, events: DataFrame) -> None:
     An action is remembered as one row per increment, however many copies that increment had.
     """
     reach = reach_of(events)
-    earlier = change.before.read(_SEEN_ACTIONS, reach.spans).alias("old")
+    earlier = change.before.read(_SEEN_ACTIONS, reach.spans()).alias("old")
     arrived = change.append(_SEEN_ACTIONS, actions(events), by_day=reach.is_bulk)
     seen_before = (
         arrived.alias("new")

@@ -10,6 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import at
+from footfall.incremental.state import reach_of
 from footfall.operators.sessions import SESSION_GAP, SESSION_KEY, flagged_spans, merge_flagged_spans, number_sessions
 from footfall.schema import SECONDS, TIME, Table
 from footfall.sources.store import Change
@@ -33,13 +35,25 @@ LIVE_SESSIONS = Table(
     "live_sessions",
     {"user_id": "bigint"} | _SPAN | {"viewed_in_session": "int", "converted_in_session": "int"},
     key=("user_id", "session_start"),
+    time="session_start",
 )
 
 
+def _of_same_users(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    return sessions.join(events.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def _near_in_time(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """Leave out, already in the scan, the sessions that lie days away from all of ``events``."""
+    overlaps = F.lit(False)
+    for span in reach_of(events).spans(margin_days=gap.days + 1):
+        overlaps |= (F.col("session_start") <= at(span.last)) & (F.col("session_end") >= at(span.first))
+    return sessions.where(overlaps)
+
+
 def add_to_numbered_sessions(change: Change, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
     """Rebuild and renumber the ``NUMBERED_SESSIONS`` of the users who have new events, and of no others."""
-    touched_users = events.select("user_id").distinct()
-    earlier = change.before.read(NUMBERED_SESSIONS).join(touched_users, "user_id", "left_semi")
+    earlier = _of_same_users(change.before.read(NUMBERED_SESSIONS), events)
     spans = flagged_spans(events, gap).unionByName(earlier, allowMissingColumns=True)
     change.upsert(NUMBERED_SESSIONS, merge_flagged_spans(spans, gap))
 
@@ -51,13 +65,8 @@ def add_to_live_sessions(change: Change, events: DataFrame, gap: timedelta = SES
     suits frequent small increments.
     """
     arrived = flagged_spans(events, gap).withColumnRenamed("purchased_in_session", "converted_in_session")
-    first_new = events.groupBy("user_id").agg(F.min("ts").alias("first_new"))
-    within_reach = (
-        change.before.read(LIVE_SESSIONS)
-        .join(first_new, "user_id")
-        .where(F.col("first_new") - F.col("session_end") <= F.lit(gap))
-    )
-    spans = number_sessions(arrived.unionByName(within_reach, allowMissingColumns=True), gap)
+    earlier = _of_same_users(_near_in_time(change.before.read(LIVE_SESSIONS), events, gap), events)
+    spans = number_sessions(arrived.unionByName(earlier, allowMissingColumns=True), gap)
 
     # A session's first span becomes its row. Any stored span that starts later is superseded.
     is_new = F.col("slot").isNotNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date, datetime, time
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,34 +19,33 @@ _MAX_SPANS = 16
 
 
 class Reach(NamedTuple):
-    """The times at which stored rows can matter to an increment, and whether the increment is a large one."""
-
-    spans: list[TimeSpan]
-    is_bulk: bool
-
-
-def reach_of(rows: DataFrame, column: str = "ts", margin_days: int = 0) -> Reach:
-    """The whole days that ``rows`` touch, and a margin around them. One count per day is collected."""
+    """The days that an increment touches, and whether it is a large one."""
+
+    days: list[date]
+    is_bulk: bool = False
+
+    def spans(self, margin_days: int = 0) -> list[TimeSpan]:
+        """A few spans that cover the days, with a margin, and leave out the longest stretches between them.
+
+        One span would not do: a single device whose clock was reset would stretch it over the whole history.
+        """
+        numbers = sorted(day.toordinal() for day in self.days)
+        holes = [(before, after) for before, after in pairwise(numbers) if after - before > 2 * margin_days + 1]
+        longest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: _MAX_SPANS - 1]
+        ends = sorted([*numbers[:1], *(end for hole in longest for end in hole), *numbers[-1:]])
+        return [
+            TimeSpan(
+                datetime.fromordinal(max(first - margin_days, 1)),
+                datetime.combine(date.fromordinal(min(last + margin_days, date.max.toordinal())), time.max),
+            )
+            for first, last in zip(ends[::2], ends[1::2], strict=True)
+        ]
+
+
+def reach_of(rows: DataFrame, column: str = "ts") -> Reach:
+    """Look at an increment's times. One count per day is collected."""
     rows_per_day = dict(rows.groupBy(day_of(column)).count().collect())
-    return Reach(covering_spans(rows_per_day, margin_days), sum(rows_per_day.values()) >= BULK_ROWS)
-
-
-def covering_spans(days: Iterable[date], margin_days: int = 0) -> list[TimeSpan]:
-    """A few spans that cover ``days`` and leave out the longest stretches between them.
-
-    One span would not do: a single device whose clock was reset would stretch it over the whole history.
-    """
-    numbers = sorted(day.toordinal() for day in days)
-    holes = [(before, after) for before, after in pairwise(numbers) if after - before > 2 * margin_days + 1]
-    longest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: _MAX_SPANS - 1]
-    ends = sorted([*numbers[:1], *(end for hole in longest for end in hole), *numbers[-1:]])
-    return [
-        TimeSpan(
-            datetime.fromordinal(max(first - margin_days, 1)),
-            datetime.combine(date.fromordinal(min(last + margin_days, date.max.toordinal())), time.max),
-        )
-        for first, last in zip(ends[::2], ends[1::2], strict=True)
-    ]
+    return Reach(list(rows_per_day), sum(rows_per_day.values()) >= BULK_ROWS)
 
 
 def user_days_table(name: str) -> Table:
@@ -61,7 +60,7 @@ def remember(change: Change, table: Table, rows: DataFrame, reach: Reach) -> Dat
     keys first lets a small increment be checked without shuffling them.
     """
     key, arrived = list(table.key), rows.distinct()
-    seen = change.before.read(table, reach.spans).join(arrived, key, "left_semi")
+    seen = change.before.read(table, reach.spans()).join(arrived, key, "left_semi")
     return change.append(table, arrived.join(seen, key, "left_anti"), by_day=reach.is_bulk)
 
 

@@ -114,7 +114,8 @@ def foreign_key_violations(stored_users: DataFrame, offered: Tables) -> DataFram
         .join(first_offers, "user_id", "left")
         .where(F.col("first_batch").isNull() | (F.col("first_batch") > F.col("batch_no")))
     )
-    return naming_users.join(too_early, ["user_id", "batch_no"], "left_semi").select(*naming_users.columns).distinct()
+    violations = naming_users.join(too_early, ["user_id", "batch_no"], "left_semi")
+    return violations.dropDuplicates(["table_name", "arrival_id"]).select(*naming_users.columns)
 
 
 def amount_violations(offered_orders: DataFrame) -> DataFrame:

@@ -80,27 +80,28 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> Data
     values = [name for name in history.columns if name not in (key, time)]
     latest = [F.max(name).alias(name) for name in values]
     slot = [key, "_slot"]
-    asking = rows.withColumns({"_slot": slot_of(time, _AS_OF_SLOT), "_asks": F.lit(True)})
-    history = history.withColumn("_slot", slot_of(time, _AS_OF_SLOT))
 
+    def slotted(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_slot", slot_of(time, _AS_OF_SLOT))
+
+    # Both sides are reduced to one row per instant before they meet, so copies cannot crowd a slot.
+    asking = slotted(rows.select(key, time).distinct()).withColumn("_asks", F.lit(True))
+    nearby = slotted(slotted(history).join(asking, slot, "left_semi").groupBy(key, time).agg(*latest))
     so_far = Window.partitionBy(*slot).orderBy(time)
     within_slot = (
-        history.join(asking, slot, "left_semi")
-        .groupBy(*slot, time)
-        .agg(*latest)
-        .unionByName(asking, allowMissingColumns=True)
+        stack([nearby, asking], fill_missing=True)
         .withColumns({name: F.max(name).over(so_far) for name in values})
         .where("_asks")
     )
 
     earlier_slots = Window.partitionBy(key).orderBy("_slot", F.asc_nulls_last("_asks"))
+    per_slot = slotted(history).groupBy(*slot).agg(*latest)
     carried = (
-        history.groupBy(*slot)
-        .agg(*latest)
-        .unionByName(asking.select(*slot, "_asks").distinct(), allowMissingColumns=True)
+        stack([per_slot, asking.drop(time).distinct()], fill_missing=True)
         .select(*slot, "_asks", *(F.max(name).over(earlier_slots).alias(f"_carried_{name}") for name in values))
         .where("_asks")
     )
-    return within_slot.join(carried, slot, "left").select(
-        *rows.columns, *(F.coalesce(name, f"_carried_{name}").alias(name) for name in values)
-    )
+
+    found = (F.coalesce(name, f"_carried_{name}").alias(name) for name in values)
+    answers = within_slot.join(carried, slot, "left").select(key, time, *found)
+    return rows.join(answers, [key, time], "left").select(*rows.columns, *values)

@@ -28,7 +28,8 @@ QUARANTINED_LINES = Table("quarantined_lines", EVENT_LINES.columns, key=("line_i
 def quarantine(change: Change, table: Table, faulty: DataFrame) -> None:
     """Keep offered rows, as they came and with their ``reason``, in ``quarantined_<table>``, once each."""
     destination = Table.like(f"quarantined_{table.name}", faulty)
-    change.append(destination, faulty.distinct().join(change.before.read(destination), "arrival_id", "left_anti"))
+    arrivals = faulty.dropDuplicates(["arrival_id"])
+    change.append(destination, arrivals.join(change.before.read(destination), "arrival_id", "left_anti"))
 
 
 def load_with_quarantine(warehouse: Warehouse, offered: Tables) -> DataFrame:

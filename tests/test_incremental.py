@@ -15,7 +15,7 @@ from footfall.incremental.cohorts import RETENTION
 from footfall.incremental.daily import CHANNEL_REVENUE, DAILY_KPIS, add_to_channel_revenue
 from footfall.incremental.monitors import DUPLICATE_EVENTS, FEED_QUALITY
 from footfall.incremental.sessions import LIVE_SESSIONS, NUMBERED_SESSIONS
-from footfall.incremental.state import covering_spans
+from footfall.incremental.state import Reach
 from footfall.plans import refresh
 from footfall.plans.loading import load_batches
 from footfall.schema import EVENT_LINES, EVENTS, OFFERED_EVENTS, ORDERS, USERS, Table
@@ -89,14 +89,14 @@ def test_bulk_rows_are_filed_by_day_and_other_days_stay_unread(make, warehouse,
 
 def test_a_stray_day_does_not_stretch_what_an_increment_reads():
     def covered(days: list[int], margin_days: int) -> list[tuple]:
-        return [(span.first.date(), span.last.date()) for span in covering_spans(map(day, days), margin_days)]
+        return [(span.first.date(), span.last.date()) for span in Reach([*map(day, days)]).spans(margin_days)]
 
     assert covered([], 1) == []
     assert covered([3, 0, -9000, 7], 1) == [(day(-9001), day(-8999)), (day(-1), day(4)), (day(6), day(8))]
     scattered = [n * n for n in range(100)]
     spans = covered(scattered, 0)
     assert len(spans) == 16 and all(any(first <= day(n) <= last for first, last in spans) for n in scattered)
-    assert covering_spans([date.min, date.max], 10**7) == [(datetime.min, datetime.max)]
+    assert Reach([date.min, date.max]).spans(10**7) == [(datetime.min, datetime.max)]
 
 
 class Feed:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall import runtime
 from footfall.schema import EVENTS, USERS, Table, Tables
-from footfall.sources.store import ConcurrentChange, Store
-from tests.helpers import MICROSECOND, VIEW, day, listed, moment
+from footfall.sources.store import ConcurrentChange, Store, TimeSpan
+from tests.helpers import MICROSECOND, VIEW, day, listed, moment, plan_of
 
 NOTES = Table("notes", {"topic": "string", "text": "string"}, key=("topic",))
 
@@ -88,6 +88,15 @@ def test_a_range_read_does_not_open_other_days(make, warehouse):
     assert listed(warehouse.between(EVENTS, moment(), moment("00:00", 2)), "event_id") == [(3,), (4,)]
 
 
+def test_spans_reach_the_scan_of_a_table_that_is_dated_by_day(spark, store):
+    days = Table("days", {"day": "date"}, time="day")
+    with store.change() as change:
+        change.append(days, spark.range(30).selectExpr(f"date_add('{day(0)}', int(id)) AS day"))
+    rows = store.read(days, [TimeSpan(moment("00:00", n), moment("23:59", n)) for n in (3, 20)])
+    assert listed(rows) == [(day(3),), (day(20),)]
+    assert f"GreaterThanOrEqual(day,{day(20)})" in plan_of(rows)
+
+
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(runtime.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     first, second = (runtime.scratch_folder(spark, "work") for _ in range(2))
