@@ -9,6 +9,7 @@ from footfall.schema import AMOUNT, RATE, TOTAL
 
 
 def column(value: Column | str) -> Column:
+    """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -26,10 +27,12 @@ def rate(part: Column | str, whole: Column | str) -> Column:
 
 
 def mean_amount(revenue: Column | str, orders: Column | str) -> Column:
+    """The average order value in cents; null without orders."""
     return quotient(revenue, orders, 2).cast(AMOUNT)
 
 
 def total_or_zero(revenue: Column | str) -> Column:
+    """A sum of amounts, 0.00 where there was nothing to sum."""
     return F.coalesce(revenue, F.lit(0)).cast(TOTAL)
 
 

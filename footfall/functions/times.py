@@ -26,6 +26,7 @@ def on(day: date | None) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar date of ``time``."""
     return column(time).cast("date")
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import on
+from footfall.functions.times import day_of, on
 from footfall.operators.activity import user_days
 from footfall.runtime import materialize
 
@@ -27,7 +27,7 @@ def _overall_forecast(history: DataFrame, future_days: DataFrame, first_day: dat
     factor = F.try_divide(F.sum("total").over(weekday), F.sum(observed_trend).over(weekday))
     return (
         history.groupBy("day")
-        .agg(F.sum("dau").alias("total"))
+        .agg(F.sum("known").alias("total"))
         .unionByName(future_days, allowMissingColumns=True)
         .withColumn("trend", F.greatest(F.coalesce(line, F.avg("total").over(whole)), F.lit(0.0)))
         .withColumn("overall", F.col("trend") * F.coalesce(factor, F.lit(1.0)))
@@ -43,13 +43,14 @@ def forecast_active_users(
     Small groups are too noisy for a trend of their own, so the total is forecast and split by each group's
     recent share. A day on which nobody was active is taken for an outage and not learned from.
     """
-    daily = user_days(events).join(users, "user_id").groupBy(dimension, "day").agg(F.count("*").alias("dau"))
-    daily = materialize(daily, "daily-active")
+    # Wrong clocks date some events before their user's signup. Users who were not ``known`` yet are not learned from.
+    counts = F.count("*").alias("dau"), F.count_if(day_of("created_at") < on(first_day)).alias("known")
+    daily = materialize(user_days(events).join(users, "user_id").groupBy(dimension, "day").agg(*counts), "daily-active")
     horizon = F.explode(F.sequence(on(first_day), on(first_day + timedelta(days=days - 1)))).alias("day")
     days_ago = F.datediff(on(first_day), "day")
-    is_recent = days_ago.between(1, 7 * _HISTORY_WEEKS)
+    is_recent = days_ago.between(1, 7 * _HISTORY_WEEKS) & (F.col("known") > 0)
 
-    recent_users = F.sum(F.when(is_recent, F.col("dau") * F.pow(0.5, days_ago / _SHARE_HALF_LIFE_DAYS)))
+    recent_users = F.sum(F.when(is_recent, F.col("known") * F.pow(0.5, days_ago / _SHARE_HALF_LIFE_DAYS)))
     shares = (
         daily.where(days_ago > 0)
         .groupBy(dimension)
@@ -57,7 +58,7 @@ def forecast_active_users(
         .select(dimension, F.try_divide("recent", daily.agg(recent_users).scalar()).alias("share"))
     )
     overall = _overall_forecast(daily.where(is_recent), daily.sparkSession.range(1).select(horizon), first_day)
-    actual = daily.toDF("_group", "_day", "dau")
+    actual = daily.withColumnsRenamed({dimension: "_group", "day": "_day"})
     return (
         shares.select("*", horizon)
         .join(overall, "day")

@@ -45,6 +45,7 @@ def _id_words(rows: DataFrame, key: str) -> DataFrame:
 
 
 def has_repeated_ids(rows: DataFrame, key: str) -> bool:
+    """Whether any id is on more than one row."""
     return not _id_words(rows, key).where(F.col("rows") > F.bit_count("bits")).isEmpty()
 
 

@@ -21,6 +21,7 @@ CLOCK_ALLOWANCE = timedelta(minutes=5)
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
+    """Rows that have no value in ``column``."""
     return rows.where(F.col(column).isNull())
 
 

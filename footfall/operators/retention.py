@@ -20,6 +20,7 @@ RETENTION_DAYS = (1, 7, 30)
 
 
 def signups(users: DataFrame, *kept: str) -> DataFrame:
+    """Each user's ``signup_day``, which names their cohort, and any ``kept`` columns."""
     return users.select("user_id", day_of("created_at").alias("signup_day"), *kept)
 
 
@@ -29,10 +30,12 @@ def returns(members: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def count_members(members: DataFrame) -> DataFrame:
+    """``cohort_size`` per signup day, from rows of ``signups``."""
     return members.groupBy("signup_day").agg(F.count("user_id").alias("cohort_size"))
 
 
 def count_returns(returned: DataFrame, days: Sequence[int]) -> DataFrame:
+    """``retained_dN`` per signup day for each N in ``days``, from rows of ``returns``."""
     counts = (F.count_if(F.col("day_offset") == day).alias(f"retained_d{day}") for day in days)
     return returned.groupBy("signup_day").agg(*counts)
 

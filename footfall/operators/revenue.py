@@ -17,6 +17,7 @@ def sales(orders: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def daily_sales(orders: DataFrame, *keys: str) -> DataFrame:
+    """``sales`` per day and any further keys."""
     return sales(orders, day_of("ts").alias("day"), *keys)
 
 

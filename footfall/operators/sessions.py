@@ -123,7 +123,8 @@ def gap_sensitivity(
     """Session counts, length and conversion under each of several gaps, from one pass over the events.
 
     Slots cut for the shortest gap serve all of them, and the totals follow from the pauses between the
-    slots, so the sessions themselves are never built.
+    slots, so the sessions themselves are never built. A longer pause than the gap opens a session, a shorter
+    one adds to its length, and a session converts in the first of its slots that has a purchase.
     """
     spans = flagged_spans(events, timedelta(minutes=min(gap_minutes)), steps)
     timeline = user_timeline()

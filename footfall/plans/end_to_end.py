@@ -19,6 +19,8 @@ from footfall.sources.warehouse import Warehouse
 
 
 class RunResults(NamedTuple):
+    """What a whole run found: how each batch fared, the written reports, the checks and the lead result."""
+
     batches: list[BatchOutcome]
     reports: dict[str, DataFrame]
     verdicts: DataFrame

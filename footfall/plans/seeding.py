@@ -55,6 +55,7 @@ def relative_rows(
 
 
 def demo_rows(spark: SparkSession) -> Tables:
+    """The demo shop, ready for ``load_relative``."""
     return relative_rows(spark, DEMO_USERS, DEMO_EVENTS, DEMO_ORDERS)
 
 

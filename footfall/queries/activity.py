@@ -48,6 +48,7 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpis_sql(events: str, orders: str) -> str:
+    """The daily KPIs over the named relations."""
     return f"""
     SELECT ts::DATE AS day, count(DISTINCT user_id) AS dau, {SALES_COLUMNS_SQL}
     FROM (SELECT ts, user_id FROM {events} UNION ALL BY NAME SELECT ts, amount FROM {orders})

@@ -23,6 +23,7 @@ def _active_on_sql(day: str, events: str = "app_events") -> str:
 
 
 def retention_sql(*days: int, users: str = "app_users", events: str = "app_events") -> str:
+    """Retention on the given days over the named relations."""
     flags = (f"{_active_on_sql(f'u.created_at::DATE + {day}', events)} AS back_{day}" for day in days)
     columns = (
         f"count(*) FILTER (back_{day}) AS retained_d{day}, "

@@ -18,6 +18,7 @@ PRESENT = datetime(2025, 6, 1)
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
+    """A new, empty store in the shared folder."""
     return Store(spark, scratch_folder(spark, label))
 
 
@@ -35,6 +36,7 @@ def quotient_sql(total: str, count: str, places: int, sql_type: str) -> str:
 
 
 def rate_sql(part: str, whole: str) -> str:
+    """A rate to four places, null if ``whole`` is zero."""
     return quotient_sql(part, whole, 4, "DECIMAL(18, 4)")
 
 

@@ -36,6 +36,7 @@ def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_conversion_sql(events: str) -> str:
+    """Sessions and their flags over the named relation."""
     return f"""
     WITH {sessions_sql(events)}
     SELECT * EXCLUDE (viewed, bought),
@@ -82,6 +83,7 @@ def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_conversion_sql(users: str, events: str) -> str:
+    """Conversion by channel over the named relations."""
     return f"""
     WITH {sessions_sql(events)}
     SELECT acquisition_channel, count(*) AS sessions, {_CONVERSION_COLUMNS_SQL},

@@ -45,6 +45,7 @@ def current_time(spark: SparkSession) -> datetime:
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM, and so share its disk and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 

@@ -17,6 +17,7 @@ from footfall.sources.store import Snapshot, Store, TimeSpan
 
 
 def core_tables(snapshot: Snapshot) -> Tables:
+    """The users, events and orders of a snapshot."""
     return Tables(*(snapshot.read(table) for table in CORE_TABLES))
 
 

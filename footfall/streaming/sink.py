@@ -34,8 +34,11 @@ class Sink:
         progress_key = f"stream {name}"
 
         def apply(increment: DataFrame, number: int) -> None:
-            if number <= self.store.snapshot().progress.get(progress_key, -1):
+            applied = self.store.snapshot().progress.get(progress_key, -1)
+            if number == applied:
                 return
+            if number != applied + 1:
+                raise RuntimeError(f"The checkpoint of {name} is at increment {number}, but its tables at {applied}.")
             with self.store.change() as change:
                 fold(change, *_untag(increment, streams))
                 change.progress[progress_key] = number

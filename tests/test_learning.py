@@ -158,7 +158,8 @@ def test_the_forecast_is_close_and_blind_to_later_rows(spark, medium_dir):
     assert forecasts.min() >= 0 and abs(actuals - forecasts).sum() <= 0.35 * actuals.sum()
 
     data = Dataset(spark, medium_dir)
-    blind = forecast.forecast_active_users(data.users, data.events.where("ts < '2025-05-18'"), date(2025, 5, 18))
+    users, events = data.users.where("created_at < '2025-05-18'"), data.events.where("ts < '2025-05-18'")
+    blind = forecast.forecast_active_users(users, events, date(2025, 5, 18))
     assert listed(blind.drop("actual_dau")) == listed(found.drop("actual_dau"))
 
 

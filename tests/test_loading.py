@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from footfall.plans import loading, quarantine, recovery, seeding
-from footfall.schema import Tables
+from footfall.schema import USERS, Tables
 from footfall.sources.dataset import Dataset
+from footfall.sources.store import ConcurrentChange
 from footfall.sources.warehouse import Warehouse
 from tests.helpers import VIEW, listed, moment
 
@@ -77,6 +78,14 @@ def test_a_restart_shows_no_half_batch_and_gives_no_second_chance(make, warehous
     assert listed(warehouse.tables().events, "event_id") == [(2,), (3,)]
 
 
+def test_a_load_stops_when_another_writer_commits_between_its_batches(make, warehouse):
+    rival = Warehouse(warehouse.spark, warehouse.location)
+    warehouse.after_commit("rival", lambda: loading.insert_new(rival, USERS, make.users((2, moment()))))
+    with pytest.raises(ConcurrentChange):
+        loading.load_batches(warehouse, make.offer(users=[(1, 1, moment()), (2, 2, moment())]))
+    assert listed(warehouse.tables().users, "user_id") == [(1,), (2,)]
+
+
 def test_quarantine_keeps_offered_values_and_blocks_no_later_row(make, warehouse):
     offered = make.offer(
         users=[(1, 1, None), (1, 1, moment()), (1, 2, None)],
