@@ -10,8 +10,9 @@ from footfall.schema import EVENTS, TIME
 # A time without a zone, to the microsecond at most. The calendar has no year 0.
 _TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
-_FIELDS = EVENTS.columns | {"ts": "string"}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FIELDS = ", ".join(f"{name}: {sql_type}" for name, sql_type in (EVENTS.columns | {"ts": "string"}).items())
+_ENVELOPE = f"items array<struct<{_FIELDS}>>, damage string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -24,14 +25,13 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     inside an array, ahead of a marker that holds its hash: the marker is second only if nothing came between.
     """
     marker = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"event_id":'), marker.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in _FIELDS.items())
-    parsed = lines.withColumn("_values", F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
+    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"event_id":'), marker.cast("string"), F.lit("}]}"))
+    parsed = lines.withColumn("_json", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
 
-    sent = F.get("_values", 0)
+    sent, following = F.get("_json.items", 0), F.get("_json.items", 1)
     event = {name: sent[name] for name in EVENTS.columns}
     event["ts"] = F.when(sent["ts"].rlike(_TIME_FORMAT), sent["ts"].try_cast(TIME))
-    is_valid = F.get("_values", 1)["event_id"].eqNullSafe(marker)
+    is_valid = F.isnull("_json.damage") & following["event_id"].eqNullSafe(marker)
     for name in EVENTS.required:
         is_valid &= F.col(name).isNotNull()
     return (

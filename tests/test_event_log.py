@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import random
+import re
 from datetime import datetime
 
 from footfall.plans.quarantine import LOGGED_EVENTS, QUARANTINED_LINES, ingest_event_lines
 from footfall.schema import EVENT_LINES, EVENTS
+from footfall.sources.dataset import Dataset
 from footfall.sources.event_log import parse_event_lines
-from tests.helpers import in_order, listed, moment
+from tests.helpers import in_order, listed, moment, plan_of
 
 SENT_AT = datetime(2025, 3, 9, 2, 15, 2)
 
@@ -32,6 +36,8 @@ INVALID = [
     f"[{payload()}]",
     payload()[:-1] + ",}",
     payload(page='"raw\ttab"'),
+    payload(page='"never closed\n'),
+    payload(page=r'"bad escape \q'),
     payload(extra="NaN"),
     payload(event_id=None, Event_Id="1"),
     *(payload(**{name: text}) for name in EVENTS.required for text in (None, "null")),
@@ -67,6 +73,36 @@ def test_invalid_lines_give_nulls(make):
     assert parse(make, INVALID) == [(text, False, *[None] * 6) for text in INVALID]
 
 
+def is_valid_in_python(text: str) -> bool:
+    try:
+        fields = json.loads(text)
+        ids = fields["event_id"], fields["user_id"]
+        datetime.fromisoformat(fields["ts"][:19])
+    except (ValueError, KeyError, TypeError):
+        return False
+    return (
+        all(type(each) is int and -(2**63) <= each < 2**63 for each in ids)
+        and isinstance(fields.get("event_name"), str)
+        and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", fields["ts"]) is not None
+    )
+
+
+def test_randomly_damaged_lines_are_judged_as_pythons_parser_does(make):
+    pick = random.Random(5)
+
+    def damage(text: str) -> str:
+        place = pick.randrange(len(text) + 1)
+        return text[:place] + pick.choice(["", *'{}[]",:\\ \n/-+.e019']) + text[place + pick.randrange(3) :]
+
+    sound = payload(user_id=str(2**62), client='{"tags":[1,null,"x"]}', page=r'"/a\u00e9\n"')
+    damaged = [damage(text) for _ in range(4000) for text in (sound, damage(sound))]
+    assert [text for text, is_valid, *_ in parse(make, damaged) if is_valid != is_valid_in_python(text)] == []
+
+
+def test_a_line_is_parsed_only_once(spark, small_dir):
+    assert plan_of(parse_event_lines(Dataset(spark, small_dir).event_lines)).count("from_json") == 1
+
+
 def test_each_line_is_stored_or_set_aside_once(make, store):
     lines = make.table(EVENT_LINES, [(1, moment(), payload()), (2, moment(), payload()), (3, moment(), "{cut")] * 2)
     for _ in range(2):
