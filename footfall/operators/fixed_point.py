@@ -1,14 +1,13 @@
 """Solving ``value(node) = constant(node) + sum of weight * value(neighbour)`` over a graph of any size.
 
-One step is a join and an aggregate. Plain repetition can take hundreds of steps, so after every few the
-iterates are combined into the estimate with the smallest residual (reduced rank extrapolation; Eddy, 1979).
-The only thing collected for that is a handful of inner products.
+One step is a join and an aggregate. Plain repetition can take thousands of steps, so after a cycle of a few
+the iterates are combined into the estimate with the smallest residual (reduced rank extrapolation; Eddy,
+1979). The only thing collected for that is one row of inner products per step.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,16 +15,19 @@ from pyspark.sql import functions as F
 
 from footfall.runtime import materialize
 
-_STEPS_PER_CYCLE = 6
+# Lineage is cut after this many steps, which is also how long a cycle is at first.
+_STEPS_PER_WRITE = 6
+_LONGEST_CYCLE = 48
 
 
 def solve_fixed_point(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_cycles: int = 500, links_per_task: int = 2_000_000
+    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_cycles: int = 200, links_per_task: int = 2_000_000
 ) -> DataFrame:
     """``node`` and ``value`` for every row of ``nodes``, which has a non-negative ``node`` and its ``constant``.
 
     ``links`` has ``node``, ``neighbour`` and ``weight``, and plain repetition must converge under them. The
-    search ends once a step changes no value by more than ``tolerance``, taken as relative for values above 1.
+    search ends once all further steps together would change no value by more than about ``tolerance``,
+    taken as relative for values above 1.
     """
     graph = materialize(_with_own_links(nodes, links), "graph")
     hubs = graph.groupBy("neighbour").count().where(F.col("count") > links_per_task)
@@ -33,22 +35,24 @@ def solve_fixed_point(
         graph = materialize(_relay_hubs(graph, hubs, links_per_task), "graph")
 
     estimate = graph.where("constant IS NOT NULL").selectExpr("node", "constant AS x0")
-    smallest_change = math.inf
+    steps, previous_change = _STEPS_PER_WRITE, math.inf
     for _ in range(max_cycles):
-        for step in range(_STEPS_PER_CYCLE):
-            estimate = _take_step(graph, estimate, step)
-        iterates = materialize(estimate, "iterates")
-
-        last_change, products = _measure_changes(iterates)
-        best = f"x{_STEPS_PER_CYCLE}"
-        if last_change <= tolerance:
-            return iterates.where("node >= 0").selectExpr("node", f"{best} AS value")
-        # Extrapolating can stall, on long chains for one. Plain steps take over until they make progress.
-        if last_change < smallest_change / 2:
-            smallest_change = last_change
-            best = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(_best_mix(products), start=1))
-        estimate = iterates.selectExpr("node", f"{best} AS x0")
-    raise RuntimeError(f"No fixed point within {tolerance} after {max_cycles * _STEPS_PER_CYCLE} steps.")
+        iterates = estimate
+        for step in range(steps):
+            iterates = _take_step(graph, iterates, step)
+            if (step + 1) % _STEPS_PER_WRITE == 0:
+                iterates = materialize(iterates, "iterates")
+
+        change, products = _measure_changes(iterates, steps)
+        if change == 0 or change * _steps_to_come(products) <= tolerance:
+            return iterates.where("node >= 0").selectExpr("node", f"x{steps} AS value")
+        mix = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(_best_mix(products), start=1))
+        estimate = iterates.selectExpr("node", f"{mix} AS x0")
+        # A graph with loops or chains longer than a cycle makes little progress until the cycles are as long.
+        if change > previous_change / 2:
+            steps = min(2 * steps, _LONGEST_CYCLE)
+        previous_change = change
+    raise RuntimeError(f"No fixed point within {tolerance} after {max_cycles} cycles.")
 
 
 def _with_own_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -87,17 +91,27 @@ def _take_step(graph: DataFrame, iterates: DataFrame, step: int) -> DataFrame:
     return graph.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
 
 
-def _measure_changes(iterates: DataFrame) -> tuple[float, np.ndarray]:
+def _measure_changes(iterates: DataFrame, steps: int) -> tuple[float, np.ndarray]:
     """The largest change that the last step made, and the inner products of all steps' changes."""
-    steps = range(_STEPS_PER_CYCLE)
-    scale = f"greatest(abs(x{_STEPS_PER_CYCLE}), 1)"
-    changes = iterates.selectExpr(*(f"(x{step + 1} - x{step}) / {scale} AS d{step}" for step in steps))
-    pairs = list(combinations_with_replacement(steps, 2))
-    largest, *sums = changes.selectExpr(f"max(abs(d{steps[-1]}))", *(f"sum(d{a} * d{b})" for a, b in pairs)).first()
-    products = np.zeros((len(steps), len(steps)))
-    for (a, b), product in zip(pairs, sums, strict=True):
-        products[a, b] = products[b, a] = product or 0.0
-    return largest or 0.0, products
+    changes = ", ".join(f"(x{step + 1} - x{step}) / greatest(abs(x{steps}), 1)" for step in range(steps))
+    products = ", ".join(f"sum(change * changes[{step}])" for step in range(steps))
+    per_step = sorted(
+        iterates.selectExpr(f"array({changes}) AS changes")
+        .selectExpr("changes", "posexplode(changes) AS (step, change)")
+        .groupBy("step")
+        .agg(F.max(F.abs("change")).alias("largest"), F.expr(f"array({products}) AS products"))
+        .collect()
+    )
+    return (per_step[-1].largest if per_step else 0.0), np.array([row.products for row in per_step])
+
+
+def _steps_to_come(products: np.ndarray) -> float:
+    """How many times the last change all later ones add up to if they go on shrinking at its rate.
+
+    It is taken as at least 10, for safety, and as no more than floating point can resolve.
+    """
+    shrinkage = 1 - math.sqrt(products[-1, -1] / products[-2, -2])
+    return 1 / min(max(shrinkage, 1e-5), 0.1)
 
 
 def _best_mix(products: np.ndarray) -> list[float]:

@@ -84,3 +84,10 @@ def test_the_solver_follows_a_long_chain_and_splits_a_hub(spark):
     links = nodes.where("node > 0").selectExpr("node", "stack(2, 0L, 0.5D, node - 1, 0.9D) AS (neighbour, weight)")
     found = listed(solve_fixed_point(nodes, links, links_per_task=5))
     assert [value for _, value in found] == pytest.approx([5 - 4 * 0.9**node for node in range(24)], rel=1e-7)
+
+
+def test_the_solver_gets_through_a_long_loop_that_is_hardly_ever_left(spark):
+    """Plain repetition would need some two million steps here."""
+    nodes = spark.range(9).selectExpr("id AS node", "if(id = 0, 1e-5, 0) AS constant")
+    links = nodes.selectExpr("node", "(node + 1) % 9 AS neighbour", "if(node = 0, 0.9999D, 1) AS weight")
+    assert [value for _, value in listed(solve_fixed_point(nodes, links))] == pytest.approx([0.1] * 9, abs=1e-7)
