@@ -88,7 +88,9 @@ def _take_step(graph: DataFrame, iterates: DataFrame, step: int) -> DataFrame:
     neighbours = iterates.withColumnRenamed("node", "neighbour").hint("shuffle_hash")
     earlier = (f"max(if(constant IS NULL, NULL, x{kept})) AS x{kept}" for kept in range(step + 1))
     following = f"sum(coalesce(constant, weight * x{step})) AS x{step + 1}"
-    return graph.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
+    # Spark would infer this filter for all steps but the last. With it on all, they share one shuffle of the links.
+    links = graph.where("node IS NOT NULL")
+    return links.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
 
 
 def _measure_changes(iterates: DataFrame, steps: int) -> tuple[float, np.ndarray]:
