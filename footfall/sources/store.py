@@ -73,12 +73,16 @@ class Snapshot:
 
     def read(self, table: Table, during: Sequence[TimeSpan] | None = None) -> DataFrame:
         """A table's rows, none if it was never written. ``during`` leaves the data of other times unread."""
-        layouts = {folder.layout for folder in self.folders_of(table)}
-        scans = [self._scan(table, layout, during) for layout in sorted(layouts - {UPDATES})]
+        # Adopted files may have subfolders of any kind, so they cannot share a scan with others.
+        groups: dict[str, list[Folder]] = {}
+        for folder in self.folders_of(table):
+            groups.setdefault(folder.path if folder.adopted else folder.layout, []).append(folder)
+        updates = groups.pop(UPDATES, None)
+        scans = [self._scan(table, folders, during) for folders in groups.values()]
         rows = stack(scans) if scans else literal_rows(self.spark, table.columns, []).limit(0)
-        if UPDATES in layouts:
+        if updates:
             marked = replace(table, columns=table.columns | {"_version": "bigint", "_removed": "boolean"})
-            return _apply_updates(rows, self._scan(marked, UPDATES, during), table.key)
+            return _apply_updates(rows, self._scan(marked, updates, during), table.key)
         return rows
 
     def folders_of(self, table: Table) -> list[Folder]:
@@ -90,8 +94,8 @@ class Snapshot:
     def path_of(self, folder: Folder) -> str:
         return folder.path if folder.adopted else f"{self.location}/{folder.path}"
 
-    def _scan(self, table: Table, layout: str, during: Sequence[TimeSpan] | None) -> DataFrame:
-        paths = tuple(self.path_of(folder) for folder in self.folders_of(table) if folder.layout == layout)
+    def _scan(self, table: Table, folders: Sequence[Folder], during: Sequence[TimeSpan] | None) -> DataFrame:
+        layout, paths = folders[0].layout, tuple(map(self.path_of, folders))
         if layout == BY_DAY:
             rows = _open_day_folders(self.spark, table.ddl, f"{self.location}/{table.name}", paths)
         else:

@@ -47,12 +47,13 @@ def replay(
 
     ``start`` is given one stream per table. It runs until it has caught up and is started anew after each
     delivery, so every increment but the first resumes from saved progress. Columns that the job leaves
-    ``unread`` are not copied to the landing folder.
+    ``unread`` are not copied to the ``landing`` folder, which must be new so that no row is fed twice.
     """
     spark = data.spark
     folders = [f"{landing}/{table.name}" for table in tables]
     pieces = run_together(spark, (partial(split_by_id, data.read(table).drop(*unread), increments) for table in tables))
-    for delivery in zip(*pieces, strict=True):
+    for number, delivery in enumerate(zip(*pieces, strict=True)):
+        mode = "append" if number else "errorifexists"
         writes = zip(delivery, folders, strict=True)
-        run_together(spark, (partial(rows.write.parquet, folder, mode="append") for rows, folder in writes))
+        run_together(spark, (partial(rows.write.parquet, folder, mode=mode) for rows, folder in writes))
         start(*map(partial(read_feed, spark), tables, folders)).awaitTermination()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.incremental.carts import ABANDONED_CARTS
@@ -19,9 +20,10 @@ from footfall.incremental.state import Reach
 from footfall.plans import refresh
 from footfall.plans.loading import load_batches
 from footfall.schema import EVENT_LINES, EVENTS, OFFERED_EVENTS, ORDERS, USERS, Table
+from footfall.sources.dataset import Dataset
 from footfall.sources.store import Store
 from footfall.streaming import jobs
-from footfall.streaming.feeds import read_feed
+from footfall.streaming.feeds import read_feed, replay
 from footfall.streaming.sink import Sink
 from tests.helpers import BUY, CART, VIEW, Rows, day, listed, moment
 
@@ -203,3 +205,9 @@ def test_ingest_quarantines_faulty_rows_and_ignores_late_repeats(make, feed, war
     assert listed(warehouse.tables().events, "event_id", "event_name") == [(7, "sound"), (8, "first")]
     set_aside = listed(warehouse.read("quarantined_events"), "arrival_id", "reason")
     assert set_aside == [(1, "unknown_user"), (2, "missing_value")]
+
+
+def test_a_replay_refuses_a_landing_folder_that_was_used_before(spark, small_dir, feed, store, tmp_path):
+    feed(EVENTS).deliver((1, 1, moment(), VIEW))
+    with pytest.raises(AnalysisException, match="already exists"):
+        replay(Dataset(spark, small_dir), [EVENTS], partial(jobs.stream_sessions, Sink(store)), str(tmp_path))

@@ -68,6 +68,14 @@ def test_compaction_does_not_make_old_rows_look_appended(make, store):
     assert listed(store.appended_since(1).read(NOTES), "text") == [("2",), ("3",)]
 
 
+def test_partitioned_files_can_be_adopted_and_appended_to(make, store, tmp_path):
+    make.table(NOTES, [("a", "adopted")]).write.partitionBy("topic").parquet(str(tmp_path / "elsewhere"))
+    with store.change() as change:
+        change.adopt(NOTES, str(tmp_path / "elsewhere"))
+        change.append(NOTES, make.table(NOTES, [("b", "appended")]))
+    assert listed(store.read(NOTES)) == [("a", "adopted"), ("b", "appended")]
+
+
 def test_creating_again_changes_nothing_and_other_columns_are_refused(warehouse):
     warehouse.create()
     warehouse.create()
