@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.filesystem import FileSystem
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -75,11 +77,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Besides cutting lineage, this tells Spark their true size. A later join broadcasts them only if they
     are small, and otherwise shuffles two plain scans, which is the shape whose hot keys Spark can split.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """Intermediate tables in a new part of the shared folder, which is removed when the ``with`` block ends.
+
+    Whatever is read after the block must be stored elsewhere first, for example by the function ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._files = FileSystem(spark, self._folder)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.remove(self._folder)
+
+    def folder(self, label: str) -> str:
+        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like the function ``materialize``, for rows that are not needed after the block."""
+        return _write_and_read(rows, self.folder(label))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's state, in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -42,3 +42,7 @@ class FileSystem:
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made, with everything in it."""
+        self._files.delete(self._path(folder), True)
