@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import RollingHash, bounds_of, run_starts, spread
 from footfall.llm.batches import portions, strings
-from footfall.llm.expressions import whole_text
+from footfall.llm.expressions import unpacked, whole_text
 from footfall.runtime import materialize
 
 _MATCHES = "array<struct<item_id: long, start: long, stop: long, edits: long>>"
@@ -61,7 +61,7 @@ def find_leaks(
     for number, items in enumerate(_blocks(benchmark, block_chars)):
         found = materialize(found, "leaks") if number else found
         found = found.withColumn("leaks", F.concat("leaks", _search(items, overlap, whole_text("given.text"))))
-    others = [F.col("given")[name].alias(name) for name in docs.columns if name.lower() not in ("contaminated", "leaks")]
+    others = unpacked("given", [name for name in docs.columns if name.lower() not in ("contaminated", "leaks")])
     return found.select(*others, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values.cast("array<int>"), scan)
 
 
+def unpacked(struct: str, names: Iterable[str]) -> list[Column]:
+    """Fields of a struct as columns, whatever characters their names hold."""
+    return [F.col(struct)[name].alias(name) for name in names]
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Append the fields of the struct ``result`` to ``rows``, in place of any columns of the same names.
 
@@ -64,5 +69,5 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """
     packed = rows.select(F.struct("*").alias("given"), F.explode_outer(F.array(result)).alias("result"))
     added = packed.schema["result"].dataType.fieldNames()
-    others = [F.col("given")[name].alias(name) for name in rows.columns if name.lower() not in added]
+    others = unpacked("given", (name for name in rows.columns if name.lower() not in added))
     return packed.select(*others, "result.*")

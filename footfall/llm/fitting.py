@@ -68,4 +68,5 @@ def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: i
 def tree_values(tree: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature], tree_values(tree.if_set, features), tree_values(tree.otherwise, features))
+    branches = (tree_values(branch, features) for branch in (tree.if_set, tree.otherwise))
+    return np.where(features[:, tree.feature], *branches)

@@ -115,7 +115,8 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
 
 
 def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
-    if outer == UNSEEN or tag in _UNSEEN or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    if outer == UNSEEN or tag in _UNSEEN or is_hidden:
         return UNSEEN
     if outer == FURNITURE or tag in ("html", "body"):
         return outer

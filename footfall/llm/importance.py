@@ -54,7 +54,9 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
             row, bucket = _hashed_grams(batch["text"], len(log_ratios))
             grams = np.bincount(row, minlength=batch.num_rows)
             weights = np.bincount(row, log_ratios[bucket], batch.num_rows).astype(float)
-            yield pa.record_batch([batch["doc_id"], grams, weights, batch["draw"]], ["doc_id", "n_grams", "log_weight", "draw"])
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_grams": grams, "log_weight": weights, "draw": batch["draw"]}
+            )
 
     drawn = text_bytes(docs).withColumn("draw", Draws(seed, "doc_id", "text").uniform("gumbel"))
     weighed = drawn.mapInArrow(weigh, "doc_id long, n_grams long, log_weight double, draw double")

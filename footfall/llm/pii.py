@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.expressions import index_range, let, running, whole_text, with_fields
+from footfall.llm.expressions import index_range, let, running, unpacked, whole_text, with_fields
 from footfall.llm.fitting import Split, fit_boosted_trees, fit_logistic, sigmoid, tree_values
 from footfall.llm.pii_candidates import CERTAIN, KINDS, POSSIBLE, features_of, is_valid, propose
 
@@ -105,9 +105,12 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one placeholder, named after the first. A null text stays null.
     """
     text = F.col("text").cast("string")
-    redacted = let(_spans(whole_text(), model), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans)).otherwise(text))
-    replaced = with_fields(docs, F.struct(redacted.alias("text")))
-    return replaced.select(F.struct("*").alias("row")).select(*(F.col("row")[name].alias(name) for name in docs.columns))
+
+    def without(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _replace(text, spans)).otherwise(text)
+
+    replaced = with_fields(docs, F.struct(let(_spans(whole_text(), model), without).alias("text")))
+    return replaced.select(F.struct("*").alias("row")).select(unpacked("row", docs.columns))
 
 
 def _spans(text: Column, model: SpanModel) -> Column:

@@ -42,7 +42,9 @@ CERTAIN = (
 
 # Loose formats that overlap each other and much that is harmless. The model decides about these.
 POSSIBLE = (
-    Generator("email", _AT_SIGN, r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++ ?@ ?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"),
+    Generator(
+        "email", _AT_SIGN, r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++ ?@ ?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+    ),
     Generator(
         "email",
         r"[\[({](?i:at|dot)| dot | DOT ",
@@ -134,7 +136,10 @@ CUES = {
     "email": ("contact", "correo", "courriel", "e-mail", "email", "mail", "reach", "write"),
     "ip": ("address", "client", "host", "ip", "ipv6", "login"),
     "card": ("amex", "card", "carte", "credit", "debit", "kreditkarte", "mastercard", "tarjeta", "visa"),
-    "phone": ("call", "cell", "fax", "handy", "mobile", "phone", "tel", "telefon", "telephone", "teléfono", "téléphone"),
+    "phone": (
+        *("call", "cell", "fax", "handy", "mobile", "phone"),
+        *("tel", "telefon", "telephone", "teléfono", "téléphone"),
+    ),
     "national_id": ("social security", "ssn", "tax id", "taxpayer"),
     "iban": ("account", "bank", "compte", "cuenta", "iban", "konto", "transfer"),
     "birth_date": ("birth", "birthday", "born", "dob", "geboren", "nacimiento", "naissance"),

@@ -42,7 +42,8 @@ _SHAPES = {
         *("#######", "##########", "############", "#" * 16, "#########", "978-#-###-#####-#", "####-####"),
         *("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "19##-19##", "20##-0#-1# 1#:3#:0#", "1#:2#:4#", "#.##.####"),
         *("# ### ###", "##.###.###", "####.####", "0.########", "#.#.##.####", "## ## ## ##", "### ### ### ###"),
-        *("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~~-~~~-~~~~~-20##", "~~~~_~~~~~_v#_~~~~~~~~"),
+        *("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+        *("~~~~-~~~~~~-~~~-~~~~~-20##", "~~~~_~~~~~_v#_~~~~~~~~"),
         *("~~~~~~~~~~", "https://~~~~~.org/~~~~/#######", "~~~~ at ~~~~~~.com", "~~~~~@#.#.#", "~~~~@2x.png"),
         *("^^## #### #### ####", "SN##############", "%%:%%:%%", "~~~::~~~~", "3##.4##.5##.###", "#" * 20),
     ),
@@ -71,7 +72,8 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
     harmless = kind == "harmless"
 
     def pick(purpose: str, options: Mapping[str, Sequence[str]]) -> Column:
-        return F.coalesce(*(F.when(kind == name, draws.choice(purpose, some)) for name, some in options.items() if some))
+        choices = (F.when(kind == name, draws.choice(purpose, some)) for name, some in options.items() if some)
+        return F.coalesce(*choices)
 
     def fill(sign: Column, place: Column) -> Column:
         alphabet = F.coalesce(*(F.when(sign == key, letters) for key, letters in _ALPHABETS.items()), sign)
@@ -83,7 +85,7 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
     shape = F.when(announced, pick("shape", every_shape)).otherwise(pick("shape", _SHAPES))
     assigned = (kind == "secret") | harmless & draws.chance("assigned", 0.4)
     link = F.when(assigned, draws.choice("link", _ASSIGNMENTS)).otherwise(draws.choice("link", _LINKS))
-    lead = F.when(announced, F.concat(pick("cue", CUES), link)).when(draws.chance("named", 0.3), F.concat(F.lit("it"), link))
+    lead = F.concat(F.when(announced, pick("cue", CUES)).when(draws.chance("named", 0.3), "it"), link)
     ending = F.when(harmless & draws.chance("unit", 0.15), draws.choice("ending", _UNITS))
 
     parts = spark.range(count).withColumn("kind", kinds).select(
@@ -96,4 +98,5 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
     value = F.when(kind == "iban", F.overlay("value", check_digits, 3)).otherwise(F.col("value"))
     start = F.length("before")
     span = F.struct(kind, start.alias("start"), (start + F.length("value")).alias("stop"))
-    return parts.select(F.concat("before", value, "after").alias("text"), F.array_compact(F.array(F.when(~harmless, span))).alias("spans"))
+    spans = F.array_compact(F.array(F.when(~harmless, span)))
+    return parts.select(F.concat("before", value, "after").alias("text"), spans.alias("spans"))

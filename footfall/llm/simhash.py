@@ -41,7 +41,8 @@ def _groups(docs: DataFrame, shingle: int, distance: int, capacity: int) -> Data
 
     tagged = text_bytes(docs).withColumn("text_tag", text_tag())
     with passes(docs.sparkSession, "simhash") as scratch:
-        prints = scratch.materialize(tagged.mapInArrow(fingerprints, "doc_id long, text_tag long, fingerprint long"), "all")
+        prints = tagged.mapInArrow(fingerprints, "doc_id long, text_tag long, fingerprint long")
+        prints = scratch.materialize(prints, "fingerprints")
         distinct = scratch.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
         roots = roots_of(link_fingerprints(distinct, distance, capacity, scratch), scratch).toDF("fingerprint", "root")
 

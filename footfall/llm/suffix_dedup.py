@@ -53,7 +53,7 @@ def remove_repeated_bytes(
     anchor_lengths = sorted({max(1, window // 4), window - window // 25, window})
     with passes(docs.sparkSession, "suffix-shards") as scratch:
         search = _Search(scratch, window, shard_bytes, crowd)
-        repeats = search.repeats(texts.select(*_TEXT_KEY, F.lit(1).cast("long").alias("weight"), "text"), anchor_lengths)
+        repeats = search.repeats(texts.selectExpr(*_TEXT_KEY, "1L AS weight", "text"), anchor_lengths)
         spans = repeats.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("spans"))
         spans = materialize(spans, "repeated-bytes")
     return texts.join(spans, _TEXT_KEY, "left").select("doc_id", "text", "spans").mapInArrow(_cut_out, _RESULT)
@@ -78,9 +78,8 @@ class _Search:
         if not left_over.isEmpty():
             found = found.union(self.repeats(left_over, longer))
 
-        start = F.col("start")
         located = candidates.join(found, _SEGMENT_KEY)
-        located = located.select(*_TEXT_KEY, (start + F.col("first")).alias("start"), (start + F.col("last")).alias("stop"))
+        located = located.selectExpr(*_TEXT_KEY, "start + first AS start", "start + last AS stop")
         return self._keep(located, "repeats")
 
     def _candidates(self, texts: DataFrame, anchor_length: int) -> DataFrame:
@@ -183,7 +182,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes:
         repeated[starts] = occurrences[string] > 1
 
         row, first, stop = true_runs(repeated, bounds)
-        yield pa.record_batch({"anchor": anchors[row], "digest": digests[row], "first": first, "last": stop + window - 1})
+        last = stop + window - 1
+        yield pa.record_batch({"anchor": anchors[row], "digest": digests[row], "first": first, "last": last})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -181,7 +181,7 @@ class Matcher:
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight per word. Some words are added to every length, so that one slip in a short text is not damning."""
+        """The weight per word. Every length is padded a little, so that one slip does not damn a short text."""
         folded = f" {self._fold(text)} "
         matches = self._automaton.iter(folded) if len(self._automaton) else ()
         heaviest: dict[int, float] = {}

@@ -89,7 +89,8 @@ def _nodes(leaves: DataFrame, depth: int) -> DataFrame:
 
 def _sides(pairs: DataFrame) -> DataFrame:
     nodes = F.array_distinct(F.array("left", "right"))
-    return pairs.select("trie", F.xxhash64("trie", "left", "right").alias("pair"), F.explode(nodes).alias("node"), "left", "right")
+    pair = F.xxhash64("trie", "left", "right").alias("pair")
+    return pairs.select("trie", "left", "right", pair, F.explode(nodes).alias("node"))
 
 
 def _child_pairs(pairs: DataFrame, children: DataFrame, step: int, budget: int) -> DataFrame:
@@ -111,7 +112,8 @@ def _finish_in_tasks(pairs: DataFrame, leaves: DataFrame, depth: int, budget: in
 
 def _link_pairs(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     for members in whole_groups(batches, "pair", _BYTES_AT_ONCE):
-        trie, left, right, node, paths, fingerprints = numbers(members, "trie", "left", "right", "node", "path", "fingerprint")
+        trie, left, right, node = numbers(members, "trie", "left", "right", "node")
+        paths, fingerprints = numbers(members, "path", "fingerprint")
         starts = reduce(np.union1d, map(run_starts, (trie, left, right, node)))
         lefts = np.flatnonzero((node == left)[starts])
         distinct, leaf = np.unique(fingerprints, return_inverse=True)
@@ -174,7 +176,8 @@ class _Tries:
         one, other = one[one != other], other[one != other]
         shallower = np.where(self._open[one] >= self._open[other], one, other)
         child, kept = self._child[shallower], one + other - shallower
-        return np.concatenate([own, own, own + 1, child, child + 1]), np.concatenate([own, own + 1, own + 1, kept, kept])
+        ones, others = [own, own, own + 1, child, child + 1], [own, own + 1, own + 1, kept, kept]
+        return np.concatenate(ones), np.concatenate(others)
 
     def _common_root(self, roots: np.ndarray) -> np.ndarray:
         """For each node, the root that all its leaves have, or -1."""

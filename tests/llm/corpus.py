@@ -32,7 +32,7 @@ def odd_documents() -> list[Document]:
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
         (903, prose(903, 30_000)),
-        (904, "no break 😀 \x00 nul space ÉCOLE " + prose(904, 20)),
+        (904, "no\u00a0break 😀 \x00 nul\u2003space ÉCOLE " + prose(904, 20)),
         (None, prose(905, 120)),
         (None, None),
         (906, prose(906, 120)),

@@ -16,7 +16,7 @@ from footfall.llm import bpe, queries
 from footfall.llm.bpe import SPLIT_PATTERN, Encoder, decode, encode, read_vocabulary, round_trip
 from tests.llm.corpus import assert_same_rows, frame, odd_documents, prose, stored
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0  　'sStrel1٣,-éß日😀", "'ll", "'re", "  ", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sStrel1٣,-éß日😀", "'ll", "'re", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -55,13 +55,15 @@ def test_long_pieces_and_a_full_memo(vocabulary, expected_ids, monkeypatch):
 def test_odd_rows_come_back_whole(spark, vocabulary, expected_ids):
     encoded = encode(frame(spark, odd_documents()), vocabulary)
     expected = [(i, ",".join(map(str, expected_ids(text))), len(expected_ids(text))) for i, text in odd_documents()]
-    assert_same_rows(encoded.select("doc_id", F.concat_ws(",", F.col("token_ids").cast("array<string>")), "n_tokens"), expected)
+    listed_ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    assert_same_rows(encoded.select("doc_id", listed_ids, "n_tokens"), expected)
     decoded = decode(encoded, vocabulary).select("doc_id", F.col("decoded").cast("string"))
     assert_same_rows(decoded, [(doc_id, text or "") for doc_id, text in odd_documents()])
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    lists = spark.createDataFrame(list(enumerate([None, [None], [-1], [1, 10**6], []])), "doc_id long, token_ids array<int>")
+    rows = list(enumerate([None, [None], [-1], [1, 10**6], []]))
+    lists = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
     decoded = decode(lists.coalesce(1), vocabulary).select(F.col("decoded").cast("string"))
     assert_same_rows(decoded, [(None,)] * 4 + [("",)])
 

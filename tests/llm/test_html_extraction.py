@@ -16,6 +16,7 @@ from tests.llm.corpus import assert_same_rows, stored
 PROSE = ("The river rose in the night, and by morning it was over the road to the mill. " * 3).strip()
 KEYWORDS = ("cheap flights hotels deals holidays cruises insurance " * 3).strip()
 MENU = "<div><a href='/'>Home</a> | <a href='/news'>News</a></div>"
+SCRAPS = [*"<>/\"'= &#;!-a1", "<p", "<article>", "</p>", "<script", "<br>", "<nav>"]
 LABELS = {"G": GOOD, "B": BAD, "n": NEARLY_GOOD, "s": SHORT}
 
 
@@ -58,7 +59,7 @@ def test_markup(inner, expected):
     assert main_text(f"<article>{inner}") == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= &#;!-a1", "<p", "<article>", "</p>", "<script", "<br>", "<nav>"])).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_any_soup_gives_a_tidy_text(page):
     assert (text := main_text(page)) == " ".join(text.split())
 
@@ -77,4 +78,5 @@ def test_the_query_returns_each_whole_article(spark, medium_dir):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.split("</?article>", page)[1])).split())
 
     pages = stored(medium_dir, "pages", "page_id", "url", "html")
-    assert_same_rows(queries.page_texts(spark, medium_dir), [(i, url, article(p), len(article(p))) for i, url, p in pages])
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert_same_rows(queries.page_texts(spark, medium_dir), expected)

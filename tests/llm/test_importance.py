@@ -29,7 +29,8 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
 
     docs = frame(spark, list(enumerate(texts)))
     weights = resample(docs, fit_log_ratios(docs.where("doc_id < 2"), docs, buckets, prior), k=2).orderBy("doc_id")
-    assert [row.log_weight for row in weights.collect()] == pytest.approx([sum(map(log_ratio, grams(t))) for t in texts])
+    expected = [sum(map(log_ratio, grams(text))) for text in texts]
+    assert [row.log_weight for row in weights.collect()] == pytest.approx(expected)
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
@@ -58,6 +59,7 @@ def test_tied_rows_do_not_overfill_the_sample(spark):
 
 def test_the_query_tells_held_out_good_documents_from_junk(spark, medium_dir):
     rows = {row.doc_id: row for row in queries.importance_sample(spark, medium_dir).collect()}
-    judged = [(good, rows[i].selected) for i, good in stored(medium_dir, "labels", "doc_id", "quality") if rows[i].held_out]
+    labels = stored(medium_dir, "labels", "doc_id", "quality")
+    judged = [(good, rows[doc_id].selected) for doc_id, good in labels if rows[doc_id].held_out]
     assert judged.count((1, True)) >= 9 * judged.count((1, False))
     assert judged.count((0, False)) >= 4 * judged.count((0, True))

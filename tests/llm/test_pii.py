@@ -86,7 +86,7 @@ def test_context_and_format_decide_what_is_redacted(spark, model):
 
 def test_held_out_examples(spark, model):
     rows = find_personal_data(made_up_examples(spark, 2_000, seed=1), model).collect()
-    marked = [any(s.start <= r.spans[0].start and r.spans[0].stop <= s.stop for s in r.pii_spans) for r in rows if r.spans]
+    marked = [any(s.start <= t.start and t.stop <= s.stop for s in row.pii_spans) for row in rows for t in row.spans]
     alarms = [any(not span.certain for span in row.pii_spans) for row in rows if not row.spans]
     assert sum(marked) >= 0.95 * len(marked) and sum(alarms) <= 0.02 * len(alarms)
 

@@ -56,7 +56,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     cheap, dear, overlapping, idle = rules = [Rule(name, None) for name in "abcd"]
     patterns = [([True, False, True, False], 30), ([False, True, False, False], 60), ([False] * 4, 10)]
     cascade = order_rules(rules, [1.0, 10.0, 2.0, 0.5], patterns)
-    assert [(step.rule, step.rejected_share) for step in cascade] == [(cheap, 0.3), (dear, 0.6), (idle, 0), (overlapping, 0)]
+    expected = [(cheap, 0.3), (dear, 0.6), (idle, 0), (overlapping, 0)]
+    assert [(step.rule, step.rejected_share) for step in cascade] == expected
 
 
 def test_the_only_rule_that_rejects_is_planned_first(spark):
@@ -67,7 +68,8 @@ def test_the_only_rule_that_rejects_is_planned_first(spark):
 
 def test_a_rejected_document_meets_no_later_rule(spark, monkeypatch):
     failing = Rule("failing", lambda count: F.raise_error(count("n_words").cast("string")).isNull())
-    monkeypatch.setattr(quality_rules, "plan_cascade", lambda *_: [Estimate(rule, 0, 0) for rule in (RULES[0], failing)])
+    cascade = [Estimate(rule, 0, 0) for rule in (RULES[0], failing)]
+    monkeypatch.setattr(quality_rules, "plan_cascade", lambda *_: cascade)
     assert apply_rules(frame(spark, [(1, "too short")])).first().rejected_by == "too_few_words"
 
 

@@ -15,7 +15,7 @@ from tests.llm.corpus import assert_same_rows, frame, odd_documents, prose, stor
 
 
 def brute_force(documents, window):
-    texts = [(doc_id, math.inf if doc_id is None else doc_id, (text or "").encode().split()) for doc_id, text in documents]
+    texts = [(i, math.inf if i is None else i, (text or "").encode().split()) for i, text in documents]
     first = {}
     for _, rank, words in sorted(texts, key=lambda text: text[1]):
         for i in range(len(words) - window + 1):
@@ -29,7 +29,8 @@ def brute_force(documents, window):
 
 def check(spark, documents, window, **settings):
     found = remove_repeated_words(frame(spark, documents), window, **settings)
-    assert_same_rows(found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256)), brute_force(documents, window))
+    digests = found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256))
+    assert_same_rows(digests, brute_force(documents, window))
     return found
 
 

@@ -13,7 +13,7 @@ density = Matcher(Lexicon({"idiot": 1.0, "loser": 1.0, "trash": 1.0, "moron*": 1
 
 
 @pytest.mark.parametrize(
-    "word", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id​iot", "1o$3r", "tr@sh", "trash$$$", "moronic"]
+    "word", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "1o$3r", "tr@sh", "trash$$$", "moronic"]
 )
 def test_a_disguised_term_counts_once(word):
     assert density(f"you {word}, you") == density("you idiot you") > 0
@@ -51,10 +51,12 @@ def test_a_new_insult_is_learned_from_untidy_labels(spark, make):
 
 def test_the_query_never_sees_the_held_out_labels_and_predicts_them(spark, medium_dir, tmp_path):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
-    judged = [(toxic, rows[i].predicted) for i, toxic in stored(medium_dir, "labels", "doc_id", "toxic") if rows[i].held_out]
+    labels = stored(medium_dir, "labels", "doc_id", "toxic")
+    judged = [(toxic, rows[doc_id].predicted) for doc_id, toxic in labels if rows[doc_id].held_out]
     assert judged.count((1, 1)) >= 3 * judged.count((1, 0)) and judged.count((0, 1)) <= 0.02 * len(judged)
 
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    queries.read_table(spark, medium_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    altered = queries.read_table(spark, medium_dir, "labels").withColumn("toxic", flipped)
+    altered.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), map(tuple, rows.values()))
