@@ -1,7 +1,7 @@
 """Stored results that are kept current from new rows alone.
 
 Each ``add_to_*`` function folds rows that it has not been given before into a stored table, within the
-caller's change, and rewrites only the keys they touch. Rows may come in any order and however late: the
+caller's change, and swaps only the partitions they touch. Rows may come in any order and however late: the
 table always equals a full recomputation. Batch refreshes and streams both run these same functions.
 
 What a result must remember, such as who was already active on a day, is kept in tables beside it and

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import slot_of
-from footfall.incremental.state import reach_of
-from footfall.operators.frames import stack
+from footfall.incremental.state import days_between, reach_of
 from footfall.schema import TIME, Table
 from footfall.sources.store import Change
 
@@ -25,8 +24,8 @@ ABANDONED_CARTS = Table(
 _ORDER_TIMES = Table("abandoned_carts_orders", {"user_id": "bigint", "ts": TIME}, time="ts")
 
 
-def _join_settling_orders(carts: DataFrame, orders: DataFrame, within: timedelta, how: str) -> DataFrame:
-    """Join cart adds to their user's orders from the same time to ``within`` later, both ends included.
+def _unsettled(carts: DataFrame, orders: DataFrame, within: timedelta) -> DataFrame:
+    """The cart adds whose user has no order from the same time to ``within`` later, both ends included.
 
     With time cut into slots of that length, only the last order of the cart's own slot and the first of the
     next can matter. So each cart add meets two rows at most, however many orders its user has.
@@ -43,7 +42,7 @@ def _join_settling_orders(carts: DataFrame, orders: DataFrame, within: timedelta
     )
     in_time = F.col("ordered_at").between(F.col("ts"), F.col("ts") + F.lit(within))
     settles = (F.col("user_id") == F.col("buyer")) & (F.col("slot") == F.col("cart_slot")) & in_time
-    return carts.select("*", slot).join(nearby, settles, how)
+    return carts.select("*", slot).join(nearby, settles, "left_anti").select(*ABANDONED_CARTS.columns)
 
 
 def add_to_abandoned_carts(
@@ -53,7 +52,8 @@ def add_to_abandoned_carts(
     nearby = reach_of(events.select("ts").union(orders.select("ts"))).spans(margin_days=within.days + 1)
     new_orders = change.append(_ORDER_TIMES, orders)
     all_orders = change.before.read(_ORDER_TIMES, nearby).unionByName(new_orders)
-    abandoned = _join_settling_orders(events.where(named(STEPS.cart)), all_orders, within, "left_anti")
-    settled = _join_settling_orders(change.before.read(ABANDONED_CARTS, nearby), new_orders, within, "left_semi")
-    changed = stack([abandoned, settled.withColumn("settled", F.lit(True))], fill_missing=True)
-    change.upsert(ABANDONED_CARTS, changed, removed=F.col("settled").isNotNull())
+    carts, ts = events.where(named(STEPS.cart)), F.col("ts")
+    reached = carts.select(ts.alias("since"), ts).union(new_orders.select(ts - F.lit(within), ts))
+    touched = days_between(reached, F.col("since"), ts)
+    listed = change.before.read_partitions(ABANDONED_CARTS, touched)
+    change.swap(ABANDONED_CARTS, _unsettled(listed.union(carts.select(*listed.columns)), all_orders, within), touched)

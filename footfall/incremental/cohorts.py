@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.incremental.state import accumulate, reach_of, remember, user_days_table
+from footfall.incremental.state import accumulate, by_month, reach_of, remember, user_days_table
 from footfall.operators.activity import user_days
 from footfall.operators.retention import (
     RETENTION_DAYS,
@@ -23,6 +23,7 @@ RETENTION = Table(
     {"signup_day": "date", "cohort_size": "bigint"}
     | {name: kind for n in RETENTION_DAYS for name, kind in ((f"retained_d{n}", "bigint"), (f"d{n}_retention", RATE))},
     key=("signup_day",),
+    partition=by_month("signup_day"),
 )
 _USER_DAYS = user_days_table("retention_user_days")
 _MEMBERS = Table("retention_members", {"user_id": "bigint", "signup_day": "date"}, key=("user_id",), time="signup_day")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.times import day_of
-from footfall.incremental.state import accumulate, reach_of, remember, user_days_table
+from footfall.incremental.state import accumulate, by_month, reach_of, remember, user_days_table
 from footfall.operators.activity import add_up_kpis, partial_kpis, user_days
 from footfall.operators.funnels import STEP_COUNTS, add_up_steps
 from footfall.operators.revenue import add_up_sales, daily_sales
@@ -16,14 +16,18 @@ from footfall.sources.store import Change
 
 _SALES = {"orders": "bigint", "revenue": TOTAL, "aov": AMOUNT}
 
-DAILY_KPIS = Table("daily_kpis", {"day": "date", "dau": "bigint"} | _SALES, key=("day",))
+DAILY_KPIS = Table("daily_kpis", {"day": "date", "dau": "bigint"} | _SALES, key=("day",), partition=by_month("day"))
 DAILY_FUNNEL = Table(
     "daily_funnel",
     {"day": "date"} | dict.fromkeys(STEP_COUNTS, "bigint") | {"view_to_cart": RATE, "cart_to_purchase": RATE},
     key=("day",),
+    partition=by_month("day"),
 )
 CHANNEL_REVENUE = Table(
-    "channel_revenue", {"day": "date", "acquisition_channel": "string"} | _SALES, key=("day", "acquisition_channel")
+    "channel_revenue",
+    {"day": "date", "acquisition_channel": "string"} | _SALES,
+    key=("day", "acquisition_channel"),
+    partition=by_month("day"),
 )
 _USER_DAYS = user_days_table("daily_kpis_user_days")
 _USER_STEPS = Table(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import slot_of
-from footfall.incremental.state import accumulate, reach_of, remember
+from footfall.incremental.state import accumulate, by_month, reach_of, remember
+from footfall.operators.frames import stack
 from footfall.operators.quality import ACTION_KEY, CLOCK_ALLOWANCE, actions
 from footfall.schema import TIME, Table
 from footfall.sources.event_log import parse_event_lines
@@ -31,7 +32,10 @@ _SEEN_ACTIONS = Table("duplicate_events_seen", _ACTION, time="ts")
 _GRADES = ("invalid", "late", "future")
 _LINE_COUNTS = ("total_lines", *(f"{grade}_lines" for grade in _GRADES))
 FEED_QUALITY = Table(
-    "feed_quality", {"received_hour": TIME} | dict.fromkeys(_LINE_COUNTS, "bigint"), key=("received_hour",)
+    "feed_quality",
+    {"received_hour": TIME} | dict.fromkeys(_LINE_COUNTS, "bigint"),
+    key=("received_hour",),
+    partition=by_month("received_hour"),
 )
 _SEEN_LINES = Table(
     "feed_quality_seen",
@@ -47,8 +51,9 @@ def add_to_duplicate_events(change: Change, events: DataFrame) -> None:
     An action is remembered as one row per increment, however many copies that increment had.
     """
     reach = reach_of(events)
+    listed = change.before.read_partitions(DUPLICATE_EVENTS, set(map(str, reach.days)))
     earlier = change.before.read(_SEEN_ACTIONS, reach.spans()).alias("old")
-    arrived = change.append(_SEEN_ACTIONS, actions(events), by_day=reach.is_bulk)
+    arrived = change.append(_SEEN_ACTIONS, actions(events))
     seen_before = (
         arrived.alias("new")
         .join(earlier, list(ACTION_KEY))
@@ -60,7 +65,7 @@ def add_to_duplicate_events(change: Change, events: DataFrame) -> None:
         )
     )
     findings = (
-        seen_before.unionByName(arrived.where(F.col("cnt") > 1))
+        stack([listed, seen_before, arrived.where(F.col("cnt") > 1)])
         .groupBy(*ACTION_KEY)
         .agg(
             F.max("cnt").alias("cnt"),
@@ -68,7 +73,7 @@ def add_to_duplicate_events(change: Change, events: DataFrame) -> None:
             F.max("last_event_id").alias("last_event_id"),
         )
     )
-    change.upsert(DUPLICATE_EVENTS, findings)
+    change.swap(DUPLICATE_EVENTS, findings)
 
 
 def grade_lines(lines: DataFrame) -> DataFrame:

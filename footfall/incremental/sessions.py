@@ -7,18 +7,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import at
-from footfall.incremental.state import reach_of
-from footfall.operators.sessions import SESSION_GAP, SESSION_KEY, flagged_spans, merge_flagged_spans, number_sessions
+from footfall.incremental.state import days_between, partitions_of
+from footfall.operators.sessions import SESSION_GAP, flagged_spans, merge_flagged_spans
 from footfall.schema import SECONDS, TIME, Table
 from footfall.sources.store import Change
 
 _SPAN = {"session_start": TIME, "session_end": TIME, "events_in_session": "bigint"}
 
-# One early event can renumber all of a user's sessions, so these are replaced user by user.
+# One early event can renumber all of a user's sessions, so these are filed by user.
 NUMBERED_SESSIONS = Table(
     "numbered_sessions",
     {"user_id": "bigint", "session_id": "bigint"}
@@ -29,57 +28,41 @@ NUMBERED_SESSIONS = Table(
         "purchased_in_session": "int",
         "converted_in_session": "int",
     },
-    key=("user_id",),
+    key=("user_id", "session_id"),
+    partition="pmod(hash(user_id), 32)",
 )
+
+# Filed by the day on which they start. The few that outlast the next day too are kept apart, since no day would
+# tell an increment where to look for them.
+_LONG = "long"
 LIVE_SESSIONS = Table(
     "live_sessions",
     {"user_id": "bigint"} | _SPAN | {"viewed_in_session": "int", "converted_in_session": "int"},
     key=("user_id", "session_start"),
-    time="session_start",
+    partition=f"if(datediff(date(session_end), date(session_start)) > 1, '{_LONG}', string(date(session_start)))",
 )
 
 
-def _of_same_users(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    return sessions.join(events.select("user_id").distinct(), "user_id", "left_semi")
-
-
-def _near_in_time(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
-    """Leave out, already in the scan, the sessions that lie days away from all of ``events``."""
-    overlaps = F.lit(False)
-    for span in reach_of(events).spans(margin_days=gap.days + 1):
-        overlaps |= (F.col("session_start") <= at(span.last)) & (F.col("session_end") >= at(span.first))
-    return sessions.where(overlaps)
-
-
 def add_to_numbered_sessions(change: Change, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
     """Rebuild and renumber the ``NUMBERED_SESSIONS`` of the users who have new events, and of no others."""
-    earlier = _of_same_users(change.before.read(NUMBERED_SESSIONS), events)
-    spans = flagged_spans(events, gap).unionByName(earlier, allowMissingColumns=True)
-    change.upsert(NUMBERED_SESSIONS, merge_flagged_spans(spans, gap))
+    _merge_into(change, NUMBERED_SESSIONS, partitions_of(NUMBERED_SESSIONS, events), events, gap)
 
 
 def add_to_live_sessions(change: Change, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
-    """Write the ``LIVE_SESSIONS`` that new events fall in, and remove the stored ones that these absorb.
+    """Extend, join or add the ``LIVE_SESSIONS`` that new events fall in.
 
-    Sessions go by their start instead of a number, so the rest of a user's history stays as it is. That
+    Sessions go by their start instead of a number, so only the days around the events are read and written. That
     suits frequent small increments.
     """
-    arrived = flagged_spans(events, gap).withColumnRenamed("purchased_in_session", "converted_in_session")
-    earlier = _of_same_users(_near_in_time(change.before.read(LIVE_SESSIONS), events, gap), events)
-    spans = number_sessions(arrived.unionByName(earlier, allowMissingColumns=True), gap)
-
-    # A session's first span becomes its row. Any stored span that starts later is superseded.
-    is_new = F.col("slot").isNotNull()
-    in_order = Window.partitionBy(*SESSION_KEY).orderBy("session_start")
-    session = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = spans.select(
-        "user_id",
-        "session_start",
-        F.max("session_end").over(session).alias("session_end"),
-        F.sum("events_in_session").over(session).alias("events_in_session"),
-        F.max("viewed_in_session").over(session).alias("viewed_in_session"),
-        F.max("converted_in_session").over(session).alias("converted_in_session"),
-        (F.max(is_new).over(session) & (F.row_number().over(in_order) == 1)).alias("rewritten"),
-        (~is_new & (F.col("session_start") > F.min("session_start").over(session))).alias("superseded"),
-    )
-    change.upsert(LIVE_SESSIONS, merged.where("rewritten OR superseded"), removed=F.col("superseded"))
+    ts = F.col("ts")
+    days = days_between(events, ts - F.lit(gap + timedelta(days=1)), ts + F.lit(gap))
+    _merge_into(change, LIVE_SESSIONS, {*days, _LONG}, events, gap)
+
+
+def _merge_into(change: Change, table: Table, partitions: set[str], events: DataFrame, gap: timedelta) -> None:
+    """Swap the partitions. Their sessions of users without new events are copied as they are."""
+    stored, active = change.before.read_partitions(table, partitions), events.select("user_id").distinct()
+    earlier = stored.join(active, "user_id", "left_semi")
+    earlier = earlier.withColumn("purchased_in_session", F.col("converted_in_session"))
+    merged = merge_flagged_spans(flagged_spans(events, gap).unionByName(earlier, allowMissingColumns=True), gap)
+    change.swap(table, stored.join(active, "user_id", "left_anti").union(merged.select(*table.columns)), partitions)

@@ -7,22 +7,23 @@ from datetime import date, datetime, time
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
+from footfall.runtime import Scratch
 from footfall.schema import Table
-from footfall.sources.store import BULK_ROWS, Change, TimeSpan
+from footfall.sources.store import Change, Snapshot, TimeSpan
 
 # Keeps the filter on stored rows short enough to be pushed into the scan.
 _MAX_SPANS = 16
+_READ_UP_TO = "read_up_to"
 
 
 class Reach(NamedTuple):
-    """The days that an increment touches, and whether it is a large one."""
+    """The days that an increment touches."""
 
     days: list[date]
-    is_bulk: bool = False
 
     def spans(self, margin_days: int = 0) -> list[TimeSpan]:
         """A few spans that cover the days, with a margin, and leave out the longest stretches between them.
@@ -43,9 +44,41 @@ class Reach(NamedTuple):
 
 
 def reach_of(rows: DataFrame, column: str = "ts") -> Reach:
-    """Look at an increment's times. One count per day is collected."""
-    rows_per_day = dict(rows.groupBy(day_of(column)).count().collect())
-    return Reach(list(rows_per_day), sum(rows_per_day.values()) >= BULK_ROWS)
+    """Look at an increment's times. One row per day is collected."""
+    return Reach([day for (day,) in rows.select(day_of(column)).distinct().collect()])
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions of ``table`` in which ``rows`` belong."""
+    return {name for (name,) in rows.selectExpr(f"CAST({table.partition_by} AS STRING)").distinct().collect()}
+
+
+def days_between(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The daily partitions from any row's time ``first`` to its time ``last``."""
+    ends = rows.select(day_of(first).alias("first"), day_of(last).alias("last")).distinct()
+    days = ends.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("later"))
+    return {name for (name,) in days.select(F.date_add("first", "later").cast("string")).collect()}
+
+
+def by_month(column: str) -> str:
+    """The partitioning of a table of totals, which has too few rows a day to be filed by day."""
+    return f"trunc(CAST({column} AS DATE), 'month')"
+
+
+def unread_rows(change: Change, reader: Table, *sources: Table) -> Snapshot:
+    """What ``sources`` have gained since the last committed call for this ``reader``, and at first all they hold."""
+    positions, unread = dict(change.progress.get(_READ_UP_TO, {})), []
+    for source in sources:
+        readers = positions.get(source.name, {})
+        unread += change.before.only(change.before.folders_of(source)).since(readers.get(reader.name, 0)).folders
+        positions[source.name] = readers | {reader.name: change.before.version}
+    change.progress[_READ_UP_TO] = positions
+    return change.before.only(unread)
+
+
+def read_by_all(snapshot: Snapshot, source: Table) -> int:
+    """The last commit of whose rows in ``source`` no caller of ``unread_rows`` is still to be given any."""
+    return min(snapshot.progress.get(_READ_UP_TO, {}).get(source.name, {}).values(), default=snapshot.version)
 
 
 def user_days_table(name: str) -> Table:
@@ -61,11 +94,12 @@ def remember(change: Change, table: Table, rows: DataFrame, reach: Reach) -> Dat
     """
     key, arrived = list(table.key), rows.distinct()
     seen = change.before.read(table, reach.spans()).join(arrived, key, "left_semi")
-    return change.append(table, arrived.join(seen, key, "left_anti"), by_day=reach.is_bulk)
+    return change.append(table, arrived.join(seen, key, "left_anti"))
 
 
 def accumulate(change: Change, table: Table, partial: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:
-    """Add partial figures, a few rows per key, to a table of totals. Other keys stay as they are stored."""
-    figures = change.before.read(table).unionByName(partial.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-    touched = figures.withColumn("_new", F.max("_new").over(Window.partitionBy(*table.key))).where("_new")
-    change.upsert(table, add_up(touched))
+    """Add partial figures, a few rows per key, to a table of totals. Only the partitions they fall in are swapped."""
+    with Scratch(partial.sparkSession, "totals") as scratch:
+        partial = scratch.materialize(partial, "partial")
+        stored = change.before.read_partitions(table, partitions_of(table, partial))
+        change.swap(table, add_up(stored.unionByName(partial, allowMissingColumns=True)))

@@ -31,7 +31,7 @@ def first_per_id(rows: DataFrame, key: str, order_by: Sequence[str] | None = Non
     return rows.groupBy(key).agg(first.alias("_first")).select(key, "_first.*").select(*rows.columns)
 
 
-def _id_words(rows: DataFrame, key: str) -> DataFrame:
+def id_words(rows: DataFrame, key: str) -> DataFrame:
     """Pack integer ids into bit sets: per ``word`` of 64 consecutive ids, its ``bits`` and number of ``rows``.
 
     Ids are handed out nearly in sequence, so this is some fifty times less to shuffle than the ids themselves.
@@ -46,16 +46,20 @@ def _id_words(rows: DataFrame, key: str) -> DataFrame:
 
 def has_repeated_ids(rows: DataFrame, key: str) -> bool:
     """Whether any id is on more than one row."""
-    return not _id_words(rows, key).where(F.col("rows") > F.bit_count("bits")).isEmpty()
+    return not id_words(rows, key).where(F.col("rows") > F.bit_count("bits")).isEmpty()
 
 
 def held_ids(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     """The offered ids that are already stored, once each."""
+    return ids_in_both(id_words(stored, key), id_words(offered, key), key)
+
+
+def ids_in_both(stored_words: DataFrame, offered_words: DataFrame, key: str) -> DataFrame:
+    """The ids, as column ``key``, that two sets of ``id_words`` share."""
     shared = F.col("stored.bits").bitwiseAND(F.col("offered.bits"))
     return (
-        _id_words(stored, key)
-        .alias("stored")
-        .join(_id_words(offered, key).alias("offered"), "word")
+        stored_words.alias("stored")
+        .join(offered_words.alias("offered"), "word")
         .where(shared != 0)
         .select("word", shared.alias("shared"), F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("bit"))
         .where(F.getbit("shared", "bit") == 1)

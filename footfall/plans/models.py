@@ -1,8 +1,12 @@
-"""The seven models, published as views that SQL can select from. Nothing is stored or cached."""
+"""The seven models, published as views in the catalog. Nothing is stored or cached.
+
+The functions work on the session's current database.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -10,59 +14,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
-from footfall.operators.activity import daily_kpis
 from footfall.operators.conversion import conversion_by, daily_conversion, rolling_conversion, rolling_extremes
 from footfall.operators.frames import number_pieces, stack
-from footfall.operators.funnels import daily_funnel
 from footfall.operators.quality import null_rows, table_profile
-from footfall.operators.retention import mature_cohorts, over_retained, retention, retention_range
-from footfall.operators.sessions import SESSION_KEY, session_conversion, sessions, user_session_stats
+from footfall.operators.retention import RETENTION_DAYS, mature_cohorts, over_retained, retention_range
+from footfall.operators.sessions import SESSION_KEY, user_session_stats
+from footfall.plans import model_views
 from footfall.plans.reports import write_results
-from footfall.runtime import materialize
-from footfall.schema import Tables
+from footfall.runtime import Scratch
+from footfall.schema import CORE_TABLES, Tables
+from footfall.sources.catalog import select_current
 from footfall.sources.store import Store
 from footfall.sources.warehouse import Warehouse
 
 
 class Model(NamedTuple):
-    """How a model is built, its key, the column that dates a row and the one whose sum serves as a checksum."""
+    """A model's definition, its key, the column that dates a row and the one whose sum serves as a checksum."""
 
-    build: Callable[[Tables], DataFrame]
+    definition: str
     key: list[str]
     dated_by: str
     checksum: str
 
 
 MODELS = {
-    "v_daily_kpis": Model(lambda t: daily_kpis(t.events, t.orders), ["day"], "day", "dau"),
-    "v_daily_funnel": Model(lambda t: daily_funnel(t.events), ["day"], "day", "users_viewed"),
-    "v_retention_d1": Model(lambda t: retention(t.users, t.events, [1]), ["signup_day"], "signup_day", "retained_d1"),
-    "v_retention_d7": Model(lambda t: retention(t.users, t.events, [7]), ["signup_day"], "signup_day", "retained_d7"),
-    "v_retention_summary": Model(lambda t: retention(t.users, t.events), ["signup_day"], "signup_day", "retained_d30"),
-    "v_sessions": Model(lambda t: sessions(t.events), SESSION_KEY, "session_start", "events_in_session"),
-    "v_session_conversion": Model(
-        lambda t: session_conversion(t.events), SESSION_KEY, "session_start", "converted_in_session"
-    ),
+    "v_daily_kpis": Model(model_views.DAILY_KPIS, ["day"], "day", "dau"),
+    "v_daily_funnel": Model(model_views.DAILY_FUNNEL, ["day"], "day", "users_viewed"),
+    "v_retention_d1": Model(model_views.retention(1), ["signup_day"], "signup_day", "retained_d1"),
+    "v_retention_d7": Model(model_views.retention(7), ["signup_day"], "signup_day", "retained_d7"),
+    "v_retention_summary": Model(model_views.retention(*RETENTION_DAYS), ["signup_day"], "signup_day", "retained_d30"),
+    "v_sessions": Model(model_views.SESSIONS, SESSION_KEY, "session_start", "events_in_session"),
+    "v_session_conversion": Model(model_views.SESSION_CONVERSION, SESSION_KEY, "session_start", "converted_in_session"),
 }
 
 
+@contextmanager
+def using(spark: SparkSession, database: str) -> Iterator[None]:
+    """Make ``database`` the session's current one for the block, and create it if need be."""
+    before = spark.catalog.currentDatabase()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def publish_models(warehouse: Warehouse, names: Iterable[str] = MODELS) -> None:
     """Publish models, and the tables as ``users``, ``events`` and ``orders``, replacing views of those names.
 
-    The views follow every later commit made through ``warehouse``. To see what another job has committed
-    since, publish again.
+    Every session that shares the catalog can select from them. They show each later commit of any writer that
+    shares it too, and so do the models that were published earlier.
     """
-    chosen = {name: MODELS[name] for name in names}
-
-    def publish() -> None:
-        tables = warehouse.tables()
-        for table, rows in tables.declared():
-            rows.createOrReplaceTempView(table.name)
-        for name, model in chosen.items():
-            model.build(tables).createOrReplaceTempView(name)
-
-    publish()
-    warehouse.after_commit("models", publish)
+    warehouse.share()
+    views = {table.name: select_current(warehouse.location, table) for table in CORE_TABLES}
+    for name, definition in (views | {name: MODELS[name].definition for name in names}).items():
+        verb = "ALTER" if warehouse.spark.catalog.tableExists(name) else "CREATE"
+        warehouse.spark.sql(f"{verb} VIEW {name} AS {definition}")
 
 
 def read_model(spark: SparkSession, name: str) -> DataFrame:
@@ -71,7 +79,7 @@ def read_model(spark: SparkSession, name: str) -> DataFrame:
 
 
 def ask(warehouse: Warehouse, question: str, names: Iterable[str] = MODELS) -> DataFrame:
-    """Answer SQL over the models and tables as the warehouse holds them now."""
+    """Publish models and answer SQL over them and the tables."""
     publish_models(warehouse, names)
     return warehouse.spark.sql(question)
 
@@ -104,18 +112,20 @@ def inspections(spark: SparkSession, today: date | None = None) -> dict[str, Dat
 
 
 def write_model_reports(store: Store) -> dict[str, DataFrame]:
-    """Write the retention range and the four conversion reports, all read from the published models."""
+    """Write the retention range and the four conversion reports from the published models. Sessions are built once."""
     spark = store.spark
-    converted = spark.table("v_session_conversion")
-    daily = materialize(daily_conversion(converted), "daily-conversion")
-    reports = {
-        "retention_range": retention_range(spark.table("v_retention_summary")),
-        "channel_conversion": conversion_by(converted, spark.table("users")),
-        "daily_conversion": daily.orderBy("day"),
-        "rolling_conversion": rolling_conversion(daily),
-        "rolling_extremes": rolling_extremes(rolling_conversion(daily)),
-    }
-    return write_results(store, reports)
+    needed = ("user_id", "session_start", "viewed_in_session", "converted_in_session")
+    with Scratch(spark, "model-reports") as scratch:
+        converted = scratch.materialize(spark.table("v_session_conversion").select(*needed), "sessions")
+        daily = daily_conversion(converted)
+        reports = {
+            "retention_range": retention_range(spark.table("v_retention_summary")),
+            "channel_conversion": conversion_by(converted, spark.table("users")),
+            "daily_conversion": daily,
+            "rolling_conversion": rolling_conversion(daily),
+            "rolling_extremes": rolling_extremes(rolling_conversion(daily)),
+        }
+        return write_results(store, reports)
 
 
 def export_model(store: Store, name: str) -> None:

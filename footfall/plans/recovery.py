@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 from pyspark.sql import functions as F
 
-from footfall.plans.loading import committed_batches, load_batch, load_batches
+from footfall.plans.loading import check_rows, load_batch, load_batches
 from footfall.schema import Tables
 from footfall.sources.warehouse import Warehouse, core_tables
 
@@ -19,28 +18,32 @@ class LoadStopped(RuntimeError):
 
 
 def load_until_stopped(warehouse: Warehouse, offered: Tables, stop_at: int) -> None:
-    """Load batches, but die in the ``stop_at``-th one that gets written, between its users and its events."""
-    attempts = count(1)
+    """Load batches, but die in batch ``stop_at``, between its users and its events. That batch must get so far."""
 
-    def stop_when_due() -> None:
-        if next(attempts) == stop_at:
+    def stop_when_due(batch_no: int) -> None:
+        if batch_no == stop_at:
             raise LoadStopped
 
     try:
         load_batches(warehouse, offered, after_users=stop_when_due)
     except LoadStopped:
-        log.info("Stopped halfway through a batch, with batches %s committed", committed_batches(warehouse))
+        log.info("Stopped halfway through batch %d", stop_at)
+    else:
+        raise ValueError(f"The load never wrote batch {stop_at}, so it could not be stopped there.")
 
 
-def restart_drill(warehouse: Warehouse, offered: Tables, stop_at: int = 2) -> Tables:
+def restart_drill(warehouse: Warehouse, offered: Tables) -> Tables:
     """Stop a load, finish it from storage alone, replay all it committed, and return the rows gained.
 
-    They are the same as after one unbroken run.
+    They are the same as after one unbroken run. The stop comes in the middle one of the batches that get written,
+    which are all those whose rows have no fault by themselves.
     """
     start = warehouse.version
-    load_until_stopped(warehouse, offered, stop_at)
+    written = [outcome.batch_no for outcome in check_rows(offered) if not outcome.faults]
+    if written:
+        load_until_stopped(warehouse, offered, written[len(written) // 2])
 
     reopened = Warehouse(warehouse.spark, warehouse.location)
-    load_batches(reopened, offered)
-    load_batch(reopened, offered.where(F.col("batch_no").isin(committed_batches(reopened))))
+    committed = [outcome.batch_no for outcome in load_batches(reopened, offered) if outcome.committed]
+    load_batch(reopened, offered.where(F.col("batch_no").isin(committed)))
     return core_tables(reopened.appended_since(start))

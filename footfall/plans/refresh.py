@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from footfall.incremental.cohorts import RETENTION, add_to_retention
 from footfall.incremental.daily import DAILY_KPIS, add_to_daily_kpis
 from footfall.incremental.sessions import NUMBERED_SESSIONS, add_to_numbered_sessions
+from footfall.incremental.state import unread_rows
 from footfall.operators.constraints import sound_rows
 from footfall.operators.frames import stack
 from footfall.operators.keys import new_rows
-from footfall.runtime import materialize, run_together
+from footfall.runtime import Scratch, run_together
 from footfall.schema import EVENTS, ORDERS, USERS, Table
 from footfall.sources.warehouse import Warehouse
 
@@ -41,15 +42,10 @@ def refresh_retention(warehouse: Warehouse) -> None:
 
 def _refresh(warehouse: Warehouse, result: Table, fold: Callable[..., None], *inputs: Table) -> None:
     change = warehouse.begin()
-    progress_key = f"refresh {result.name}"
-    unseen = change.before
-    if progress_key in change.progress:
-        unseen = warehouse.appended_since(change.progress[progress_key])
-        if not any(map(unseen.folders_of, inputs)):
-            return
-    fold(change, *map(unseen.read, inputs))
-    change.progress[progress_key] = change.before.version
-    warehouse.commit(change)
+    unread = unread_rows(change, result, *inputs)
+    if result.name not in change.before.tables or unread.folders:
+        fold(change, *map(unread.read, inputs))
+        warehouse.commit(change)
 
 
 def append_sound_rows(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> None:
@@ -63,11 +59,12 @@ def append_sound_batches(warehouse: Warehouse, offered: Mapping[Table, DataFrame
     No batch can fail here, so which row wins an id is known in advance and storage is searched only once.
     """
     searches = _unstored(warehouse, offered, "batch_no", "arrival_id").values()
-    winners = run_together(warehouse.spark, (partial(materialize, rows, "new-rows") for rows in searches))
-    for (batch_no,) in sorted(stack(rows.select("batch_no") for rows in winners).distinct().collect()):
-        batch = (rows.where(F.col("batch_no") == batch_no) for rows in winners)
-        _append(warehouse, dict(zip(offered, batch, strict=True)))
-        yield batch_no
+    with Scratch(warehouse.spark, "append") as scratch:
+        winners = run_together(warehouse.spark, (partial(scratch.materialize, rows, "new-rows") for rows in searches))
+        for (batch_no,) in sorted(stack(rows.select("batch_no") for rows in winners).distinct().collect()):
+            batch = (rows.where(F.col("batch_no") == batch_no) for rows in winners)
+            _append(warehouse, dict(zip(offered, batch, strict=True)))
+            yield batch_no
 
 
 def _unstored(warehouse: Warehouse, offered: Mapping[Table, DataFrame], *order_by: str) -> dict[Table, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -22,6 +23,11 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_folder(spark, label))
 
 
+def scratch_database() -> str:
+    """A name for views that replace nobody else's."""
+    return f"footfall_{uuid.uuid4().hex}"
+
+
 def scratch_warehouse(data: Dataset, adopted: Sequence[Table] = CORE_TABLES) -> Warehouse:
     """A new warehouse that starts from the stored tables of ``data``."""
     return Warehouse.over(data, scratch_folder(data.spark, "warehouse"), adopted)

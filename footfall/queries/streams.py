@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.incremental.carts import ABANDONED_CARTS
 from footfall.incremental.cohorts import RETENTION
 from footfall.incremental.daily import CHANNEL_REVENUE, DAILY_FUNNEL, DAILY_KPIS
+from footfall.incremental.ingest import EVENT_ARRIVALS
 from footfall.incremental.monitors import DUPLICATE_EVENTS, FEED_QUALITY
 from footfall.incremental.sessions import LIVE_SESSIONS
 from footfall.queries.common import SALES_COLUMNS_SQL, scratch_store, scratch_warehouse, sessions_sql
 from footfall.queries.loading import PARSED_LINES_SQL
-from footfall.runtime import scratch_folder
+from footfall.runtime import Scratch
 from footfall.schema import EVENT_LINES, EVENTS, OFFERED_EVENTS, ORDERS, USERS, Table
 from footfall.sources.dataset import Dataset
 from footfall.sources.store import Store
@@ -29,7 +30,8 @@ def _replayed(
 ) -> Store:
     """The store that ``job`` leaves once it has been fed all rows of ``tables``."""
     store = scratch_store(data.spark, "stream")
-    replay(data, tables, partial(job, Sink(store)), scratch_folder(data.spark, "landing"), unread=unread)
+    with Scratch(data.spark, "replay") as scratch:
+        replay(data, tables, partial(job, Sink(store)), scratch.folder("landing"), unread=unread)
     return store
 
 
@@ -118,11 +120,11 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the offered events as a stream, append each new id once, and return the appended rows."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data, [EVENTS])
-    start = warehouse.version
     known_users = data.users.select("user_id").union(data.offered_users.select("user_id").distinct())
     ingest = partial(jobs.stream_event_ingest, Sink(warehouse), users=known_users)
-    replay(data, [OFFERED_EVENTS], ingest, scratch_folder(spark, "landing"))
-    return warehouse.appended_since(start).read(jobs.EVENTS_WITH_ARRIVAL)
+    with Scratch(spark, "replay") as scratch:
+        replay(data, [OFFERED_EVENTS], ingest, scratch.folder("landing"))
+    return warehouse.read(EVENTS).join(warehouse.read(EVENT_ARRIVALS), EVENTS.id)
 
 
 INGESTED_EVENTS_SQL = """

@@ -41,6 +41,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and the same catalog, but its own temporary views and current database."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def current_time(spark: SparkSession) -> datetime:
     """The wall-clock time in the session's time zone, for a job whose steps must all use the same one."""
     return spark.sql("SELECT localtimestamp()").first()[0]

@@ -21,6 +21,7 @@ class Table:
 
     ``columns`` maps names to SQL types, in order. ``key`` names the columns that identify a row,
     ``required`` those that may not be null, and ``time`` the one by which rows are laid out in storage.
+    ``partition`` is SQL for the partition that a row belongs to, in a table that has no such time.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     time: str | None = None
+    partition: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -38,6 +40,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def partition_by(self) -> str | None:
+        return f"CAST({self.time} AS DATE)" if self.time else self.partition
+
     @property
     def id(self) -> str:
         """The key column of a table that has exactly one."""

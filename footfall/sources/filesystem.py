@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +21,13 @@ class FileSystem:
         """The paths that match a glob pattern, in order of their names."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or []]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of ``matches``, without fetching the others from the JVM."""
-        entries = self._files.globStatus(self._path(pattern))
-        return entries[-1].getPath().toString() if entries else None
+    def names(self, folder: str, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the entries of ``folder`` that start with it."""
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        return sorted(name.removeprefix(prefix) for name in found if name.startswith(prefix))
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -31,15 +36,14 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, text: str, draft: str, path: str) -> None:
-        """Write ``text`` to ``draft`` and rename that to ``path``, so that nobody sees it half written."""
-        source, target = self._path(draft), self._path(path)
+    def publish_text(self, text: str, path: str) -> None:
+        """Write ``text`` to a draft and rename that to ``path``, so that nobody sees it half written."""
+        source, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._files.create(source, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(path)
 

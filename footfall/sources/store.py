@@ -1,11 +1,11 @@
 """Parquet tables that change together or not at all.
 
 A plain Parquet folder shows its files as soon as they are written, so a job that dies between two tables
-leaves half its work in view. Here every write goes to a new folder, and readers only read the folders that
-the latest commit lists. A commit is one small JSON file::
+leaves half its work in view. Here every write goes to a new folder, and a table is a plain scan of the folders
+that the latest commit lists. A commit is one small JSON file::
 
     <location>/_commits/000000000007.json
-    <location>/<table>/part=<unique name>/[dt=<day>/]*.parquet
+    <location>/<table>/part=<unique name>/[slice=<partition>/]*.parquet
 
 Nothing is overwritten or deleted, so a DataFrame keeps its rows while later commits are made. A location
 takes one writer at a time.
@@ -16,36 +16,34 @@ from __future__ import annotations
 import json
 import operator
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from functools import lru_cache, reduce
-from itertools import pairwise
-from pathlib import PurePosixPath
+from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import at, day_of, on
+from footfall.functions.times import at
 from footfall.operators.frames import literal_rows, stack
 from footfall.schema import Table
 from footfall.sources.filesystem import FileSystem
 
-# How a folder holds its rows: as they are, in one subfolder per day, or as new versions of earlier rows.
-PLAIN, BY_DAY, UPDATES = "plain", "by_day", "updates"
-
-# From this many rows on, a write is worth a subfolder per day. A smaller one would be shredded into tiny files.
-BULK_ROWS = 10_000_000
-
 
 class Folder(NamedTuple):
-    """Part of a table. ``path`` is relative to the location, unless the files were ``adopted`` from elsewhere."""
+    """Part of a table, with the rows that the commits from ``first_commit`` to ``last_commit`` brought.
+
+    ``path`` is relative to the location, unless the files were ``adopted`` from elsewhere.
+    """
 
     table: str
-    layout: str
     path: str
+    first_commit: int
+    last_commit: int
+    partition: str | None = None
     adopted: bool = False
 
 
@@ -72,63 +70,46 @@ class Snapshot:
     progress: dict[str, Any] = field(default_factory=dict)
 
     def read(self, table: Table, during: Sequence[TimeSpan] | None = None) -> DataFrame:
-        """A table's rows, none if it was never written. ``during`` leaves the data of other times unread."""
-        # Adopted files may have subfolders of any kind, so they cannot share a scan with others.
-        groups: dict[str, list[Folder]] = {}
-        for folder in self.folders_of(table):
-            groups.setdefault(folder.path if folder.adopted else folder.layout, []).append(folder)
-        updates = groups.pop(UPDATES, None)
-        scans = [self._scan(table, folders, during) for folders in groups.values()]
-        rows = stack(scans) if scans else literal_rows(self.spark, table.columns, []).limit(0)
-        if updates:
-            marked = replace(table, columns=table.columns | {"_version": "bigint", "_removed": "boolean"})
-            return _apply_updates(rows, self._scan(marked, updates, during), table.key)
-        return rows
+        """A table's rows, none if it was never written. ``during`` leaves the data of other days unread."""
+        if during is not None:
+            days = {folder.partition for folder in self.folders_of(table)} - {None}
+            wanted = {day for day in days for first, last in during if str(first.date()) <= day <= str(last.date())}
+            within = (F.col(table.time).between(at(first), at(last)) for first, last in during)
+            return self.read_partitions(table, {None, *wanted}).where(reduce(operator.or_, within, F.lit(False)))
+        reader = self.spark.read.schema(table.ddl)
+        scans = [reader.parquet(*paths).select(*table.columns) for paths in self.scans(table)]
+        return stack(scans) if scans else literal_rows(self.spark, table.columns, []).limit(0)
+
+    def read_partitions(self, table: Table, partitions: Collection[str | None]) -> DataFrame:
+        return self.only(folder for folder in self.folders if folder.partition in partitions).read(table)
+
+    def scans(self, table: Table) -> list[list[str]]:
+        """The table's paths, in groups that can share a scan. Adopted files may have subfolders of any kind."""
+        own = [self.path_of(folder) for folder in self.folders_of(table) if not folder.adopted]
+        return [[folder.path] for folder in self.folders_of(table) if folder.adopted] + ([own] if own else [])
 
     def folders_of(self, table: Table) -> list[Folder]:
         return [folder for folder in self.folders if folder.table == table.name]
 
-    def only(self, folders: Sequence[Folder]) -> Snapshot:
+    def only(self, folders: Iterable[Folder]) -> Snapshot:
         return replace(self, folders=tuple(folders))
 
+    def since(self, version: int) -> Snapshot:
+        """Only the rows that came after commit ``version``."""
+        if any(folder.first_commit <= version < folder.last_commit for folder in self.folders):
+            raise ValueError(f"Rows from before and after commit {version} have been compacted into one folder.")
+        return self.only(folder for folder in self.folders if folder.first_commit > version)
+
     def path_of(self, folder: Folder) -> str:
         return folder.path if folder.adopted else f"{self.location}/{folder.path}"
 
-    def _scan(self, table: Table, folders: Sequence[Folder], during: Sequence[TimeSpan] | None) -> DataFrame:
-        layout, paths = folders[0].layout, tuple(map(self.path_of, folders))
-        if layout == BY_DAY:
-            rows = _open_day_folders(self.spark, table.ddl, f"{self.location}/{table.name}", paths)
-        else:
-            rows = self.spark.read.schema(table.ddl).parquet(*paths)
-
-        def within(span: TimeSpan) -> Column:
-            on_days = F.col("dt").between(on(span.first.date()), on(span.last.date())) if layout == BY_DAY else True
-            return F.col(table.time).between(at(span.first), at(span.last)) & on_days
-
-        if during is not None:
-            rows = rows.where(reduce(operator.or_, map(within, during), F.lit(False)))
-        return rows.select(*table.columns)
-
-
-@lru_cache(maxsize=8)
-def _open_day_folders(spark: SparkSession, ddl: str, base_path: str, paths: tuple[str, ...]) -> DataFrame:
-    """Listing many day folders is slow, and they never change, so recent listings are used again."""
-    return spark.read.schema(f"{ddl}, dt date").option("basePath", base_path).parquet(*paths)
-
-
-def _apply_updates(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows of every updated key with those of its latest update. Only updates are sorted."""
-    untouched = rows.join(updates, [rows[name].eqNullSafe(updates[name]) for name in key], "left_anti")
-    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-    latest = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
-    return untouched.unionByName(latest.select(*rows.columns))
-
 
 class Change:
     """Writes on top of the snapshot ``before``. No reader sees any of them until the change is committed."""
 
     def __init__(self, before: Snapshot):
         self.before = before
+        self.version = before.version + 1
         self.progress = dict(before.progress)
         self._tables = dict(before.tables)
         self._written: list[Folder] = []
@@ -143,17 +124,17 @@ class Change:
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files part of the table where they lie. They must not change afterwards."""
         self.declare(table)
-        self._written.append(Folder(table.name, PLAIN, FileSystem(self.before.spark, path).absolute(path), True))
+        path = FileSystem(self.before.spark, path).absolute(path)
+        self._written.append(Folder(table.name, path, self.version, self.version, adopted=True))
 
-    def append(self, table: Table, rows: DataFrame, by_day: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, partitioned: bool = False) -> DataFrame:
         """Add rows and return them as read back.
 
-        Files are sorted by time, so Parquet's statistics let readers skip other times. ``by_day`` instead
-        gathers each day in a subfolder of its own, sorted by user. ``extra`` columns go into the files as
-        well, for readers that ask for them.
+        Files are sorted by time, so Parquet's statistics let readers skip other times. ``partitioned`` instead
+        gathers each of the table's partitions in a subfolder of its own, sorted by user.
         """
-        folder = self._write(table, rows, BY_DAY if by_day and table.time else PLAIN, extra)
-        return self.before.only([folder]).read(table)
+        written = self._write(table, rows, partitioned, self.version, self.version)
+        return self.before.only([written]).read(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``append``, but the table's earlier rows and columns no longer count."""
@@ -161,47 +142,40 @@ class Change:
         self._superseded.update(self.before.folders_of(table))
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
-        """Replace all stored rows of each key in ``rows``. Where ``removed`` holds, nothing takes their place.
-
-        The rest of the table is not rewritten. If the table declares a time, a key must always keep the same one.
-        """
-        removed = F.lit(False) if removed is None else removed
-        if self.before.folders_of(table):
-            version = F.lit(self.before.version + 1).cast("bigint")
-            self._write(table, rows, UPDATES, [version.alias("_version"), removed.alias("_removed")])
-        else:
-            self._write(table, rows.where(~removed), PLAIN)
+    def swap(self, table: Table, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Make ``rows`` all that their own partitions and ``partitions`` hold. The others stay as they are."""
+        self._write(table, rows, True, self.version, self.version)
+        swapped = {*partitions, *(folder.partition for folder in self._written if folder.table == table.name)}
+        self._superseded.update(folder for folder in self.before.folders_of(table) if folder.partition in swapped)
 
     def merge(self, table: Table, folders: Sequence[Folder]) -> None:
-        """Rewrite some of the table's folders as one."""
+        """Rewrite some of the table's folders as one per partition."""
+        first, last = min(folder.first_commit for folder in folders), max(folder.last_commit for folder in folders)
+        self._write(table, self.before.only(folders).read(table), True, first, last)
         self._superseded.update(folders)
-        self.append(table, self.before.only(folders).read(table), by_day=True)
 
     def result(self) -> Snapshot:
         """The tables as they will be once this change is committed."""
-        kept = (folder for folder in self.before.folders if folder not in self._superseded)
+        folders = (*(folder for folder in self.before.folders if folder not in self._superseded), *self._written)
         return replace(
-            self.before,
-            version=self.before.version + 1,
-            tables=dict(self._tables),
-            folders=(*kept, *self._written),
-            progress=dict(self.progress),
+            self.before, version=self.version, tables=dict(self._tables), folders=folders, progress=dict(self.progress)
         )
 
-    def _write(self, table: Table, rows: DataFrame, layout: str, extra: Sequence[Column | str] = ()) -> Folder:
+    def _write(self, table: Table, rows: DataFrame, partitioned: bool, first_commit: int, last_commit: int) -> Folder:
         self.declare(table)
-        rows = rows.select(*(F.col(name).cast(sql_type) for name, sql_type in table.columns.items()), *extra)
-        if layout == BY_DAY:
-            # Rebalancing splits a heavy day over many tasks and packs light days into few.
-            days = rows.withColumn("dt", day_of(table.time)).hint("rebalance", "dt")
-            within_day = (name for name in ("user_id", table.time) if name in table.columns)
-            writer = days.sortWithinPartitions("dt", *within_day).write.partitionBy("dt")
+        rows = rows.select(*(F.col(name).cast(sql_type) for name, sql_type in table.columns.items()))
+        folder = Folder(table.name, f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}", first_commit, last_commit)
+        path = self.before.path_of(folder)
+        if partitioned and table.partition_by:
+            # Rebalancing splits a heavy partition over many tasks and packs light ones into few.
+            sliced = rows.withColumn("slice", F.expr(table.partition_by)).hint("rebalance", "slice")
+            within = (name for name in ("user_id", table.time) if name in table.columns)
+            sliced.sortWithinPartitions("slice", *within).write.partitionBy("slice").parquet(path)
+            names = FileSystem(self.before.spark, path).names(path, "slice=")
+            self._written.extend(folder._replace(path=f"{folder.path}/slice={name}", partition=name) for name in names)
         else:
-            writer = (rows.sortWithinPartitions(table.time) if table.time else rows).write
-        folder = Folder(table.name, layout, f"{table.name}/part=v{self.before.version + 1}-{uuid.uuid4().hex}")
-        writer.parquet(self.before.path_of(folder))
-        self._written.append(folder)
+            (rows.sortWithinPartitions(table.time) if table.time else rows).write.parquet(path)
+            self._written.append(folder)
         return folder
 
 
@@ -210,22 +184,27 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._files = FileSystem(spark, location)
-        self.location = self._files.absolute(location)
-        self._listeners: dict[str, Callable[[], None]] = {}
+        self.files = FileSystem(spark, location)
+        self.location = self.files.absolute(location)
 
     @property
     def version(self) -> int:
-        """The number of the latest commit, 0 if there is none."""
-        latest = self._files.last_match(f"{self.location}/_commits/*.json")
-        return int(PurePosixPath(latest).stem) if latest else 0
+        """The number of the latest commit, 0 if there is none. Numbers have no gaps, so none has to be listed."""
+
+        def is_free(version: int) -> bool:
+            return not self.files.exists(self._commit_path(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after a commit, by default the latest."""
         version = self.version if version is None else version
         if version == 0:
             return Snapshot(self.spark, self.location)
-        commit = json.loads(self._files.read_text(self._commit_path(version)))
+        commit = json.loads(self.files.read_text(self._commit_path(version)))
         tables = {
             entry["name"]: Table(**entry | {"key": tuple(entry["key"]), "required": tuple(entry["required"])})
             for entry in commit["tables"]
@@ -234,13 +213,7 @@ class Store:
         return Snapshot(self.spark, self.location, version, tables, folders, commit["progress"])
 
     def appended_since(self, version: int) -> Snapshot:
-        """Only the rows appended after commit ``version``. Commits that replace or compact tables add none."""
-        history = [self.snapshot(number) for number in range(version, self.version + 1)]
-        appended: list[Folder] = []
-        for before, after in pairwise(history):
-            if after.folders[: len(before.folders)] == before.folders:
-                appended += after.folders[len(before.folders) :]
-        return history[-1].only(appended)
+        return self.snapshot().since(version)
 
     def read(self, table: Table | str, during: Sequence[TimeSpan] | None = None) -> DataFrame:
         """The current rows of a table, given by its declaration or by the name it was stored under."""
@@ -257,13 +230,10 @@ class Store:
             "folders": [folder._asdict() for folder in result.folders],
             "progress": result.progress,
         }
-        draft = f"{self.location}/_commits/{uuid.uuid4().hex}.draft"
         try:
-            self._files.publish_text(json.dumps(commit, indent=1), draft, self._commit_path(result.version))
+            self.files.publish_text(json.dumps(commit), self._commit_path(result.version))
         except FileExistsError as clash:
             raise ConcurrentChange(f"Commit {result.version} of {self.location} already exists.") from clash
-        for listener in self._listeners.values():
-            listener()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -272,25 +242,5 @@ class Store:
         yield change
         self.commit(change)
 
-    def after_commit(self, name: str, listener: Callable[[], None]) -> None:
-        """Call ``listener`` after each commit made through this object, in place of any with the same name."""
-        self._listeners[name] = listener
-
-    def compact(self) -> None:
-        """Merge each table's small appends, or fold in its updates. No row changes, and bulk data is left alone."""
-        with self.change() as change:
-            for table in change.before.tables.values():
-                folders = change.before.folders_of(table)
-                if all(folder.layout != UPDATES for folder in folders):
-                    folders = [folder for folder in folders if folder.layout == PLAIN and not folder.adopted]
-                if len(folders) > 1:
-                    change.merge(table, folders)
-
-    def unlisted_folders(self) -> list[str]:
-        """Folders that were superseded or never committed. They can go once no job reads or writes them any more."""
-        snapshot = self.snapshot()
-        listed = set(map(snapshot.path_of, snapshot.folders))
-        return [path for path in self._files.matches(f"{self.location}/*/part=*") if path not in listed]
-
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}.json"

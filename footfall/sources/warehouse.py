@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from footfall.operators.frames import stack
 from footfall.runtime import run_together
 from footfall.schema import CORE_TABLES, USERS, Table, Tables
+from footfall.sources import catalog
 from footfall.sources.dataset import Dataset
-from footfall.sources.store import Snapshot, Store, TimeSpan
+from footfall.sources.store import Change, Snapshot, Store, TimeSpan
 
 
 def core_tables(snapshot: Snapshot) -> Tables:
@@ -34,6 +36,24 @@ class Warehouse(Store):
                     change.adopt(table, data.path(table))
         return warehouse
 
+    def share(self) -> None:
+        """Enter the tables in the catalog, and leave word for every later writer to keep that entry current."""
+        with suppress(FileExistsError):
+            if not self.files.exists(self._shared_mark):
+                self.files.publish_text("", self._shared_mark)
+        catalog.enter(self.snapshot())
+
+    def commit(self, change: Change) -> None:
+        super().commit(change)
+        after = change.result()
+        changed = any(after.folders_of(table) != change.before.folders_of(table) for table in CORE_TABLES)
+        if changed and self.files.exists(self._shared_mark):
+            catalog.enter(after)
+
+    @property
+    def _shared_mark(self) -> str:
+        return f"{self.location}/_shared"
+
     def create(self) -> None:
         """Create the three tables unless they exist."""
         change = self.begin()
@@ -51,7 +71,7 @@ class Warehouse(Store):
 
             def write(table: Table, rows: DataFrame) -> None:
                 unstored = rows.join(change.before.read(table), table.id, "left_anti")
-                change.append(table, unstored, by_day=table != USERS)
+                change.append(table, unstored, partitioned=table != USERS)
 
             run_together(self.spark, (partial(write, table, rows) for table, rows in trusted.declared()))
 

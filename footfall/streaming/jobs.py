@@ -6,30 +6,20 @@ the former as soon as one of the latter moved it. Their memory is in the tables
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import STEPS, named
 from footfall.incremental.carts import add_to_abandoned_carts
 from footfall.incremental.cohorts import add_to_retention
 from footfall.incremental.daily import add_to_channel_revenue, add_to_daily_funnel, add_to_daily_kpis
+from footfall.incremental.ingest import ingest_events
 from footfall.incremental.monitors import add_to_duplicate_events, add_to_feed_quality
 from footfall.incremental.sessions import add_to_live_sessions
-from footfall.operators.constraints import MISSING_VALUE, UNKNOWN_USER, lacks_value
-from footfall.operators.keys import new_rows
-from footfall.plans.quarantine import quarantine
-from footfall.runtime import run_together
-from footfall.schema import EVENTS
-from footfall.sources.store import Change
 from footfall.streaming.sink import Sink
 
-# The event table together with the arrival that each streamed row came from. It is null for other rows.
-EVENTS_WITH_ARRIVAL = replace(EVENTS, columns=EVENTS.columns | {"arrival_id": "bigint"})
-
 
 def stream_event_ingest(sink: Sink, offered: DataFrame, users: DataFrame) -> StreamingQuery:
     """Append each new event id once to the sink's ``events``, from its first sound arrival.
@@ -37,16 +27,7 @@ def stream_event_ingest(sink: Sink, offered: DataFrame, users: DataFrame) -> Str
     Rows that lack a value or whose user is not in the static lookup ``users`` go to ``quarantined_events``.
     The stream must deliver rows in the order of their arrival.
     """
-
-    def ingest(change: Change, rows: DataFrame) -> None:
-        complete = rows.where(~lacks_value(EVENTS))
-        strangers = complete.join(users, "user_id", "left_anti").withColumn("reason", F.lit(UNKNOWN_USER))
-        faulty = rows.where(lacks_value(EVENTS)).withColumn("reason", F.lit(MISSING_VALUE)).unionByName(strangers)
-        unstored = new_rows(complete.join(users, "user_id", "left_semi"), change.before.read(EVENTS), EVENTS.id)
-        append = partial(change.append, EVENTS, unstored, extra=["arrival_id"])
-        run_together(rows.sparkSession, [append, partial(quarantine, change, EVENTS, faulty)])
-
-    return sink.start("event_ingest", ingest, offered)
+    return sink.start("event_ingest", partial(ingest_events, users=users), offered)
 
 
 def stream_daily_kpis(sink: Sink, events: DataFrame, orders: DataFrame) -> StreamingQuery:

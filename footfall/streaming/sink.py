@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.frames import stack
+from footfall.plans.compaction import compact
 from footfall.sources.store import Store
 
 
@@ -43,7 +44,7 @@ class Sink:
                 fold(change, *_untag(increment, streams))
                 change.progress[progress_key] = number
             if (number + 1) % self.compact_every == 0:
-                self.store.compact()
+                compact(self.store)
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

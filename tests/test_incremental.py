@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 from footfall.incremental.carts import ABANDONED_CARTS
 from footfall.incremental.cohorts import RETENTION
 from footfall.incremental.daily import CHANNEL_REVENUE, DAILY_KPIS, add_to_channel_revenue
+from footfall.incremental.ingest import EVENT_ARRIVALS, EVENT_IDS
 from footfall.incremental.monitors import DUPLICATE_EVENTS, FEED_QUALITY
 from footfall.incremental.sessions import LIVE_SESSIONS, NUMBERED_SESSIONS
-from footfall.incremental.state import Reach
+from footfall.incremental.state import Reach, partitions_of
 from footfall.plans import refresh
-from footfall.plans.loading import load_batches
+from footfall.plans.compaction import compact
+from footfall.plans.loading import insert_new, load_batches
 from footfall.schema import EVENT_LINES, EVENTS, OFFERED_EVENTS, ORDERS, USERS, Table
 from footfall.sources.dataset import Dataset
 from footfall.sources.store import Store
@@ -28,10 +32,18 @@ from footfall.streaming.sink import Sink
 from tests.helpers import BUY, CART, VIEW, Rows, day, listed, moment
 
 
-def last_written(store: Store, table: Table, *columns: str) -> list[tuple]:
-    """The rows in the table's newest folder."""
+@contextmanager
+def untouched(store: Store, table: Table, partition: object) -> Iterator[None]:
+    """Fail if the block reads or replaces a partition. Made-up damage makes its files unreadable meanwhile."""
     snapshot = store.snapshot()
-    return listed(store.spark.read.parquet(snapshot.path_of(snapshot.folders_of(table)[-1])), *columns)
+    (folder,) = (folder for folder in snapshot.folders_of(table) if folder.partition == str(partition))
+    files = {file: file.read_bytes() for file in Path(urlparse(snapshot.path_of(folder)).path).glob("*.parquet")}
+    for file in files:
+        file.write_text("not parquet")
+    yield
+    assert files and folder in store.snapshot().folders
+    for file, content in files.items():
+        file.write_bytes(content)
 
 
 def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
@@ -41,18 +53,21 @@ def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
         refresh.refresh_retention(warehouse)
 
     with warehouse.change() as change:
-        change.append(USERS, make.users((1, moment(on_day=-2)), (2, moment(on_day=4))))
-        events = make.events((1, moment("10:00"), VIEW), (1, moment("11:00"), BUY), (2, moment(on_day=5), VIEW))
+        change.append(USERS, make.users((1, moment(on_day=-2)), (2, moment(on_day=49))))
+        events = make.events((1, moment("10:00"), VIEW), (1, moment("11:00"), BUY), (2, moment(on_day=50), VIEW))
         change.append(EVENTS, events)
     refresh_all()
 
     late = make.offer(events=[(1, 10, 1, moment("10:30"), "bridge"), (1, 11, 1, moment(on_day=-1), VIEW)]).events
     refresh.append_sound_rows(warehouse, {EVENTS: late})
-    warehouse.compact()
-    refresh_all()
-    assert last_written(warehouse, DAILY_KPIS, "day", "dau") == [(day(-1), 1)]
-    assert last_written(warehouse, RETENTION, "signup_day", "retained_d1") == [(day(-2), 1)]
-    assert last_written(warehouse, NUMBERED_SESSIONS, "user_id", "session_id") == [(1, 1), (1, 2)]
+    compact(warehouse)
+    (other_user,) = partitions_of(NUMBERED_SESSIONS, make.users((2,)))
+    with (
+        untouched(warehouse, DAILY_KPIS, "2024-05-01"),
+        untouched(warehouse, RETENTION, "2024-05-01"),
+        untouched(warehouse, NUMBERED_SESSIONS, other_user),
+    ):
+        refresh_all()
 
     version = warehouse.version
     refresh_all()
@@ -60,15 +75,13 @@ def test_refreshes_rewrite_only_what_new_rows_touch(make, warehouse):
 
     refresh.append_sound_rows(warehouse, {EVENTS: late})
     refresh_all()
-    assert listed(warehouse.read(DAILY_KPIS), "day", "dau") == [(day(-1), 1), (day(0), 1), (day(5), 1)]
+    assert listed(warehouse.read(DAILY_KPIS), "day", "dau") == [(day(-1), 1), (day(0), 1), (day(50), 1)]
     assert listed(warehouse.read(RETENTION), "cohort_size", "retained_d1") == [(1, 1), (1, 1)]
     sessions = listed(warehouse.read(NUMBERED_SESSIONS), "user_id", "session_id", "events_in_session")
     assert sessions == [(1, 1, 1), (1, 2, 3), (2, 1, 1)]
 
 
-def test_bulk_rows_are_filed_by_day_and_other_days_stay_unread(make, warehouse, monkeypatch):
-    monkeypatch.setattr("footfall.plans.loading.BULK_ROWS", 3)
-    monkeypatch.setattr("footfall.incremental.state.BULK_ROWS", 3)
+def test_compacted_rows_are_filed_by_day_and_other_days_stay_unread(make, warehouse):
     offered = make.offer(
         users=[(1, 1, moment()), (1, 2, moment())],
         events=[
@@ -78,10 +91,11 @@ def test_bulk_rows_are_filed_by_day_and_other_days_stay_unread(make, warehouse,
     )
     load_batches(warehouse, offered.where(F.col("batch_no") == 1))
     refresh.refresh_daily_kpis(warehouse)
+    compact(warehouse)
     load_batches(warehouse, offered)
 
     # Made-up damage to the events of the day between the new rows, and to the memory of who was active then.
-    files = list(Path(urlparse(warehouse.location).path).glob(f"*/*/dt={day(5)}/*.parquet"))
+    files = list(Path(urlparse(warehouse.location).path).glob(f"*/*/slice={day(5)}/*.parquet"))
     assert len(files) == 2
     for file in files:
         file.write_text("not parquet")
@@ -155,18 +169,39 @@ def test_a_running_job_joins_sessions_and_leaves_the_others_alone(feed, store):
         (1, moment("09:45"), moment("11:00"), 4, 1, 1),
         (1, moment("20:00"), moment("20:00"), 1, 1, 0),
     ]
-    assert last_written(store, LIVE_SESSIONS, "session_start") == [(moment(t),) for t in ("09:45", "10:00", "11:00")]
+
+
+def test_an_increment_finds_sessions_that_began_earlier_and_spares_other_days(feed, store):
+    events = feed(EVENTS)
+    days_long = [(n, 1, moment() + n * timedelta(minutes=30), VIEW) for n in range(9 * 48 + 1)]
+    others = [(-1, 2, moment("23:00", 8), VIEW), (-2, 2, moment("23:30", 8), VIEW), (-3, 2, moment(), VIEW)]
+    events.deliver(*days_long, *others)
+    jobs.stream_sessions(Sink(store), events.stream).awaitTermination()
+    events.deliver((-4, 1, moment("12:10", 9), BUY), (-5, 2, moment("00:00", 9), VIEW))
+    with untouched(store, LIVE_SESSIONS, day(0)):
+        jobs.stream_sessions(Sink(store), events.stream).awaitTermination()
+    assert listed(store.read(LIVE_SESSIONS)) == [
+        (1, moment(), moment("12:10", 9), 9 * 48 + 2, 1, 1),
+        (2, moment(), moment(), 1, 1, 0),
+        (2, moment("23:00", 8), moment("00:00", 9), 3, 1, 0),
+    ]
 
 
 def test_a_late_order_settles_a_cart_that_was_already_listed(feed, store):
     events, orders = feed(EVENTS), feed(ORDERS)
-    events.deliver((1, 1, moment("23:44:59.999999"), CART), (2, 1, moment("23:45"), CART))
+    day_before = (9, 1, moment(on_day=-1), CART)
+    events.deliver((1, 1, moment("23:44:59.999999"), CART), (2, 1, moment("23:45"), CART), day_before)
     jobs.stream_abandoned_carts(Sink(store), events.stream, orders.stream).awaitTermination()
-    assert listed(store.read(ABANDONED_CARTS), "event_id") == [(1,), (2,)]
+    assert listed(store.read(ABANDONED_CARTS), "event_id") == [(1,), (2,), (9,)]
 
     orders.deliver((1, 1, moment("00:15", on_day=1), 5))
     events.deliver((3, 1, moment("00:15:00.000001", on_day=1), CART))
     events.deliver((4, 1, moment("23:50"), CART))
+    with untouched(store, ABANDONED_CARTS, day(-1)):
+        jobs.stream_abandoned_carts(Sink(store), events.stream, orders.stream).awaitTermination()
+    assert listed(store.read(ABANDONED_CARTS), "event_id") == [(1,), (3,), (9,)]
+
+    orders.deliver((2, 1, moment(on_day=-1), 5))
     jobs.stream_abandoned_carts(Sink(store), events.stream, orders.stream).awaitTermination()
     assert listed(store.read(ABANDONED_CARTS), "event_id") == [(1,), (3,)]
 
@@ -189,6 +224,16 @@ def test_copies_are_found_across_increments_and_compactions(feed, store):
     assert listed(store.read(DUPLICATE_EVENTS)) == [(1, moment(), VIEW, 4, 2, 8)]
 
 
+def test_new_copies_spare_the_findings_of_other_days(feed, store):
+    events = feed(EVENTS)
+    events.deliver(*((n, 1, moment(on_day=n % 2), VIEW) for n in range(4)), (4, 2, moment(), VIEW))
+    jobs.stream_duplicate_events(Sink(store), events.stream).awaitTermination()
+    events.deliver((5, 2, moment(), VIEW))
+    with untouched(store, DUPLICATE_EVENTS, day(1)):
+        jobs.stream_duplicate_events(Sink(store), events.stream).awaitTermination()
+    assert listed(store.read(DUPLICATE_EVENTS), "first_event_id", "last_event_id") == [(0, 2), (1, 3), (4, 5)]
+
+
 def test_a_line_delivered_again_in_a_later_increment_counts_once(feed, store):
     lines = feed(EVENT_LINES)
     lines.deliver((1, moment("12:10"), None))
@@ -207,6 +252,22 @@ def test_ingest_quarantines_faulty_rows_and_ignores_late_repeats(make, feed, war
     assert set_aside == [(1, "unknown_user"), (2, "missing_value")]
 
 
+def test_ingest_keeps_arrivals_and_looks_only_at_the_offered_ranges_of_ids(make, feed, warehouse):
+    offered, users, far = feed(OFFERED_EVENTS), make.users((1, moment())), 5 << 24
+
+    def ingest(*rows: tuple) -> None:
+        offered.deliver(*((arrival, 1, event_id, 1, moment(), VIEW) for arrival, event_id in rows))
+        jobs.stream_event_ingest(Sink(warehouse, compact_every=2), offered.stream, users).awaitTermination()
+
+    ingest((1, far))
+    ingest((2, far), (3, 7))
+    insert_new(warehouse, EVENTS, make.events((1, moment(), "by another loader")))
+    with untouched(warehouse, EVENT_IDS, 5), untouched(warehouse, EVENTS, day(0)):
+        ingest((4, 1), (5, 7), (6, 8))
+    stored = warehouse.read(EVENTS).join(warehouse.read(EVENT_ARRIVALS), "event_id", "left")
+    assert listed(stored, "event_id", "arrival_id") == [(1, None), (7, 3), (8, 6), (far, 1)]
+
+
 def test_a_replay_refuses_a_landing_folder_that_was_used_before(spark, small_dir, feed, store, tmp_path):
     feed(EVENTS).deliver((1, 1, moment(), VIEW))
     with pytest.raises(AnalysisException, match="already exists"):

@@ -71,18 +71,38 @@ def test_a_restart_shows_no_half_batch_and_gives_no_second_chance(make, warehous
         events=[(1, 1, 20, moment(), VIEW), (2, 2, 20, moment(), VIEW), (3, 3, 30, moment(), VIEW)],
     )
     recovery.load_until_stopped(warehouse, offered, stop_at=3)
-    assert (loading.committed_batches(warehouse), sizes(warehouse)) == ([2], [1, 1, 0])
+    assert sizes(warehouse) == [1, 1, 0]
 
-    loading.load_batches(Warehouse(warehouse.spark, warehouse.location), offered)
+    outcomes = loading.load_batches(Warehouse(warehouse.spark, warehouse.location), offered)
+    assert [(outcome.committed, outcome.inserted.total()) for outcome in outcomes] == [(False, 0), (True, 2), (True, 2)]
     assert listed(warehouse.tables().users, "user_id") == [(20,), (30,)]
     assert listed(warehouse.tables().events, "event_id") == [(2,), (3,)]
 
 
+def test_corrected_batches_and_later_deliveries_are_stored_whatever_their_numbers(make, warehouse):
+    def load(*users: tuple) -> list[tuple]:
+        outcomes = loading.load_batches(warehouse, make.offer(users=users))
+        return [(outcome.batch_no, outcome.committed, outcome.inserted["users"]) for outcome in outcomes]
+
+    assert load((1, 1, None), (2, 2, moment())) == [(1, False, 0), (2, True, 1)]
+    assert load((1, 1, moment()), (2, 2, moment()), (2, 3, moment())) == [(1, True, 1), (2, True, 1)]
+    assert load((1, 4, moment())) == [(1, True, 1)]
+    assert listed(warehouse.tables().users, "user_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_drill_stops_even_a_load_of_one_sound_batch(make, warehouse, caplog):
+    caplog.set_level("INFO", "footfall")
+    gained = recovery.restart_drill(warehouse, make.offer(users=[(1, 1, None), (2, 2, moment())]))
+    assert "Stopped halfway through batch 2" in caplog.messages and listed(gained.users, "user_id") == [(2,)]
+
+
 def test_a_load_stops_when_another_writer_commits_between_its_batches(make, warehouse):
-    rival = Warehouse(warehouse.spark, warehouse.location)
-    warehouse.after_commit("rival", lambda: loading.insert_new(rival, USERS, make.users((2, moment()))))
+    def interfere(batch_no: int) -> None:
+        if batch_no == 2:
+            loading.insert_new(Warehouse(warehouse.spark, warehouse.location), USERS, make.users((2, moment())))
+
     with pytest.raises(ConcurrentChange):
-        loading.load_batches(warehouse, make.offer(users=[(1, 1, moment()), (2, 2, moment())]))
+        loading.load_batches(warehouse, make.offer(users=[(1, 1, moment()), (2, 2, moment())]), interfere)
     assert listed(warehouse.tables().users, "user_id") == [(1,), (2,)]
 
 

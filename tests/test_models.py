@@ -7,13 +7,17 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
+from footfall.operators.activity import daily_kpis
+from footfall.operators.funnels import daily_funnel
+from footfall.operators.retention import retention
+from footfall.operators.sessions import session_conversion, sessions
 from footfall.plans import copies, models, reports
 from footfall.queries.loading import sample_warehouse
-from footfall.schema import EVENTS, Tables
+from footfall.schema import EVENTS, USERS, Tables
 from footfall.sources.dataset import Dataset
 from footfall.sources.store import Store
 from footfall.sources.warehouse import Warehouse
-from tests.helpers import BUY, VIEW, day, duck, in_order, listed, moment
+from tests.helpers import BUY, VIEW, day, duck, in_order, listed, moment, plan_of
 
 
 def test_published_models_follow_the_tables(spark, make, warehouse, store):
@@ -30,11 +34,34 @@ def test_published_models_follow_the_tables(spark, make, warehouse, store):
     assert listed(written["rolling_extremes"]) == [(day(0), "0.0000"), (day(1), "0.5000")]
 
 
-def test_a_question_sees_what_another_job_committed(spark, make, warehouse):
+def test_another_session_sees_another_writers_commits_without_publishing_again(spark, make, warehouse):
     models.publish_models(warehouse)
-    with Warehouse(spark, warehouse.location).change() as change:
-        change.append(EVENTS, make.events((1, moment(), BUY)))
-    assert in_order(models.ask(warehouse, "SELECT sum(converted_in_session) FROM v_session_conversion")) == [(1,)]
+    models.ask(warehouse, "SELECT 1", ["v_daily_kpis"])
+    reader, writer = spark.newSession(), Warehouse(spark.newSession(), warehouse.location)
+    for loads in (1, 2, 3):
+        with writer.change() as change:
+            change.append(USERS, make.users((loads, moment(on_day=loads))))
+            change.append(EVENTS, make.events((loads, moment(on_day=loads), BUY)), partitioned=loads == 2)
+            assert reader.table("users").count() == loads - 1
+    assert listed(models.inspect_models(reader), "row_count") == [(3,)] * 7
+
+
+def test_the_views_hold_what_the_operators_compute(spark, awkward_dir, tmp_path):
+    users, events, orders = Dataset(spark, awkward_dir).stored
+    computed = {
+        "v_daily_kpis": daily_kpis(events, orders),
+        "v_daily_funnel": daily_funnel(events),
+        "v_retention_d1": retention(users, events, [1]),
+        "v_retention_d7": retention(users, events, [7]),
+        "v_retention_summary": retention(users, events),
+        "v_sessions": sessions(events),
+        "v_session_conversion": session_conversion(events),
+    }
+    models.publish_models(Warehouse.over(Dataset(spark, awkward_dir), str(tmp_path)))
+    for name in models.MODELS:
+        assert (spark.table(name).dtypes, listed(spark.table(name))) == (computed[name].dtypes, listed(computed[name]))
+    plan = plan_of(spark.table("v_sessions"))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort [", "event_name")] == [1, 2, 1, 0]
 
 
 def test_a_rerun_replaces_the_reports(make, store):

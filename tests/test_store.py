@@ -8,9 +8,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall import runtime
+from footfall.incremental.state import unread_rows
+from footfall.plans.compaction import compact, unlisted_folders
 from footfall.schema import EVENTS, USERS, Table, Tables
 from footfall.sources.store import ConcurrentChange, Store, TimeSpan
 from tests.helpers import MICROSECOND, VIEW, day, listed, moment, plan_of
@@ -45,27 +46,44 @@ def test_the_second_of_two_overlapping_writers_is_refused(make, store):
     assert listed(store.read(NOTES)) == [("a", "fast")]
 
 
-def test_upserts_replace_and_remove_whole_keys_and_survive_compaction(make, store):
+def test_swaps_replace_and_empty_whole_partitions_and_leave_a_plain_scan(make, store):
+    topics = replace(NOTES, partition="topic")
     versions = [
-        [("kept", "1"), ("group", "1"), ("group", "2"), (None, "1"), ("gone", "1"), ("never", "remove")],
-        [("group", "3"), ("group", "4"), (None, "2"), ("gone", "2"), ("back", "remove")],
-        [("group", "5"), ("gone", "remove"), ("back", "1")],
+        ([("kept", "1"), ("group", "1"), ("group", "2"), ("gone", "1")], ["never"]),
+        ([("group", "3"), ("group", "4")], ["gone"]),
+        ([("group", "5"), ("back", "1")], []),
     ]
-    for rows in versions:
+    for rows, emptied in versions:
         with store.change() as change:
-            change.upsert(NOTES, make.table(NOTES, rows), removed=F.col("text") == "remove")
-    expected = [(None, "2"), ("back", "1"), ("group", "5"), ("kept", "1")]
-    assert listed(store.read(NOTES)) == expected
-    store.compact()
-    assert (listed(store.read(NOTES)), len(store.snapshot().folders), len(store.unlisted_folders())) == (expected, 1, 3)
-
+            change.swap(topics, make.table(topics, rows), emptied)
+    assert listed(store.read(topics)) == [("back", "1"), ("group", "5"), ("kept", "1")]
+    assert plan_of(store.read(topics)).count("FileScan") == 1 and "Exchange" not in plan_of(store.read(topics))
+    folders = store.snapshot().folders
+    compact(store)
+    assert (store.snapshot().folders, len(unlisted_folders(store)), store.version) == (folders, 3, 4)
+
+
+def test_compaction_spares_what_a_reader_has_yet_to_be_given(make, store):
+    def append_and_compact(texts: str) -> None:
+        for text in texts:
+            with store.change() as change:
+                change.append(NOTES, make.table(NOTES, [("a", text)]))
+            compact(store)
+
+    append_and_compact("01")
+    with store.change() as change:
+        assert listed(unread_rows(change, USERS, NOTES).read(NOTES), "text") == [("0",), ("1",)]
+    append_and_compact("23")
+    with store.change() as change:
+        unread = unread_rows(change, USERS, NOTES)
+    assert listed(unread.read(NOTES), "text") == [("2",), ("3",)]
+    assert set(map(unread.path_of, unread.folders)).isdisjoint(unlisted_folders(store))
 
-def test_compaction_does_not_make_old_rows_look_appended(make, store):
-    for text in "123":
-        with store.change() as change:
-            change.append(NOTES, make.table(NOTES, [("a", text)]))
-        store.compact()
-    assert listed(store.appended_since(1).read(NOTES), "text") == [("2",), ("3",)]
+    compact(store)
+    assert (len(store.snapshot().folders), store.read(NOTES).count()) == (1, 4)
+    assert not unread_rows(store.begin(), USERS, NOTES).folders
+    with pytest.raises(ValueError, match="compacted"):
+        store.appended_since(1)
 
 
 def test_partitioned_files_can_be_adopted_and_appended_to(make, store, tmp_path):
@@ -91,7 +109,7 @@ def test_a_range_read_does_not_open_other_days(make, warehouse):
         warehouse.fill(tables)
     # Made-up damage: any read of the days outside the range would now fail.
     for outside in (day(-1), day(2)):
-        (file,) = Path(urlparse(warehouse.location).path).glob(f"events/*/dt={outside}/*.parquet")
+        (file,) = Path(urlparse(warehouse.location).path).glob(f"events/*/slice={outside}/*.parquet")
         file.write_text("not parquet")
     assert listed(warehouse.between(EVENTS, moment(), moment("00:00", 2)), "event_id") == [(3,), (4,)]
 
@@ -111,6 +129,13 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert first.startswith(named) and first != second
 
 
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with runtime.Scratch(spark, "work") as scratch:
+        files = [Path(urlparse(path).path) for path in scratch.materialize(spark.range(3), "numbers").inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
