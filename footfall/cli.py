@@ -7,11 +7,12 @@ import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import end_to_end, generation, loading, models, quarantine, refresh, reports, seeding
+from footfall.plans import compaction, end_to_end, generation, loading, models, quarantine, refresh, reports, seeding
 from footfall.runtime import build_session
 from footfall.sources.database import Database
 from footfall.sources.dataset import Dataset
@@ -40,6 +41,7 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "the time to take for now (default: the real one)"},
     "--users": {"type": int, "default": 2000, "help": "how many users to make (default: %(default)s)"},
     "--seed": {"type": int, "default": 42, "help": "seed of all random draws (default: %(default)s)"},
+    "--guarded": {"action": "store_true", "help": "create tables that refuse unknown users and negative amounts"},
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside instead of rejecting their batch"},
 }
 
@@ -131,13 +133,13 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the folders that many small loads have left, and list those that are no longer part of a table."""
     warehouse = _existing(spark, options)
-    warehouse.compact()
-    print(*warehouse.unlisted_folders(), sep="\n")
+    compaction.compact(warehouse)
+    print(*compaction.unlisted_folders(warehouse), sep="\n")
 
 
 def _push(spark: SparkSession, options: Namespace) -> None:
     """Copy new rows to the PostgreSQL database named by the PG* variables."""
-    Database.from_environment(spark).write(_existing(spark, options).tables())
+    replace(Database.from_environment(spark), guarded=options.guarded).write(_existing(spark, options).tables())
 
 
 def _pull(spark: SparkSession, options: Namespace) -> None:
@@ -169,7 +171,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "sql": (_sql, ["warehouse", "question"]),
     "export": (_export, ["warehouse", "model", "output"]),
     "compact": (_compact, ["warehouse"]),
-    "push": (_push, ["warehouse"]),
+    "push": (_push, ["warehouse", "--guarded"]),
     "pull": (_pull, ["warehouse"]),
     "run": (_run, ["data", "output", "--clock"]),
     "query": (_query, ["name", "data"]),

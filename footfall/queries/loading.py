@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,15 @@ from pyspark.sql import functions as F
 
 from footfall.operators import constraints, keys, profiles, quality
 from footfall.operators.frames import stack
-from footfall.plans import copies, end_to_end, loading, quarantine, recovery
-from footfall.queries.common import OFFERS_SQL, PRESENT, PRICED_ORDERS_SQL, scratch_store, scratch_warehouse
+from footfall.plans import copies, database_loading, end_to_end, loading, models, quarantine, recovery
+from footfall.queries.common import (
+    OFFERS_SQL,
+    PRESENT,
+    PRICED_ORDERS_SQL,
+    scratch_database,
+    scratch_store,
+    scratch_warehouse,
+)
 from footfall.queries.sessions import channel_conversion_sql
 from footfall.runtime import scratch_folder
 from footfall.schema import AMOUNT, CORE_TABLES, EVENTS, Tables
@@ -50,7 +58,7 @@ def scan_events_range(
     """Store the events by day, then read those from ``start`` up to ``end`` without touching other days."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     with warehouse.change() as change:
-        change.append(EVENTS, Dataset(spark, data_dir).events, by_day=True)
+        change.append(EVENTS, Dataset(spark, data_dir).events, partitioned=True)
     return warehouse.between(EVENTS, start, end)
 
 
@@ -218,11 +226,13 @@ ARRIVAL_OUTCOMES_SQL = f"""
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, clock: datetime = PRESENT) -> DataFrame:
     """Run everything from an empty location and return conversion by channel over the loaded tables."""
-    return end_to_end.run_warehouse(Dataset(spark, data_dir), scratch_folder(spark, "run"), clock).channel_conversion
+    with models.using(spark, scratch_database()):
+        results = end_to_end.run_warehouse(Dataset(spark, data_dir), scratch_folder(spark, "run"), clock)
+    return results.channel_conversion
 
 
-LOADED_CHANNEL_CONVERSION_SQL = f"""
-    WITH {_BATCH_LOAD_SQL},
+# Ends in ``loaded_users``, ``loaded_events`` and ``loaded_orders``: the tables after all batches.
+LOADED_TABLES_SQL = f"""{_BATCH_LOAD_SQL},
     loaded_users AS (
         FROM app_users UNION ALL BY NAME
         SELECT DISTINCT * FROM incoming_users SEMI JOIN (FROM gained WHERE table_name = 'users') USING (arrival_id)
@@ -230,8 +240,13 @@ LOADED_CHANNEL_CONVERSION_SQL = f"""
     loaded_events AS (
         FROM app_events UNION ALL BY NAME
         SELECT DISTINCT * FROM incoming_events SEMI JOIN (FROM gained WHERE table_name = 'events') USING (arrival_id)
-    )
-    FROM ({channel_conversion_sql("loaded_users", "loaded_events")})
+    ),
+    loaded_orders AS (
+        SELECT ts, amount FROM app_orders UNION ALL SELECT ts, cents * 0.01 FROM gained WHERE table_name = 'orders'
+    )"""
+
+LOADED_CHANNEL_CONVERSION_SQL = f"""
+    WITH {LOADED_TABLES_SQL} FROM ({channel_conversion_sql("loaded_users", "loaded_events")})
 """
 
 
@@ -264,15 +279,42 @@ PARSED_LINES_SQL = rf"""
 """
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tables to a database twice, read them back in parallel and return their fingerprints.
-
-    The database is PostgreSQL if ``PGHOST`` is set, and otherwise one inside Spark's own process.
-    """
+def _database(spark: SparkSession) -> Database:
+    """PostgreSQL if ``PGHOST`` is set, and otherwise a new database inside Spark's own process."""
     if "PGHOST" in os.environ:
-        database = Database.from_environment(spark)
-    else:
-        database = Database.embedded(spark, scratch_folder(spark, "database"))
+        return Database.from_environment(spark)
+    return Database.embedded(spark, scratch_folder(spark, "database"))
+
+
+def database_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a database that enforces the tables' rules, offer it the batches, and report its totals after each."""
+    data, database = Dataset(spark, data_dir), replace(_database(spark), guarded=True)
+    database_loading.fill_database(database, data.stored)
+    return database_loading.load_database(database, data.offered)
+
+
+DATABASE_TOTALS_SQL = f"""
+    WITH fit_users AS (FROM app_users),
+    fit_events AS (FROM app_events SEMI JOIN app_users USING (user_id)),
+    fit_orders AS (FROM app_orders SEMI JOIN app_users USING (user_id) WHERE amount >= 0)
+    FROM (
+        WITH {_BATCH_LOAD_SQL.replace("app_", "fit_")},
+        held AS (SELECT table_name, batch_no, cents FROM gained UNION ALL BY NAME SELECT table_name FROM stored_ids)
+        SELECT b.batch_no, b.batch_no IN (FROM accepted_batches) AS committed,
+            count(*) FILTER (table_name = 'users') AS stored_users,
+            count(*) FILTER (table_name = 'events') AS stored_events,
+            count(*) FILTER (table_name = 'orders') AS stored_orders,
+            (coalesce(sum(cents), 0)::BIGINT * 0.01 + (SELECT coalesce(sum(amount), 0) FROM fit_orders))::DECIMAL(20, 2)
+                AS stored_revenue
+        FROM batches b LEFT JOIN held h ON coalesce(h.batch_no <= b.batch_no, true)
+        GROUP BY b.batch_no
+    )
+"""
+
+
+def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables to a database twice, read them back in parallel and return their fingerprints."""
+    database = _database(spark)
     for _ in range(2):
         database.write(Dataset(spark, data_dir).stored)
     return quality.table_fingerprints(database.tables())

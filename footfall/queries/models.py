@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.plans import models, reports
+from footfall.plans import loading, models, reports
 from footfall.queries.activity import (
     DAILY_ACTIVE_USERS_SQL,
     DAILY_FUNNEL_SQL,
@@ -13,19 +14,23 @@ from footfall.queries.activity import (
     USER_FUNNEL_SQL,
 )
 from footfall.queries.cohorts import RETENTION_D1_SQL, RETENTION_D7_SQL, RETENTION_SUMMARY_SQL
-from footfall.queries.common import rate_sql, scratch_store, scratch_warehouse
+from footfall.queries.common import rate_sql, scratch_database, scratch_store, scratch_warehouse
+from footfall.queries.loading import LOADED_TABLES_SQL
 from footfall.queries.sessions import DAILY_CONVERSION_SQL, SESSION_CONVERSION_SQL, USER_SESSIONS_SQL
+from footfall.runtime import separate_session
 from footfall.schema import EVENTS, ORDERS
 from footfall.sources.dataset import Dataset
+from footfall.sources.warehouse import Warehouse
 
 
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven models twice, write the reports built on them, and inspect each through its name."""
     warehouse = scratch_warehouse(Dataset(spark, data_dir))
-    for _ in range(2):
-        models.publish_models(warehouse)
-    models.write_model_reports(scratch_store(spark, "model-reports"))
-    return models.inspect_models(spark)
+    with models.using(spark, scratch_database()):
+        for _ in range(2):
+            models.publish_models(warehouse)
+        models.write_model_reports(scratch_store(spark, "model-reports"))
+        return models.inspect_models(spark)
 
 
 MODEL_INSPECTION_SQL = " UNION ALL ".join(
@@ -45,6 +50,29 @@ MODEL_INSPECTION_SQL = " UNION ALL ".join(
     )
 )
 
+
+def share_live_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspect the published models from a second session, before and after a third has loaded the offered batches."""
+    warehouse, database = scratch_warehouse(Dataset(spark, data_dir)), scratch_database()
+    reader, writer = separate_session(spark), separate_session(spark)
+
+    def inspect(stage: str) -> DataFrame:
+        return models.inspect_models(reader).select(F.lit(stage).alias("stage"), "*")
+
+    with models.using(spark, database), models.using(reader, database):
+        models.publish_models(warehouse)
+        before = inspect("before")
+        models.publish_models(warehouse, ["v_daily_kpis"])
+        loading.load_batches(Warehouse(writer, warehouse.location), Dataset(writer, data_dir).offered)
+        return before.union(inspect("after"))
+
+
+LIVE_MODEL_INSPECTION_SQL = f"""
+    WITH {LOADED_TABLES_SQL}
+    SELECT 'before' AS stage, * FROM ({MODEL_INSPECTION_SQL})
+    UNION ALL SELECT 'after', * FROM ({MODEL_INSPECTION_SQL.replace("app_", "loaded_")})
+"""
+
 # An analyst's question in Spark SQL: sessions per active user and revenue per session, by day.
 SESSION_YIELD_QUESTION = """
     WITH started AS (
@@ -62,7 +90,8 @@ SESSION_YIELD_QUESTION = """
 def sql_over_models(spark: SparkSession, data_dir: str, question: str = SESSION_YIELD_QUESTION) -> DataFrame:
     """Answer SQL text from the published daily KPIs and session conversion."""
     warehouse = scratch_warehouse(Dataset(spark, data_dir), [EVENTS, ORDERS])
-    return models.ask(warehouse, question, ["v_daily_kpis", "v_session_conversion"])
+    with models.using(spark, scratch_database()):
+        return models.ask(warehouse, question, ["v_daily_kpis", "v_session_conversion"])
 
 
 SESSION_YIELD_SQL = f"""
@@ -76,9 +105,10 @@ SESSION_YIELD_SQL = f"""
 
 def export_sessions_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the published session model to files in key order, and read it back with each row's position."""
-    models.publish_models(scratch_warehouse(Dataset(spark, data_dir), [EVENTS]), ["v_sessions"])
     exports = scratch_store(spark, "exports")
-    models.export_model(exports, "v_sessions")
+    with models.using(spark, scratch_database()):
+        models.publish_models(scratch_warehouse(Dataset(spark, data_dir), [EVENTS]), ["v_sessions"])
+        models.export_model(exports, "v_sessions")
     return models.read_export(exports, "v_sessions")
 
 
