@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.draws import Draws
@@ -17,6 +17,7 @@ from footfall.functions.events import STEPS, named
 from footfall.functions.numbers import to_cents
 from footfall.functions.times import at
 from footfall.operators.frames import number_rows
+from footfall.runtime import materialize
 
 # The values that generated rows take.
 COUNTRIES = ("SG", "MY", "ID", "PH", "TH")
@@ -36,7 +37,6 @@ DEFAULT_CHANNELS = (
     ("referral", 15, 0.70, 0.40, 0.30),
 )
 
-_MAX_CHANNELS = 1000
 _USERS_PER_TASK = 2_000_000
 _DAY_MINUTES = 24 * 60
 
@@ -70,18 +70,27 @@ def _minutes(count: Column) -> Column:
     return count * F.lit(timedelta(minutes=1))
 
 
-def _weighted_channel(channel_profiles: DataFrame, draws: Draws) -> Column:
-    """A channel drawn in proportion to its weight. The profiles are settings, so they become an expression."""
-    drawable = channel_profiles.where(F.col("signup_weight") > 0).select("acquisition_channel", "signup_weight")
-    weights = sorted(drawable.take(_MAX_CHANNELS + 1))
-    if not 0 < len(weights) <= _MAX_CHANNELS:
-        raise ValueError(f"From 1 to {_MAX_CHANNELS} channels must have a positive signup weight.")
-    ticket = draws.integer("channel", 1, sum(weight for _, weight in weights))
-    channel, last_ticket = F.when(F.lit(False), F.lit(None)), 0
-    for name, weight in weights:
-        last_ticket += weight
-        channel = channel.when(ticket <= last_ticket, name)
-    return channel
+def _with_weighted_channel(rows: DataFrame, channel_profiles: DataFrame, draws: Draws) -> DataFrame:
+    """Add an ``acquisition_channel``, drawn in proportion to its weight. The windows hold one row per channel.
+
+    Each channel owns a range of tickets. These are cut into as many equal cells as there are channels, so that a row
+    finds the owner of its ticket through a join on the cell.
+    """
+    weight, every = F.col("signup_weight"), Window.partitionBy()
+    owned = channel_profiles.where(weight > 0).select(
+        "acquisition_channel",
+        (F.sum(weight).over(Window.orderBy("acquisition_channel")) - weight + 1).alias("first_ticket"),
+        F.sum(weight).over(Window.orderBy("acquisition_channel")).alias("last_ticket"),
+        F.ceil(F.avg(weight).over(every)).alias("width"),
+    )
+    cells = F.explode(F.expr("sequence(first_ticket DIV width, last_ticket DIV width)"))
+    owners = materialize(owned.withColumn("cell", cells), "tickets")
+    tickets, width = owners.agg(F.max("last_ticket"), F.max("width")).first()
+    if not tickets:
+        raise ValueError("At least one channel must have a positive signup weight.")
+    drawn = rows.withColumn("ticket", draws.integer("channel", 1, tickets))
+    drawn = drawn.withColumn("cell", F.expr(f"ticket DIV {width}"))
+    return drawn.join(owners, "cell").where("ticket BETWEEN first_ticket AND last_ticket")
 
 
 def synthetic_users(
@@ -92,12 +101,14 @@ def synthetic_users(
     tasks = max(spark.sparkContext.defaultParallelism, count // _USERS_PER_TASK)
     draws = Draws(seed, "id")
     age = _minutes(draws.integer("signup", *_minutes_of_days(0, behaviour.history_days)))
-    channel = _weighted_channel(channel_profiles, draws) if count else F.lit("")
-    return spark.range(first_id, first_id + count, numPartitions=tasks).select(
+    ids = spark.range(first_id, first_id + count, numPartitions=tasks)
+    nobody = ids.withColumn("acquisition_channel", F.lit(""))
+    rows = _with_weighted_channel(ids, channel_profiles, draws) if count else nobody
+    return rows.select(
         F.col("id").alias("user_id"),
         (at(clock) - age).alias("created_at"),
         draws.choice("country", COUNTRIES).alias("country"),
-        channel.alias("acquisition_channel"),
+        "acquisition_channel",
     )
 
 
@@ -132,12 +143,18 @@ def synthetic_visits(users: DataFrame, clock: datetime, seed: int, behaviour: Be
 
 
 def synthetic_events(
-    visits: DataFrame, channel_profiles: DataFrame, first_id: int, seed: int, behaviour: Behaviour = TYPICAL
+    visits: DataFrame,
+    channel_profiles: DataFrame,
+    first_id: int,
+    seed: int,
+    behaviour: Behaviour = TYPICAL,
+    first_user: int | None = None,
 ) -> DataFrame:
     """Browsing events for every visit, and as many funnel steps as the chances of its channel allow.
 
     ``visits`` needs ``user_id``, ``visit_no``, ``visit_start`` and ``acquisition_channel``. A channel without
     a profile gives no events. Each visit reserves a block of ids from ``first_id`` on, so ids have gaps.
+    If the users are numbered consecutively from ``first_user``, the blocks follow from that and need no sort.
     """
     profiled = visits.select("user_id", "visit_no", "visit_start", "acquisition_channel").join(
         channel_profiles, "acquisition_channel"
@@ -149,11 +166,12 @@ def synthetic_events(
         .when(~per_visit.chance("buys", F.col("p_buy")), 2)
         .otherwise(3)
     )
-    numbered = number_rows(
-        profiled.select("user_id", "visit_no", "visit_start", steps_reached.alias("steps_reached")),
-        ["user_id", "visit_no"],
-        "block",
-    )
+    reached = profiled.select("user_id", "visit_no", "visit_start", steps_reached.alias("steps_reached"))
+    if first_user is None:
+        numbered = number_rows(reached, ["user_id", "visit_no"], "block")
+    else:
+        block = (F.col("user_id") - first_user) * behaviour.max_visits + F.col("visit_no")
+        numbered = reached.withColumn("block", block)
 
     # Within a visit, steps 1 to 3 are the funnel and steps up to 0 are browsing.
     step = F.col("step")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.operators.frames import literal_rows, stack
-from footfall.operators.keys import next_ids
+from footfall.operators.keys import has_repeated_ids, next_ids
 from footfall.operators.quality import duplicates
 from footfall.operators.synthetic import (
     DEFAULT_CHANNELS,
@@ -20,9 +21,9 @@ from footfall.operators.synthetic import (
     synthetic_users,
     synthetic_visits,
 )
-from footfall.plans.loading import BatchOutcome, load_batch
-from footfall.runtime import current_time, materialize
-from footfall.schema import CHANNEL_PROFILES, ORDERS, Tables
+from footfall.plans.loading import BatchOutcome, commit_if_sound
+from footfall.runtime import current_time, run_together
+from footfall.schema import CHANNEL_PROFILES, EVENTS, ORDERS, USERS, Table, Tables
 from footfall.sources.warehouse import Warehouse, core_tables
 
 
@@ -38,19 +39,25 @@ def add_synthetic_batch(
     clock = clock or current_time(warehouse.spark)
     if channel_profiles is None:
         channel_profiles = literal_rows(warehouse.spark, CHANNEL_PROFILES.columns, DEFAULT_CHANNELS)
-    first_user, first_event, first_order = next_ids(warehouse.tables()).first()
+    change = warehouse.begin()
+    first_user, first_event, first_order = next_ids(core_tables(change.before)).first()
 
-    users = synthetic_users(channel_profiles, user_count, first_user, clock, seed, behaviour)
+    users = change.append(USERS, synthetic_users(channel_profiles, user_count, first_user, clock, seed, behaviour))
     visits = synthetic_visits(users, clock, seed, behaviour)
-    events = materialize(synthetic_events(visits, channel_profiles, first_event, seed, behaviour), "events")
-    orders = synthetic_orders(events, first_order, seed, behaviour).select(*ORDERS.columns)
-    return load_batch(warehouse, Tables(users, events, orders))
+    events = change.append(EVENTS, synthetic_events(visits, channel_profiles, first_event, seed, behaviour, first_user))
+    orders = change.append(ORDERS, synthetic_orders(events, first_order, seed, behaviour))
+    return commit_if_sound(warehouse, change, Tables(users, events, orders))
+
+
+def _repeated_ids(table: Table, rows: DataFrame) -> int:
+    """The packed ids show cheaply that none repeats. The ids themselves are grouped only to count those that do."""
+    return duplicates(rows, table.key).count() if has_repeated_ids(rows, table.id) else 0
 
 
 def audit_batch(warehouse: Warehouse, since: int) -> DataFrame:
     """One row on what was generated after commit ``since``. Its last three counts are 0 if all went well."""
     added, stored = core_tables(warehouse.appended_since(since)), warehouse.tables()
-    repeated = stack(stored.map(lambda table, rows: duplicates(rows, table.key).select("cnt")))
+    repeated = sum(run_together(warehouse.spark, (partial(_repeated_ids, *pair) for pair in stored.declared())))
     named_users = stack([added.events.select("user_id"), added.orders.select("user_id")]).groupBy("user_id").count()
     orphan_rows = named_users.join(added.users, "user_id", "left_anti").agg(F.zeroifnull(F.sum("count")))
 
@@ -63,7 +70,7 @@ def audit_batch(warehouse: Warehouse, since: int) -> DataFrame:
             "events_added": size(added.events),
             "orders_added": size(added.orders),
             "unmatched_purchases": size(added.events.where(named(STEPS.purchase))) - size(added.orders),
-            "repeated_ids": size(repeated),
+            "repeated_ids": F.lit(repeated).cast("bigint"),
             "orphan_rows": orphan_rows.scalar(),
         }
     )

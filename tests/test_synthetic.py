@@ -68,6 +68,14 @@ def test_users_need_a_channel_to_come_from(profiles):
         synthetic.synthetic_users(profiles.where("signup_weight = 0"), 1, 1, CLOCK, seed=42)
 
 
+def test_any_number_of_channels_is_drawn_by_weight(spark):
+    many = spark.range(1_001).selectExpr("string(id) AS acquisition_channel", "if(id = 500, 3000, 1) AS signup_weight")
+    users = synthetic.synthetic_users(many, 60_000, 1, CLOCK, seed=42)
+    channels = [name for (name,) in listed(users, "acquisition_channel")]
+    assert len(channels) == 60_000
+    assert_shares(channels, {str(n): (3_000 if n == 500 else 1) / 4_000 for n in range(1_001)})
+
+
 def test_visits(users, visits):
     by_user, minutes = defaultdict(list), defaultdict(list)
     rows = listed(visits, "user_id", "visit_no", "visit_kind", "visit_start", "created_at")
