@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
-from footfall.operators.activity import ACTIVE_SPANS
+from footfall.operators.activity import ACTIVE_SPANS, user_days
 from footfall.operators.frames import stack
-from footfall.operators.retention import signups
+from footfall.operators.retention import returns, signups
 
 SESSION_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 _MERGE_GROUPS = 256
+_THETA_PRECISION = 16
 
 
 def daily_user_sketches(events: DataFrame, precision: int = 15) -> DataFrame:
@@ -45,36 +46,30 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def cohort_sketches(users: DataFrame, precision: int = 16) -> DataFrame:
-    """Per signup day, the exact number of users and a theta sketch that keeps ``2 ** precision`` of them."""
-    return (
-        signups(users)
-        .groupBy("signup_day")
-        .agg(F.count("*").alias("cohort_size"), F.theta_sketch_agg("user_id", precision).alias("members"))
-    )
-
-
-def activity_sketches(events: DataFrame, precision: int = 16) -> DataFrame:
-    """Per day, a theta sketch of the active users. Unlike HyperLogLog, these can be intersected."""
-    return events.groupBy(day_of("ts").alias("day")).agg(F.theta_sketch_agg("user_id", precision).alias("active"))
+def return_sketches(users: DataFrame, events: DataFrame, last_offset: int = 30) -> DataFrame:
+    """Per day, one theta sketch of the active users for each age from 1 to ``last_offset`` days since their signup.
 
+    A sketch thus samples a single cohort, and its error is a share of that cohort however many others are active:
+    none up to 65,536 active members, and a standard error of 0.4% beyond that. Sketches of the same day
+    and age, such as those of late events, can be united.
+    """
+    returned = returns(signups(users), user_days(events)).where(F.col("day_offset").between(1, last_offset))
+    by_age = returned.groupBy("day", "day_offset").agg(F.theta_sketch_agg("user_id", _THETA_PRECISION).alias("active"))
+    return by_age.groupBy("day").agg(F.collect_list(F.struct("day_offset", "active")).alias("by_age"))
 
-def estimate_retention(cohorts: DataFrame, activity: DataFrame, last_offset: int = 30) -> DataFrame:
-    """Retained users for every cohort and each day from 1 to ``last_offset``.
 
-    Two theta sketches share a random sample of the cohort, and the active share of that sample is scaled to
-    the cohort's exact size. The result is exact until a sketch fills up. After that it is best for cohorts
-    that are not tiny next to a day's active users.
-    """
-    present = F.theta_sketch_estimate(F.theta_intersection("members", "active"))
-    absent = F.theta_sketch_estimate(F.theta_difference("members", "active"))
-    share = F.try_divide("present", F.col("present") + F.col("absent"))
-    retained = F.round(F.col("cohort_size") * share).cast("bigint")
+def estimate_retention(cohorts: DataFrame, sketches: DataFrame, last_offset: int = 30) -> DataFrame:
+    """Retained users on each day from 1 to ``last_offset``, from each cohort's size and the ``return_sketches``."""
+    estimates = (
+        sketches.select("day", F.inline("by_age"))
+        .groupBy(F.date_sub("day", "day_offset").alias("signup_day"), "day_offset")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("active", _THETA_PRECISION)).alias("estimate"))
+    )
+    retained = F.least(F.zeroifnull("estimate"), "cohort_size")
     return (
         cohorts.withColumn("day_offset", F.explode(F.sequence(F.lit(1), F.lit(last_offset))))
-        .join(activity, F.date_add("signup_day", "day_offset") == F.col("day"), "left")
-        .withColumns({"present": present, "absent": absent})
-        .select("signup_day", "day_offset", "cohort_size", F.zeroifnull(retained).alias("retained_users"))
+        .join(estimates, ["signup_day", "day_offset"], "left")
+        .select("signup_day", "day_offset", "cohort_size", retained.alias("retained_users"))
     )
 
 

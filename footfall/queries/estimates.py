@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import sketches
+from footfall.operators.retention import count_members, signups
 from footfall.operators.sessions import sessions
 from footfall.plans.reports import write_results
 from footfall.queries.common import scratch_store
@@ -21,7 +22,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per cohort and per day, and estimate retention on days 1 to 30 from the sketches alone."""
     data = Dataset(spark, data_dir)
-    summaries = {"cohorts": sketches.cohort_sketches(data.users), "activity": sketches.activity_sketches(data.events)}
+    summaries = {
+        "cohorts": count_members(signups(data.users)),
+        "activity": sketches.return_sketches(data.users, data.events),
+    }
     stored = write_results(scratch_store(spark, "sketches"), summaries)
     return sketches.estimate_retention(stored["cohorts"], stored["activity"])
 

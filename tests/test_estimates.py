@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import at
 from footfall.operators import sketches
+from footfall.operators.retention import count_members, signups
 from footfall.queries import estimates
 from footfall.queries.activity import ROLLING_ACTIVE_USERS_SQL
 from footfall.queries.sessions import SESSION_CONVERSION_SQL, channel_conversion_intervals
@@ -45,12 +46,23 @@ def test_retention_is_exact_while_the_sketches_have_room(spark, data_dir):
 def test_estimates_hold_once_the_sketches_are_full(spark):
     users = spark.range(300_000).select(F.col("id").alias("user_id"), at(moment()).alias("created_at"))
     events = spark.range(0, 3_000_000, 3).select(F.col("id").alias("user_id"), at(moment(on_day=1)).alias("ts"))
-    found = sketches.estimate_retention(sketches.cohort_sketches(users), sketches.activity_sketches(events), 2)
+    found = sketches.estimate_retention(count_members(signups(users)), sketches.return_sketches(users, events), 2)
     assert listed(found, "day_offset", "retained_users") == [(1, pytest.approx(100_000, abs=9000)), (2, 0)]
     active = sketches.estimate_active_users(sketches.daily_user_sketches(events))
     assert active.first().dau == pytest.approx(1e6, rel=0.05)
 
 
+def test_small_cohorts_keep_their_bound_among_millions_of_active_users(spark):
+    age = F.when(F.col("id") < 50, 1).when(F.col("id") < 1_050, 2).when(F.col("id") < 6_050, 3).otherwise(4)
+    signup = at(moment()) - F.make_dt_interval(age)
+    users = spark.range(10_000_000).select(F.col("id").alias("user_id"), signup.alias("created_at"))
+    events = spark.range(0, 10_000_000, 2).select(F.col("id").alias("user_id"), at(moment()).alias("ts"))
+    found = sketches.estimate_retention(count_members(signups(users)), sketches.return_sketches(users, events))
+    assert listed(found.where("retained_users > 0"), "cohort_size", "retained_users") == [
+        (size, pytest.approx(size / 2, abs=max(2, 0.03 * size))) for size in (50, 1_000, 5_000, 9_993_950)
+    ]
+
+
 def test_session_quantiles(spark, data_dir):
     exact = duck(data_dir).sql(f"""
         SELECT acquisition_channel, list_sort(list(session_duration_seconds::DOUBLE))
