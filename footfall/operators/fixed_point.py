@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import materialize
+from footfall.runtime import Scratch, materialize
 
 # Lineage is cut after this many steps, which is also how long a cycle is at first.
 _STEPS_PER_WRITE = 6
@@ -29,11 +29,19 @@ def solve_fixed_point(
     search ends once all further steps together would change no value by more than about ``tolerance``,
     taken as relative for values above 1.
     """
-    graph = materialize(_with_own_links(nodes, links), "graph")
-    hubs = graph.groupBy("neighbour").count().where(F.col("count") > links_per_task)
-    if not hubs.isEmpty():
-        graph = materialize(_relay_hubs(graph, hubs, links_per_task), "graph")
-
+    with Scratch(nodes.sparkSession, "solver") as scratch:
+        links = scratch.materialize(links, "links")
+        graph = _relay_hubs(_with_own_links(nodes, links), scratch.materialize(_hubs(links, links_per_task), "hubs"))
+        # Every step finds the links already partitioned and sorted. Lost blocks are rebuilt from the stored ones.
+        graph = graph.repartition("neighbour").sortWithinPartitions("neighbour").persist()
+        try:
+            graph.count()
+            return materialize(_iterate(graph, tolerance, max_cycles, scratch), "fixed-point")
+        finally:
+            graph.unpersist()
+
+
+def _iterate(graph: DataFrame, tolerance: float, max_cycles: int, scratch: Scratch) -> DataFrame:
     estimate = graph.where("constant IS NOT NULL").selectExpr("node", "constant AS x0")
     steps, previous_change = _STEPS_PER_WRITE, math.inf
     for _ in range(max_cycles):
@@ -41,7 +49,7 @@ def solve_fixed_point(
         for step in range(steps):
             iterates = _take_step(graph, iterates, step)
             if (step + 1) % _STEPS_PER_WRITE == 0:
-                iterates = materialize(iterates, "iterates")
+                iterates = scratch.materialize(iterates, "iterates")
 
         change, products = _measure_changes(iterates, steps)
         if change == 0 or change * _steps_to_come(products) <= tolerance:
@@ -65,32 +73,33 @@ def _with_own_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return links.unionByName(own, allowMissingColumns=True)
 
 
-def _relay_hubs(graph: DataFrame, hubs: DataFrame, links_per_task: int) -> DataFrame:
+def _hubs(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Each neighbour whose links fill several tasks, with the number of those ``shares`` and of its ``first_relay``.
+
+    Relays have negative numbers. The window holds fewer rows than there are tasks.
+    """
+    hubs = links.groupBy("neighbour").agg(F.ceil(F.count("*") / links_per_task).alias("shares")).where("shares > 1")
+    return hubs.withColumn("first_relay", -F.sum("shares").over(Window.orderBy("neighbour")))
+
+
+def _relay_hubs(graph: DataFrame, hubs: DataFrame) -> DataFrame:
     """Share out the links that read a hub, such as the home page, among new nodes that merely repeat its value.
 
-    The solution stays the same, and no step has a hot join key. Relays have negative numbers.
+    The solution stays the same, and no step has a hot join key.
     """
-    shares = materialize(hubs.select("neighbour", F.ceil(F.col("count") / links_per_task).alias("shares")), "hubs")
-    relays = shares.select("neighbour", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    relays = materialize(relays.withColumn("relay", -1 - F.monotonically_increasing_id()), "relays")
-    rerouted = (
-        graph.join(shares, "neighbour", "left")
-        .withColumn("share", F.when(F.col("constant").isNull(), F.pmod(F.hash("node"), "shares")))
-        .join(relays, ["neighbour", "share"], "left")
-        .select("node", F.coalesce("relay", "neighbour").alias("neighbour"), "weight", "constant")
-    )
-    feeds = relays.select(F.col("relay").alias("node"), "neighbour", F.lit(1.0).alias("weight"))
-    return rerouted.unionByName(_with_own_links(feeds.withColumn("constant", F.lit(0)), feeds))
+    relay = F.when(F.col("constant").isNull(), F.col("first_relay") + F.pmod(F.hash("node"), "shares"))
+    rerouted = graph.join(hubs, "neighbour", "left").withColumn("neighbour", F.coalesce(relay, "neighbour"))
+    relays = "explode(sequence(first_relay, first_relay + shares - 1)) AS node"
+    feeds = hubs.selectExpr(relays, "neighbour", "1D AS weight")
+    return rerouted.select(*graph.columns).unionByName(_with_own_links(feeds.withColumn("constant", F.lit(0)), feeds))
 
 
 def _take_step(graph: DataFrame, iterates: DataFrame, step: int) -> DataFrame:
-    """Add the next iterate to the columns ``x0`` to ``x<step>``. Hashing the nodes spares sorting the links."""
-    neighbours = iterates.withColumnRenamed("node", "neighbour").hint("shuffle_hash")
+    """Add the next iterate to the columns ``x0`` to ``x<step>``."""
+    neighbours = iterates.withColumnRenamed("node", "neighbour")
     earlier = (f"max(if(constant IS NULL, NULL, x{kept})) AS x{kept}" for kept in range(step + 1))
     following = f"sum(coalesce(constant, weight * x{step})) AS x{step + 1}"
-    # Spark would infer this filter for all steps but the last. With it on all, they share one shuffle of the links.
-    links = graph.where("node IS NOT NULL")
-    return links.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
+    return graph.join(neighbours, "neighbour").groupBy("node").agg(*map(F.expr, (*earlier, following)))
 
 
 def _measure_changes(iterates: DataFrame, steps: int) -> tuple[float, np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -30,16 +30,22 @@ def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
     """Add column ``name``, which counts the rows from ``start`` in the given order. The order must have no ties.
 
     A window over the whole table would run in one task. Here the sort is spread over the cluster and
-    written down once, so that the sizes of its pieces and the rows in them cannot disagree after a retry.
+    written down by ``keep``, so that the sizes of its pieces and the rows in them cannot disagree after a retry.
     """
     placed = rows.orderBy(*order_by).withColumns(
         {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    return number_pieces(materialize(placed, "sorted"), "_piece", "_place", name, start)
+    return number_pieces(keep(placed, "sorted"), "_piece", "_place", name, start)
 
 
 def number_pieces(rows: DataFrame, piece: str, place: str, name: str, start: int = 1) -> DataFrame:

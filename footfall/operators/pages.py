@@ -8,65 +8,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named, path_of
 from footfall.functions.numbers import rate
 from footfall.operators.fixed_point import solve_fixed_point
-from footfall.operators.frames import number_rows, stack, with_group_total
-from footfall.operators.sessions import SESSION_GAP, SLOT_KEY, number_sessions, session_slot, slot_spans, user_timeline
-from footfall.runtime import materialize
+from footfall.operators.frames import with_group_total
+from footfall.operators.moves import moves_in_sessions
+from footfall.operators.sessions import SESSION_GAP
+from footfall.runtime import Scratch, materialize
 
 # Stands for a purchase among the paths. No real path has a question mark.
 _PURCHASE = "?purchase"
 
 
-def page_moves(
-    events: DataFrame, gap: timedelta = SESSION_GAP, path: Column | None = None, steps_per_task: int = 5_000_000
-) -> DataFrame:
-    """One row per step: ``user_id``, ``from_path`` and the next step's ``to_path``, null at the session's end.
-
-    Steps are only sorted within a user's slot, and each slot's last step is linked to the first one of the
-    next, so no task holds a user's whole history. A slot that alone has more than ``steps_per_task`` events,
-    as in a storm of re-sent ones, is itself spread over the cluster.
-    """
-    events = events.withColumn("from_path", path_of("page") if path is None else path)
-    is_step = F.col("from_path").isNotNull()
-    step = F.when(is_step, F.struct("ts", "event_id", "from_path"))
-    ends = F.min(step)["from_path"].alias("entry"), F.max(step)["from_path"].alias("from_path")
-    spans = materialize(slot_spans(events, gap, *ends), "slots")
-
-    steps = events.where(is_step).select("user_id", session_slot(gap), "ts", "event_id", "from_path")
-    crowded = spans.where(F.col("events_in_session") > steps_per_task).select(*SLOT_KEY)
-    moves = [_moves_between_slots(spans, gap)]
-    if not crowded.isEmpty():
-        crowded = materialize(crowded, "crowded-slots")
-        moves.append(_moves_in_crowded_slots(steps.join(crowded, SLOT_KEY, "left_semi")))
-        steps = steps.join(crowded, SLOT_KEY, "left_anti")
-    moves.append(_moves_in_slots(steps))
-    return stack(rows.select("user_id", "from_path", "to_path") for rows in moves)
-
-
-def _moves_in_slots(steps: DataFrame) -> DataFrame:
-    following = F.lead("from_path").over(Window.partitionBy(*SLOT_KEY).orderBy("ts", "event_id"))
-    return steps.withColumn("to_path", following).where(F.col("to_path").isNotNull())
-
-
-def _moves_in_crowded_slots(steps: DataFrame) -> DataFrame:
-    numbered = number_rows(steps, ["user_id", "ts", "event_id"], "step")
-    following = numbered.select(*SLOT_KEY, (F.col("step") - 1).alias("step"), F.col("from_path").alias("to_path"))
-    return numbered.join(following, [*SLOT_KEY, "step"])
-
-
-def _moves_between_slots(spans: DataFrame, gap: timedelta) -> DataFrame:
-    continues = F.lead("session_id").over(user_timeline()) == F.col("session_id")
-    with_steps = number_sessions(spans, gap).where(F.col("entry").isNotNull())
-    return with_steps.withColumn("to_path", F.when(continues, F.lead("entry").over(user_timeline())))
-
-
-def _count_moves(moves: DataFrame, *measures: Column) -> DataFrame:
-    return materialize(moves.groupBy("from_path", "to_path").agg(F.count("*").alias("moves"), *measures), "moves")
+def _count_moves(events: DataFrame, gap: timedelta, path: Column, *measures: Column) -> DataFrame:
+    """The ``moves`` from each ``from_path`` to each ``to_path``, which is null at a session's end."""
+    steps = events.select("user_id", "ts", F.col("event_id").alias("turn"), path.alias("value"))
+    with Scratch(events.sparkSession, "page-moves") as scratch:
+        moves = moves_in_sessions(steps, scratch, gap).toDF("user_id", "from_path", "to_path")
+        return materialize(moves.groupBy("from_path", "to_path").agg(F.count("*").alias("moves"), *measures), "moves")
 
 
 def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -74,7 +36,7 @@ def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
     A null ``to_path`` is an exit. Staying on the same path is a move too.
     """
-    pairs = _count_moves(page_moves(events, gap), F.count_distinct("user_id").alias("users"))
+    pairs = _count_moves(events, gap, path_of("page"), F.count_distinct("user_id").alias("users"))
     totalled = with_group_total(pairs, "from_path", "moves", "moves_out")
     return totalled.select(*pairs.columns, rate("moves", "moves_out").alias("share"))
 
@@ -100,7 +62,7 @@ def page_importance(events: DataFrame, gap: timedelta = SESSION_GAP, damping: fl
     A walker who is stuck jumps to any path, like one who is bored. Both only add the same amount to every
     path, so the ranks are solved for an amount of 1 and scaled afterwards.
     """
-    pairs = _count_moves(page_moves(events, gap))
+    pairs = _count_moves(events, gap, path_of("page"))
     changes_path = F.col("from_path") != F.col("to_path")
     paths = (
         pairs.withColumn("path", F.explode(F.array("from_path", "to_path")))
@@ -128,7 +90,7 @@ def purchase_probability(events: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     Staying on a path only delays the outcome, so those moves are counted but left out of the equations.
     """
     path = F.when(named(STEPS.purchase), _PURCHASE).otherwise(path_of("page"))
-    pairs = _count_moves(page_moves(events, gap, path).where(F.col("from_path") != _PURCHASE))
+    pairs = _count_moves(events, gap, path).where(F.col("from_path") != _PURCHASE)
     leaves = ~F.col("to_path").eqNullSafe(F.col("from_path"))
     paths = pairs.groupBy(F.col("from_path").alias("path")).agg(
         F.sum("moves").alias("moves"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.fixed_point import solve_fixed_point
-from footfall.operators.pages import page_moves, purchase_probability
+from footfall.operators.moves import moves_in_sessions
+from footfall.operators.pages import purchase_probability
 from footfall.queries import pages
+from footfall.runtime import Scratch
 from footfall.sources.dataset import Dataset
-from tests.helpers import BUY, VIEW, duck, listed, moment
+from tests.helpers import BUY, VIEW, duck, listed, moment, plan_of
 
 
 def walks(data_dir: str) -> list[list[tuple[str, str | None]]]:
@@ -69,8 +72,9 @@ def test_the_probability_is_exactly_zero_where_no_purchase_can_be_reached(make):
 
 
 def test_crowded_slots_give_the_same_moves(spark, awkward_dir):
-    events = Dataset(spark, awkward_dir).events
-    assert listed(page_moves(events, steps_per_task=4)) == listed(page_moves(events))
+    steps = Dataset(spark, awkward_dir).events.selectExpr("user_id", "ts", "event_id AS turn", "page AS value")
+    with Scratch(spark, "test") as scratch:
+        assert listed(moves_in_sessions(steps, scratch, steps_per_piece=3)) == listed(moves_in_sessions(steps, scratch))
 
 
 def test_no_events_give_no_pages(spark, empty_dir):
@@ -86,6 +90,22 @@ def test_the_solver_follows_a_long_chain_and_splits_a_hub(spark):
     assert [value for _, value in found] == pytest.approx([5 - 4 * 0.9**node for node in range(24)], rel=1e-7)
 
 
+def test_the_solver_shuffles_its_links_once_and_forces_no_hash_join(spark, monkeypatch):
+    session, cycles, write = spark.newSession(), [], Scratch.materialize
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def record(scratch, rows, label):
+        if label == "iterates":
+            cycles.append(plan_of(rows))
+        return write(scratch, rows, label)
+
+    monkeypatch.setattr(Scratch, "materialize", record)
+    nodes = session.range(3).selectExpr("id AS node", "1 AS constant")
+    solve_fixed_point(nodes, nodes.where("node > 0").selectExpr("node", "node - 1 AS neighbour", "0.5D AS weight"))
+    joins_on_links_as_they_lie = re.findall(r"SortMergeJoin.*Inner\n(?:.*Filter.*\n)?.*InMemoryTableScan", cycles[0])
+    assert len(joins_on_links_as_they_lie) == 6 and "ShuffledHashJoin" not in cycles[0]
+
+
 def test_the_solver_gets_through_a_long_loop_that_is_hardly_ever_left(spark):
     """Plain repetition would need some two million steps here."""
     nodes = spark.range(9).selectExpr("id AS node", "if(id = 0, 1e-5, 0) AS constant")
