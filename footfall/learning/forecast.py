@@ -4,32 +4,38 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of, on
 from footfall.operators.activity import user_days
 from footfall.runtime import materialize
 
-_HISTORY_WEEKS = 8
+_TREND_HALF_LIFE_WEEKS = 4
 _SHARE_HALF_LIFE_DAYS = 14
 
 
 def _overall_forecast(history: DataFrame, future_days: DataFrame, first_day: date) -> DataFrame:
     """``overall`` active users per future day: a straight line through the weeks times a factor per weekday.
 
-    The windows hold one row per day of the history and the horizon.
+    All of the history counts, older weeks for less. The windows hold one row per day of the history and the horizon.
     """
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.weekday("day"))
     week = F.floor(F.datediff("day", on(first_day)) / 7)
-    line = F.regr_intercept("total", week).over(whole) + F.regr_slope("total", week).over(whole) * week
-    observed_trend = F.when(F.col("total").isNotNull(), F.col("trend"))
-    factor = F.try_divide(F.sum("total").over(weekday), F.sum(observed_trend).over(weekday))
+    weight = F.when(F.col("total").isNotNull(), F.pow(2.0, week / _TREND_HALF_LIFE_WEEKS))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(whole), F.sum(weight).over(whole))
+
+    total, from_middle = F.col("total"), F.col("from_middle")
+    slope = F.when(mean(from_middle**2) > 1e-9, mean(from_middle * total) / mean(from_middle**2)).otherwise(0)
+    factor = F.try_divide(F.sum(weight * total).over(weekday), F.sum(weight * F.col("trend")).over(weekday))
     return (
         history.groupBy("day")
         .agg(F.sum("known").alias("total"))
         .unionByName(future_days, allowMissingColumns=True)
-        .withColumn("trend", F.greatest(F.coalesce(line, F.avg("total").over(whole)), F.lit(0.0)))
+        .withColumn("from_middle", week - mean(week))
+        .withColumn("trend", F.greatest(mean(total) + slope * from_middle, F.lit(0.0)))
         .withColumn("overall", F.col("trend") * F.coalesce(factor, F.lit(1.0)))
         .select("day", "overall")
     )
@@ -48,16 +54,16 @@ def forecast_active_users(
     daily = materialize(user_days(events).join(users, "user_id").groupBy(dimension, "day").agg(*counts), "daily-active")
     horizon = F.explode(F.sequence(on(first_day), on(first_day + timedelta(days=days - 1)))).alias("day")
     days_ago = F.datediff(on(first_day), "day")
-    is_recent = days_ago.between(1, 7 * _HISTORY_WEEKS) & (F.col("known") > 0)
+    is_history = (days_ago > 0) & (F.col("known") > 0)
 
-    recent_users = F.sum(F.when(is_recent, F.col("known") * F.pow(0.5, days_ago / _SHARE_HALF_LIFE_DAYS)))
+    recent_users = F.sum(F.when(is_history, F.col("known") * F.pow(0.5, days_ago / _SHARE_HALF_LIFE_DAYS)))
     shares = (
         daily.where(days_ago > 0)
         .groupBy(dimension)
         .agg(recent_users.alias("recent"))
         .select(dimension, F.try_divide("recent", daily.agg(recent_users).scalar()).alias("share"))
     )
-    overall = _overall_forecast(daily.where(is_recent), daily.sparkSession.range(1).select(horizon), first_day)
+    overall = _overall_forecast(daily.where(is_history), daily.sparkSession.range(1).select(horizon), first_day)
     actual = daily.withColumnsRenamed({dimension: "_group", "day": "_day"})
     return (
         shares.select("*", horizon)

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named, path_of
-from footfall.functions.times import at, day_of
-from footfall.operators.frames import number_rows, stack
-from footfall.operators.sessions import SESSION_GAP, SLOT_KEY, session_slot
-from footfall.runtime import materialize
+from footfall.functions.times import at
+from footfall.operators.frames import number_rows, stack, with_group_total
+from footfall.operators.moves import moves_in_sessions
+from footfall.runtime import Scratch, materialize
 
 # Added to a product's number of links, so that one seen together with little else vouches for it weakly.
 _LINK_SMOOTHING = 5
 _BLOCK = 10_000
+_VIEWERS_PER_SALT = 100_000
 
 
 def first_views(events: DataFrame, product_prefix: str) -> DataFrame:
@@ -30,19 +31,31 @@ def _best(rows: DataFrame, per: str, count: int, *order_by: Column | str) -> Dat
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def related_products(seen: DataFrame, neighbours: int) -> DataFrame:
-    """The model: for each product, those most often discovered just before or after it, with a ``score``.
+def related_products(seen: DataFrame, neighbours: int, scratch: Scratch) -> DataFrame:
+    """The model: for each product, the ``neighbours`` most often discovered just before or after it, with a ``score``.
 
-    Linking only consecutive views keeps the work linear, even for a user who has seen the whole catalogue.
+    Linking only consecutive views keeps the work linear, even for a user who has seen the whole catalogue. A score is
+    a share of all the product's links, not only of those that the model keeps.
     """
-    following = F.lead("product").over(Window.partitionBy(*SLOT_KEY).orderBy("ts", "product"))
-    links = seen.select("*", session_slot(SESSION_GAP)).select("product", following.alias("related")).dropna()
-    both_ways = links.select(F.stack(F.lit(2), "product", "related", "related", "product").alias("product", "related"))
-    counted = both_ways.groupBy("product", "related").count()
+    steps = seen.select("user_id", "ts", F.col("product").alias("turn"), F.col("product").alias("value"))
+    links = moves_in_sessions(steps, scratch).dropna()
+    both_ways = links.select(F.stack(F.lit(2), "value", "following", "following", "value").alias("product", "related"))
+    counted = with_group_total(both_ways.groupBy("product", "related").count(), "product", "count", "links")
     strongest = _best(counted, "product", neighbours, F.desc("count"), "related")
-    all_links = F.sum("count").over(Window.partitionBy("product")) + _LINK_SMOOTHING
     # Whole millionths add up to the same score in any order, so ties always fall the same way.
-    return strongest.select("product", "related", F.ceil(1e6 * F.col("count") / all_links).alias("score"))
+    score = F.ceil(1e6 * F.col("count") / (F.col("links") + _LINK_SMOOTHING))
+    return strongest.select("product", "related", score.alias("score"))
+
+
+def vouched_for(seen: DataFrame, related: DataFrame) -> DataFrame:
+    """Each user with the neighbours of every product they have seen. Both inputs give a product's ``viewers``.
+
+    The join multiplies every view, so a popular product's viewers are salted over as many tasks as they fill.
+    """
+    salts = F.ceil(F.col("viewers") / _VIEWERS_PER_SALT)
+    viewers = seen.select("user_id", "product", F.pmod(F.xxhash64("user_id"), salts).alias("salt"))
+    copies = related.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return viewers.join(copies, ["product", "salt"]).select("user_id", F.col("related").alias("product"), "score")
 
 
 def _popular_products(seen: DataFrame, count: int) -> DataFrame:
@@ -69,22 +82,19 @@ def recommend_products(
     ranks all the rest, so a list is short only if the catalogue runs out. Until the last step a product goes
     by its place in the order of popularity, which is also much cheaper to shuffle than its address.
     """
-    views = materialize(first_views(events.where(F.col("ts") < at(before)), product_prefix), "first-views")
-    chart = number_rows(views.groupBy("path").count(), [F.desc("count"), "path"], "product")
-    seen = materialize(views.join(chart, "path").select("user_id", "product", "ts"), "seen-products")
-    related = materialize(related_products(seen, neighbours), "related-products")
-    # Each view is about to be multiplied by its neighbours, so the views are first spread evenly over the tasks.
-    spread_out = seen.repartition("user_id", day_of("ts"))
-    evidence = [
-        spread_out.join(related, "product").select("user_id", F.col("related").alias("product"), "score"),
-        _popular_products(seen, count),
-        seen,
-    ]
-    candidates = (
-        stack(evidence, fill_missing=True)
-        .groupBy("user_id", "product")
-        .agg(F.sum("score").alias("score"), F.count("ts").alias("views"))
-        .where(F.col("views") == 0)
-    )
-    best = _best(candidates, "user_id", count, F.desc_nulls_last("score"), "product")
-    return best.join(chart, "product").select("user_id", "rank", F.col("path").alias("product"))
+    with Scratch(events.sparkSession, "recommendations") as scratch:
+        keep = scratch.materialize
+        views = keep(first_views(events.where(F.col("ts") < at(before)), product_prefix), "first-views")
+        viewers = views.groupBy("path").agg(F.count("*").alias("viewers"))
+        chart = keep(number_rows(viewers, [F.desc("viewers"), "path"], "product", keep=keep), "chart")
+        seen = keep(views.join(chart, "path").drop("path"), "seen-products")
+        related = keep(related_products(seen, neighbours, scratch).join(chart.drop("path"), "product"), "related")
+        candidates = (
+            stack([vouched_for(seen, related), _popular_products(seen, count), seen], fill_missing=True)
+            .groupBy("user_id", "product")
+            .agg(F.sum("score").alias("score"), F.count("ts").alias("views"))
+            .where(F.col("views") == 0)
+        )
+        best = _best(candidates, "user_id", count, F.desc_nulls_last("score"), "product")
+        shown = best.join(chart, "product").select("user_id", "rank", F.col("path").alias("product"))
+        return materialize(shown, "recommendations")

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from footfall.runtime import checkpoint
 
 _HASHED_FEATURES = 4096
+_PATTERN_PARTITIONS = 8
 
 
 def weighted_patterns(examples: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of copies as ``weight``.
 
     With coarse features there are far fewer patterns than examples, so a fit reads the full data only once.
-    They are sorted, so that the fit does not depend on the order of the input.
+    They are dealt by a hash to a fixed number of partitions and sorted there. MLlib seeds its random choices by
+    partition, so the fit then depends neither on the order of the input nor on how the work was split.
     """
     patterns = examples.groupBy(*examples.columns).agg(F.count("*").alias("weight"))
-    return checkpoint(patterns.sortWithinPartitions(*examples.columns))
+    dealt = patterns.repartition(_PATTERN_PARTITIONS, *examples.columns)
+    return checkpoint(dealt.sortWithinPartitions(*examples.columns))
 
 
 def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:

@@ -14,10 +14,10 @@ from footfall.functions.times import at
 from footfall.learning import automation, conversion, forecast, recommendations, returning, segments
 from footfall.queries import predictions
 from footfall.queries.sessions import SESSION_CONVERSION_SQL
-from footfall.runtime import run_together
-from footfall.schema import Tables
+from footfall.runtime import Scratch, run_together
+from footfall.schema import EVENTS, USERS, Tables
 from footfall.sources.dataset import Dataset
-from tests.helpers import BUY, CART, VIEW, assert_matches_sql, day, duck, listed, moment
+from tests.helpers import BUY, CART, VIEW, assert_matches_sql, day, duck, listed, moment, plan_of, write_dataset
 
 CUTOFF = predictions.TRAINING_CUTOFF
 
@@ -96,6 +96,16 @@ def test_segments_are_tight_and_repeatable(spark, small_dir):
     assert within <= 0.32 * (points**2).sum()
 
 
+def test_segments_do_not_depend_on_how_the_work_is_split(spark, medium_dir):
+    def segments_with(partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return listed(predictions.user_segments(session, medium_dir))
+
+    assert segments_with(2) == segments_with(13)
+
+
 def test_users_who_are_all_alike_share_a_segment(make):
     tables = Tables(make.users((1, moment()), (2, moment())), make.events(), make.orders())
     assert listed(segments.segment_users(tables)) == [(1, 0, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0)]
@@ -124,6 +134,25 @@ def test_recommendations_beat_the_most_popular_products(spark, medium_dir):
     assert hits >= 1.3 * popular_hits
 
 
+def test_views_are_linked_across_slots_and_scored_against_all_links(spark, make):
+    views = [(1, "11:59", 1), (1, "12:01", 2), (1, "13:00", 4), (2, "11:29", 1), (2, "11:31", 2)]
+    views += [(3, "09:00", 1), (3, "09:01", 3)]
+    seen = make.frame([(u, moment(t), p) for u, t, p in views], user_id="bigint", ts="timestamp_ntz", product="bigint")
+    with Scratch(spark, "test") as scratch:
+        related = listed(recommendations.related_products(seen, 1, scratch))
+    assert related == [(1, 2, 250_000), (2, 1, 285_715), (3, 1, 166_667)]
+
+
+def test_a_popular_products_viewers_are_salted_and_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    seen = session.range(100).selectExpr("id AS user_id", "id % 2 AS product", "id % 2 * 999999 + 1 AS viewers")
+    related = session.range(2).selectExpr("id AS product", "7 AS related", "1 AS score", "id * 999999 + 1 AS viewers")
+    vouched = recommendations.vouched_for(seen, related)
+    assert [", salt#" in line for line in plan_of(vouched).splitlines() if "Exchange" in line] == [True, True]
+    assert listed(vouched) == [(user, 7, 1) for user in range(100)]
+
+
 def test_a_list_is_short_only_when_the_catalogue_runs_out(make):
     seen = {1: range(13), 2: range(11), 3: range(1)}
     events = make.events(
@@ -174,6 +203,23 @@ def test_the_forecast_follows_trend_and_weekdays_through_an_outage(make):
     assert found == [(day(n), pytest.approx(active_on(n), rel=0.02)) for n in range(14)]
 
 
+def test_the_forecast_learns_from_days_long_past(make):
+    users, events = make.users((1, moment(on_day=-200))), make.events((1, moment(on_day=-100), VIEW))
+    assert listed(forecast.forecast_active_users(users, events, day(0)), "forecast_dau") == [(1.0,)] * 14
+
+
+def test_conversion_by_channel_leaves_out_a_planted_robot(spark, tmp_path):
+    # Made-up accounts: 300 people of whom every tenth buys, and a script that views 2,000 pages and buys.
+    actions = [(user, moment(), VIEW) for user in range(300)] + [(user, moment(), BUY) for user in range(0, 301, 10)]
+    actions += [(300, moment() + timedelta(seconds=n), VIEW) for n in range(2_000)]
+    users = [(user, moment(), None, "ads" if user >= 100 else "word of mouth") for user in range(301)]
+    data_dir = write_dataset(tmp_path, {USERS: users, EVENTS: [(n, *action) for n, action in enumerate(actions)]})
+    assert listed(predictions.human_channel_conversion(spark, data_dir)) == [
+        ("ads", 200, 20, "0.1000", "0.1000"),
+        ("word of mouth", 100, 10, "0.1000", "0.1000"),
+    ]
+
+
 def test_planted_robots_are_marked_and_people_are_not(spark, make, medium_dir):
     # Made-up accounts: a scraper, a poller that never sleeps, a tab left open, and a login used twice at once.
     planted = {
