@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from footfall.queries import activity, cohorts, loading, models, pages, quality, refresh, sessions, streams
+from footfall.queries import activity, cohorts, growth, loading, models, pages, quality, refresh, sessions, streams
 from footfall.runtime import run_together
 from tests.helpers import assert_matches_sql
 
@@ -29,6 +29,7 @@ STATEMENTS = {
     cohorts.mature_cohorts: cohorts.MATURE_COHORTS_SQL,
     cohorts.retention_matrix: cohorts.RETENTION_MATRIX_SQL,
     cohorts.cohort_sanity: cohorts.COHORT_SANITY_SQL,
+    growth.growth_accounting: growth.GROWTH_ACCOUNTING_SQL,
     sessions.sessionized_events: sessions.SESSIONIZED_EVENTS_SQL,
     sessions.user_sessions: sessions.USER_SESSIONS_SQL,
     sessions.session_conversion: sessions.SESSION_CONVERSION_SQL,
@@ -65,7 +66,9 @@ STATEMENTS = {
     loading.warehouse_end_to_end: loading.LOADED_CHANNEL_CONVERSION_SQL,
     loading.ingest_event_lines: loading.PARSED_LINES_SQL,
     loading.database_round_trip: loading.TABLE_FINGERPRINTS_SQL,
+    loading.database_guarded_load: loading.DATABASE_TOTALS_SQL,
     models.publish_models: models.MODEL_INSPECTION_SQL,
+    models.share_live_models: models.LIVE_MODEL_INSPECTION_SQL,
     models.sql_over_models: models.SESSION_YIELD_SQL,
     models.export_sessions_ordered: models.ORDERED_SESSIONS_SQL,
     models.run_analytics_reports: models.REPORT_CELLS_SQL,
