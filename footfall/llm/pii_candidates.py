@@ -52,7 +52,8 @@ POSSIBLE = (
     ),
     Generator("ip", ":", r"(?i)(?<![\w:])[0-9a-f]{0,4}+(?::[0-9a-f]{0,4}+){2,7}+(?![\w:])"),
     Generator("card", _DIGIT, r"(?<!\w)[0-9]{4}(?:[ ./-]?[0-9]){9,15}+(?!\w)"),
-    Generator("phone", _DIGIT, r"(?<![\w+(])[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}+(?!\w)"),
+    Generator("card", _DIGIT, r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)"),
+    Generator("phone", _DIGIT, r"(?<![\w+(])[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}(?!\w)"),
     Generator("national_id", _DIGIT, r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
     Generator("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("birth_date", _DIGIT, r"(?<![\w./-])[0-9]{1,4}+([./-])[0-9]{1,2}+\1[0-9]{2,4}+(?!\w|[./-][0-9])"),
@@ -100,12 +101,14 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _passes_luhn(value: Column) -> Column:
+def luhn_remainder(value: Column) -> Column:
+    """The last digit of the Luhn sum of a value's digits. A valid card number leaves 0."""
+
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])[digit])
 
     digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0).cast("array<int>")
-    return F.aggregate(F.transform(digits, worth), F.lit(0), lambda total, part: total + part) % 10 == 0
+    return F.aggregate(F.transform(digits, worth), F.lit(0), lambda total, part: total + part) % 10
 
 
 def iban_remainder(value: Column) -> Column:
@@ -125,7 +128,7 @@ def is_valid(match: Column) -> Column:
     digits = F.length(_digits(value))
     return (
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255))
-        .when(kind == "card", digits.between(12, 19) & _passes_luhn(value))
+        .when(kind == "card", digits.between(12, 19) & (luhn_remainder(value) == 0))
         .when(kind == "phone", digits.between(9, 15))
         .otherwise(True)
     )
@@ -168,7 +171,8 @@ _FORMATS = {
     "decimal": r"^[0-9]+\.[0-9]+$",
     "dotted": r"^[0-9]+(\.[0-9]+){2,5}$",
     "has_year": r"(?<![0-9])(19|20)[0-9]{2}(?![0-9])",
-    "dialling_prefix": r"^\(?[+0]",
+    "country_code": r"^\+",
+    "trunk_prefix": r"^\(?0",
     "issuer_prefix": r"^(4|5[1-5]|3[47]|6011)",
     "key_prefix": r"^(AKIA|ghp_|sk[-_]|xox[bp]-)",
     "spelled_dot": r"(?i)\bdot\b",
@@ -195,7 +199,7 @@ FEATURES: Mapping[str, Callable[[Column], Column]] = {
     **{f"is_{kind}": lambda match, kind=kind: match["kind"] == kind for kind in KINDS},
     **{name: _has_format(pattern) for name, pattern in _FORMATS.items()},
     **{f"{least}_digits": _has_format(f"^([^0-9]*+[0-9]){{{least}}}") for least in (9, 10, 12, 15, 17)},
-    "passes_luhn": lambda match: (match["kind"] == "card") & _passes_luhn(match["value"]),
+    "passes_luhn": lambda match: (match["kind"] == "card") & (luhn_remainder(match["value"]) == 0),
     "passes_mod_97": lambda match: (match["kind"] == "iban") & (iban_remainder(match["value"]) == 1),
     "own_cue": _has_own_cue,
     "harmless_cue": lambda match: match["before"].rlike(_cue("harmless")),

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.draws import Draws
-from footfall.llm.pii_candidates import CUES, KINDS, iban_remainder
+from footfall.llm.pii_candidates import CUES, KINDS, iban_remainder, luhn_remainder
 
-# In a shape, each of these signs stands for one character of its alphabet.
+# In a shape, each of these signs stands for one character of its alphabet. A final "?" is a Luhn check digit.
 _ALPHABETS = {
     "#": string.digits,
     "~": string.ascii_lowercase,
@@ -29,10 +29,14 @@ _SHAPES = {
         *("~~~~~ @ ~~~~~~.com", "~~é~~@~~~~~.fr", "~~~~@~~ü~~~.de", "~~~~ AT ~~~~~ DOT org", "~~~~[at]~~~~.~~"),
     ),
     "ip": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "2a0#:%%%%::%%%%:%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
-    "card": ("4###.####.####.####", "4### #### #### ####", "52##-####-####-####", "37## ###### #####"),
+    "card": (
+        *("4###.####.####.###?", "4### #### #### ####", "52##-####-####-###?", "37## ###### #####"),
+        *("4##############?", "54#############?"),
+    ),
     "phone": (
         *("(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "1-###-###-####", "0## ########"),
         *("0# ## ## ## ##", "0### ######", "0###/#######", "00## ## ### ####"),
+        *("+1 (###) ###-####", "+## ## #### ####", "+#-###-###-####", "+###########"),
     ),
     "national_id": ("###-##-####",),
     "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"),
@@ -63,6 +67,7 @@ _OPENINGS = ("", "", "see the ", "and then ", "Notes.\n", "my ", "die ", "voici
 _LINKS = (" ", " ", ": ", ": ", " is ", " number ", " on ", " me at ")
 _ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " ")
 _ENDINGS = ("", ".", ", thanks", " and more", "\nNext", " und so", " por favor", '"', " for now")
+_NEIGHBOURS = (" 900000000000000000001", " 10.20.30.40", " 192.168.1.1")
 _UNITS = (" EUR", " km", "%", " bytes", "/index", ".html")
 
 
@@ -87,6 +92,7 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
     link = F.when(assigned, draws.choice("link", _ASSIGNMENTS)).otherwise(draws.choice("link", _LINKS))
     lead = F.concat(F.when(announced, pick("cue", CUES)).when(draws.chance("named", 0.3), "it"), link)
     ending = F.when(harmless & draws.chance("unit", 0.15), draws.choice("ending", _UNITS))
+    ending = ending.when(draws.chance("neighbour", 0.15), draws.choice("ending", _NEIGHBOURS))
 
     parts = spark.range(count).withColumn("kind", kinds).select(
         "kind",
@@ -95,7 +101,9 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
         F.coalesce(ending, draws.choice("ending", _ENDINGS)).alias("after"),
     )
     check_digits = F.lpad((98 - iban_remainder(F.col("value"))).cast("string"), 2, "0")
-    value = F.when(kind == "iban", F.overlay("value", check_digits, 3)).otherwise(F.col("value"))
+    luhn_digit = F.pmod(-luhn_remainder(F.translate("value", "?", "0")), 10).cast("string")
+    value = F.when(kind == "iban", F.overlay("value", check_digits, 3))
+    value = value.otherwise(F.replace("value", F.lit("?"), luhn_digit))
     start = F.length("before")
     span = F.struct(kind, start.alias("start"), (start + F.length("value")).alias("stop"))
     spans = F.array_compact(F.array(F.when(~harmless, span)))

@@ -65,6 +65,7 @@ def test_context_and_format_decide_what_is_redacted(spark, model):
     personal = {
         "😀 Write to ann@example.com or bo [at] example [dot] org.": "😀 Write to [EMAIL] or [EMAIL].",
         "Ring us on (202) 555-0143, or +1 (202) 555-0199.": "Ring us on [PHONE], or [PHONE].",
+        "so +1 (202) 555-0143 4111111111111111 it is": "so [PHONE] [CARD] it is",
         "Her phone: 2025550143": "Her phone: [PHONE]",
         "He was born on 14/03/1980, SSN 078-05-1120.": "He was born on [BIRTH_DATE], SSN [NATIONAL_ID].",
         "Pay to DE89 3704 0044 0532 0130 00 today": "Pay to [IBAN] today",
@@ -109,4 +110,8 @@ def test_the_query_is_one_native_pass(spark, medium_dir):
     for doc_id, text in stored(medium_dir, "documents", "doc_id", "text"):
         spans = strict_spans(text)
         assert rows[doc_id][1:6] == (*map(spans.count, STRICT), hashlib.sha256(spans.encode()).hexdigest())
-        assert ",".join(span for span in rows[doc_id].spans.split(",") if not span.startswith("secret")) == spans
+        every = list(filter(None, rows[doc_id].spans.split(",")))
+        assert ",".join(span for span in every if span in spans.split(",")) == spans
+        for kind, start, stop in (span.split(":") for span in every):
+            value = text[int(start) : int(stop)]
+            assert kind == "secret" or f"{kind}:0:{len(value)}" in strict_spans(value)
