@@ -17,6 +17,8 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("blockquote li ol p pre ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -44,10 +46,13 @@ _LONG_NUMBER = re.compile(r"&#(\d{9,})")
 
 
 class Block(NamedTuple):
+    """``box`` numbers the element around a paragraph, list or heading. It is 0 for text that stands loose."""
+
     text: str
     link_chars: int
     region: str
     heading: bool
+    box: int
 
 
 class _Element(NamedTuple):
@@ -55,11 +60,13 @@ class _Element(NamedTuple):
     region: str
     link: bool
     heading: bool
+    box: int
+    in_paragraph: bool
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    path, open_tags = [_Element("", PAGE, False, False)], Counter()
+    path, open_tags = [_Element("", PAGE, False, False, 0, False)], Counter()
     pieces: list[tuple[str, _Element]] = []
 
     def close(tag: str) -> None:
@@ -69,7 +76,7 @@ def blocks_of(page: str) -> Iterator[Block]:
             if closed == tag:
                 break
 
-    for text, closing, tag, attributes in _tokens(page):
+    for number, (text, closing, tag, attributes) in enumerate(_tokens(page), start=1):
         if text and path[-1].region != UNSEEN:
             if pieces and pieces[-1][1].region != path[-1].region:
                 yield from _flush(pieces)
@@ -85,7 +92,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         if closing or tag in _ENDED_BY_SIBLING and path[-1].tag == tag:
             close(tag)
         if tag and not closing and tag not in _VOID and not _closes_itself(attributes):
-            path.append(_open(tag, attributes, path[-1]))
+            path.append(_open(tag, attributes, number, path[-1]))
             open_tags[tag] += 1
     yield from _flush(pieces)
 
@@ -107,23 +114,26 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _open(tag: str, attributes: str, parent: _Element) -> _Element:
+def _open(tag: str, attributes: str, number: int, parent: _Element) -> _Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     link = parent.link or tag == "a" and "href" in values
-    heading = parent.heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    return _Element(tag, _region(tag, values, parent.region), link, heading)
+    is_box = tag not in _INLINE and tag not in _PARAGRAPHS
+    box = (0 if tag == "body" else number) if is_box else parent.box
+    in_paragraph = tag in _PARAGRAPHS or parent.in_paragraph and not is_box
+    heading = parent.heading or tag in _HEADINGS
+    return _Element(tag, _region(tag, values, parent.region), link, heading, box, in_paragraph)
 
 
 def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     if outer == UNSEEN or tag in _UNSEEN or is_hidden:
         return UNSEEN
+    if (tag == "main" or attributes.get("role") == "main") and outer != ARTICLE:
+        return MAIN
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     words = {word for name in names if not _LAYOUT_NAME.match(name) for word in re.findall("[a-z]+", name)}
-    if (tag == "main" or "main" == attributes.get("role")) and outer == PAGE:
-        return MAIN
     if not words.isdisjoint(_FURNITURE_NAMES):
         return FURNITURE
     if tag == "header" or "header" in words:
@@ -139,7 +149,8 @@ def _flush(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
     pieces.clear()
     if text := " ".join("".join(text for text, _ in decoded).split()):
         link_chars = sum(len(" ".join(text.split())) for text, element in decoded if element.link)
-        yield Block(text, link_chars, decoded[0][1].region, decoded[0][1].heading)
+        _, first = decoded[0]
+        yield Block(text, link_chars, first.region, first.heading, first.box if first.in_paragraph else 0)
 
 
 def _decode(text: str) -> str:

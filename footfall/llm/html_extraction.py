@@ -34,10 +34,13 @@ class BlockRules:
     max_link_density_in_article: float = 0.7
     stop_words: frozenset[str] = STOP_WORDS
 
+    def is_links(self, block: Block, marked: bool) -> bool:
+        limit = self.max_link_density_in_article if marked else self.max_link_density
+        return block.link_chars > limit * len(block.text) and not (marked and block.heading)
+
     def classify(self, block: Block, marked: bool) -> str:
         """The first pass. A block that the page itself marks as content is never bad for its words alone."""
-        limit = self.max_link_density_in_article if marked else self.max_link_density
-        if block.link_chars > limit * len(block.text) and not (marked and block.heading):
+        if self.is_links(block, marked):
             return BAD
         if len(block.text) < self.short:
             return NEARLY_GOOD if block.heading else SHORT
@@ -83,6 +86,12 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     labels = [rules.classify(block, marked) if is_content(block) else BAD for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
+
+    # Paragraphs that share a box with a good one get the benefit of the doubt, however short or odd they are.
+    boxes = {block.box for block, label in zip(blocks, labels) if label == GOOD} - {0}
+    for place, block in enumerate(blocks):
+        if labels[place] != GOOD and block.box in boxes and is_content(block) and not rules.is_links(block, marked):
+            labels[place] = NEARLY_GOOD
     return " ".join(block.text for block, label in zip(blocks, inherit(labels, marked)) if label == GOOD)
 
 

@@ -35,6 +35,15 @@ def test_a_page_of_plain_boxes_is_judged_by_its_words_and_links():
     assert main_text(page) == f"Flood {PROSE} It fell. {PROSE}"
 
 
+def test_paragraphs_in_the_same_box_as_prose_stay():
+    page = f"{MENU}<div><p>Well.<p>{PROSE}<ul><li>{KEYWORDS}</ul><p>The end.</p>Print</div><div><p>Legal</div>"
+    assert main_text(page) == f"Well. {PROSE} {KEYWORDS} The end."
+
+
+def test_a_form_around_the_whole_page_does_not_hide_its_main_part():
+    assert main_text(f"<form>Search<main>{PROSE}</main></form>") == PROSE
+
+
 def test_furniture_goes_even_when_it_reads_like_prose():
     page = f"""<title>Site</title><body class="sidebar"><header>{PROSE}</header><div id="cookie-notice">{PROSE}</div>
         <div class="has-sidebar"><article><header><h1>Flood</h1><span>Share</span></header><p>{PROSE}
