@@ -100,10 +100,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
-def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the corpus towards the documents labelled good, down to the share that the labels call good."""
+def importance_sample(spark: SparkSession, data_dir: str, max_targets: int = 200_000) -> DataFrame:
+    """Resample the corpus towards the documents labelled good, down to the share that the labels call good.
+
+    The target is at most ``max_targets`` of those, chosen by a hash, so their ids can go to the texts.
+    """
     docs, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
-    target = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_targets)
+    target = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
     good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     drawn = resample(docs, fit_log_ratios(target, docs), k=round(good_share * docs.count()))
     per_gram = F.coalesce(F.try_divide("log_weight", "n_grams"), F.lit(0.0))
