@@ -37,8 +37,8 @@ class Overlap:
     under ``min_chars`` would match by chance and are not searched for. ``q`` bears on the speed alone.
     """
 
-    passage_chars: int = 100
-    stride: int = 20
+    passage_chars: int = 80
+    stride: int = 10
     error_rate: float = 0.1
     min_chars: int = 20
     q: int = 8

@@ -67,7 +67,7 @@ def test_offsets_odd_rows_and_blocks(spark, make, block_chars):
     found = find_leaks(frame(spark, documents), benchmark, block_chars=block_chars)
     assert_same_rows(found.select("doc_id", "text", "contaminated"), [(i, t, i in (1, 908)) for i, t in documents])
     leaks = found.select("doc_id", F.inline("leaks"))
-    assert_same_rows(leaks, [(1, 1, 5, 5 + len(disguised), 0), (908, None, 0, 100, 0), (908, None, 0, 100, 0)])
+    assert_same_rows(leaks, [(1, 1, 5, 5 + len(disguised), 0), (908, None, 0, 80, 0), (908, None, 0, 80, 0)])
 
 
 def test_empty_tables(spark, make):
