@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import compaction, end_to_end, generation, loading, models, quarantine, refresh, reports, seeding
-from footfall.runtime import build_session
+from footfall.runtime import build_session, tidy_job
 from footfall.sources.database import Database
 from footfall.sources.dataset import Dataset
 from footfall.sources.store import Store
@@ -196,4 +196,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    return 1 if options.command(build_session(options.master), options) else 0
+    spark = build_session(options.master)
+    with tidy_job(spark):
+        return 1 if options.command(spark, options) else 0

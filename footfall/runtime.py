@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from typing import TypeVar
 
@@ -18,6 +19,7 @@ from footfall.sources.filesystem import FileSystem
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_JOB_FOLDER = "footfall.jobFolder"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -77,7 +79,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    parent = context.getLocalProperty(_JOB_FOLDER) or f"{shared_folder(spark)}/{context.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -118,6 +122,19 @@ class Scratch:
         return _write_and_read(rows, self.folder(label))
 
 
+@contextmanager
+def tidy_job(spark: SparkSession) -> Iterator[None]:
+    """Remove every scratch folder that the block takes, once it ends. Its results must be written or shown by then."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    with Scratch(spark, "job") as scratch:
+        context.setLocalProperty(_JOB_FOLDER, scratch.folder("work"))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_FOLDER, outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's state, in the shared folder."""
     shared_folder(rows.sparkSession)

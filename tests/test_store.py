@@ -136,6 +136,14 @@ def test_scratch_tables_are_gone_after_their_block(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_tidy_job_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = runtime.materialize(spark.range(3), "numbers")
+    with runtime.tidy_job(spark):
+        (own,) = runtime.run_together(spark, [lambda: runtime.materialize(earlier, "copy").inputFiles()])
+    assert own and not any(Path(urlparse(path).path).exists() for path in own)
+    assert runtime.materialize(earlier, "copy").count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
