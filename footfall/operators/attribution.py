@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, FunnelSteps, named
 from footfall.operators.frames import as_of_join
-from footfall.operators.sessions import SESSION_GAP, sessions
+from footfall.operators.sessions import SESSION_GAP, merge_spans, number_sessions, slot_spans
+from footfall.runtime import materialize
 
 
 def attribute_orders(
@@ -19,15 +20,18 @@ def attribute_orders(
 
     An order belongs to a session from its first event until one ``gap`` after its last. Among views at the
     same instant the highest ``event_id`` is the last. Only a user's latest session and latest view can
-    qualify, so both are looked up as of the order and no order is paired with a whole history.
+    qualify, so both are looked up as of the order and no order is paired with a whole history. They are
+    worked out once, and only for users who have orders.
     """
-    started = sessions(events, gap).select(
+    buyers = materialize(orders.select("user_id").distinct(), "buyers")
+    started = merge_spans(number_sessions(slot_spans(events, gap).join(buyers, "user_id"), gap)).select(
         "user_id",
         F.col("session_start").alias("ts"),
         F.struct("session_start", "session_end", "session_id").alias("session"),
     )
     viewed = events.where(named(steps.view)).select("user_id", "ts", F.struct("ts", "event_id", "page").alias("view"))
-    latest = as_of_join(orders, started.unionByName(viewed, allowMissingColumns=True), "user_id", "ts")
+    history = started.unionByName(viewed.join(buyers, "user_id", "left_semi"), allowMissingColumns=True)
+    latest = as_of_join(orders, materialize(history, "buyer-history"), "user_id", "ts")
 
     in_session = F.col("ts") - F.col("session.session_end") <= F.lit(gap)
     viewed_in_session = in_session & (F.col("view.ts") >= F.col("session.session_start"))

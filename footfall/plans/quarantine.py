@@ -11,7 +11,7 @@ from footfall.operators.constraints import BAD_AMOUNT, MISSING_VALUE, UNKNOWN_US
 from footfall.operators.frames import stack
 from footfall.operators.keys import first_per_id, held_ids
 from footfall.operators.quality import unknown_users
-from footfall.runtime import materialize, run_together
+from footfall.runtime import Scratch, materialize, run_together
 from footfall.schema import EVENT_LINES, EVENTS, ORDERS, USERS, Table, Tables
 from footfall.sources.event_log import parse_event_lines
 from footfall.sources.store import Change, Store
@@ -39,17 +39,17 @@ def load_with_quarantine(warehouse: Warehouse, offered: Tables) -> DataFrame:
     ``repeated_id`` (an earlier arrival with the id is inserted) and ``inserted``. So a faulty row never
     blocks a later sound one. Stored and repeated ids are no faults, and are not quarantined.
     """
-    with warehouse.change() as change:
-        user_outcomes = _admit(change, USERS, offered.users)
+    with Scratch(warehouse.spark, "quarantine") as scratch, warehouse.change() as change:
+        admit = partial(_admit, change, scratch)
+        user_outcomes = admit(USERS, offered.users)
         users = change.result().read(USERS)
         facts = ((EVENTS, offered.events), (ORDERS, offered.orders))
-        fact_outcomes = run_together(warehouse.spark, (partial(_admit, change, *fact, users) for fact in facts))
-    return stack([user_outcomes, *fact_outcomes])
+        fact_outcomes = run_together(warehouse.spark, (partial(admit, *fact, users) for fact in facts))
+        return materialize(stack([user_outcomes, *fact_outcomes]), "outcomes")
 
 
-def _screen(offered: DataFrame, table: Table, stored: DataFrame, users: DataFrame | None) -> DataFrame:
+def _screen(offered: DataFrame, table: Table, held: DataFrame, users: DataFrame | None) -> DataFrame:
     """Add the ``reason`` why a row cannot be inserted; null if only an earlier arrival could stand in its way."""
-    held = materialize(held_ids(stored, offered, table.id), "held-ids")
     screened = offered.join(held.withColumn("_stored", F.lit(STORED_ID)), table.id, "left")
     reasons = [row_fault(table), F.col("_stored")]
     if users is not None:
@@ -59,8 +59,12 @@ def _screen(offered: DataFrame, table: Table, stored: DataFrame, users: DataFram
     return screened.select(*offered.columns, F.coalesce(*reasons).alias("reason"))
 
 
-def _admit(change: Change, table: Table, offered: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    screened = _screen(offered, table, change.before.read(table), users)
+def _admit(
+    change: Change, scratch: Scratch, table: Table, offered: DataFrame, users: DataFrame | None = None
+) -> DataFrame:
+    """The screened rows are written down, so their joins run once and in a shape whose hot keys Spark splits."""
+    held = scratch.materialize(held_ids(change.before.read(table), offered, table.id), "held-ids")
+    screened = scratch.materialize(_screen(offered, table, held, users), "screened")
     eligible = screened.where(F.col("reason").isNull())
     faulty = screened.where(F.col("reason").isin(MISSING_VALUE, BAD_AMOUNT, UNKNOWN_USER))
     run_together(
@@ -89,12 +93,12 @@ def ingest_event_lines(store: Store, lines: DataFrame) -> None:
 
     A line is stored once, however often it is delivered or offered.
     """
-    with store.change() as change:
+    with Scratch(store.spark, "event-lines") as scratch, store.change() as change:
         seen = stack(change.before.read(table).select("line_id") for table in (LOGGED_EVENTS, QUARANTINED_LINES))
         unseen = lines.distinct().join(held_ids(seen, lines, "line_id"), "line_id", "left_anti")
         invalid = ~F.col("is_valid")
         parsed = parse_event_lines(unseen).withColumn("payload", F.when(invalid, F.col("payload")))
-        parsed = materialize(parsed, "parsed-lines")
+        parsed = scratch.materialize(parsed, "parsed-lines")
         change.append(LOGGED_EVENTS, parsed.where("is_valid"))
         change.append(QUARANTINED_LINES, parsed.where(invalid))
 
