@@ -6,10 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.learning import automation, conversion, forecast, recommendations, returning, segments
+from footfall.learning import automation, conversion, forecast, recommendations, returning, reviews, segments
 from footfall.operators.conversion import conversion_by
 from footfall.operators.sessions import session_conversion
 from footfall.runtime import scratch_folder
+from footfall.schema import ACCOUNT_REVIEWS, AUDIT_EVENTS, AUDIT_USERS
 from footfall.sources.dataset import Dataset
 
 TRAINING_CUTOFF = datetime(2025, 5, 12)
@@ -52,6 +53,12 @@ def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame
     return automation.detect_automated_accounts(data.users, data.events)
 
 
+def reviewed_account_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audited account as a person, a robot or a shared login, learned from the reviews that staff have made."""
+    tables = map(Dataset(spark, data_dir).read, (AUDIT_USERS, AUDIT_EVENTS, ACCOUNT_REVIEWS))
+    return reviews.classify_accounts(*tables)
+
+
 def human_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session conversion per acquisition channel, without robots and shared logins."""
     data = Dataset(spark, data_dir)

@@ -88,6 +88,13 @@ OFFERED_USERS = Table("incoming_users", _DELIVERY | USERS.columns)
 OFFERED_EVENTS = Table("incoming_events", _DELIVERY | EVENTS.columns)
 OFFERED_ORDERS = Table("incoming_orders", _DELIVERY | ORDERS.columns | {"amount": "double"})
 
+# Accounts that are held for an audit, all they did, and what staff took them for.
+AUDIT_USERS = Table("audit_users", USERS.columns)
+AUDIT_EVENTS = Table("audit_events", EVENTS.columns)
+ACCOUNT_REVIEWS = Table(
+    "account_reviews", {"review_id": "bigint", "user_id": "bigint", "reviewed_at": TIME, "verdict": "string"}
+)
+
 EVENT_LINES = Table("event_lines", {"line_id": "bigint", "received_at": TIME, "payload": "string"})
 CHANNEL_PROFILES = Table(
     "channel_profiles",

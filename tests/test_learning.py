@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -11,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import at
-from footfall.learning import automation, conversion, forecast, recommendations, returning, segments
+from footfall.learning import automation, conversion, forecast, recommendations, returning, reviews, segments
 from footfall.queries import predictions
 from footfall.queries.sessions import SESSION_CONVERSION_SQL
 from footfall.runtime import Scratch, run_together
-from footfall.schema import EVENTS, USERS, Tables
+from footfall.schema import ACCOUNT_REVIEWS, EVENTS, USERS, Tables
 from footfall.sources.dataset import Dataset
 from tests.helpers import BUY, CART, VIEW, assert_matches_sql, day, duck, listed, moment, plan_of, write_dataset
 
@@ -240,6 +241,23 @@ def test_planted_robots_are_marked_and_people_are_not(spark, make, medium_dir):
     assert verdicts.count() == users.count()
 
 
+def test_held_out_reviews_are_predicted(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    judged = predictions.reviewed_account_kinds(spark, data_dir).where("held_out")
+    for kind, least_area in (("robot", 0.83), ("shared", 0.75)):
+        rows = listed(judged.dropna(), "reviewed_as", f"{kind}_chance")
+        own, others = ([chance for verdict, chance in rows if (verdict == kind) == side] for side in (True, False))
+        assert np.greater.outer(own, others).mean() >= least_area
+
+
+def test_only_the_latest_clear_review_counts_and_none_leaves_everybody_a_person(make):
+    verdicts = [(moment(), "robot"), (moment(), "shared"), (moment(on_day=-1), "person"), (moment(on_day=1), "Robot")]
+    rows = [(number, user, *verdict) for user in (1, 9) for number, verdict in enumerate(verdicts, 10 * user)]
+    reviewed = make.table(ACCOUNT_REVIEWS, rows)
+    found = reviews.classify_accounts(make.users((1, moment()), (2, moment())), make.events(), reviewed, held_out=1.0)
+    assert listed(found) == [(1, "person", 1, 0, 0, "shared", True), (2, "person", 1, 0, 0, None, True)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
