@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import Scratch, materialize
+from footfall.runtime import Scratch, scratch_folder, separate_session
 
 # Lineage is cut after this many steps, which is also how long a cycle is at first.
 _STEPS_PER_WRITE = 6
 _LONGEST_CYCLE = 48
+_FEWEST_LINKS_PER_TASK = 25_000
 
 
 def solve_fixed_point(
@@ -29,16 +30,32 @@ def solve_fixed_point(
     search ends once all further steps together would change no value by more than about ``tolerance``,
     taken as relative for values above 1.
     """
-    with Scratch(nodes.sparkSession, "solver") as scratch:
-        links = scratch.materialize(links, "links")
-        graph = _relay_hubs(_with_own_links(nodes, links), scratch.materialize(_hubs(links, links_per_task), "hubs"))
-        # Every step finds the links already partitioned and sorted. Lost blocks are rebuilt from the stored ones.
-        graph = graph.repartition("neighbour").sortWithinPartitions("neighbour").persist()
+    spark = nodes.sparkSession
+    solution = scratch_folder(spark, "fixed-point")
+    with Scratch(spark, "solver") as scratch:
+        links, folder = scratch.materialize(links, "links"), scratch.folder("graph")
+        hubs = scratch.materialize(_hubs(links, links_per_task), "hubs")
+        _relay_hubs(_with_own_links(nodes, links), hubs).write.parquet(folder)
+        graph = _partitioned(spark, folder, links.count(), links_per_task).persist()
         try:
-            graph.count()
-            return materialize(_iterate(graph, tolerance, max_cycles, scratch), "fixed-point")
+            _iterate(graph, tolerance, max_cycles, scratch).write.parquet(solution)
         finally:
             graph.unpersist()
+    return spark.read.schema("node bigint, value double").parquet(solution)
+
+
+def _partitioned(spark: SparkSession, folder: str, links: int, links_per_task: int) -> DataFrame:
+    """The stored graph, partitioned and sorted once for all steps. Blocks that are lost are rebuilt from ``folder``.
+
+    No key is hot and every step has the same size, so the steps run in a session that does not plan each one anew.
+    """
+    spread_out = min(spark.sparkContext.defaultParallelism, links // _FEWEST_LINKS_PER_TASK)
+    session = separate_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", max(2, spread_out, math.ceil(links / links_per_task)))
+    graph = session.read.schema("node bigint, neighbour bigint, weight double, constant double").parquet(folder)
+    return graph.repartition("neighbour").sortWithinPartitions("neighbour")
 
 
 def _iterate(graph: DataFrame, tolerance: float, max_cycles: int, scratch: Scratch) -> DataFrame:

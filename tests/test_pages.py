@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
@@ -91,8 +90,7 @@ def test_the_solver_follows_a_long_chain_and_splits_a_hub(spark):
 
 
 def test_the_solver_shuffles_its_links_once_and_forces_no_hash_join(spark, monkeypatch):
-    session, cycles, write = spark.newSession(), [], Scratch.materialize
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cycles, write = [], Scratch.materialize
 
     def record(scratch, rows, label):
         if label == "iterates":
@@ -100,10 +98,10 @@ def test_the_solver_shuffles_its_links_once_and_forces_no_hash_join(spark, monke
         return write(scratch, rows, label)
 
     monkeypatch.setattr(Scratch, "materialize", record)
-    nodes = session.range(3).selectExpr("id AS node", "1 AS constant")
+    nodes = spark.range(3).selectExpr("id AS node", "1 AS constant")
     solve_fixed_point(nodes, nodes.where("node > 0").selectExpr("node", "node - 1 AS neighbour", "0.5D AS weight"))
-    joins_on_links_as_they_lie = re.findall(r"SortMergeJoin.*Inner\n(?:.*Filter.*\n)?.*InMemoryTableScan", cycles[0])
-    assert len(joins_on_links_as_they_lie) == 6 and "ShuffledHashJoin" not in cycles[0]
+    above_links = [join.partition("InMemoryTableScan")[0] for join in cycles[0].split("SortMergeJoin")[1:]]
+    assert ["Exchange" in steps for steps in above_links] == [False] * 6 and "ShuffledHashJoin" not in cycles[0]
 
 
 def test_the_solver_gets_through_a_long_loop_that_is_hardly_ever_left(spark):
