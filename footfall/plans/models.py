@@ -69,6 +69,7 @@ def publish_models(warehouse: Warehouse, names: Iterable[str] = MODELS) -> None:
     warehouse.share()
     views = {table.name: select_current(warehouse.location, table) for table in CORE_TABLES}
     for name, definition in (views | {name: MODELS[name].definition for name in names}).items():
+        warehouse.spark.catalog.dropTempView(name)
         verb = "ALTER" if warehouse.spark.catalog.tableExists(name) else "CREATE"
         warehouse.spark.sql(f"{verb} VIEW {name} AS {definition}")
 

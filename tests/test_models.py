@@ -21,6 +21,7 @@ from tests.helpers import BUY, VIEW, day, duck, in_order, listed, moment, plan_o
 
 
 def test_published_models_follow_the_tables(spark, make, warehouse, store):
+    spark.range(1).createOrReplaceTempView("events")
     models.publish_models(warehouse)
     assert spark.sql("SELECT * FROM v_sessions").isEmpty()
 
