@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,35 +38,33 @@ def frequent_journeys(
     ``journey`` joins the names with `` > ``, and puts a backslash before any ``>`` or backslash within a name.
     """
     counts = F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions")
-    with Scratch(events.sparkSession, "journeys") as scratch:
+    spark = events.sparkSession
+    with Scratch(spark, "journeys") as scratch:
         steps, sessions = _trails(events, gap, scratch)
         is_frequent = F.col("sessions") >= max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
         firsts = steps.groupBy(*SESSION_KEY, "converted", "event_name").agg(F.min("step").alias("step"))
         firsts = scratch.materialize(firsts, "first-steps")
-        names = sorted(row.event_name for row in firsts.groupBy("event_name").agg(*counts).where(is_frequent).collect())
-        known = F.lit(names).cast("array<string>")
+        common = firsts.groupBy("event_name").agg(*counts).where(is_frequent)
+        names = sorted(row.event_name for row in common.collect())
         onward = scratch.materialize(_next_steps(steps, names, steps_per_piece), "next-steps")
 
+        # A journey goes by a number, or by that of its ``stem`` together with the ``code`` of its last name.
+        known = F.lit(names).cast("array<string>")
         code = (F.array_position(known, F.col("event_name")) - 1).cast("int")
-        held, found = firsts.where(code >= 0).select(F.array(code).alias("codes"), "converted", "step"), []
-        while True:
-            found.append(scratch.materialize(held.groupBy("codes").agg(*counts).where(is_frequent), "journeys"))
-            if found[-1].isEmpty():
+        held = firsts.where(code >= 0).select(F.lit(0).alias("stem"), code.alias("code"), "converted", "step")
+        stems, found = spark.range(1).selectExpr("id AS stem", "CAST(NULL AS STRING) AS journey"), []
+        journey = F.concat_ws(" > ", "journey", F.regexp_replace(known[F.col("code")], r"[>\\]", r"\\$0"))
+        for length in count(1):
+            frequent = held.groupBy("stem", "code").agg(*counts).where(is_frequent).join(stems, "stem")
+            described = {"journey": journey, "journey_length": F.lit(length), "number": F.monotonically_increasing_id()}
+            found.append(frequent := scratch.materialize(frequent.withColumns(described), "journeys"))
+            if frequent.isEmpty():
                 break
-            going = held.join(found[-1], "codes", "left_semi").join(onward, "step")
-            longer = going.select("codes", "converted", F.posexplode("next").alias("code", "step")).dropna()
-            longer = longer.withColumn("codes", F.array_append("codes", F.col("code"))).drop("code")
-            held = scratch.materialize(longer, "held")
-        journeys = materialize(stack(found), "journeys")
-
-    escaped = F.transform("codes", lambda code: F.regexp_replace(known[code], r"[>\\]", r"\\$0"))
-    return journeys.select(
-        F.array_join(escaped, " > ").alias("journey"),
-        F.size("codes").alias("journey_length"),
-        "sessions",
-        "converted_sessions",
-        rate("converted_sessions", "sessions").alias("conv_per_session"),
-    )
+            going = held.join(frequent.select("stem", "code", "number"), ["stem", "code"]).join(onward, "step")
+            longer = going.selectExpr("number AS stem", "converted", "posexplode(next) AS (code, step)").dropna()
+            held, stems = scratch.materialize(longer, "held"), frequent.selectExpr("number AS stem", "journey")
+        figures = stack(found).select("journey", "journey_length", "sessions", "converted_sessions")
+        return materialize(figures.withColumn("conv_per_session", rate("converted_sessions", "sessions")), "journeys")
 
 
 def _trails(events: DataFrame, gap: timedelta, scratch: Scratch) -> tuple[DataFrame, int]:
