@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from footfall.operators.retention import RETENTION_DAYS, mature_cohorts, over_re
 from footfall.operators.sessions import SESSION_KEY, user_session_stats
 from footfall.plans import model_views
 from footfall.plans.reports import write_results
-from footfall.runtime import Scratch
+from footfall.runtime import Scratch, run_together
 from footfall.schema import CORE_TABLES, Tables
 from footfall.sources.catalog import select_current
 from footfall.sources.store import Store
@@ -66,12 +67,15 @@ def publish_models(warehouse: Warehouse, names: Iterable[str] = MODELS) -> None:
     Every session that shares the catalog can select from them. They show each later commit of any writer that
     shares it too, and so do the models that were published earlier.
     """
+    spark = warehouse.spark
+
+    def define(name: str, definition: str) -> None:
+        spark.catalog.dropTempView(name)
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {definition}")
+
     warehouse.share()
-    views = {table.name: select_current(warehouse.location, table) for table in CORE_TABLES}
-    for name, definition in (views | {name: MODELS[name].definition for name in names}).items():
-        warehouse.spark.catalog.dropTempView(name)
-        verb = "ALTER" if warehouse.spark.catalog.tableExists(name) else "CREATE"
-        warehouse.spark.sql(f"{verb} VIEW {name} AS {definition}")
+    run_together(spark, (partial(define, one.name, select_current(warehouse.location, one)) for one in CORE_TABLES))
+    run_together(spark, (partial(define, name, MODELS[name].definition) for name in names))
 
 
 def read_model(spark: SparkSession, name: str) -> DataFrame:
@@ -87,16 +91,17 @@ def ask(warehouse: Warehouse, question: str, names: Iterable[str] = MODELS) -> D
 
 def inspect_models(spark: SparkSession) -> DataFrame:
     """One row per published model with its size, its first and last day and its checksum."""
-    return stack(
-        spark.table(name).agg(
+
+    def inspect(name: str, model: Model) -> DataFrame:
+        return spark.table(name).agg(
             F.lit(name).alias("model_name"),
             F.count("*").alias("row_count"),
             F.min(day_of(model.dated_by)).alias("first_day"),
             F.max(day_of(model.dated_by)).alias("last_day"),
             F.zeroifnull(F.sum(model.checksum)).alias("total"),
         )
-        for name, model in MODELS.items()
-    )
+
+    return stack(run_together(spark, (partial(inspect, *entry) for entry in MODELS.items())))
 
 
 def inspections(spark: SparkSession, today: date | None = None) -> dict[str, DataFrame]:

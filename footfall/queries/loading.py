@@ -58,7 +58,7 @@ def scan_events_range(
     """Store the events by day, then read those from ``start`` up to ``end`` without touching other days."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     with warehouse.change() as change:
-        change.append(EVENTS, Dataset(spark, data_dir).events, partitioned=True)
+        change.append_partitioned(EVENTS, Dataset(spark, data_dir).events)
     return warehouse.between(EVENTS, start, end)
 
 

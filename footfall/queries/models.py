@@ -17,7 +17,7 @@ from footfall.queries.cohorts import RETENTION_D1_SQL, RETENTION_D7_SQL, RETENTI
 from footfall.queries.common import rate_sql, scratch_database, scratch_store, scratch_warehouse
 from footfall.queries.loading import LOADED_TABLES_SQL
 from footfall.queries.sessions import DAILY_CONVERSION_SQL, SESSION_CONVERSION_SQL, USER_SESSIONS_SQL
-from footfall.runtime import separate_session
+from footfall.runtime import materialize, separate_session
 from footfall.schema import EVENTS, ORDERS
 from footfall.sources.dataset import Dataset
 from footfall.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def share_live_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with models.using(spark, database), models.using(reader, database):
         models.publish_models(warehouse)
-        before = inspect("before")
+        before = materialize(inspect("before"), "inspection")
         models.publish_models(warehouse, ["v_daily_kpis"])
         loading.load_batches(Warehouse(writer, warehouse.location), Dataset(writer, data_dir).offered)
         return before.union(inspect("after"))

@@ -127,14 +127,13 @@ class Change:
         path = FileSystem(self.before.spark, path).absolute(path)
         self._written.append(Folder(table.name, path, self.version, self.version, adopted=True))
 
-    def append(self, table: Table, rows: DataFrame, partitioned: bool = False) -> DataFrame:
-        """Add rows and return them as read back.
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as read back. Files are sorted by time, so readers can skip other times."""
+        return self.before.only([self._write(table, rows, False, self.version, self.version)]).read(table)
 
-        Files are sorted by time, so Parquet's statistics let readers skip other times. ``partitioned`` instead
-        gathers each of the table's partitions in a subfolder of its own, sorted by user.
-        """
-        written = self._write(table, rows, partitioned, self.version, self.version)
-        return self.before.only([written]).read(table)
+    def append_partitioned(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with each of the table's partitions in a subfolder of its own, sorted by user."""
+        self._write(table, rows, True, self.version, self.version)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``append``, but the table's earlier rows and columns no longer count."""
@@ -144,7 +143,7 @@ class Change:
 
     def swap(self, table: Table, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` all that their own partitions and ``partitions`` hold. The others stay as they are."""
-        self._write(table, rows, True, self.version, self.version)
+        self.append_partitioned(table, rows)
         swapped = {*partitions, *(folder.partition for folder in self._written if folder.table == table.name)}
         self._superseded.update(folder for folder in self.before.folders_of(table) if folder.partition in swapped)
 

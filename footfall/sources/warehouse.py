@@ -71,7 +71,7 @@ class Warehouse(Store):
 
             def write(table: Table, rows: DataFrame) -> None:
                 unstored = rows.join(change.before.read(table), table.id, "left_anti")
-                change.append(table, unstored, partitioned=table != USERS)
+                (change.append if table == USERS else change.append_partitioned)(table, unstored)
 
             run_together(self.spark, (partial(write, table, rows) for table, rows in trusted.declared()))
 

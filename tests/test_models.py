@@ -42,7 +42,8 @@ def test_another_session_sees_another_writers_commits_without_publishing_again(s
     for loads in (1, 2, 3):
         with writer.change() as change:
             change.append(USERS, make.users((loads, moment(on_day=loads))))
-            change.append(EVENTS, make.events((loads, moment(on_day=loads), BUY)), partitioned=loads == 2)
+            append = change.append_partitioned if loads == 2 else change.append
+            append(EVENTS, make.events((loads, moment(on_day=loads), BUY)))
             assert reader.table("users").count() == loads - 1
     assert listed(models.inspect_models(reader), "row_count") == [(3,)] * 7
 
