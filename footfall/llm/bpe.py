@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import cut_bytes, joined_bytes, portions
-from footfall.llm.expressions import text_bytes
+from footfall.llm.staging import text_bytes
 from footfall.sources.filesystem import FileSystem
 
 # The GPT-2 pattern, which cuts a text into the pieces that are encoded one by one.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import RollingHash, bounds_of, run_starts, spread
 from footfall.llm.batches import portions, strings
 from footfall.llm.expressions import unpacked, whole_text
+from footfall.llm.staging import for_tasks
 from footfall.runtime import materialize
 
 _MATCHES = "array<struct<item_id: long, start: long, stop: long, edits: long>>"
@@ -58,9 +59,10 @@ def find_leaks(
     one longer item, and each block takes one pass over the documents.
     """
     found = docs.select(F.struct("*").alias("given"), F.array().cast(_MATCHES).alias("leaks"))
+    text = for_tasks(docs.sparkSession, "given.text")
     for number, items in enumerate(_blocks(benchmark, block_chars)):
         found = materialize(found, "leaks") if number else found
-        found = found.withColumn("leaks", F.concat("leaks", _search(items, overlap, whole_text("given.text"))))
+        found = found.withColumn("leaks", F.concat("leaks", _search(items, overlap, text)))
     others = unpacked("given", [name for name in docs.columns if name.lower() not in ("contaminated", "leaks")])
     return found.select(*others, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
 
@@ -90,7 +92,7 @@ def _search(items: Sequence[tuple[int | None, bytes]], overlap: Overlap, text: C
             parts = portions([pa.record_batch({"text": texts})], size=1 << 19)
             yield pa.array([leaks for part in parts for leaks in index.search(strings(part["text"]))], _ARROW_MATCHES)
 
-    return search(text.cast("binary"))
+    return search(text)
 
 
 class _Folded:

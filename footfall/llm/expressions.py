@@ -14,11 +14,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8, which tasks can take even if it is malformed."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
-
-
 def id_or_last() -> Column:
     """``doc_id``, where a missing one comes after all others."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

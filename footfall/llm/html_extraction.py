@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import portions, strings
-from footfall.llm.expressions import whole_text
 from footfall.llm.html_blocks import ARTICLE, ARTICLE_HEADER, MAIN, PAGE, Block, blocks_of
+from footfall.llm.staging import for_tasks
 from footfall.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
@@ -65,9 +65,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             texts = [main_text(page, rules) for page in strings(batch["html"])]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    given = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").cast("binary").alias("html")
-    )
+    html = for_tasks(pages.sparkSession, "html").alias("html")
+    given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
     extracted = given.mapInArrow(extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

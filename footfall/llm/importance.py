@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from footfall.functions.draws import Draws
 from footfall.llm.arrays import RollingHash, scramble
 from footfall.llm.batches import joined_bytes, numbers, portions
-from footfall.llm.expressions import text_bytes, whole_text
-from footfall.llm.staging import passes
+from footfall.llm.staging import for_tasks, passes, text_bytes
 from footfall.operators.frames import number_rows
 
 _SPACE, _WORD, _SIGN = range(3)
@@ -73,7 +72,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
             counts += np.bincount(_hashed_grams(batch["text"], buckets)[1], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    per_task = docs.select(whole_text().cast("binary").alias("text")).mapInArrow(count, "bucket long, count long")
+    per_task = docs.select(for_tasks(docs.sparkSession).alias("text")).mapInArrow(count, "bucket long, count long")
     bucket, totals = numbers(per_task.groupBy("bucket").agg(F.sum("count").alias("total")).toArrow(), "bucket", "total")
     return np.bincount(bucket, totals, buckets)
 

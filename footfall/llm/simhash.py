@@ -12,8 +12,8 @@ from xxhash import xxh64_digest
 
 from footfall.llm.batches import portions
 from footfall.llm.components import roots_of
-from footfall.llm.expressions import id_or_last, text_bytes, text_tag
-from footfall.llm.staging import passes
+from footfall.llm.expressions import id_or_last, text_tag
+from footfall.llm.staging import passes, text_bytes
 from footfall.llm.trie_join import link_fingerprints
 from footfall.runtime import materialize
 

@@ -1,15 +1,34 @@
-"""Scratch space for operators that take several passes over a corpus."""
+"""Handing texts to tasks, and scratch space for operators that take several passes over a corpus."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.llm.expressions import whole_text
 from footfall.runtime import Scratch
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_tasks(spark: SparkSession, name: str = "text") -> Column:
+    """A column of texts as UTF-8, which tasks can take even if it is malformed.
+
+    By default Spark sends ten thousand rows at once, however long they are. So unless the session has a limit of its
+    own for the bytes of a batch, this gives it one.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    return whole_text(name).cast("binary")
+
+
+def text_bytes(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id``, and ``text`` as ``for_tasks`` gives it."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), for_tasks(docs.sparkSession).alias("text"))
 
 
 @contextmanager

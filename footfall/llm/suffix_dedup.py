@@ -23,8 +23,8 @@ from xxhash import xxh3_64_intdigest
 
 from footfall.llm.arrays import RollingHash, covered, places_in, run_starts, spread, true_runs
 from footfall.llm.batches import joined_bytes, numbers, portions, whole_groups
-from footfall.llm.expressions import id_or_last, text_bytes, text_tag
-from footfall.llm.staging import passes
+from footfall.llm.expressions import id_or_last, text_tag
+from footfall.llm.staging import passes, text_bytes
 from footfall.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from footfall.runtime import Scratch, materialize
 
@@ -36,7 +36,7 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, shard_bytes: int = 2_000_000, crowd: int = 2_000
+    docs: DataFrame, window: int = 400, shard_bytes: int = 1_000_000, crowd: int = 2_000
 ) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else in the corpus.
 

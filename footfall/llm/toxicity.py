@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import portions, strings
-from footfall.llm.expressions import text_bytes
 from footfall.llm.fitting import fit_logistic
-from footfall.llm.staging import passes
+from footfall.llm.staging import passes, text_bytes
 from footfall.llm.toxic_terms import DIGIT_LETTERS, EXCEPTIONS, HOMOGLYPHS, SEED_TERMS, SIGN_LETTERS
 from footfall.runtime import Scratch
 
