@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import RollingHash, bounds_of, covered, places_in, run_starts, scramble, spread, true_runs
 from footfall.llm.batches import joined_bytes, numbers, whole_groups
-from footfall.llm.expressions import LAST_ID, text_bytes
-from footfall.llm.staging import passes
+from footfall.llm.expressions import LAST_ID
+from footfall.llm.staging import passes, text_bytes
 from footfall.runtime import materialize
 
 _GROUPS_PER_BUCKET = 2
