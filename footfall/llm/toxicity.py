@@ -31,7 +31,8 @@ _EXTRA_WORDS = 50
 _LEAST_TOXIC_DOCUMENTS = 3
 _LEAST_EVIDENCE = 7.0
 _LEAST_RATE_RATIO = 15.0
-_SIGN_IN_WORD = re.compile(r"[$@]{1,2}(?=\w)|!(?<=\w!)(?=\w)")
+# Signs that stand for letters, unlike those of "@name" or "word!".
+_SIGN_IN_WORD = re.compile(r"\${1,2}(?=\w)|@(?=[sS$]{2})|[@!](?<=\w.)(?=[\w$])")
 
 
 @dataclass(frozen=True)

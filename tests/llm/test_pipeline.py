@@ -1,4 +1,7 @@
-"""The stages one by one on odd rows, and all together on a corpus with a planted case for each."""
+"""The stages one by one on odd rows, and all together on a corpus with a planted case for each.
+
+The texts and the address are made up for the test.
+"""
 
 from __future__ import annotations
 

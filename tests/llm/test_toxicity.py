@@ -13,7 +13,8 @@ density = Matcher(Lexicon({"idiot": 1.0, "loser": 1.0, "trash": 1.0, "moron*": 1
 
 
 @pytest.mark.parametrize(
-    "word", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "1o$3r", "tr@sh", "trash$$$", "moronic"]
+    "word",
+    ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "1o$3r", "tr@$h", "@loser", "trash$$$", "moronic"],
 )
 def test_a_disguised_term_counts_once(word):
     assert density(f"you {word}, you") == density("you idiot you") > 0
