@@ -50,6 +50,11 @@ def orphans(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(unknown_users(rows, users).toDF("_unknown"), F.equal_null("user_id", "_unknown"), "left_semi")
 
 
+def without_orphans(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows whose user is known."""
+    return rows.join(unknown_users(rows, users).toDF("_unknown"), F.equal_null("user_id", "_unknown"), "left_anti")
+
+
 def duplicates(rows: DataFrame, keys: Sequence[str] = ACTION_KEY) -> DataFrame:
     """Each combination of ``keys`` that several rows have, with their number ``cnt``. Nulls equal each other."""
     return rows.groupBy(*keys).agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)

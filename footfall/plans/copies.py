@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from footfall.functions.draws import Draws
-from footfall.operators.quality import split_resent_events
+from footfall.operators.quality import split_resent_events, without_orphans
 from footfall.plans.reports import write_results
 from footfall.runtime import run_together
 from footfall.schema import Tables
@@ -24,10 +24,10 @@ def sample_users(tables: Tables, fraction: float = 0.1, seed: int = 42) -> Table
     """A random share of the users with all their rows, so that sessions, funnels and retention stay whole.
 
     The choice depends on the seed and the user's id alone, so every table is thinned as it is scanned.
-    Only what is left is joined, to leave out rows whose user does not exist.
+    Only what is left is searched for rows whose user does not exist.
     """
     users, *facts = tables.where(Draws(seed, "user_id").chance("sampled", fraction))
-    return Tables(users, *(rows.join(users, "user_id", "left_semi").select(*rows.columns) for rows in facts))
+    return Tables(users, *(without_orphans(rows, users) for rows in facts))
 
 
 def write_sample(tables: Tables, store: Store, fraction: float = 0.1, seed: int = 42) -> Tables:
