@@ -26,7 +26,7 @@ from footfall.llm.arrays import RollingHash, bounds_of, covered, places_in, run_
 from footfall.llm.batches import joined_bytes, numbers, whole_groups
 from footfall.llm.expressions import LAST_ID
 from footfall.llm.staging import passes, text_bytes
-from footfall.runtime import materialize
+from footfall.runtime import Scratch, materialize
 
 _GROUPS_PER_BUCKET = 2
 _EXTENSION_BYTES = 1 << 22
@@ -62,18 +62,20 @@ def remove_repeated_words(
         )
         anchors = scratch.materialize(anchors, "anchors").groupBy("group")
         hits = grouped.cogroup(anchors).applyInArrow(lambda group, found: search.hits(group, found), _HITS)
-        repeats = materialize(_repeats(scratch.materialize(hits, "hits"), search), "repeated-words")
+        repeats = materialize(_repeats(scratch.materialize(hits, "hits"), search, scratch), "repeated-words")
 
     result = grouped.cogroup(repeats.groupBy("group")).applyInArrow(_cut_out, _RESULT)
     return result.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _repeats(hits: DataFrame, search: _Search) -> DataFrame:
+def _repeats(hits: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     """How far each hit extends in an earlier document, as word offsets in its group, if that is a window or more."""
     digest = F.xxhash64("lead", "context").alias("digest")
     contexts = hits.groupBy("route", "lead", "context").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    routed = contexts.select("*", digest).repartition("route").sortWithinPartitions("route")
+    contexts = scratch.materialize(contexts, "contexts")
+    routed = contexts.repartition("route").sortWithinPartitions("route").select("*", digest)
     extended = routed.mapInArrow(lambda rows: search.extend(rows), "route long, digest long, earliest array<long>")
+    extended = scratch.materialize(extended, "extended")
 
     leads = F.array(*(F.when(F.col("earliest")[lead] < F.col("owner"), lead) for lead in range(search.reach + 1)))
     start, stop = F.col("position") - F.array_max(leads), F.col("position") - F.array_min(leads) + search.window
