@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,12 +31,11 @@ from footfall.runtime import Scratch, materialize
 _TEXT_KEY = ["id", "tag"]
 _SEGMENT_KEY = ["anchor", "digest"]
 _SEGMENTS = "id long, tag long, weight long, start int, stop int, anchor long, digest long, recurs boolean"
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-_RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, shard_bytes: int = 1_000_000, crowd: int = 2_000
+    docs: DataFrame, window: int = 400, shard_bytes: int = 1_000_000, crowd: int = 250
 ) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else in the corpus.
 
@@ -54,9 +53,11 @@ def remove_repeated_bytes(
     with passes(docs.sparkSession, "suffix-shards") as scratch:
         search = _Search(scratch, window, shard_bytes, crowd)
         repeats = search.repeats(texts.selectExpr(*_TEXT_KEY, "1L AS weight", "text"), anchor_lengths)
-        spans = repeats.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("spans"))
-        spans = materialize(spans, "repeated-bytes")
-    return texts.join(spans, _TEXT_KEY, "left").select("doc_id", "text", "spans").mapInArrow(_cut_out, _RESULT)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+        spans = materialize(repeats.groupBy(*_TEXT_KEY).agg(in_order.alias("spans")), "repeated-bytes")
+    # The spans grow with the corpus, so they are joined in the same way at every size.
+    marked = texts.join(spans.hint("merge"), _TEXT_KEY, "left")
+    return marked.selectExpr("doc_id", "text", "coalesce(spans, array()) AS spans").mapInArrow(_cut_out, _RESULT)
 
 
 class _Search:
@@ -65,7 +66,7 @@ class _Search:
         self._window, self._shard_bytes, self._crowd = window, shard_bytes, crowd
 
     def repeats(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """The byte ranges (``id``, ``tag``, ``start``, ``stop``) of weighted texts that repeated windows cover."""
+        """The maximal ranges (``id``, ``tag``, ``start``, ``stop``) of weighted texts that repeated windows cover."""
         anchor_length, *longer = anchor_lengths
         candidates = self._candidates(texts, anchor_length)
         distinct = self._distinct_segments(candidates, texts)
@@ -80,7 +81,7 @@ class _Search:
 
         located = candidates.join(found, _SEGMENT_KEY)
         located = located.selectExpr(*_TEXT_KEY, "start + first AS start", "start + last AS stop")
-        return self._keep(located, "repeats")
+        return self._keep(_merged(located), "repeats")
 
     def _candidates(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """Where the segments lie whose anchor occurs more than once. Their bytes stay behind."""
@@ -103,6 +104,14 @@ class _Search:
         return self._keep(holders.mapInArrow(_copy_segments, schema), "distinct")
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Join the ranges of each text that overlap or touch, so that a segment hands few of them to all its copies."""
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
+    return runs.groupBy(*_TEXT_KEY, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
@@ -189,31 +198,19 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes:
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, size=1 << 22):
         texts = batch["text"].to_pylist()
-        spans = [_merged(found or []) for found in batch["spans"].to_pylist()]
-        kept = [_without(text, found) for text, found in zip(texts, spans)]
+        kept = [_without(text, spans) for text, spans in zip(texts, batch["spans"].to_pylist())]
         lengths = np.array(list(map(len, texts)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": lengths,
                 "n_removed": lengths - list(map(len, kept)),
-                "spans": pa.array(spans, _SPANS),
+                "spans": batch["spans"],
                 "kept": pa.array(kept, pa.binary()),
             }
         )
 
 
-def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
-    """Join sorted spans that overlap or touch."""
-    merged = []
-    for start, stop in spans:
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
-        else:
-            merged.append((start, stop))
-    return merged
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in (span["start"], span["stop"])), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
