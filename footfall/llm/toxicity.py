@@ -31,6 +31,7 @@ _EXTRA_WORDS = 50
 _LEAST_TOXIC_DOCUMENTS = 3
 _LEAST_EVIDENCE = 7.0
 _LEAST_RATE_RATIO = 15.0
+_NEARLY_ALL = 0.9
 # Signs that stand for letters, unlike those of "@name" or "word!".
 _SIGN_IN_WORD = re.compile(r"\${1,2}(?=\w)|@(?=[sS$]{2})|[@!](?<=\w.)(?=[\w$])")
 
@@ -65,8 +66,9 @@ def learn_lexicon(
     """Extend ``seed`` with the words and stems that mark the documents whose label ``toxic`` is 1, and fit its curve.
 
     It learns from at most ``per_class`` toxic and as many harmless documents, chosen by a hash of their ids, and keeps
-    the ``max_terms`` best-attested terms. Labels with a null id or verdict are ignored, a document that is ever
-    labelled toxic counts as toxic, and equal texts count once. Without both classes, ``seed`` is returned as it is.
+    the ``max_terms`` best-attested terms. A stem that is a harmless word by itself gets that word as an exception.
+    Labels with a null id or verdict are ignored, a document that is ever labelled toxic counts as toxic, and equal
+    texts count once. Without both classes, ``seed`` is returned as it is.
     """
     verdicts = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -76,7 +78,9 @@ def learn_lexicon(
     with passes(docs.sparkSession, "lexicon") as scratch:
         labelled = text_bytes(docs).join(F.broadcast(toxic.union(harmless)), "doc_id")
         sample = scratch.materialize(labelled.select("text", "toxic").distinct(), "sample")
-        lexicon = replace(seed, weights={**seed.weights, **_telling_terms(sample, max_terms, scratch)})
+        totals = scratch.materialize(_term_totals(sample), "terms")
+        weights = {**seed.weights, **_telling_terms(totals, max_terms)}
+        lexicon = replace(seed, weights=weights, exceptions=(*seed.exceptions, *_harmless_stems(totals, weights, seed)))
         measured = sample.select(_density(lexicon).alias("density"), "toxic", F.xxhash64("text").alias("draw"))
         rows = measured.orderBy("draw", "toxic").limit(2 * per_class).collect()
     densities, is_toxic = np.array([row.density for row in rows]), np.array([row.toxic for row in rows], bool)
@@ -86,18 +90,22 @@ def learn_lexicon(
     return replace(lexicon, intercept=intercept, slope=slope) if slope > 0 else lexicon
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, scratch: Scratch) -> dict[str, float]:
-    """Terms that toxic text uses many times as often as harmless text, weighted by the log of that ratio.
+def _term_totals(sample: DataFrame) -> DataFrame:
+    """For each word and stem, the toxic ``documents`` that hold it, and its uses in ``toxic`` and ``harmless`` text.
 
-    A document adds the root of its uses, so that one which repeats a word over and over proves little.
+    A document adds the root of its uses, so that one which repeats a word over and over proves little. A stem is
+    counted in longer words only, since the bare word may mean something else.
     """
     counts = sample.mapInArrow(_count_terms, "term string, toxic boolean, documents long, uses double")
-    totals = counts.groupBy("term").agg(
+    return counts.groupBy("term").agg(
         F.sum(F.when(F.col("toxic"), F.col("documents"))).alias("documents"),
         F.sum(F.when(F.col("toxic"), F.col("uses")).otherwise(0)).alias("toxic"),
         F.sum(F.when(~F.col("toxic"), F.col("uses")).otherwise(0)).alias("harmless"),
     )
-    totals = scratch.materialize(totals, "terms")
+
+
+def _telling_terms(totals: DataFrame, max_terms: int) -> dict[str, float]:
+    """Terms that toxic text uses many times as often as harmless text, weighted by the log of that ratio."""
     all_toxic, all_harmless = totals.agg(F.sum("toxic"), F.sum("harmless")).first()
     if not all_toxic or not all_harmless:
         return {}
@@ -111,7 +119,22 @@ def _telling_terms(sample: DataFrame, max_terms: int, scratch: Scratch) -> dict[
         (F.col("documents") >= _LEAST_TOXIC_DOCUMENTS) & (evidence >= _LEAST_EVIDENCE) & (ratio >= _LEAST_RATE_RATIO)
     )
     best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(max_terms)
-    return dict(best.select("term", F.round(F.least(F.log10(ratio) - 1, F.lit(1.0)), 4)).collect())
+    rows = best.select("term", "toxic", F.round(F.least(F.log10(ratio) - 1, F.lit(1.0)), 4)).collect()
+    needless = _needless_stems({term: uses for term, uses, _ in rows})
+    return {term: weight for term, _, weight in rows if term not in needless}
+
+
+def _needless_stems(uses: Mapping[str, float]) -> set[str]:
+    """Stems that owe nearly all their uses to one longer term. Beside "pathetic", ``path*`` only adds false alarms."""
+    stems = ((term[:size] + _STEM, term) for term in uses for size in _STEM_LENGTHS if size < len(term.rstrip(_STEM)))
+    return {stem for stem, term in stems if stem in uses and uses[term] >= _NEARLY_ALL * uses[stem]}
+
+
+def _harmless_stems(totals: DataFrame, weights: Mapping[str, float], seed: Lexicon) -> list[str]:
+    """The learned stems that harmless text uses as whole words, and that are no terms as such."""
+    bare = {term.removesuffix(_STEM) for term in weights.keys() - seed.weights.keys()} - weights.keys()
+    used = totals.where((F.col("harmless") > 0) & F.col("term").isin(sorted(bare)))
+    return sorted(row.term for row in used.select("term").collect())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +145,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = words.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
         found, lengths = [words.filter(pc.not_equal(words["term"], ""))], pc.utf8_length(words["term"])
         for length in _STEM_LENGTHS:
-            longer = words.filter(pc.greater_equal(lengths, length))
+            longer = words.filter(pc.greater(lengths, length))
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), _STEM, "")
             found.append(longer.set_column(1, "term", stems))
         for terms in found:

@@ -50,6 +50,15 @@ def test_a_new_insult_is_learned_from_untidy_labels(spark, make):
     assert learn_lexicon(docs, labels.where("toxic = 0")) == learn_lexicon(docs.limit(0), labels) == Lexicon()
 
 
+def test_learned_stems_spare_harmless_words(spark, make):
+    toxic = [(i, f"{prose(i, 40)} plover{'aeiou'[i % 5]}x gardenhog") for i in range(20)]
+    harmless = [(i, f"{prose(i, 40)} plover") for i in range(20, 100)]
+    labels = make.frame([(i, int(i < 20)) for i in range(100)], doc_id="bigint", toxic="int")
+    learned = Matcher(learn_lexicon(frame(spark, toxic + harmless), labels)).density
+    assert learned("ploverish") > 0 and learned("gardenhog") > 0
+    assert learned("a plover in the garden of the gardener") == 0
+
+
 def test_the_query_never_sees_the_held_out_labels_and_predicts_them(spark, medium_dir, tmp_path):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
     labels = stored(medium_dir, "labels", "doc_id", "toxic")
