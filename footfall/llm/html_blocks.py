@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import regex
 
-PAGE, MAIN, ARTICLE, ARTICLE_HEADER, FURNITURE, UNSEEN = "page main article article-header furniture unseen".split()
+PAGE, MAIN, ARTICLE, ARTICLE_HEADER = "page", "main", "article", "article-header"
+FORM, FURNITURE, UNSEEN = "form", "furniture", "unseen"
 
 # HTML elements, by how they bear on a page's text.
 _INLINE = frozenset(
@@ -22,7 +23,7 @@ _PARAGRAPHS = _HEADINGS | frozenset("blockquote li ol p pre ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
-_FURNITURE = frozenset("aside dialog fieldset footer form header label menu nav".split())
+_FURNITURE = frozenset("aside dialog fieldset footer header label menu nav".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 
 # Words in classes, ids and roles with which pages commonly name what surrounds the article.
@@ -34,6 +35,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)")
 _LAYOUT_NAME = re.compile(r"(category|has|is|no|tag|with)[-_]")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 _MARKUP = regex.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -41,17 +43,20 @@ _MARKUP = regex.compile(
     regex.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(\d{9,})")
 
 
 class Block(NamedTuple):
-    """``box`` numbers the element around a paragraph, list or heading. It is 0 for text that stands loose."""
+    """``heading`` is the level of a heading, and 0 for other text.
+
+    ``box`` numbers the element around a paragraph, list or heading. It is 0 for text that stands loose.
+    """
 
     text: str
     link_chars: int
     region: str
-    heading: bool
+    heading: int
     box: int
 
 
@@ -59,14 +64,14 @@ class _Element(NamedTuple):
     tag: str
     region: str
     link: bool
-    heading: bool
+    heading: int
     box: int
     in_paragraph: bool
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    path, open_tags = [_Element("", PAGE, False, False, 0, False)], Counter()
+    path, open_tags = [_Element("", PAGE, False, 0, 0, False)], Counter()
     pieces: list[tuple[str, _Element]] = []
 
     def close(tag: str) -> None:
@@ -115,12 +120,12 @@ def _closes_itself(attributes: str) -> bool:
 
 
 def _open(tag: str, attributes: str, number: int, parent: _Element) -> _Element:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     link = parent.link or tag == "a" and "href" in values
     is_box = tag not in _INLINE and tag not in _PARAGRAPHS
     box = (0 if tag == "body" else number) if is_box else parent.box
     in_paragraph = tag in _PARAGRAPHS or parent.in_paragraph and not is_box
-    heading = parent.heading or tag in _HEADINGS
+    heading = int(tag[1]) if tag in _HEADINGS else parent.heading
     return _Element(tag, _region(tag, values, parent.region), link, heading, box, in_paragraph)
 
 
@@ -128,21 +133,30 @@ def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     if outer == UNSEEN or tag in _UNSEEN or is_hidden:
         return UNSEEN
-    if (tag == "main" or attributes.get("role") == "main") and outer != ARTICLE:
+    if (tag == "main" or attributes.get("role", "").lower() == "main") and outer != ARTICLE:
         return MAIN
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    names = _names(attributes) if attributes else ()
     words = {word for name in names if not _LAYOUT_NAME.match(name) for word in re.findall("[a-z]+", name)}
     if not words.isdisjoint(_FURNITURE_NAMES):
         return FURNITURE
     if tag == "header" or "header" in words:
-        return FURNITURE if outer == PAGE else ARTICLE_HEADER
+        return FURNITURE if outer in (PAGE, FORM) else ARTICLE_HEADER
     if tag in _FURNITURE:
         return FURNITURE
+    # Unlike other furniture, a form may be wrapped around the whole page, article and all.
+    if tag == "form":
+        return FORM
     return ARTICLE if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)) else outer
 
 
+def _names(attributes: dict[str, str]) -> list[str]:
+    """What an element is called, in lower case. ``sideBar`` is read both as ``sidebar`` and as ``side-bar``."""
+    given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    return f"{given} {_CAMEL_HUMP.sub('-', given)}".lower().split()
+
+
 def _flush(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
     """Empty ``pieces`` into a block, unless they are all white space."""
     decoded = [(_decode(text), element) for text, element in pieces]

@@ -6,6 +6,8 @@ the markup says about where a block stands.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -21,6 +23,12 @@ from footfall.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
 
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments?|leave a (comment|reply)|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -40,7 +48,7 @@ class BlockRules:
 
     def classify(self, block: Block, marked: bool) -> str:
         """The first pass. A block that the page itself marks as content is never bad for its words alone."""
-        if self.is_links(block, marked):
+        if self.is_links(block, marked) or not marked and "©" in block.text:
             return BAD
         if len(block.text) < self.short:
             return NEARLY_GOOD if block.heading else SHORT
@@ -73,12 +81,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     blocks = list(blocks_of(page))
-    regions = {block.region for block in blocks}
-    content = next((region for region in (ARTICLE, MAIN) if region in regions), PAGE)
+    content = _content_region(blocks)
     marked = content != PAGE
+    blocks = _before_comments(_with_title(blocks, content), content)
 
     def is_content(block: Block) -> bool:
-        return block.region == content or block.region == ARTICLE_HEADER and block.heading
+        return block.region == content or block.region == ARTICLE_HEADER and block.heading > 0
 
     # An advert in the middle of a marked article says nothing about the paragraphs on either side of it.
     blocks = list(filter(is_content, blocks)) if marked else blocks
@@ -94,6 +102,42 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return " ".join(block.text for block, label in zip(blocks, inherit(labels, marked)) if label == GOOD)
 
 
+def _content_region(blocks: Sequence[Block]) -> str:
+    """The innermost region that the page marks, unless its articles are only teasers for other pages.
+
+    Teasers have a block that is all link, whereas the title and most of the text lie around them.
+    """
+    chars: Counter[str] = Counter()
+    for block in blocks:
+        chars[block.region] += len(block.text) - block.link_chars
+    around = MAIN if MAIN in chars else PAGE
+    titled = {block.region for block in blocks if block.heading == 1} & {around, ARTICLE, ARTICLE_HEADER}
+    leads_away = any(block.region == ARTICLE and block.link_chars >= len(block.text) for block in blocks)
+    are_teasers = leads_away and titled == {around} and chars[ARTICLE] < chars[around]
+    return ARTICLE if ARTICLE in chars and not are_teasers else around
+
+
+def _with_title(blocks: list[Block], content: str) -> list[Block]:
+    """A title that stands right before the marked text belongs to it, unless that text opens with a heading."""
+    first = next((place for place, block in enumerate(blocks) if block.region == content), 0)
+    if not first or blocks[first].heading:
+        return blocks
+    above = blocks[first - 1]
+    is_title = above.heading == 1 and above.region in (PAGE, MAIN)
+    return [*blocks[: first - 1], above._replace(region=content), *blocks[first:]] if is_title else blocks
+
+
+def _before_comments(blocks: list[Block], content: str) -> list[Block]:
+    """Comments read like prose. Where no markup names them, a heading below the text still does."""
+    has_text = False
+    for place, block in enumerate(blocks):
+        if block.region == content:
+            if has_text and block.heading > 1 and _COMMENTS_HEADING.fullmatch(block.text):
+                return blocks[:place]
+            has_text = has_text or block.box > 0 and not block.heading and not block.link_chars
+    return blocks
+
+
 def inherit(labels: Sequence[str], marked: bool) -> list[str]:
     """The second pass: each run of ambiguous blocks takes its labels from the decided blocks on either side.
 

@@ -40,8 +40,34 @@ def test_paragraphs_in_the_same_box_as_prose_stay():
     assert main_text(page) == f"Well. {PROSE} {KEYWORDS} The end."
 
 
-def test_a_form_around_the_whole_page_does_not_hide_its_main_part():
-    assert main_text(f"<form>Search<main>{PROSE}</main></form>") == PROSE
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_a_form_around_the_whole_page_does_not_hide_its_main_part(tag):
+    assert main_text(f"<form><header><h2>Site</h2></header>Search<{tag}>{PROSE}</{tag}></form>") == PROSE
+
+
+def test_names_in_camel_case_are_understood():
+    furniture = "".join(f'<div CLASS="{name}">{PROSE}</div>' for name in ("cookieBanner", "sideBar", "CommentList"))
+    assert main_text(f'<div class="hasSidebar"><div id="articleBody">Brief.</div>{furniture}</div>') == "Brief."
+    assert main_text(furniture) == ""
+
+
+@pytest.mark.parametrize("heading", ["Comments", "3 Kommentare", "Commentaires (12)", "Leave a reply"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_heading_gives_unmarked_comments_away(tag, heading):
+    page = f"<{tag}><h1>Flood</h1><p>{PROSE}<h2>Comments on the dam</h2><p>{PROSE}<h3>{heading}</h3><p>Me too. {PROSE}"
+    assert main_text(page) == f"Flood {PROSE} Comments on the dam {PROSE}"
+
+
+def test_teasers_do_not_pass_for_the_article():
+    teaser = "<article><h2><a href='/dam'>The dam</a></h2><p>It held.</article>"
+    assert main_text(f"<div><h1>Flood</h1><p>{PROSE}</div>{teaser * 2}") == f"Flood {PROSE}"
+    assert main_text(f"<div><p>{PROSE}</div>{teaser}") == "The dam It held."
+
+
+def test_a_title_above_the_marked_text_stays_and_a_copyright_notice_goes():
+    assert main_text(f"{MENU}<h1>Flood</h1><div class='post-body'><p>{PROSE}</div>") == f"Flood {PROSE}"
+    assert main_text(f"<h1>Site</h1><article><h2>Flood</h2><p>{PROSE}</article>") == f"Flood {PROSE}"
+    assert main_text(f"<div><p>{PROSE}</div><div><p>&copy; {PROSE}</div>") == PROSE
 
 
 def test_furniture_goes_even_when_it_reads_like_prose():
