@@ -21,7 +21,8 @@ from footfall.llm.arrays import RollingHash, bounds_of, run_starts, spread
 from footfall.llm.batches import portions, strings
 from footfall.llm.expressions import unpacked, whole_text
 from footfall.llm.staging import for_tasks
-from footfall.runtime import materialize
+from footfall.operators.frames import stack
+from footfall.runtime import Scratch, materialize
 
 _MATCHES = "array<struct<item_id: long, start: long, stop: long, edits: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "start", "stop", "edits")]))
@@ -55,14 +56,21 @@ def find_leaks(
     counts. Null and empty texts match nothing on either side, repeated items count once, a null ``item_id`` is
     reported as null, and each row of ``docs`` is judged on its own.
 
-    The documents are never shuffled. The benchmark goes to the tasks in blocks of at most ``block_chars``, or of
-    one longer item, and each block takes one pass over the documents.
+    The benchmark goes to the tasks in blocks of at most ``block_chars``, or of one longer item, and each block takes
+    one pass over the texts. All passes but the last write down only their matches, which the last joins back by a
+    digest of the text. So the documents are never copied, and with a single block they are not shuffled either.
     """
-    found = docs.select(F.struct("*").alias("given"), F.array().cast(_MATCHES).alias("leaks"))
-    text = for_tasks(docs.sparkSession, "given.text")
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        found = materialize(found, "leaks") if number else found
-        found = found.withColumn("leaks", F.concat("leaks", _search(items, overlap, text)))
+    found, text = docs.select(F.struct("*").alias("given")), for_tasks(docs.sparkSession, "given.text")
+    nothing, digest = F.array().cast(_MATCHES), F.sha2(text, 256)
+    searches = (_search(items, overlap, text) for items in _blocks(benchmark, block_chars))
+    leaks = next(searches, nothing)
+    with Scratch(docs.sparkSession, "leaks") as scratch:
+        matches = (found.select(digest.alias("digest"), F.explode(search).alias("leak")) for search in searches)
+        if earlier := [scratch.materialize(rows.distinct(), "matches") for rows in matches]:
+            per_text = stack(earlier).groupBy("digest").agg(F.collect_list("leak").alias("earlier"))
+            found = found.withColumn("digest", digest).join(materialize(per_text, "leaks"), "digest", "left")
+            leaks = F.concat(leaks, F.coalesce("earlier", nothing))
+    found = found.withColumn("leaks", leaks)
     others = unpacked("given", [name for name in docs.columns if name.lower() not in ("contaminated", "leaks")])
     return found.select(*others, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
 

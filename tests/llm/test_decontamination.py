@@ -70,6 +70,16 @@ def test_offsets_odd_rows_and_blocks(spark, make, block_chars):
     assert_same_rows(leaks, [(1, 1, 5, 5 + len(disguised), 0), (908, None, 0, 80, 0), (908, None, 0, 80, 0)])
 
 
+def test_matches_from_many_blocks_meet_without_a_copy_of_the_documents(spark, make, tmp_path):
+    items = [(number, prose(number, 12)) for number in range(4)]
+    quoting = " and ".join(text for _, text in items)
+    frame(spark, [(1, quoting), (2, quoting), (3, prose(9, 50))]).write.parquet(f"{tmp_path}/documents")
+    benchmark = make.frame(items, item_id="bigint", text="string")
+    found = find_leaks(spark.read.parquet(f"{tmp_path}/documents"), benchmark, block_chars=170)
+    assert_same_rows(found.select("doc_id", F.explode("leaks.item_id")), [(i, n) for i in (1, 2) for n in range(4)])
+    assert found.count() == 3 and any(f"{tmp_path}/documents" in path for path in found.inputFiles())
+
+
 def test_empty_tables(spark, make):
     nothing, blank = (make.frame(rows, item_id="bigint", text="string") for rows in ([], [(1, None)]))
     for benchmark in (nothing, blank):
