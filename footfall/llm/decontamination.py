@@ -97,7 +97,7 @@ def _search(items: Sequence[tuple[int | None, bytes]], overlap: Overlap, text: C
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = BenchmarkIndex([(item_id, text.decode(errors="replace")) for item_id, text in items], overlap)
         for texts in batches:
-            parts = portions([pa.record_batch({"text": texts})], size=1 << 19)
+            parts = portions([pa.record_batch({"text": texts})], size=1 << 17)
             yield pa.array([leaks for part in parts for leaks in index.search(strings(part["text"]))], _ARROW_MATCHES)
 
     return search(text)
@@ -231,18 +231,26 @@ class BenchmarkIndex:
         slack = self._items.lengths[item] - self._sizes[item]
         passages = -(-slack // self._stride) + 1
         width, longest = 2 * self._lane, int(self._sizes.max())
+
+        def align(band: np.ndarray, offset: np.ndarray, rows: int) -> tuple[np.ndarray, ...]:
+            return banded_alignment(
+                self._items.windows(item[band], offset, rows),
+                np.minimum(self._sizes[item[band]], rows),
+                self._budgets[item[band]],
+                docs.windows(doc[band], diagonal[band] + offset, rows + width - 1),
+            )
+
         cuts = run_starts(np.cumsum(passages) * longest // _CELLS_AT_ONCE)
         for part in map(slice, cuts, [*cuts[1:], None]):
             band = np.repeat(np.arange(len(doc))[part], passages[part])
             offset = np.minimum(spread(0, passages[part]) * self._stride, slack[band])
-            first = diagonal[band] + offset
-            matched, edits, start, stop = banded_alignment(
-                self._items.windows(item[band], offset, longest),
-                self._sizes[item[band]],
-                self._budgets[item[band]],
-                docs.windows(doc[band], first, longest + width - 1),
-            )
-            band, first = band[matched], first[matched]
+            # Most passages spend their whole budget in their first rows, so the rest is laid out only for the others.
+            hopeful, *_ = align(band, offset, min(5 * self._lane // 2, longest))
+            if not len(hopeful):
+                continue
+            band, offset = band[hopeful], offset[hopeful]
+            matched, edits, start, stop = align(band, offset, longest)
+            band, first = band[matched], (diagonal[band] + offset)[matched]
             start = docs.original_offsets(doc[band], first + start)
             stop = docs.original_offsets(doc[band], first + stop - 1) + 1
             yield from np.column_stack([doc[band], item[band], edits, start, stop]).tolist()
