@@ -3,27 +3,32 @@
 A session's *trail* is its event names, ordered by time and then by id, up to its first purchase. It holds a *journey*
 if it has the journey's names in that order, whatever lies between them.
 
-Journeys grow by one name a pass, as in PrefixSpan (Pei et al., 2001). No trail is ever gathered into an array,
-since a shared account's session can last for days. Instead every step knows where each name next occurs in its trail,
-and a session's part in a journey is one number: the step at which it first completes the journey.
+The events are shuffled once, to be packed into trails. Journeys then grow by one name a pass, as in GSP (Srikant and
+Agrawal, 1996): every task counts the candidates in the trails that it reads, and only those counts are shuffled.
+A shared account's session can last for days, so a long trail stays in *pieces*, which any tasks may hold.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
-from itertools import count
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import STEPS, named
 from footfall.functions.numbers import rate
-from footfall.operators.frames import number_rows, stack
-from footfall.operators.sessions import SESSION_GAP, SESSION_KEY, SLOT_KEY, number_sessions, session_slot, slot_spans
+from footfall.functions.trails import Journey, advance_through_pieces, count_in_trails, cut_runs
+from footfall.operators.frames import literal_rows, stack
+from footfall.operators.sessions import SESSION_GAP, SESSION_KEY, number_sessions
 from footfall.runtime import Scratch, materialize
+from footfall.schema import Table
+
+_COUNTS = Table("counts", {"codes": "array<int>", "sessions": "bigint", "converted_sessions": "bigint"})
 
 
 def frequent_journeys(
@@ -36,66 +41,100 @@ def frequent_journeys(
     """Every journey, of any length, that ``min_sessions`` and ``min_share`` of all sessions hold, and its conversion.
 
     ``journey`` joins the names with `` > ``, and puts a backslash before any ``>`` or backslash within a name.
+
+    No piece of a trail has twice ``steps_per_piece`` steps, which changes no result. The candidates of one length are
+    sent to every task. Their number follows from the thresholds and from how users behave, not from how many there are.
     """
-    counts = F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions")
-    spark = events.sparkSession
-    with Scratch(spark, "journeys") as scratch:
-        steps, sessions = _trails(events, gap, scratch)
-        is_frequent = F.col("sessions") >= max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
-        firsts = steps.groupBy(*SESSION_KEY, "converted", "event_name").agg(F.min("step").alias("step"))
-        firsts = scratch.materialize(firsts, "first-steps")
-        common = firsts.groupBy("event_name").agg(*counts).where(is_frequent)
-        names = sorted(row.event_name for row in common.collect())
-        onward = scratch.materialize(_next_steps(steps, names, steps_per_piece), "next-steps")
-
-        # A journey goes by a number, or by that of its ``stem`` together with the ``code`` of its last name.
+    with Scratch(events.sparkSession, "journeys") as scratch:
+        pieces = _pieces(events, gap, steps_per_piece, scratch)
+        sessions = pieces.where(F.col("piece") == 0).count()
+        least = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
+
+        # A name in too few pieces is in too few sessions. The others go by their ``codes``, their places in ``names``.
+        per_name = pieces.select(F.explode(F.array_distinct("trail")).alias("name")).dropna().groupBy("name").count()
+        names = sorted(row.name for row in per_name.where(F.col("count") >= least).collect())
         known = F.lit(names).cast("array<string>")
-        code = (F.array_position(known, F.col("event_name")) - 1).cast("int")
-        held = firsts.where(code >= 0).select(F.lit(0).alias("stem"), code.alias("code"), "converted", "step")
-        stems, found = spark.range(1).selectExpr("id AS stem", "CAST(NULL AS STRING) AS journey"), []
-        journey = F.concat_ws(" > ", "journey", F.regexp_replace(known[F.col("code")], r"[>\\]", r"\\$0"))
-        for length in count(1):
-            frequent = held.groupBy("stem", "code").agg(*counts).where(is_frequent).join(stems, "stem")
-            described = {"journey": journey, "journey_length": F.lit(length), "number": F.monotonically_increasing_id()}
-            found.append(frequent := scratch.materialize(frequent.withColumns(described), "journeys"))
-            if frequent.isEmpty():
-                break
-            going = held.join(frequent.select("stem", "code", "number"), ["stem", "code"]).join(onward, "step")
-            longer = going.selectExpr("number AS stem", "converted", "posexplode(next) AS (code, step)").dropna()
-            held, stems = scratch.materialize(longer, "held"), frequent.selectExpr("number AS stem", "journey")
-        figures = stack(found).select("journey", "journey_length", "sessions", "converted_sessions")
-        return materialize(figures.withColumn("conv_per_session", rate("converted_sessions", "sessions")), "journeys")
-
-
-def _trails(events: DataFrame, gap: timedelta, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The events of all trails, numbered in order as ``step``, and the number of sessions."""
-    place = F.struct("ts", "event_id")
-    slots = number_sessions(slot_spans(events, gap, F.min(F.when(named(STEPS.purchase), place)).alias("purchase")), gap)
-    first_purchase = F.min("purchase").over(Window.partitionBy(*SESSION_KEY))
-    slots = scratch.materialize(slots.select(*SLOT_KEY, "session_id", first_purchase.alias("purchase")), "slots")
-    trails = (
-        events.select("user_id", session_slot(gap), "ts", "event_id", "event_name")
-        .join(slots, SLOT_KEY)
-        .where(F.isnull("purchase") | (place < F.col("purchase")))
-        .select(*SESSION_KEY, "ts", "event_id", "event_name", F.isnotnull("purchase").alias("converted"))
+        codes = F.transform("trail", lambda name: (F.array_position(known, name) - 1).cast("int"))
+        coded = scratch.materialize(pieces.withColumn("trail", F.filter(codes, lambda code: code >= 0)), "trails")
+
+        found = [literal_rows(events.sparkSession, _COUNTS.columns, [])]
+        candidates = [(code,) for code in range(len(names))]
+        while candidates:
+            found.append(scratch.materialize(_counts(coded, candidates).where(F.col("sessions") >= least), "journeys"))
+            candidates = _longer([tuple(row.codes) for row in found[-1].select("codes").collect()])
+
+        spelled = F.transform("codes", lambda code: F.regexp_replace(known[code], r"[>\\]", r"\\$0"))
+        figures = stack(found).select(
+            F.array_join(spelled, " > ").alias("journey"),
+            F.size("codes").alias("journey_length"),
+            "sessions",
+            "converted_sessions",
+            rate("converted_sessions", "sessions").alias("conv_per_session"),
+        )
+        return materialize(figures, "journeys")
+
+
+def _pieces(events: DataFrame, gap: timedelta, steps_per_piece: int, scratch: Scratch) -> DataFrame:
+    """Each ``session``, whether it ``converted``, and its ``trail``: ``whole``, or by ``piece``, counted from 0.
+
+    The sort spreads even one user's events over many tasks. They cut their batches into *runs* of one session each.
+    """
+    steps = events.where(F.isnotnull("ts")).withColumn("purchase", F.coalesce(named(STEPS.purchase), F.lit(False)))
+    in_order = steps.orderBy("user_id", "ts", "event_id", F.desc("purchase")).select(
+        "user_id", "ts", "purchase", F.when(F.isnotnull("user_id"), F.col("event_name")).alias("event_name")
+    )
+    user, time = (sql_type for _, sql_type in in_order.dtypes[:2])
+    schema = f"user_id {user}, session_start {time}, session_end {time}, converted boolean, whole boolean"
+    runs = in_order.mapInArrow(partial(cut_runs, gap=gap, most_steps=steps_per_piece), f"{schema}, trail array<string>")
+    runs = scratch.materialize(runs.withColumn("run", F.monotonically_increasing_id()), "runs")
+    inner = runs.where("whole").selectExpr("run AS session", "0L AS piece", "converted", "whole", "trail")
+    return inner.unionByName(scratch.materialize(_joined_runs(runs.where("NOT whole"), gap, steps_per_piece), "joined"))
+
+
+def _joined_runs(runs: DataFrame, gap: timedelta, steps_per_piece: int) -> DataFrame:
+    """Pieces from the runs at the edges of batches. The windows see a run's times and size, but not its names."""
+    session = Window.partitionBy(*SESSION_KEY)
+    earlier = session.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (
+        number_sessions(runs.withColumn("steps", F.size("trail")).drop("trail"), gap)
+        .withColumns(
+            {
+                "session": F.min("run").over(session),
+                "converted": F.max("converted").over(session),
+                "purchases_before": F.count_if("converted").over(earlier),
+                "steps_before": F.zeroifnull(F.sum("steps").over(earlier)),
+            }
+        )
+        .where(F.col("purchases_before") == 0)
+        .withColumn("piece", F.expr(f"steps_before DIV {steps_per_piece}"))
+        .select("run", "session", "piece", "converted", (F.max("piece").over(session) == 0).alias("whole"))
     )
-    steps = number_rows(trails, ["user_id", "ts", "event_id"], "step", keep=scratch.materialize)
-    return steps, slots.select(*SESSION_KEY).distinct().count()
-
-
-def _next_steps(steps: DataFrame, names: Sequence[str], steps_per_piece: int) -> DataFrame:
-    """For each ``step``, the ``next`` one of its trail with each name: in its own piece or else in a later one."""
-    places = {f"at_{code}": F.when(named(name), F.col("step")) for code, name in enumerate(names)}
-    pieces = steps.withColumns(places | {"piece": F.expr(f"step DIV {steps_per_piece}")})
-    piece = [*SESSION_KEY, "piece"]
-
-    def first_after(order: str, *within: str) -> Column:
-        later = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.array(*(F.min(place).over(later) for place in places)).cast("array<bigint>")
-
-    per_piece = pieces.groupBy(*piece).agg(F.count("*"), *(F.min(place).alias(place) for place in places))
-    beyond = per_piece.select(*piece, first_after("piece", *SESSION_KEY).alias("beyond"))
-    nearby = pieces.select(*piece, "step", first_after("step", *piece).alias("nearby"))
-    following = F.array(*(F.coalesce(F.col("nearby")[code], F.col("beyond")[code]) for code in range(len(names))))
-    continued = nearby.join(beyond.where(F.array_max("beyond").isNotNull()), piece, "left")
-    return continued.select("step", following.cast("array<bigint>").alias("next"))
+    trail = F.flatten(F.sort_array(F.collect_list(F.struct("run", "trail")))["trail"]).alias("trail")
+    return placed.join(runs.select("run", "trail"), "run").groupBy("session", "piece", "converted", "whole").agg(trail)
+
+
+def _counts(pieces: DataFrame, candidates: Sequence[Journey]) -> DataFrame:
+    """The ``sessions`` and ``converted_sessions`` that hold each candidate, if any does."""
+    whole = pieces.where("whole").select("converted", "trail")
+    per_task = whole.mapInArrow(partial(count_in_trails, journeys=candidates), _COUNTS.ddl)
+
+    schema = "session bigint, piece bigint, converted boolean, codes array<int>, advance array<int>"
+    advances = pieces.where("NOT whole").mapInArrow(partial(advance_through_pieces, journeys=candidates), schema)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "advance")))
+    matched = F.aggregate(in_order, F.lit(0), lambda so_far, piece: piece["advance"][so_far])
+    per_long_trail = (
+        advances.groupBy("session", "converted", "codes")
+        .agg(matched.alias("matched"))
+        .where(F.col("matched") == F.size("codes"))
+        .selectExpr("codes", "1L AS sessions", "CAST(converted AS BIGINT) AS converted_sessions")
+    )
+    totals = (F.sum(name).alias(name) for name in ("sessions", "converted_sessions"))
+    return per_task.unionByName(per_long_trail).groupBy("codes").agg(*totals)
+
+
+def _longer(frequent: Sequence[Journey]) -> list[Journey]:
+    """The journeys of one more name that can be frequent: those that are so without their first name or their last."""
+    endings = defaultdict(list)
+    for journey in frequent:
+        endings[journey[:-1]].append(journey[-1])
+    return sorted((*journey, code) for journey in frequent for code in endings[journey[1:]])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import zip_longest
@@ -57,6 +58,12 @@ def write_dataset(folder: Path, rows: Mapping[Table, Iterable[Sequence]]) -> str
     return str(folder)
 
 
+def written_events(spark: SparkSession, folder: Path, rows: Iterable[Sequence]) -> DataFrame:
+    """Like ``Rows.events``, but read from a file, for more rows than a plan should carry."""
+    numbered = [(number, *row) for number, row in enumerate(rows, start=1)]
+    return Dataset(spark, write_dataset(folder, {schema.EVENTS: numbered})).events
+
+
 class Rows:
     """Makes DataFrames from tuples."""
 
@@ -117,3 +124,19 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_reads(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The number of shuffled rows that each task of ``work`` reads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    lists = [status.taskList(stage, 0, 10_000) for stage in stages]
+    metrics = (tasks.apply(n).taskMetrics().get() for tasks in lists for n in range(tasks.size()))
+    return [task.shuffleReadMetrics().recordsRead() for task in metrics]

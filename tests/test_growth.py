@@ -10,7 +10,7 @@ import pytest
 
 from footfall.operators.journeys import frequent_journeys
 from footfall.queries import growth
-from tests.helpers import BUY, duck, listed, moment
+from tests.helpers import BUY, duck, listed, moment, shuffle_reads, written_events
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -63,6 +63,23 @@ def test_journeys_cross_slots_and_pieces(make):
     assert listed(found.drop("conv_per_session")) == expected and max(row[1] for row in expected) >= 3
 
 
+def test_journeys_shuffle_the_events_once_however_many_journeys_they_hold(spark, tmp_path):
+    draw, found = random.Random(1), []
+    rows = [(user, moment(), name) for user in range(2_000) for name in draw.choices([*"aabbcc", BUY], k=5)]
+    reads = shuffle_reads(spark, lambda: found.append(frequent_journeys(written_events(spark, tmp_path, rows))))
+    expected = journeys_by_search([(user, ts, n, name) for n, (user, ts, name) in enumerate(rows)], 20, 0.01)
+    assert listed(found[0].drop("conv_per_session")) == expected
+    assert len(rows) <= sum(reads) < 1.5 * len(rows)
+
+
+def test_a_journey_may_span_a_trail_that_no_task_holds(make):
+    endless = ["a", *["x"] * 700, "b", *["x"] * 700, "c", BUY, *["x"] * 700, "a"]
+    rows = [(user, moment(), name) for user, names in enumerate(["cab", endless, "abca", "bc"]) for name in names]
+    found = frequent_journeys(make.events(*rows), min_sessions=2, steps_per_piece=50)
+    expected = journeys_by_search([(user, ts, n, name) for n, (user, ts, name) in enumerate(rows)], 2, 0.01)
+    assert listed(found.drop("conv_per_session")) == expected and ("a > b > c", 3, 2, 1) in expected
+
+
 @pytest.mark.parametrize("data", ["small_dir", "empty_dir"])
 def test_frequent_journeys(spark, request, data):
     data_dir = request.getfixturevalue(data)
