@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import at
-from footfall.operators.frames import stack
+from footfall.operators.frames import literal_rows, stack
 from footfall.runtime import materialize
 from footfall.schema import TOTAL, Table, Tables
 
@@ -19,6 +21,12 @@ ACTION_KEY = ("user_id", "ts", "event_name")
 # How far ahead of the clock a time may be before it counts as wrong.
 CLOCK_ALLOWANCE = timedelta(minutes=5)
 
+# An action with more than this share of all events is too crowded for one task.
+_CROWD_SHARE = 0.0001
+
+# Few enough to be sorted in memory.
+_EVENTS_PER_TASK = 500_000
+
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
     """Rows that have no value in ``column``."""
@@ -69,14 +77,15 @@ def actions(events: DataFrame) -> DataFrame:
     )
 
 
-def split_resent_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_resent_events(
+    events: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = materialize
+) -> tuple[DataFrame, DataFrame]:
     """Separate the event with the lowest id of each action from the later ones.
 
     Kept rows gain ``copies``, the number of rows their action had, and dropped rows ``kept_event_id``.
-    Only the narrow action keys are grouped, and whole rows are matched with the few repeated ones.
+    The events are shuffled once, by ranges of time, and both parts are read from what ``keep`` writes down.
     """
-    repeated = materialize(actions(events).where(F.col("cnt") > 1), "repeated-actions")
-    matched = events.join(repeated, list(ACTION_KEY), "left")
+    matched = keep(_with_repeats(events), "matched-events")
     resent = F.col("event_id") > F.col("first_event_id")
     kept = matched.where(F.col("cnt").isNull() | ~resent)
     return (
@@ -85,6 +94,35 @@ def split_resent_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _with_repeats(events: DataFrame) -> DataFrame:
+    """Add the ``cnt`` and ``first_event_id`` of each event's action, null unless it is complete and repeated.
+
+    The copies of an action meet in a window. Those of a crowded one are counted beforehand and stay apart.
+    """
+    incomplete = reduce(or_, map(F.isnull, ACTION_KEY))
+    meeting = ["ts", "user_id", "event_name", "_apart"]
+    together = Window.partitionBy(*meeting)
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // _EVENTS_PER_TASK)
+    placed = (
+        events.join(F.broadcast(_crowded_actions(events)), list(ACTION_KEY), "left")
+        .withColumn("_apart", F.when(F.isnotnull("cnt") | incomplete, F.col("event_id")))
+        .repartitionByRange(tasks, *meeting)
+        .withColumns({"_cnt": F.count("*").over(together), "_first_event_id": F.min("event_id").over(together)})
+    )
+    repeated = (F.col("_cnt") > 1) & ~incomplete
+    figures = (F.coalesce(name, F.when(repeated, F.col(f"_{name}"))).alias(name) for name in ("cnt", "first_event_id"))
+    return placed.select(*events.columns, *figures)
+
+
+def _crowded_actions(events: DataFrame) -> DataFrame:
+    """At most about ``1 / _CROWD_SHARE`` repeated actions, counted exactly, among them all above that share."""
+    digest = F.xxhash64(*ACTION_KEY)
+    (suspects,) = events.select(digest.alias("digest")).freqItems(["digest"], _CROWD_SHARE).first()
+    listed = literal_rows(events.sparkSession, {"_digest": "bigint"}, zip(suspects))
+    counted = actions(events.join(F.broadcast(listed), digest == F.col("_digest"), "left_semi"))
+    return materialize(counted.where(F.col("cnt") > 1), "crowded-actions")
+
+
 def _fingerprint(table: Table, rows: DataFrame) -> DataFrame:
     nulls = [F.count_if(F.col(name).isNull()) for name in table.columns]
     texts = [F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in table.columns.items() if kind == "string"]

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from footfall.functions.draws import Draws
 from footfall.operators.quality import split_resent_events, without_orphans
 from footfall.plans.reports import write_results
-from footfall.runtime import run_together
+from footfall.runtime import Scratch, run_together
 from footfall.schema import Tables
 from footfall.sources.store import Store
 
 
 def write_clean_events(events: DataFrame, store: Store) -> DataFrame:
     """Write one event per action as ``clean_events`` and the re-sent ones as ``dropped_events``; return the former."""
-    kept, dropped = split_resent_events(events)
-    return write_results(store, {"clean_events": kept, "dropped_events": dropped})["clean_events"]
+    with Scratch(store.spark, "cleaning") as scratch:
+        kept, dropped = split_resent_events(events, scratch.materialize)
+        return write_results(store, {"clean_events": kept, "dropped_events": dropped})["clean_events"]
 
 
 def sample_users(tables: Tables, fraction: float = 0.1, seed: int = 42) -> Tables:

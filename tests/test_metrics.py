@@ -8,7 +8,7 @@ from footfall.functions.events import FunnelSteps
 from footfall.operators import activity, funnels, quality, retention
 from footfall.plans.copies import write_clean_events
 from footfall.schema import EVENTS
-from tests.helpers import CART, MICROSECOND, VIEW, day, in_order, listed, moment
+from tests.helpers import CART, MICROSECOND, VIEW, day, in_order, listed, moment, shuffle_reads, written_events
 
 
 def test_a_funnel_rate_can_exceed_one(make):
@@ -74,3 +74,24 @@ def test_cleaning_keeps_the_lowest_id_and_sets_the_others_aside(make, store):
 
     assert listed(write_clean_events(clean.select(*EVENTS.columns), store), "event_id", "copies") == [(1, 1), (3, 1)]
     assert store.read("dropped_events").isEmpty()
+
+
+def test_cleaning_shuffles_the_events_once_and_spreads_a_crowded_action(spark, store, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(user % 9_000, moment(), VIEW) for user in range(10_000)] + [(7, moment(), CART)] * 30_000
+    reads = shuffle_reads(spark, lambda: write_clean_events(written_events(session, tmp_path, rows), store))
+    assert len(rows) <= sum(reads) < 1.5 * len(rows)
+    assert max(reads) < max(15_000, 1.4 * len(rows) / spark.sparkContext.defaultParallelism)
+
+    kept = [(number, 2 if number <= 1_000 else 1) for number in range(1, 9_001)] + [(10_001, 30_000)]
+    dropped = [(9_000 + number, number) for number in range(1, 1_001)] + [(n, 10_001) for n in range(10_002, 40_001)]
+    assert listed(store.read("clean_events"), "event_id", "copies") == kept
+    assert listed(store.read("dropped_events"), "event_id", "kept_event_id") == dropped
+
+
+def test_cleaning_finds_rare_repeats_and_keeps_incomplete_events(spark, store, tmp_path):
+    rows = [(user % 30_000, moment(), VIEW) for user in range(60_000)] + [(None, moment(), VIEW), (1, None, VIEW)] * 2
+    clean = write_clean_events(written_events(spark, tmp_path, rows), store)
+    expected = [(number, 2) for number in range(1, 30_001)] + [(number, 1) for number in range(60_001, 60_005)]
+    assert listed(clean, "event_id", "copies") == expected
